@@ -1,38 +1,30 @@
 """Plain SQL statements of the queries, in DuckDB's dialect.
 
-They say what each query must return with no regard for scale, and the tests compare the two. A
-file's ``-- uses:`` line names the other files that it reads as tables.
+They say what each query must return with no regard for scale, and the tests compare the two. In a
+file, ``${name}`` stands for another query or for a file in ``sql/steps`` as a subquery.
 """
 
 from __future__ import annotations
 
-import re
 from importlib.resources import files
+from string import Template
 
-_FOLDER = files(__package__) / "sql"
-_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_QUERIES = files(__package__) / "sql"
+_STEPS = _QUERIES / "steps"
 
 
 def has_statement(name: str) -> bool:
     """Whether SQL can state what the query of that name returns."""
-    return (_FOLDER / f"{name}.sql").is_file()
+    return (_QUERIES / f"{name}.sql").is_file()
 
 
 def statement(name: str) -> str:
-    """A query's self-contained SQL over the input tables."""
-    return with_used_tables(_text(name))
+    """The SQL of a query or step, with everything that it names filled in."""
+    folder = _QUERIES if has_statement(name) else _STEPS
+    return expand((folder / f"{name}.sql").read_text(encoding="utf-8"))
 
 
-def with_used_tables(sql: str) -> str:
-    """Puts the files that ``sql`` uses, directly or not, in front of it as common table expressions."""
-    tables = [f"{name} AS MATERIALIZED (\n{_text(name)}\n)" for name in dict.fromkeys(_used(sql))]
-    return f"WITH {', '.join(tables)}\nSELECT * FROM (\n{sql}\n)" if tables else sql
-
-
-def _used(sql: str) -> list[str]:
-    direct = [name for line in _USES.findall(sql) for name in line.split(", ")]
-    return [name for used in direct for name in (*_used(_text(used)), used)]
-
-
-def _text(name: str) -> str:
-    return (_FOLDER / f"{name}.sql").read_text(encoding="utf-8").strip()
+def expand(sql: str) -> str:
+    """Replaces each ``${name}`` by that file's SQL in parentheses."""
+    template = Template(sql.strip())
+    return template.substitute({name: f"(\n{statement(name)}\n)" for name in template.get_identifiers()})
