@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 GI, TH = "GI", "TH"
 SOURCES = (GI, TH)
@@ -71,5 +71,17 @@ class MatchConfig:
             return math.inf
         return max((tier.max_meters for tier in self.tiers if tier.score > score), default=0)
 
+    def least_similarity(self) -> int:
+        """A name similarity below which two different names cannot pass the threshold."""
+        passing = (tier for tier in self.tiers if tier.score > self.threshold)
+        by_tier = [tier.min_similarity + 1 for tier in passing if tier.min_similarity is not None]
+        by_name_alone = math.floor(100 * self.threshold / self.fallback_percent) if self.fallback_percent else 100
+        return min(100, by_name_alone, *by_tier)
+
+    def for_equal_names(self) -> MatchConfig:
+        """The same rule with a threshold that two different names can never pass."""
+        inexact = (tier.score for tier in self.tiers if tier.min_similarity is not None)
+        return replace(self, threshold=max(self.threshold, self.fallback_percent, *inexact))
+
 
 DEFAULT_CONFIG = MatchConfig()

@@ -76,20 +76,6 @@ def haversine_meters(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
     )
 
 
-def chord_meters(arc_meters: float) -> float:
-    """The straight line through the Earth between two positions that far apart on its surface."""
-    return 2 * EARTH_RADIUS_METERS * math.sin(min(arc_meters / EARTH_RADIUS_METERS, math.pi) / 2)
-
-
-def cartesian_meters(latitude: str = "latitude", longitude: str = "longitude") -> list[Column]:
-    """A position as x, y and z from the Earth's centre, where poles and longitude 180 are ordinary."""
-    return [
-        F.expr(f"{EARTH_RADIUS_METERS}D * cos(radians({latitude})) * cos(radians({longitude}))"),
-        F.expr(f"{EARTH_RADIUS_METERS}D * cos(radians({latitude})) * sin(radians({longitude}))"),
-        F.expr(f"{EARTH_RADIUS_METERS}D * sin(radians({latitude}))"),
-    ]
-
-
 def _slot(degrees: str, span: int, bits: int) -> str:
     """Which of ``2 ** bits`` equal parts of the span holds a coordinate; the top one is closed."""
     return f"int(least(floor(({degrees} + {span // 2}) / {span} * {2**bits}), {2**bits - 1}))"

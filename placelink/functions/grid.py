@@ -1,4 +1,4 @@
-"""A grid of cubes over Earth-centred coordinates, which turns distance searches into equi-joins.
+"""A grid of cubes around the Earth, which turns distance searches into equi-joins.
 
 A straight line is never longer than the arc over it, so everything within some distance of a
 position lies in the cubes within that distance along each axis. That also holds at the poles and
@@ -10,36 +10,43 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placelink.functions.geo import EARTH_RADIUS_METERS, cartesian_meters
+from placelink.functions.geo import EARTH_RADIUS_METERS
 
 AXES = ("x", "y", "z")
 
-# A cube's number packs three 21-bit indexes, which span the globe from this side length on.
-MIN_SIDE_METERS = 8
+# A single cube of this side holds the whole globe.
+GLOBE_METERS = 2**24
 
 # Added to search distances, so that rounding cannot lose a position on the very edge.
-SLACK_METERS = 0.001
+SLACK_METERS = 1e-5
+
+_DIRECTIONS = (
+    "cos(radians(latitude)) * cos(radians(longitude))",
+    "cos(radians(latitude)) * sin(radians(longitude))",
+    "sin(radians(latitude))",
+)
 
 
 def with_axes(df: DataFrame) -> DataFrame:
-    """Adds ``x``, ``y`` and ``z`` to rows with a ``latitude`` and a ``longitude``."""
-    return df.withColumns(dict(zip(AXES, cartesian_meters())))
+    """Adds each row's ``latitude`` and ``longitude`` as ``x``, ``y`` and ``z``, in metres from the grid's corner."""
+    axes = (f"{EARTH_RADIUS_METERS}D * (1 + {direction}) AS {axis}" for axis, direction in zip(AXES, _DIRECTIONS))
+    return df.selectExpr("*", *axes)
 
 
-def home_cube(side: float | str) -> Column:
-    """The cube that holds a row's position; ``side`` is a length or the column that holds it."""
-    return _cube_number(*(f"floor({axis} / {side})" for axis in AXES))
+def home_cube(side: float) -> Column:
+    """The key of the cube that holds a row's position."""
+    return F.expr(f"xxhash64({', '.join(f'floor({axis} / {side}D)' for axis in AXES)})")
 
 
-def with_cubes_in_reach(df: DataFrame, reach: float | str, side: float | str) -> DataFrame:
-    """Repeats each row for every ``cube`` within ``reach``: at most eight if ``side`` is twice that."""
-    for axis in AXES:
-        low = f"greatest({axis} - {reach}, -{EARTH_RADIUS_METERS}D)"
-        high = f"least({axis} + {reach}, {EARTH_RADIUS_METERS}D)"
-        df = df.selectExpr("*", f"explode(sequence(floor({low} / {side}), floor({high} / {side}))) AS _{axis}")
+def with_cubes_in_reach(df: DataFrame, meters: float, side: float) -> DataFrame:
+    """Repeats each row for every ``cube`` within some distance: at most eight if ``side`` is twice that."""
+    reach = min(meters, GLOBE_METERS) + SLACK_METERS
     indexes = [f"_{axis}" for axis in AXES]
-    return df.withColumn("cube", _cube_number(*indexes)).drop(*indexes)
-
-
-def _cube_number(x_index: str, y_index: str, z_index: str) -> Column:
-    return F.expr(f"shiftleft({x_index}, 42) + shiftleft({y_index}, 21) + {z_index}")
+    spans = (
+        f"""explode(sequence(
+            floor(greatest({axis} - {reach}D, 0) / {side}D),
+            floor(least({axis} + {reach}D, {2 * EARTH_RADIUS_METERS}D) / {side}D)
+        )) AS {index}"""
+        for axis, index in zip(AXES, indexes)
+    )
+    return df.selectExpr("*", *spans).selectExpr(*df.columns, f"xxhash64({', '.join(indexes)}) AS cube")

@@ -5,8 +5,6 @@ In each list the first true rule wins, and a comparison with null is not true.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,20 +44,15 @@ SUGGESTIONS = {
 
 def first_label(rules: dict[str, str]) -> Column:
     """The first label whose SQL condition is true; null if none is."""
-    return _first_true((F.expr(condition), label) for label, condition in rules.items())
+    branches = " ".join(f"WHEN {condition} THEN '{label}'" for label, condition in rules.items())
+    return F.expr(f"CASE {branches} END")
 
 
-def match_score(same_name: Column, similarity: Column, meters: Column, config: MatchConfig) -> Column:
-    """The score of the first tier that a pair reaches, else a share of its name similarity."""
-    rules = []
+def match_score(config: MatchConfig) -> Column:
+    """The score of the first tier that a measured pair reaches, else a share of its name similarity."""
+    scores = []
     for tier in config.tiers:
-        names_agree = same_name if tier.min_similarity is None else similarity > tier.min_similarity
-        rules.append((names_agree & (meters < tier.max_meters), float(tier.score)))
-    return _first_true([*rules, (F.lit(True), similarity * config.fallback_percent / 100)])
-
-
-def _first_true(rules: Iterable[tuple[Column, object]]) -> Column:
-    chain = F
-    for condition, value in rules:
-        chain = chain.when(condition, value)
-    return chain
+        exact = tier.min_similarity is None
+        names_agree = "left_name_hash = right_name_hash" if exact else f"name_similarity > {tier.min_similarity}"
+        scores.append(F.when(F.expr(names_agree) & (F.col("distance_meters") < tier.max_meters), float(tier.score)))
+    return F.coalesce(*scores, F.expr(f"name_similarity * {config.fallback_percent} / 100"))

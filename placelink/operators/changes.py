@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelink.functions.rules import first_label
-from placelink.operators.joins import salted_join
+from placelink.operators.joins import lookup_join
 
 INSERT, AMBIGUOUS_KEY, NO_CHANGE = "INSERT", "AMBIGUOUS_KEY", "NO_CHANGE"
 
@@ -40,22 +40,25 @@ UPDATED_COLUMNS = (
 _COMPARED = ("record_status", "store_name", "latitude", "longitude", "match_score")
 
 
+def counterparts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The stored rows with an incoming store id. For a few incoming rows, this spares the others a shuffle."""
+    return lookup_join(stored, incoming.select("store_id").distinct(), ["store_id"], "left_semi")
+
+
 def compare_previous(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """Adds the stored values of each incoming row's store id as the struct ``previous``.
 
     ``key_repeats`` tells that either table holds the id more than once. Both are reduced to one row
     per id before they meet, so an id shared by millions of rows does not multiply them.
     """
-    keys = incoming.select("store_id")
-    known = stored.join(keys, "store_id", "left_semi")
     previous = (
-        known.select("store_id", F.struct(*_COMPARED, "updated_at").alias("previous"))
-        .unionByName(keys, allowMissingColumns=True)
+        stored.select("store_id", F.struct(*_COMPARED, "updated_at").alias("previous"))
+        .unionByName(incoming.select("store_id"), allowMissingColumns=True)
         .groupBy("store_id")
         .agg(F.max("previous").alias("previous"), F.expr("count(*) > 2 AS key_repeats"))
         .where(F.isnotnull("previous"))
     )
-    return salted_join(incoming, previous, ["store_id"], "left")
+    return lookup_join(incoming, previous, ["store_id"], "left")
 
 
 def classify_changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
@@ -98,7 +101,7 @@ def merge_upsert(stored: DataFrame, changes: DataFrame, update_columns: Sequence
         f"if(new IS NULL, {column}, new.{column}) AS {column}" if column in update_columns else column
         for column in stored.columns
     ]
-    updated = salted_join(stored, new_values, ["store_id"], "left").selectExpr(*columns)
+    updated = lookup_join(stored, new_values, ["store_id"], "left").selectExpr(*columns)
     return updated.unionByName(inserts(changes))
 
 
@@ -114,4 +117,4 @@ def dimension_drift(before: DataFrame, after: DataFrame) -> DataFrame:
     )
     drift = first_label({"REMOVED": "NOT any(later)", "ADDED": "every(later)", "CHANGED": "true"})
     by_store = both.groupBy("store_id").agg(drift.alias("drift"))
-    return salted_join(counts.where("rows_before != rows_after"), by_store, ["store_id"])
+    return lookup_join(counts.where("rows_before != rows_after"), by_store, ["store_id"])

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placelink.config import DEFAULT_CONFIG, GI, GI_ONLY, TH, TH_ONLY, MatchConfig
+from placelink.config import DEFAULT_CONFIG, GI, GI_ONLY, TH, MatchConfig
 from placelink.functions.rules import FAILURE_REASONS, NO_CANDIDATES, SUGGESTIONS, first_label
-from placelink.operators.dimension import filter_status
+from placelink.operators.dimension import unmatched_stores
 from placelink.operators.nearest import nearest_pairs, remote_probes
 from placelink.operators.pairing import score_pairs
 from placelink.operators.prepare import Prepared
@@ -22,9 +22,8 @@ def rank_candidates(dimension: DataFrame, prepared: Prepared, config: MatchConfi
     """
     tie_breaks = ("generated_id", "name_hash", "geohash_1200m")
     k = config.candidates_per_store
-    pairs = nearest_pairs(
-        _unmatched(dimension), prepared.together(), "source", k, config.search_meters, nulls_last(*tie_breaks)
-    )
+    candidates = prepared.together().drop("updated_at")
+    pairs = nearest_pairs(_unmatched(dimension), candidates, "source", k, config.search_meters, tie_breaks)
     order = nulls_last(
         "distance_meters", *(f"right_{column}" for column in tie_breaks), "left_name_hash", "left_geohash_1200m"
     )
@@ -118,7 +117,7 @@ def isolated_stores(dimension: DataFrame, prepared: Prepared, config: MatchConfi
 
 def _unmatched(dimension: DataFrame) -> DataFrame:
     """The single-source rows of both sides in one shape; ``source`` is where each must search."""
-    return filter_status(dimension, [GI_ONLY, TH_ONLY]).selectExpr(
+    return unmatched_stores(dimension).selectExpr(
         f"if(record_status = '{GI_ONLY}', '{TH}', '{GI}') AS source",
         "store_id",
         "record_status",

@@ -8,12 +8,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placelink.config import DEFAULT_CONFIG, GI, MATCHED, TH, MatchConfig
+from placelink.config import DEFAULT_CONFIG, GI, GI_ONLY, MATCHED, TH, TH_ONLY, MatchConfig
 from placelink.functions.keys import matched_store_id, single_store_id, superseded_store_ids
 from placelink.functions.rules import QUALITY_FLAGS, first_label
 from placelink.functions.times import EPOCH, instant
+from placelink.operators.joins import lookup_join, narrowed_to
 from placelink.operators.matching import best_match, best_matches
-from placelink.operators.pairing import accepted_pairs
+from placelink.operators.pairing import contending_pairs
 from placelink.operators.prepare import Prepared
 from placelink.runtime import materialize
 from placelink.schemas import DIMENSION_COLUMNS
@@ -32,8 +33,9 @@ def unify_since(prepared: Prepared, mark: datetime, config: MatchConfig = DEFAUL
     Only pairs with a new side compete, so an old GI store can gain a second, even weaker, match.
     """
     is_new = loaded_since(mark)
-    winners = best_match(accepted_pairs(prepared.gi, prepared.th, config, touching=is_new))
-    return _assemble(winners, Prepared(prepared.gi.where(is_new), prepared.th.where(is_new)))
+    new = Prepared(prepared.gi.where(is_new), prepared.th.where(is_new))
+    gi, th = prepared if config.across_cells else narrowed_to(prepared, new.together(), "geohash_1200m")
+    return _assemble(best_match(contending_pairs(gi, th, config, touching=is_new)), new)
 
 
 def high_water_mark(table: DataFrame, column: str = "updated_at") -> datetime:
@@ -63,9 +65,14 @@ def golden_record(winners: DataFrame) -> DataFrame:
         "distance_meters",
         "name_similarity",
         "match_score",
-        f"'{MATCHED}' AS record_status",
         "greatest(left_updated_at, right_updated_at) AS updated_at",
-    ).withColumn("store_id", matched_store_id("gi_generated_id", "th_generated_id"))
+    )
+
+
+def stored_matches(winners: DataFrame) -> DataFrame:
+    """The ``golden_record`` of each winning pair with its store id, computed once for repeated reading."""
+    store_id = matched_store_id("gi_generated_id", "th_generated_id")
+    return materialize(golden_record(winners)).withColumns({"store_id": store_id, "record_status": F.lit(MATCHED)})
 
 
 def single_source_record(stores: DataFrame, source: str) -> DataFrame:
@@ -84,11 +91,10 @@ def single_source_record(stores: DataFrame, source: str) -> DataFrame:
     )
 
 
-def unmatched_rows(stores: DataFrame, matches: DataFrame, key: str) -> DataFrame:
-    """The prepared rows whose ``generated_id`` is null or absent from the matches' ``key`` column."""
-    # Rows without a key join on a stand-in that equals no key, or they would all go to one task.
-    stand_in = F.concat_ws(":", "geohash_150m", "name_hash")
-    return stores.join(matches.select(key), F.coalesce("generated_id", stand_in) == F.col(key), "left_anti")
+def unmatched_rows(stores: DataFrame, matched_keys: DataFrame) -> DataFrame:
+    """The prepared rows whose ``generated_id`` is null or absent from a column of distinct keys."""
+    keys = matched_keys.toDF("generated_id").where("generated_id IS NOT NULL")
+    return lookup_join(stores, keys, ["generated_id"], "left_anti")
 
 
 def union_statuses(matches: DataFrame, gi_only: DataFrame, th_only: DataFrame) -> DataFrame:
@@ -116,16 +122,21 @@ def matched_stores(dimension: DataFrame) -> DataFrame:
     return filter_status(dimension, [MATCHED]).select("store_id", "store_name", "latitude", "longitude")
 
 
+def unmatched_stores(dimension: DataFrame) -> DataFrame:
+    """The rows of the stores that only one source knows."""
+    return filter_status(dimension, [GI_ONLY, TH_ONLY])
+
+
 def without_superseded(dimension: DataFrame, matches: DataFrame) -> DataFrame:
     """Drops the single-source rows of the stores that take part in one of the ``matches``."""
     superseded = matches.select(F.explode(superseded_store_ids("store_id")).alias("store_id"))
-    return dimension.join(superseded, "store_id", "left_anti")
+    return lookup_join(dimension, superseded.distinct(), ["store_id"], "left_anti")
 
 
 def _assemble(winners: DataFrame, stores: Prepared) -> DataFrame:
-    matches = materialize(golden_record(winners))
-    gi_only = single_source_record(unmatched_rows(stores.gi, matches, "gi_generated_id"), GI)
-    th_only = single_source_record(unmatched_rows(stores.th, matches, "th_generated_id"), TH)
+    matches = stored_matches(winners)
+    gi_only = single_source_record(unmatched_rows(stores.gi, matches.select("gi_generated_id")), GI)
+    th_only = single_source_record(unmatched_rows(stores.th, matches.select("th_generated_id").distinct()), TH)
     return as_dimension(union_statuses(matches, gi_only, th_only))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from placelink.config import DEFAULT_CONFIG, SOURCES, MatchConfig
 from placelink.functions.geo import haversine_meters
-from placelink.operators.joins import salted_join
+from placelink.operators.joins import lookup_join
 from placelink.operators.prepare import comparable
 from placelink.operators.ranking import first_row, with_previous
 
@@ -40,7 +40,7 @@ def apply_feed(stores: DataFrame, feed: DataFrame) -> DataFrame:
     ``delivery_id`` tells where a row came from, and is null on rows that the feed left alone.
     """
     delivered = valid_deliveries(feed).select(*STORE_KEY).distinct()
-    untouched = salted_join(stores, delivered, STORE_KEY, "left_anti")
+    untouched = lookup_join(stores, delivered, STORE_KEY, "left_anti")
     latest = latest_deliveries(feed).select(*stores.columns, "delivery_id")
     return untouched.unionByName(latest, allowMissingColumns=True)
 

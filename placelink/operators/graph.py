@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from placelink.operators.joins import salted_join
+from placelink.operators.joins import lookup_join
 from placelink.operators.ranking import Order, first_row
 from placelink.runtime import materialize
 
@@ -72,7 +72,7 @@ def greedy_assignment(pairs: DataFrame, left: str, right: str, order: Order, tas
 
         grouped = materialize(with_components(contested, left, contested.select(left, right), task_links))
         small = grouped.groupBy("component").count().where(F.col("count") <= task_links).select("component")
-        walked = materialize(salted_join(grouped, small, ["component"], "left_semi"))
+        walked = materialize(lookup_join(grouped, small, ["component"], "left_semi"))
         in_order = walked.repartition("component").sortWithinPartitions("component", *order)
         accepted += [certain, in_order.mapInArrow(partial(_walk, left, right), walked.schema).drop("component")]
 

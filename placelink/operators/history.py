@@ -12,7 +12,7 @@ from placelink.functions.keys import UNKNOWN_STORE_IDS
 from placelink.functions.times import instant
 from placelink.operators.feed import STORE_KEY, valid_deliveries
 from placelink.operators.graph import with_components
-from placelink.operators.joins import salted_join
+from placelink.operators.joins import Tiles, lookup_join
 from placelink.runtime import materialize
 
 HISTORY_COLUMNS = (
@@ -41,16 +41,18 @@ def dimension_history(entries: DataFrame) -> DataFrame:
     key = ["store_id", "valid_from"]
     next_start = F.lead("valid_from").over(Window.partitionBy("store_id").orderBy("valid_from"))
     ended = entries.select(*key).distinct().withColumn("valid_to", next_start).where(F.isnotnull("valid_to"))
-    return salted_join(entries, ended, key, "left").withColumn("is_current", F.isnull("valid_to"))
+    return lookup_join(entries, ended, key, "left").withColumn("is_current", F.isnull("valid_to"))
 
 
 def deliveries_as_of(feed: DataFrame, history: DataFrame) -> DataFrame:
     """Each valid delivery with what the dimension said about its store when the change was made."""
     shown = ["store_id", "store_name", "record_status", "valid_from"]
-    deliveries = valid_deliveries(feed).select("delivery_id", "source", "id", "updated_at").distinct()
-    versions = _by_source_id(history, *shown, "valid_to")
-    was_valid = F.expr("valid_from <= updated_at AND (valid_to IS NULL OR updated_at < valid_to)")
-    return salted_join(deliveries, versions, STORE_KEY, "left", was_valid).drop("valid_to")
+    deliveries = materialize(valid_deliveries(feed).select("delivery_id", "source", "id", "updated_at").distinct())
+    # One id can be frequent both in the feed and in the history.
+    pairs = Tiles(deliveries, _by_source_id(history, *shown, "valid_to"), STORE_KEY).join()
+    met = materialize(pairs.where("valid_from <= updated_at AND (valid_to IS NULL OR updated_at < valid_to)"))
+    unmet = deliveries.join(met.select("delivery_id").distinct(), "delivery_id", "left_anti")
+    return unmet.unionByName(met.drop("valid_to"), allowMissingColumns=True)
 
 
 def stable_store_keys(entries: DataFrame) -> DataFrame:
@@ -61,13 +63,13 @@ def stable_store_keys(entries: DataFrame) -> DataFrame:
     # Linking all holders of a source id to one of them connects them with one link each.
     holders = _by_source_id(known, "store_id").distinct()
     hubs = holders.groupBy(*STORE_KEY).agg(F.min("store_id").alias("hub"), F.count("*").alias("holders"))
-    links = salted_join(holders, hubs.where("holders > 1"), STORE_KEY).select("store_id", "hub")
+    links = lookup_join(holders, hubs.where("holders > 1"), STORE_KEY).select("store_id", "hub")
 
     members = materialize(with_components(nodes, "store_id", links))
     families = members.groupBy("component").agg(
         F.expr("min(struct(first_seen_at, store_id)).store_id AS stable_key"), F.count("*").alias("family_size")
     )
-    return salted_join(members, families, ["component"]).drop("component")
+    return lookup_join(members, families, ["component"]).drop("component")
 
 
 def _by_source_id(history: DataFrame, *columns: str) -> DataFrame:

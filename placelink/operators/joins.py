@@ -1,99 +1,134 @@
-"""Equi-joins that split their hot keys over many tasks.
-
-Adaptive execution splits a skewed join only by the size of its input, and only when both sides
-come straight from a shuffle. It misses a small key that multiplies into many pairs, and any join
-with an aggregate on the same key. These joins cover both cases and return exactly what the plain
-join would.
-"""
+"""Equi-joins that stay spread over many tasks when one key holds much of the data."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-# A key is split once either side holds more rows of it than this.
-TILE_ROWS = 1_000
+from placelink.runtime import local_rows, materialize
 
-# More parts per side would only add copies: there would be more tiles than tasks.
-MAX_PARTS = 2_048
+# A key is split until each tile has about this many rows on a side, and this many pairs, at most.
+TILE_ROWS = 25_000
+TILE_PAIRS = 1_000_000
 
-# Bounds the broadcast list of hot keys, at 16 bytes each. Any other key holds less than one in
-# this many of all pairs, and is joined whole.
-MAX_HOT_KEYS = 20_000
+# Lists of fixed-width keys are counted before they are broadcast, and may be this long.
+BROADCAST_KEYS = 200_000
 
 _TILE = ["_left_part", "_right_part"]
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
-    """An inner join for keys that may be frequent on either side.
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", condition: Column | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti join to a ``lookup`` with few rows per key. Null is a key like any other.
 
-    A hot key's rows are dealt into parts on each side, and each combination of two parts becomes a
-    join key of its own. Rows are dealt by their content, so a retried task deals them alike. Both
-    sides are read twice; select the needed columns first.
+    Adaptive execution splits a hot key of ``rows`` only if both sides come straight from a shuffle,
+    which a lookup just aggregated on that key does not. The null-safe comparison gives it one.
     """
-    counted = _key_rows(left, on, 1, 0).unionByName(_key_rows(right, on, 0, 1))
-    return _join_in_tiles(left, right, on, _hot_keys(counted, tile_rows), "inner", None)
+    renamed = {key: f"_lookup_{key}" for key in on}
+    same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    joined = rows.join(lookup.withColumnsRenamed(renamed), same_key if condition is None else same_key & condition, how)
+    return joined.drop(*renamed.values())
 
 
-def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    condition: Column | None = None,
-    tile_rows: int = TILE_ROWS,
-) -> DataFrame:
-    """An inner, left, semi or anti join for a ``lookup`` with few rows per key.
+def narrowed_to(tables: Sequence[DataFrame], few: DataFrame, key: str) -> Sequence[DataFrame]:
+    """Spares a coming join the rows of large tables whose ``key`` does not occur in ``few``, without a shuffle.
 
-    Only ``rows`` is counted and split; the lookup rows of a hot key are copied to each part.
+    If ``few`` has too many keys to broadcast, all rows stay and the join sorts them out.
     """
-    return _join_in_tiles(rows, lookup, on, _hot_keys(_key_rows(rows, on, 1, 0), tile_rows), how, condition)
-
-
-def _key_rows(side: DataFrame, on: Sequence[str], left_rows: int, right_rows: int) -> DataFrame:
-    return side.selectExpr(
-        f"xxhash64({', '.join(on)}) AS _key", f"{left_rows} AS left_rows", f"{right_rows} AS right_rows"
-    )
-
-
-def _hot_keys(key_rows: DataFrame, tile_rows: int) -> DataFrame:
-    """The hashes of the heaviest keys, and into how many parts each side of them is dealt."""
-    sizes = key_rows.groupBy("_key").agg(
-        F.expr("sum(left_rows) AS left_rows"), F.expr("sum(right_rows) AS right_rows")
-    )
-    parts = [
-        f"int(least(greatest(ceil({side}_rows / {tile_rows}), 1), {MAX_PARTS})) AS _{side}_parts"
-        for side in ("left", "right")
-    ]
-    return (
-        sizes.where(f"greatest(left_rows, right_rows) > {tile_rows}")
-        .orderBy(F.expr("(left_rows + 1D) * (right_rows + 1D)").desc(), "_key")
-        .limit(MAX_HOT_KEYS)
-        .selectExpr("_key", *parts)
-    )
-
-
-def _join_in_tiles(
-    left: DataFrame, right: DataFrame, on: Sequence[str], hot_keys: DataFrame, how: str, condition: Column | None
-) -> DataFrame:
-    if any(left.schema[key].dataType != right.schema[key].dataType for key in on):
-        raise TypeError(f"The join keys {list(on)} must have the same types on both sides")
-    keys = [*on, *_TILE]
-    other_keys = {key: f"_other_{key}" for key in keys}
-    left = _deal(left, on, hot_keys, own="left", other="right")
-    right = _deal(right, on, hot_keys, own="right", other="left").withColumnsRenamed(other_keys)
-    same_tile = F.expr(" AND ".join(f"{key} = {other}" for key, other in other_keys.items()))
-    joined = left.join(right, same_tile if condition is None else same_tile & condition, how)
-    return joined.drop(*_TILE, *other_keys.values())
-
-
-def _deal(side: DataFrame, on: Sequence[str], hot_keys: DataFrame, own: str, other: str) -> DataFrame:
-    """Gives each row one part of its own side, and repeats it for every part of the other side."""
-    columns = [f"`{column}`" for column in side.columns]
-    return side.join(F.broadcast(hot_keys), F.expr(f"xxhash64({', '.join(on)}) = _key"), "left").selectExpr(
-        *columns,
-        f"if(_{own}_parts > 1, pmod(hash({', '.join(columns)}), _{own}_parts), 0) AS _{own}_part",
-        f"explode(sequence(0, coalesce(_{other}_parts, 1) - 1)) AS _{other}_part",
-    )
+    keys = few.select(key).distinct()
+    found = keys.take(BROADCAST_KEYS + 1)
+    if len(found) > BROADCAST_KEYS:
+        return tables
+    keys = F.broadcast(local_rows(few.sparkSession, found, keys.schema))
+    return [table.join(keys, key, "left_semi") for table in tables]
+
+
+class Tiles:
+    """Two inputs that are to meet on a key, cut into pieces of bounded work.
+
+    Adaptive execution judges a join by the size of its input, and so misses a small key that
+    multiplies into many pairs. Here the keys are counted first. A hot key's rows are then dealt into
+    parts on each side, and each combination of two parts, a tile, becomes a key of its own. Rows
+    are dealt by their content, so a retried task deals them alike.
+
+    Both inputs are read once to count their keys and once more to meet, so pass stored ones.
+    """
+
+    def __init__(
+        self,
+        left: DataFrame,
+        right: DataFrame,
+        on: Sequence[str],
+        max_rows: int = TILE_ROWS,
+        max_pairs: int = TILE_PAIRS,
+    ) -> None:
+        if any(left.schema[key].dataType != right.schema[key].dataType for key in on):
+            raise TypeError(f"The keys {list(on)} must have the same types on both sides")
+        self._left, self._right, self._on = left, right, list(on)
+        self._key = f"xxhash64({', '.join(on)})"
+        self._hot_keys = self._find_hot_keys(max_rows, max_pairs)
+
+    def join(self) -> DataFrame:
+        """The inner join, row for row."""
+        if self._hot_keys is None:
+            return self._left.join(self._right, self._on)
+        left, right = self._dealt(self._hot_keys)
+        # Only a shuffle spreads the tiles, and Spark cannot know how large the copies have made a side.
+        return left.hint("merge").join(right, [*self._on, *_TILE]).drop(*_TILE)
+
+    def cogroup(self, split_right: bool = True) -> PandasCogroupedOps:
+        """The rows of each tile side by side. Any two rows with equal keys share exactly one tile.
+
+        Without ``split_right``, each left row meets all right rows of its key at once.
+        """
+        if self._hot_keys is None:
+            return self._left.groupBy(*self._on).cogroup(self._right.groupBy(*self._on))
+        hot_keys = self._hot_keys if split_right else self._hot_keys.withColumn("_right_parts", F.lit(1))
+        left, right = (side.groupBy(*self._on, *_TILE) for side in self._dealt(hot_keys))
+        return left.cogroup(right)
+
+    def is_crowded(self, parts: int = 1) -> bool:
+        """Whether some key is dealt into more than so many parts on both sides."""
+        return self._hot_keys is not None and not self._crowded_keys(parts).isEmpty()
+
+    def split_crowded(self, side: DataFrame, parts: int = 1) -> tuple[DataFrame, DataFrame]:
+        """One input's rows with such a key, and its other rows."""
+        crowded, same_key = self._crowded_keys(parts), F.expr(f"{self._key} = _key")
+        return side.join(crowded, same_key, "left_semi"), side.join(crowded, same_key, "left_anti")
+
+    def _crowded_keys(self, parts: int) -> DataFrame:
+        return self._hot_keys.where(f"least(_left_parts, _right_parts) > {parts}")
+
+    def _find_hot_keys(self, max_rows: int, max_pairs: int) -> DataFrame | None:
+        """The hash of each key that needs splitting, with its number of parts per side; none if no key does."""
+        left = self._left.selectExpr(f"{self._key} AS _key", "true AS is_left")
+        sizes = (
+            left.union(self._right.selectExpr(self._key, "false"))
+            .groupBy("_key")
+            .agg(F.expr("count_if(is_left) AS left_rows"), F.expr("count_if(NOT is_left) AS right_rows"))
+        )
+        parts = []
+        for own, other in (("left", "right"), ("right", "left")):
+            # Tiles are square where both sides are large, and long where one is small.
+            part_rows = f"least({max_rows}, greatest({math.isqrt(max_pairs)}, try_divide({max_pairs}, {other}_rows)))"
+            parts.append(f"int(greatest(ceil({own}_rows / {part_rows}), 1)) AS _{own}_parts")
+        hot = sizes.selectExpr("_key", *parts).where("_left_parts > 1 OR _right_parts > 1")
+        found = hot.take(BROADCAST_KEYS + 1)
+        if len(found) > BROADCAST_KEYS:
+            return materialize(hot)
+        return F.broadcast(local_rows(hot.sparkSession, found, hot.schema)) if found else None
+
+    def _dealt(self, hot_keys: DataFrame) -> Iterator[DataFrame]:
+        """Both inputs, each row in one part of its own side and repeated for every part of the other."""
+        for side, own, other in ((self._left, "left", "right"), (self._right, "right", "left")):
+            columns = [f"`{column}`" for column in side.columns]
+            yield side.join(hot_keys, F.expr(f"{self._key} = _key"), "left").selectExpr(
+                *columns,
+                f"if(_{own}_parts > 1, pmod(hash({', '.join(columns)}), _{own}_parts), 0) AS _{own}_part",
+                f"explode(sequence(0, coalesce(_{other}_parts, 1) - 1)) AS _{other}_part",
+            )

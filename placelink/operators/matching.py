@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placelink.config import DEFAULT_CONFIG, MatchConfig
-from placelink.operators.pairing import PAIRING_COLUMNS, accepted_pairs, block_join, score_pairs
+from placelink.operators.pairing import PAIRING_COLUMNS, block_join, contending_pairs, score_pairs
 from placelink.operators.prepare import Prepared
 from placelink.operators.ranking import first_row, nulls_last
 
@@ -16,7 +16,7 @@ from placelink.operators.ranking import first_row, nulls_last
 def candidate_pairs(prepared: Prepared, config: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every GI and TH store that share a cell, measured and scored however unlike they are.
 
-    This is for studying the rule. Matching itself uses ``accepted_pairs``, which is far smaller.
+    This is for studying the rule. Matching itself uses ``contending_pairs``, which is far smaller.
     """
     gi, th = (stores.select("original_id", *PAIRING_COLUMNS) for stores in prepared)
     return score_pairs(block_join(gi, th), config)
@@ -41,7 +41,7 @@ def best_match(pairs: DataFrame) -> DataFrame:
 
 def best_matches(prepared: Prepared, config: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
     """The winning pair of each GI store that the rule can match, with GI on the left."""
-    return best_match(accepted_pairs(prepared.gi, prepared.th, config))
+    return best_match(contending_pairs(prepared.gi, prepared.th, config))
 
 
 def best_counterparts(
@@ -53,7 +53,7 @@ def best_counterparts(
     and ``distance_meters`` of its best pair; ties go to the smallest ``known_id``.
     """
     left = stores.select(*dict.fromkeys([*key, *on, *PAIRING_COLUMNS]))
-    pairs = accepted_pairs(left, known.select(known_id, *on, *PAIRING_COLUMNS), config, on).selectExpr(
+    pairs = contending_pairs(left, known.select(known_id, *on, *PAIRING_COLUMNS), config, on).selectExpr(
         *(column if column in on else f"left_{column} AS {column}" for column in key),
         f"right_{known_id} AS {known_id}",
         "match_score",

@@ -9,7 +9,7 @@ from placelink.config import DEFAULT_CONFIG, MatchConfig
 from placelink.functions.geo import USABLE, position_status
 from placelink.functions.minhash import band_keys
 from placelink.functions.names import jaccard, trigrams
-from placelink.operators.joins import tiled_join
+from placelink.operators.joins import Tiles
 from placelink.operators.prepare import clean_names, filter_coordinates, other_source
 from placelink.operators.ranking import first_row
 from placelink.runtime import materialize
@@ -40,7 +40,7 @@ def similar_names(
     probes = materialize(in_buckets(probes))
     # Few rows lack a position, so nearly all of the candidates' buckets are of no interest.
     candidates = materialize(in_buckets(candidates).join(probes, bucket, "left_semi"))
-    pairs = tiled_join(probes, candidates.withColumnRenamed("name_cleaned", "candidate_name_cleaned"), bucket)
+    pairs = Tiles(probes, candidates.withColumnRenamed("name_cleaned", "candidate_name_cleaned"), bucket).join()
     measured = pairs.drop("bucket").distinct().withColumn(
         "jaccard", jaccard(trigrams("name_cleaned"), trigrams("candidate_name_cleaned"))
     )

@@ -1,175 +1,194 @@
-"""Exact nearest-neighbour joins whose cost follows the number of stores, not their density.
+"""An exact nearest-neighbour join whose cost follows the number of stores, not their density.
 
-Both searches first reduce the rows to distinct positions, called sites, so that a pile of stores
-on one spot counts once. They then bound how far each probing site must look, its ``reach``, by the
-candidates that lie next to it on a space-filling curve. Those are real candidates, so the bound is
-always safe, and they are nearly always close, so it is tight.
-
-Probes only meet candidates with the same value in the ``on`` column, which lets one pass search
-in both directions between two sources.
+Spark brings each probe together with the candidates of the cubes in its reach, in tiles of bounded
+size, and a task keeps only each probe's nearest few. A cube that both sides crowd is split instead:
+its probes first search a thinned-out copy of its candidates, which tells each of them the few
+smaller cubes that it must visit.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import pairwise
+import math
+import sys
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from placelink.functions import grid
-from placelink.functions.geo import chord_meters, geohash
-from placelink.functions.grid import AXES, SLACK_METERS
-from placelink.operators.joins import salted_join
+from placelink.functions.grid import AXES, GLOBE_METERS, SLACK_METERS
+from placelink.operators.joins import TILE_ROWS, Tiles, lookup_join
 from placelink.operators.pairing import as_side, pair_distances
-from placelink.operators.ranking import Order, top_rows
+from placelink.operators.ranking import nulls_last, top_rows
 from placelink.runtime import materialize
 
-# How many candidates around a probe on the curve are tried for its reach.
-_CURVE_NEIGHBOURS = 32
+# Cubes start this wide, so that few probes lie near enough to a face to be copied.
+_START_METERS = 2**17
+
+# A cube is split rather than tiled once tiles would copy the rows of both sides more often than this.
+_MAX_COPIES = 4
+
+# A crowded cube is split this many times along each axis, and thinned out to one candidate, a
+# landmark, in each of so many steps. The latter bounds its landmarks at about one tile's rows.
+_SPLITS, _LANDMARK_STEPS = 8, 128
 
-# Each grid has cubes this many times narrower than the one before.
-_GRID_STEP = 8
+# A task compares this many pairs at once.
+_BLOCK_PAIRS = 2**14
 
-# Cube sides for searches without a limit, from a third of the globe down to 128 metres.
-_DESCENT_SIDES = [128 * _GRID_STEP**level for level in range(5, -1, -1)]
+_SITE = ["latitude", "longitude"]
+_LEFT_SITE, _RIGHT_SITE = ([f"{side}_{column}" for column in _SITE] for side in ("left", "right"))
 
-_LEFT_SITE = ["left_latitude", "left_longitude"]
-_RIGHT_SITE = ["right_latitude", "right_longitude"]
+# Executors receive the task functions by value, so they need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def nearest_pairs(
-    probes: DataFrame, candidates: DataFrame, on: str, k: int, max_meters: float, tie_breaks: Order
+    probes: DataFrame,
+    candidates: DataFrame,
+    on: str,
+    k: int,
+    max_meters: float = math.inf,
+    tie_breaks: Sequence[str] = (),
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Pairs each probe (left) with a few candidates (right) that include its ``k`` nearest.
 
-    Only candidates strictly under ``max_meters`` away count. Of those on one spot, the first ``k``
-    by ``tie_breaks`` are offered. The caller ranks the pairs by ``distance_meters``.
+    Only candidates with the probe's value in ``on`` and strictly under ``max_meters`` away count. Of
+    those on one spot, the first ``k`` by the ``tie_breaks`` columns are among the pairs. The caller
+    ranks the pairs by ``distance_meters``. Both inputs are read twice, so pass stored ones.
     """
-    sites = _sites(probes, candidates, on)
-    near = _sites_in_reach(_with_reach(sites, on, k), _held(sites, on), on, max_meters)
-    by_distance = Window.partitionBy(*_LEFT_SITE, on).orderBy("distance_meters")
-    nearest = near.withColumn("_rank", F.rank().over(by_distance)).where(F.col("_rank") <= k).drop("_rank")
-
-    offered = top_rows(candidates, ["latitude", "longitude", on], tie_breaks, k, "_rank").drop("_rank")
-    found = nearest.join(as_side(offered, "right", [on]), [*_RIGHT_SITE, on])
-    return salted_join(as_side(probes, "left", [on]), found, [*_LEFT_SITE, on])
+    side = 2 ** math.ceil(math.log2(min(max(_START_METERS, 8 * max_meters), GLOBE_METERS)))
+    shared = ["cube", on, *AXES]
+    left = as_side(grid.with_cubes_in_reach(grid.with_axes(probes), max_meters, side), "left", shared)
+    right = as_side(grid.with_axes(candidates).withColumn("cube", grid.home_cube(side)), "right", shared)
+    pile_order = [*_RIGHT_SITE, *(f"right_{column}" for column in tie_breaks)]
+    pairs = _Search(on, k, max_meters, pile_order, tile_rows).within_cubes(left, right, side)
+    return pair_distances(pairs).where(F.col("distance_meters") < max_meters)
 
 
 def remote_probes(probes: DataFrame, candidates: DataFrame, on: str, min_meters: float) -> DataFrame:
     """The probes without a candidate under ``min_meters``, with ``nearest_meters`` however far.
 
-    A probe descends through ever finer cubes, and drops each one whose candidates' bounding box
-    begins beyond the far corner of another. ``nearest_meters`` is null if there is no candidate.
+    ``nearest_meters`` is null if there is no candidate at all.
+    """
+    site = [*_SITE, on]
+
+    def with_nearest(sites: DataFrame, max_meters: float) -> DataFrame:
+        pairs = nearest_pairs(sites, candidates.select(*site), on, 1, max_meters)
+        nearest = pairs.groupBy(*_LEFT_SITE, on).agg(F.min("distance_meters")).toDF(*site, "nearest_meters")
+        return sites.distinct().join(nearest, site, "left")
+
+    remote = materialize(with_nearest(probes.select(*site), min_meters).where("nearest_meters IS NULL").select(*site))
+    return lookup_join(probes, with_nearest(remote, math.inf), site)
+
+
+@dataclass(frozen=True)
+class _Search:
+    on: str
+    k: int
+    max_meters: float
+    pile_order: list[str]
+    tile_rows: int
+
+    def within_cubes(self, probes: DataFrame, candidates: DataFrame, side: float) -> DataFrame:
+        """The nearest pairs within each ``cube`` of that side."""
+        tiles = self._tiles(probes, candidates)
+        if side < 1 or not tiles.is_crowded(_MAX_COPIES):
+            return self._compare(tiles, probes, candidates)
+        crowded_probes, probes = tiles.split_crowded(probes, _MAX_COPIES)
+        crowd, candidates = tiles.split_crowded(candidates, _MAX_COPIES)
+        # No split could part a pile on one spot, and only its first k rows can be anyone's nearest.
+        crowd = materialize(top_rows(crowd, [*_RIGHT_SITE, self.on], nulls_last(*self.pile_order), self.k))
+        routed = materialize(self._route(crowded_probes, crowd, side))
+        smaller = side / _SPLITS
+        in_smaller_cubes = self.within_cubes(routed, crowd.withColumn("cube", grid.home_cube(smaller)), smaller)
+        return self.within_cubes(probes, candidates, side).unionByName(in_smaller_cubes)
+
+    def _compare(self, tiles: Tiles, probes: DataFrame, candidates: DataFrame) -> DataFrame:
+        own = [field for field in (*probes.schema, *candidates.schema) if field.name.startswith(("left_", "right_"))]
+        schema = StructType([probes.schema[self.on], *own])
+        task = partial(_pair_up, to_arrow_schema(schema), self.k, self.max_meters, self.pile_order)
+        return tiles.cogroup().applyInArrow(task, schema)
+
+    def _route(self, probes: DataFrame, candidates: DataFrame, side: float) -> DataFrame:
+        """Repeats each probe for the smaller cubes that can hold one of its nearest candidates."""
+        step = side / _LANDMARK_STEPS
+        landmarks = materialize(
+            candidates.groupBy("cube", self.on, grid.home_cube(step))
+            .agg(F.min(F.struct(*AXES)).alias("landmark"))
+            .select("cube", self.on, "landmark.*")
+            .withColumn("smaller_cube", grid.home_cube(side / _SPLITS))
+        )
+        # A candidate lies within one step's diagonal of its landmark.
+        task = partial(_send_on, to_arrow_schema(probes.schema), self.k, self.max_meters, step * math.sqrt(3))
+        return self._tiles(probes, landmarks).cogroup(split_right=False).applyInArrow(task, probes.schema)
+
+    def _tiles(self, probes: DataFrame, candidates: DataFrame) -> Tiles:
+        return Tiles(probes, candidates, ["cube", self.on], self.tile_rows, self.tile_rows**2)
+
+
+def _pair_up(
+    schema: pa.Schema, k: int, max_meters: float, pile_order: list[str], probes: pa.Table, candidates: pa.Table
+) -> pa.Table:
+    """One tile's probes beside their nearest candidates."""
+    if not len(probes) or not len(candidates):
+        return schema.empty_table()
+    candidates = candidates.sort_by([(column, "ascending") for column in pile_order])
+    sites = _matrix(candidates, _RIGHT_SITE)
+    offered = np.flatnonzero((np.arange(len(sites)) < k) | (sites != np.roll(sites, k, axis=0)).any(axis=1))
+    left, right = _nearest(_matrix(probes, AXES), _matrix(candidates, AXES)[offered], k, max_meters, SLACK_METERS)
+    sides = (probes.take(left), candidates.take(offered[right]))
+    return pa.table({name: side[name] for side in sides for name in side.column_names}, schema)
+
+
+def _send_on(
+    schema: pa.Schema, k: int, max_meters: float, margin: float, probes: pa.Table, landmarks: pa.Table
+) -> pa.Table:
+    """One tile's probes, each with the smaller cubes of its nearest landmarks as its new ``cube``."""
+    if not len(probes) or not len(landmarks):
+        return schema.empty_table()
+    left, right = _nearest(_matrix(probes, AXES), _matrix(landmarks, AXES), k, max_meters, margin + SLACK_METERS)
+    cubes, cube_of_landmark = np.unique(landmarks["smaller_cube"].to_numpy(), return_inverse=True)
+    left, cube = np.divmod(np.unique(left * len(cubes) + cube_of_landmark[right]), len(cubes))
+    sent = probes.take(left)
+    return pa.table({name: cubes[cube] if name == "cube" else sent[name] for name in schema.names}, schema)
+
+
+def _nearest(
+    probes: np.ndarray, candidates: np.ndarray, k: int, max_meters: float, margin: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The indexes of each probe and of the candidates at most ``margin`` beyond its k-th nearest.
+
+    The probes are halved again and again, and each half keeps only the candidates that some point
+    of its bounding box could want, until few enough pairs are left to compare them all.
     """
-    sites = materialize(_sites(probes, candidates, on))
-    held = _held(sites, on)
-    suspects = materialize(_with_reach(sites, on, 1).where(F.col("reach") >= chord_meters(min_meters)))
-
-    frontier = _as_probing_side(grid.with_cubes_in_reach(suspects, "reach", _DESCENT_SIDES[0]), on)
-    for side, finer_side in pairwise(_DESCENT_SIDES):
-        frontier = _descend(frontier, _boxes(held, on, side, finer_side), on)
-    points = as_side(held.withColumn("cube", grid.home_cube(_DESCENT_SIDES[-1])), "right", [on, "cube"])
-    nearest = (
-        pair_distances(frontier.join(points, ["cube", on]))
-        .groupBy(on, *_LEFT_SITE)
-        .agg(F.min("distance_meters"))
-        .toDF(on, "latitude", "longitude", "nearest_meters")
-    )
-
-    site = ["latitude", "longitude", on]
-    remote = suspects.select(*site).join(nearest, site, "left")
-    remote = remote.where(F.isnull("nearest_meters") | (F.col("nearest_meters") >= min_meters))
-    return salted_join(probes, remote, site)
-
-
-def _sites(probes: DataFrame, candidates: DataFrame, on: str) -> DataFrame:
-    """The distinct positions, and whether each is ``probed`` from and ``held`` by a candidate."""
-    site = ["latitude", "longitude", on]
-    rows = probes.selectExpr(*site, "true AS probe").unionByName(candidates.selectExpr(*site, "false AS probe"))
-    sites = rows.groupBy(*site).agg(F.expr("any(probe) AS probed"), F.expr("any(NOT probe) AS held"))
-    return grid.with_axes(sites)
-
-
-def _held(sites: DataFrame, on: str) -> DataFrame:
-    return sites.where("held").select(on, "latitude", "longitude", *AXES)
-
-
-def _with_reach(sites: DataFrame, on: str, k: int) -> DataFrame:
-    """The probed sites with a straight-line ``reach`` that holds ``k`` candidate sites, or infinity."""
-    neighbours = max(_CURVE_NEIGHBOURS, 2 * k)
-
-    def add_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points = np.column_stack([batch[axis].to_numpy() for axis in AXES])
-            group = batch[on].dictionary_encode().indices.to_numpy()
-            probed, held = (np.flatnonzero(batch[role].to_numpy(False)) for role in ("probed", "held"))
-            reach = np.full(len(probed), np.inf)
-            if len(held) >= k:
-                width = min(neighbours, len(held))
-                first = np.clip(np.searchsorted(held, probed) - width // 2, 0, len(held) - width)
-                tried = held[first[:, None] + np.arange(width)]
-                meters = np.linalg.norm(points[tried] - points[probed, None], axis=2)
-                meters[group[tried] != group[probed, None]] = np.inf
-                reach = np.partition(meters, k - 1, axis=1)[:, k - 1] + SLACK_METERS
-            yield batch.take(probed).append_column("reach", pa.array(reach))
-
-    # The order is total, so a retried task cuts the same batches and finds the same reaches.
-    curve = ["_curve", "latitude", "longitude"]
-    along_curve = (
-        sites.withColumn("_curve", F.concat(F.col(on).cast("string"), geohash(9)))
-        .repartitionByRange(*curve)
-        .sortWithinPartitions(*curve)
-        .drop("_curve")
-    )
-    return along_curve.mapInArrow(add_reach, f"{sites.schema.toDDL()}, reach double").drop("probed", "held")
-
-
-def _sites_in_reach(probed: DataFrame, held: DataFrame, on: str, max_meters: float) -> DataFrame:
-    """Joins each probed site to the held sites in its reach, on the finest grid that suits the reach."""
-    limit = max_meters + SLACK_METERS
-    sides = [max(2 * limit, grid.MIN_SIDE_METERS)]
-    while sides[0] / _GRID_STEP >= grid.MIN_SIDE_METERS:
-        sides.insert(0, sides[0] / _GRID_STEP)
-    suitable_side = F.coalesce(*(F.when(F.col("reach") <= side / 2, side) for side in sides))
-
-    probed = probed.withColumn("reach", F.least("reach", F.lit(limit))).withColumn("side", suitable_side)
-    left = _as_probing_side(grid.with_cubes_in_reach(probed, "reach", "side"), on)
-    held = held.withColumn("side", F.explode(F.lit(sides))).withColumn("cube", grid.home_cube("side"))
-    keys = ["cube", "side", on]
-    in_reach = _length("left_{0} - right_{0}") <= F.col("reach")
-    pairs = left.join(as_side(held, "right", keys), keys).where(in_reach)
-    pairs = pair_distances(pairs.select(on, *_LEFT_SITE, *_RIGHT_SITE))
-    return pairs.where(F.col("distance_meters") < max_meters)
-
-
-def _boxes(held: DataFrame, on: str, side: int, finer_side: int) -> DataFrame:
-    """Per occupied finer cube: the ``cube`` around it and the bounding box of its sites."""
-    corners = [F.expr(f"{end}({axis}) AS {end}_{axis}") for end in ("min", "max") for axis in AXES]
-    cubes = grid.home_cube(side).alias("cube"), grid.home_cube(finer_side).alias("finer_cube")
-    return held.groupBy(on, *cubes).agg(*corners)
-
-
-def _descend(frontier: DataFrame, boxes: DataFrame, on: str) -> DataFrame:
-    """Replaces each probe's cubes by those of their finer cubes that can hold its nearest site."""
-    box_in_reach = _length("greatest(min_{0} - left_{0}, left_{0} - max_{0}, 0)") <= F.col("reach")
-    far_corner = _length("greatest(max_{0} - left_{0}, left_{0} - min_{0})")
-    sure_reach = F.min(far_corner).over(Window.partitionBy(*_LEFT_SITE, on)) + SLACK_METERS
-    return (
-        frontier.join(boxes, ["cube", on])
-        .where(box_in_reach)
-        .withColumns({"reach": F.least("reach", sure_reach), "cube": F.col("finer_cube")})
-        .where(box_in_reach)
-        .select(*frontier.columns)
-    )
-
-
-def _as_probing_side(sites: DataFrame, on: str) -> DataFrame:
-    return as_side(sites, "left", [on, "reach", "side", "cube"])
-
-
-def _length(along_axis: str) -> Column:
-    """The length of a straight line, from an SQL template for its extent along one axis."""
-    return F.expr(f"sqrt({' + '.join(f'pow({along_axis.format(axis)}, 2)' for axis in AXES)})")
+
+    def wanted(points: np.ndarray, among: np.ndarray, extra: float) -> np.ndarray:
+        meters = np.sqrt(sum((points[:, axis, None] - candidates[among, axis]) ** 2 for axis in range(len(AXES))))
+        kth = np.partition(meters, k - 1)[:, k - 1, None] if len(among) >= k else np.inf
+        return meters <= np.minimum(kth, max_meters) + extra
+
+    found, pending = [], [(np.arange(len(probes)), np.arange(len(candidates)))]
+    while pending:
+        some, near = pending.pop()
+        points = probes[some]
+        low, extent = points.min(axis=0), np.ptp(points, axis=0)
+        near = near[wanted((low + extent / 2)[None], near, margin + np.linalg.norm(extent))[0]]
+        if len(some) == 1 or len(some) * len(near) <= _BLOCK_PAIRS:
+            rows, columns = np.nonzero(wanted(points, near, margin))
+            found.append((some[rows], near[columns]))
+        else:
+            pending += [(half, near) for half in np.array_split(some[np.argsort(points[:, extent.argmax()])], 2)]
+    left, right = zip(*found)
+    return np.concatenate(left), np.concatenate(right)
+
+
+def _matrix(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
+    return np.column_stack([table[column].to_numpy() for column in columns])

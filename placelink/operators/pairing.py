@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from placelink.config import DEFAULT_CONFIG, MatchConfig
 from placelink.functions import grid
 from placelink.functions.geo import METERS_PER_DEGREE, haversine_meters
+from placelink.functions.outline import could_reach, with_outline, without_outlines
 from placelink.functions.rules import match_score
 from placelink.functions.similarity import name_similarity
-from placelink.operators.joins import tiled_join
+from placelink.operators.joins import Tiles, lookup_join
+from placelink.runtime import materialize
 
 # What a store must bring along to be paired, measured and scored.
 PAIRING_COLUMNS = ("name_cleaned", "name_hash", "geohash_1200m", "latitude", "longitude")
@@ -31,22 +33,21 @@ def as_side(stores: DataFrame, side: str, keep: Sequence[str] = ()) -> DataFrame
     return stores.toDF(*(column if column in keep else f"{side}_{column}" for column in stores.columns))
 
 
-def block_join(left: DataFrame, right: DataFrame, on: Sequence[str] = (), max_meters: float = math.inf) -> DataFrame:
-    """The pairs under ``max_meters`` apart that share their cell and the ``on`` columns."""
-    keys = ["_cell", *on]
-    left, right = (stores.selectExpr("*", "geohash_1200m AS _cell") for stores in (left, right))
-    pairs = tiled_join(as_side(left, "left", keys), as_side(right, "right", keys), keys)
-    return _closer_than(pairs.drop("_cell"), max_meters)
+def block_join(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The pairs that share their cell, with their distance."""
+    return pair_distances(_by_cell(left, right).join().drop("_block"))
 
 
-def radius_join(left: DataFrame, right: DataFrame, max_meters: float, on: Sequence[str] = ()) -> DataFrame:
-    """The pairs under ``max_meters`` apart that share the ``on`` columns, anywhere on the globe."""
-    keys = ["cube", *on]
-    side = max(_CUBE_RADII * max_meters, grid.MIN_SIDE_METERS)
-    left = grid.with_cubes_in_reach(grid.with_axes(left), max_meters + grid.SLACK_METERS, side).drop(*grid.AXES)
-    right = grid.with_axes(right).withColumn("cube", grid.home_cube(side)).drop(*grid.AXES)
-    pairs = tiled_join(as_side(left, "left", keys), as_side(right, "right", keys), keys)
-    return _closer_than(pairs.drop("cube"), max_meters)
+def radius_join(left: DataFrame, right: DataFrame, max_meters: float) -> DataFrame:
+    """The pairs under ``max_meters`` apart, anywhere on the globe, with their distance."""
+    return _closer_than(_by_cube(left, right, max_meters), max_meters)
+
+
+def similar_pairs(left: DataFrame, right: DataFrame, max_meters: float, min_similarity: int) -> DataFrame:
+    """The pairs of ``radius_join`` whose ``name_similarity`` is strictly above ``min_similarity``."""
+    blocks = _by_cube(with_outline(left), with_outline(right), max_meters)
+    near = without_outlines(_closer_than(blocks, max_meters, could_reach(min_similarity + 1)))
+    return pair_similarities(near).where(F.col("name_similarity") > min_similarity)
 
 
 def pair_distances(pairs: DataFrame) -> DataFrame:
@@ -62,9 +63,7 @@ def pair_similarities(pairs: DataFrame) -> DataFrame:
 
 def score_pairs(pairs: DataFrame, config: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
     """Adds ``name_similarity`` and ``match_score`` to pairs that have their distance."""
-    same_name = F.expr("left_name_hash = right_name_hash")
-    score = match_score(same_name, F.col("name_similarity"), F.col("distance_meters"), config)
-    return pair_similarities(pairs).withColumn("match_score", score)
+    return pair_similarities(pairs).withColumn("match_score", match_score(config))
 
 
 def filter_threshold(pairs: DataFrame, threshold: float) -> DataFrame:
@@ -77,36 +76,84 @@ def accepted_pairs(
     right: DataFrame,
     config: MatchConfig = DEFAULT_CONFIG,
     on: Sequence[str] = (),
-    where: Column | None = None,
     touching: Column | None = None,
+    where: Column | None = None,
 ) -> DataFrame:
-    """The pairs that the rule accepts. Those too far apart to pass never leave the join.
+    """The pairs that the rule accepts. Those too far apart or plainly too unlike never leave the join.
 
     Args:
-        left, right: Stores with at least the ``PAIRING_COLUMNS``.
+        left, right: Stored rows with at least the ``PAIRING_COLUMNS``.
         config: The rule, which also says whether a pair must share its cell.
         on: Columns in which both stores must agree.
-        where: A condition on the pair, applied before names are compared.
         touching: A condition on a store that at least one of the two must meet. It becomes part
             of the join key, so two stores that both fail it are never compared.
+        where: A condition on the pair, applied before names are compared.
+    """
+    return _accepted(_by_rule(left, right, config, on, touching), config, where)
+
+
+def contending_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    config: MatchConfig = DEFAULT_CONFIG,
+    on: Sequence[str] = (),
+    touching: Column | None = None,
+) -> DataFrame:
+    """Some of the ``accepted_pairs``, among them all that score highest for their left store.
+
+    Where both sources crowd one place, equal names are joined first. A store that such a pair gives
+    a score out of any other name's reach is not compared with the rest of the crowd.
     """
+    blocks = _by_rule(left, right, config, on, touching)
+    if not blocks.is_crowded():
+        return _accepted(blocks, config)
+    named = (stores.withColumn("_name", F.col("name_hash")) for stores in (left, right))
+    twins = materialize(accepted_pairs(*named, config.for_equal_names(), [*on, "_name"], touching).drop("_name"))
+    settled = twins.select(*as_side(left, "left", on).columns).toDF(*left.columns).distinct()
+    unsettled = materialize(lookup_join(left, settled, left.columns, "left_anti"))
+    return twins.unionByName(accepted_pairs(unsettled, right, config, on, touching))
+
+
+def _by_cell(left: DataFrame, right: DataFrame, on: Sequence[str] = ()) -> Tiles:
+    return _by_block(*(stores.selectExpr("*", "geohash_1200m AS _block") for stores in (left, right)), on)
+
+
+def _by_cube(left: DataFrame, right: DataFrame, max_meters: float, on: Sequence[str] = ()) -> Tiles:
+    side = max(_CUBE_RADII * max_meters, 1)
+    left = grid.with_cubes_in_reach(grid.with_axes(left), max_meters, side).selectExpr(*left.columns, "cube AS _block")
+    right = grid.with_axes(right).select(*right.columns, grid.home_cube(side).alias("_block"))
+    return _by_block(left, right, on)
+
+
+def _by_block(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Tiles:
+    keys = ["_block", *on]
+    return Tiles(as_side(left, "left", keys), as_side(right, "right", keys), keys)
+
+
+def _by_rule(
+    left: DataFrame, right: DataFrame, config: MatchConfig, on: Sequence[str], touching: Column | None
+) -> Tiles:
+    left, right = with_outline(left), with_outline(right)
     if touching is not None:
         # A left row that meets it sees all right rows; any other sees only those that meet it.
         left = left.withColumn("_touching", F.coalesce(touching, F.lit(False)))
         seen_by = F.when(touching, F.lit([True, False])).otherwise(F.lit([True]))
         right = right.withColumn("_touching", F.explode(seen_by))
         on = [*on, "_touching"]
-    join = radius_join if config.across_cells else block_join
-    near = join(left, right, on=on, max_meters=config.reach_meters(config.threshold)).drop("_touching")
-    if where is not None:
-        near = near.where(where)
-    return filter_threshold(score_pairs(near, config), config.threshold)
-
-
-def _closer_than(pairs: DataFrame, max_meters: float) -> DataFrame:
-    if math.isinf(max_meters):
-        return pair_distances(pairs)
-    # The difference in latitude rules out most pairs before any trigonometry.
-    degrees = (max_meters + grid.SLACK_METERS) / METERS_PER_DEGREE
-    level = pairs.where(F.expr("abs(left_latitude - right_latitude)") < degrees)
-    return pair_distances(level).where(F.col("distance_meters") < max_meters)
+    if config.across_cells:
+        return _by_cube(left, right, config.reach_meters(config.threshold), on)
+    return _by_cell(left, right, on)
+
+
+def _accepted(blocks: Tiles, config: MatchConfig, where: Column | None = None) -> DataFrame:
+    alike = could_reach(config.least_similarity())
+    near = _closer_than(blocks, config.reach_meters(config.threshold), alike if where is None else where & alike)
+    return filter_threshold(score_pairs(without_outlines(near).drop("_touching"), config), config.threshold)
+
+
+def _closer_than(blocks: Tiles, max_meters: float, screen: Column | None = None) -> DataFrame:
+    """Joins the blocks. The difference in latitude and the ``screen`` are tested before any trigonometry."""
+    degrees = 180 if math.isinf(max_meters) else (max_meters + grid.SLACK_METERS) / METERS_PER_DEGREE
+    level = F.expr(f"abs(left_latitude - right_latitude) <= {degrees}D")
+    pairs = blocks.join().drop("_block").where(level if screen is None else level & screen)
+    return pair_distances(pairs).where(F.col("distance_meters") < max_meters)

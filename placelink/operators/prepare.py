@@ -88,7 +88,7 @@ def survivor_order(source_id: str = "id") -> list[Column]:
 
 
 def deduplicate(stores: DataFrame) -> DataFrame:
-    """Keeps one row per source, cleaned name and cell; among equal rows, the latest."""
+    """Keeps one row per source, cleaned name and cell; among otherwise equal rows, the latest."""
     return first_row(stores, DUPLICATE_KEY, [*survivor_order(), F.desc_nulls_last("updated_at")])
 
 
@@ -104,10 +104,9 @@ def prepare_source(stores: DataFrame, as_of: datetime | None, config: MatchConfi
     ``as_of`` becomes every row's ``updated_at``, by which incremental runs recognise new rows.
     With ``None`` the rows keep the time their source gave them.
     """
-    if as_of is not None:
-        stores = stores.withColumn("updated_at", instant(as_of))
     located = clean_names(geohash_index(filter_coordinates(stores)), stop_words=config.stop_words)
-    return surrogate_keys(hash_names(deduplicate(located))).select(*PREPARED_COLUMNS)
+    prepared = surrogate_keys(hash_names(deduplicate(located))).selectExpr(*PREPARED_COLUMNS)
+    return prepared if as_of is None else prepared.withColumn("updated_at", instant(as_of))
 
 
 def prepare_lists(stores: DataFrame, as_of: datetime | None, config: MatchConfig = DEFAULT_CONFIG) -> Prepared:

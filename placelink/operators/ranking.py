@@ -21,19 +21,20 @@ def nulls_last(*columns: str) -> list[Column]:
     return [F.asc_nulls_last(column) for column in columns]
 
 
-def top_rows(df: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str) -> DataFrame:
-    """The first ``k`` rows of each group, numbered from 1 in the column ``rank``.
+def top_rows(df: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str | None = None) -> DataFrame:
+    """The first ``k`` rows of each group, numbered from 1 in the column ``rank`` if one is named.
 
     Spark applies the limit on both sides of the shuffle, so no task sends more than ``k`` rows of
     a group, however large the group is. Null keys form a group.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return df.withColumn(rank, position).where(F.col(rank) <= k)
+    ranked = df.withColumn("_rank", position).where(f"_rank <= {k}")
+    return ranked.withColumnRenamed("_rank", rank) if rank else ranked.drop("_rank")
 
 
 def first_row(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The first row of each group."""
-    return top_rows(df, keys, order, 1, "_rank").drop("_rank")
+    return top_rows(df, keys, order, 1)
 
 
 def number_rows(df: DataFrame, order: Order, number: str) -> DataFrame:

@@ -11,7 +11,7 @@ from placelink.config import DEFAULT_CONFIG, GI, MATCHED, TH, MatchConfig
 from placelink.functions.keys import node_key
 from placelink.operators.feed import STORE_KEY
 from placelink.operators.graph import greedy_assignment, with_components
-from placelink.operators.joins import salted_join, tiled_join
+from placelink.operators.joins import Tiles, lookup_join
 from placelink.operators.matching import best_counterparts, name_sides, pair_order
 from placelink.operators.pairing import PAIRING_COLUMNS, accepted_pairs
 from placelink.operators.positions import coordinate_pileups
@@ -29,7 +29,7 @@ def linked_store_clusters(prepared: Prepared, config: MatchConfig = DEFAULT_CONF
     nodes = prepared.together().withColumn("node_key", node_key())
     position = ["latitude", "longitude"]
     placeholders = coordinate_pileups(prepared).where("is_placeholder").select(*position)
-    linkable = materialize(salted_join(nodes.select("node_key", *PAIRING_COLUMNS), placeholders, position, "left_anti"))
+    linkable = materialize(lookup_join(nodes.select("node_key", *PAIRING_COLUMNS), placeholders, position, "left_anti"))
     once = F.expr("left_node_key < right_node_key")
     links = accepted_pairs(linkable, linkable, replace(config, across_cells=True), where=once)
 
@@ -38,7 +38,7 @@ def linked_store_clusters(prepared: Prepared, config: MatchConfig = DEFAULT_CONF
     lead = [F.col("source") != GI, F.desc_nulls_last("original_id"), "node_key"]
     leaders = first_row(members, ["component"], lead).selectExpr("component", "name AS golden_name")
     sizes = members.groupBy("component").agg(F.min("node_key").alias("cluster_id"), F.count("*").alias("cluster_size"))
-    return salted_join(members.drop("name"), sizes.join(leaders, "component"), ["component"]).drop("component")
+    return lookup_join(members.drop("name"), sizes.join(leaders, "component"), ["component"]).drop("component")
 
 
 def one_to_one_matches(prepared: Prepared, config: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -83,7 +83,8 @@ def store_id_crosswalk(stores: DataFrame, dimension: DataFrame, config: MatchCon
     )
     listed, standing = (rows.fillna({"name_hash": ""}) for rows in (listed, standing))
     mapped = materialize(
-        tiled_join(listed.distinct(), standing, listing)
+        Tiles(materialize(listed.distinct()), standing, listing)
+        .join()
         .groupBy("source", "id", "store_id")
         .agg(F.expr("any(id <=> survivor_id) AS is_survivor"))
     )

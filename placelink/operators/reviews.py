@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelink.config import DEFAULT_CONFIG, GI, SOURCES, TH, MatchConfig
-from placelink.operators.joins import salted_join, tiled_join
+from placelink.operators.joins import Tiles, lookup_join
 from placelink.operators.matching import match_order, name_sides
 from placelink.operators.pairing import PAIRING_COLUMNS, accepted_pairs, as_side, pair_distances, score_pairs
 from placelink.operators.prepare import Prepared, clean_names, filter_coordinates, hash_names, of_source
@@ -26,14 +26,14 @@ def settled_verdicts(reviews: DataFrame) -> DataFrame:
 
 def reviewed_pairs(stores: DataFrame, reviews: DataFrame, config: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each settled verdict as a scored pair of the two ids' latest usable rows, marked ``held_out`` or not."""
-    pairs = materialize(settled_verdicts(reviews))
+    pairs = settled_verdicts(reviews)
     latest = [F.desc_nulls_last("updated_at"), *nulls_last("name", "latitude", "longitude")]
     for source, side in ((GI, "left"), (TH, "right")):
         key = f"{source.lower()}_id"
         rows = first_row(filter_coordinates(of_source(stores, source)), ["id"], latest)
         rows = rows.selectExpr(f"id AS {key}", "name", "latitude", "longitude")
         rows = hash_names(clean_names(rows, stop_words=config.stop_words))
-        pairs = salted_join(pairs, as_side(rows, side, [key]), [key])
+        pairs = lookup_join(pairs, as_side(rows, side, [key]), [key])
     scored = score_pairs(pair_distances(pairs), config)
     return scored.withColumn("held_out", F.col("gi_id") % HOLD_OUT_ONE_IN == 0)
 
@@ -65,8 +65,8 @@ def apply_review_verdicts(prepared: Prepared, reviews: DataFrame, config: MatchC
     verdicts = materialize(settled_verdicts(reviews).toDF(*ids, "is_same"))
 
     allowed = accepted_pairs(gi, th, config).join(verdicts.where("NOT is_same"), ids, "left_anti")
-    confirmed = materialize(tiled_join(verdicts.where("is_same").select(*ids), as_side(gi, "left"), ids[:1]))
-    confirmed = score_pairs(pair_distances(tiled_join(confirmed, as_side(th, "right"), ids[1:])), config)
+    confirmed = materialize(Tiles(verdicts.where("is_same").select(*ids), as_side(gi, "left"), ids[:1]).join())
+    confirmed = score_pairs(pair_distances(Tiles(confirmed, as_side(th, "right"), ids[1:]).join()), config)
 
     eligible = confirmed.withColumn("decided_by", F.lit("REVIEW")).unionByName(
         allowed.withColumn("decided_by", F.lit("RULE"))
@@ -89,5 +89,5 @@ def orphan_reviews(stores: DataFrame, reviews: DataFrame) -> DataFrame:
     for source in SOURCES:
         side = source.lower()
         ids = of_source(stores, source).selectExpr(f"id AS {side}_id", f"false AS {side}_missing").distinct()
-        checked = salted_join(checked, ids, [f"{side}_id"], "left").fillna({f"{side}_missing": True})
+        checked = lookup_join(checked, ids, [f"{side}_id"], "left").fillna({f"{side}_missing": True})
     return checked.where("gi_missing OR th_missing")

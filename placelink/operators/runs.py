@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from placelink.functions.rules import first_label
 from placelink.functions.times import week_start
-from placelink.operators.joins import salted_join
+from placelink.operators.joins import lookup_join
 from placelink.operators.ranking import top_rows, with_previous
 from placelink.runtime import materialize
 
@@ -58,7 +58,7 @@ def unfinished_runs(log: DataFrame, events: DataFrame) -> DataFrame:
         .agg(first_label(_PROBLEMS).alias("problem"), F.max("seen_at").alias("last_seen_at"))
     )
     complete = runs.where(F.isnull("problem")).groupBy("database_name").agg(F.max("last_seen_at").alias("complete_at"))
-    return salted_join(runs.where(F.isnotnull("problem")), complete, ["database_name"], "left").selectExpr(
+    return lookup_join(runs.where(F.isnotnull("problem")), complete, ["database_name"], "left").selectExpr(
         *runs.columns, "(complete_at > last_seen_at) IS TRUE AS superseded"
     )
 

@@ -14,7 +14,7 @@ from placelink.functions.names import fold_name, words
 from placelink.functions.rules import CLOSE_BUT_DIFFERENT_NAME, first_label
 from placelink.operators.diagnostics import nearest_only
 from placelink.operators.matching import best_match, best_matches
-from placelink.operators.pairing import PAIRING_COLUMNS, accepted_pairs, pair_similarities, radius_join
+from placelink.operators.pairing import PAIRING_COLUMNS, contending_pairs, similar_pairs
 from placelink.operators.prepare import Prepared, hash_names
 
 SWEPT_SIMILARITIES = (70, 75, 80, 85, 90, 95)
@@ -36,7 +36,7 @@ def threshold_sweep(
     One join at the loosest thresholds serves all combinations, which are counted side by side.
     """
     gi, th = (rows.select(node_key().alias("store"), "name_cleaned", "latitude", "longitude") for rows in prepared)
-    pairs = pair_similarities(radius_join(gi, th, max(meters))).where(F.col("name_similarity") > min(similarities))
+    pairs = similar_pairs(gi, th, max(meters), min(similarities))
     ends = pairs.selectExpr(
         "stack(2, true, left_store, false, right_store) AS (is_gi, store)", "name_similarity", "distance_meters"
     )
@@ -61,7 +61,7 @@ def revised_cleaning_impact(prepared: Prepared, config: MatchConfig = DEFAULT_CO
     """The GI stores whose match would be gained, lost, switched or rescored under ``fold_name``."""
     gi, th = (stores.select("generated_id", "name", *PAIRING_COLUMNS) for stores in prepared)
     gi = gi.where(F.isnotnull("generated_id"))
-    revised = accepted_pairs(_refolded(gi, config), _refolded(th, config), config)
+    revised = contending_pairs(_refolded(gi, config), _refolded(th, config), config)
     # Ties are broken by the stored hashes, so that only the cleaning can change a winner.
     revised = revised.withColumns({f"{side}_name_hash": F.col(f"{side}_stored_hash") for side in ("left", "right")})
 

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from datetime import datetime
 from enum import Enum, IntEnum
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from placelink.config import DEFAULT_CONFIG, MATCHED, SOURCES, MatchConfig
-from placelink.operators import changes as change
+from placelink.config import DEFAULT_CONFIG, MATCHED, MatchConfig
+from placelink.functions.times import as_utc
+from placelink.operators import changes
 from placelink.operators.dimension import filter_status, high_water_mark, unify, unify_since, without_superseded
 from placelink.operators.history import history_entries
 from placelink.operators.prepare import of_source, prepare_source
@@ -20,6 +24,8 @@ from placelink.sources.readers import require_columns
 from placelink.sources.sinks import append_new, append_synced, sync_columns
 from placelink.sources.warehouse import Run, Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 class Mode(Enum):
     """How a load treats what is already stored. On an empty warehouse all modes build everything.
@@ -43,6 +49,13 @@ class Step(IntEnum):
     LOG = 3
 
 
+class Night(NamedTuple):
+    """The source-tagged stores that one nightly load takes, and its run time."""
+
+    stores: DataFrame
+    at: datetime
+
+
 def load_stores(
     warehouse: Warehouse,
     stores: DataFrame,
@@ -60,33 +73,49 @@ def load_stores(
     """
     require_columns(stores, ["source", *STORE_LIST.names], "The store list")
     run = Run(mode.value, run_at)
-    in_parallel(warehouse.spark, [partial(_store_prepared, warehouse, stores, s, run, mode, config) for s in SOURCES])
-    if stop_after >= Step.UNIFY and not warehouse.dimension.written_by(run.name):
+    _store_prepared(warehouse, stores, run, mode, config)
+    if stop_after >= Step.UNIFY:
         _store_dimension(warehouse, run, mode, config, keep_history)
     if stop_after >= Step.LOG:
         log_run(warehouse, run)
     return run
 
 
-def merge_into_dimension(warehouse: Warehouse, incoming: DataFrame, run: Run, keep_history: bool = False) -> None:
-    """Inserts and updates the incoming dimension rows that differ from the stored ones.
+def load_nights(
+    warehouse: Warehouse,
+    nights: Sequence[Night],
+    mode: Mode = Mode.INCREMENTAL,
+    config: MatchConfig = DEFAULT_CONFIG,
+    keep_history: bool = False,
+) -> None:
+    """Catches up on several loads in order. Each night is prepared while the one before is matched."""
+    load = partial(load_stores, warehouse, mode=mode, config=config, keep_history=keep_history)
+    for number, night in enumerate(nights):
+        load(*night, stop_after=Step.PREPARE)
+        prepare_next = [partial(load, *later, stop_after=Step.PREPARE) for later in nights[number + 1 : number + 2]]
+        in_parallel(warehouse.spark, [partial(load, *night), *prepare_next])
+
+
+def merge_changes(warehouse: Warehouse, classified: DataFrame, run: Run, keep_history: bool = False) -> None:
+    """Applies the result of ``classify_changes`` to the stored dimension.
 
     Rows with an ambiguous key go to quarantine. When nothing is updated, as on most nights, only
     the new rows are written. The dimension is written last, so a restart sees the same changes.
     """
-    stored = sync_columns(warehouse.dimension.read(), incoming)
-    changes = materialize(change.classify_changes(materialize(incoming), stored))
+    classified = materialize(classified)
+    set_aside = changes.ambiguous_changes(classified)
     jobs = [
-        change.updates(changes).isEmpty,
-        partial(append_synced, warehouse.quarantine("ambiguous_keys"), change.ambiguous_changes(changes), run.name),
+        changes.updates(classified).isEmpty,
+        partial(append_synced, warehouse.quarantine("ambiguous_keys"), set_aside, run.name),
     ]
     if keep_history:
-        jobs.append(partial(_add_history, warehouse, change.applicable_changes(changes), run))
+        jobs.append(partial(_add_history, warehouse, changes.applicable_changes(classified), run))
     inserts_only, *_ = in_parallel(warehouse.spark, jobs)
     if inserts_only:
-        append_synced(warehouse.dimension, change.inserts(changes), run.name)
+        append_synced(warehouse.dimension, changes.inserts(classified), run.name)
     else:
-        warehouse.dimension.replace(change.merge_upsert(stored, changes), run.name)
+        stored = sync_columns(warehouse.dimension.read(), classified.schema)
+        warehouse.dimension.replace(changes.merge_upsert(stored, classified), run.name)
 
 
 def retire_superseded(warehouse: Warehouse, run_at: datetime) -> None:
@@ -96,27 +125,49 @@ def retire_superseded(warehouse: Warehouse, run_at: datetime) -> None:
     log_run(warehouse, run)
 
 
-def _store_prepared(warehouse: Warehouse, stores: DataFrame, source: str, run: Run, mode: Mode, config: MatchConfig) -> None:
-    table, rows = warehouse.prepared[source], prepare_source(of_source(stores, source), run.at, config)
-    if mode is Mode.INCREMENTAL:
-        append_new(table, rows, ["generated_id"], run.name)
-    else:
-        table.replace(rows, run.name)
+def _store_prepared(warehouse: Warehouse, stores: DataFrame, run: Run, mode: Mode, config: MatchConfig) -> None:
+    def store(source: str) -> None:
+        table, rows = warehouse.prepared[source], prepare_source(of_source(stores, source), run.at, config)
+        if mode is Mode.INCREMENTAL:
+            append_new(table, rows, ["generated_id"], run.name)
+        else:
+            table.replace(rows, run.name)
+
+    if waiting := [source for source, table in warehouse.prepared.items() if not table.written_by(run.name)]:
+        for table in (*warehouse.prepared.values(), warehouse.dimension):
+            _require_newest(run, mode, [version.run for version in table.versions()])
+        logger.info("Run %s prepares %s", run.name, " and ".join(waiting))
+        in_parallel(warehouse.spark, [partial(store, source) for source in waiting])
 
 
 def _store_dimension(warehouse: Warehouse, run: Run, mode: Mode, config: MatchConfig, keep_history: bool) -> None:
-    prepared, table = warehouse.read_prepared(), warehouse.dimension
-    if mode is Mode.FULL_REFRESH or not table.exists():
-        rows = unify(prepared, config)
-        if keep_history:
-            _add_history(warehouse, rows, run)
-        table.replace(rows, run.name)
-    elif mode is Mode.MERGE:
-        merge_into_dimension(warehouse, unify(prepared, config), run, keep_history)
-    else:
-        incoming = unify_since(prepared, high_water_mark(table.read()), config)
-        merge_into_dimension(warehouse, incoming, run, keep_history)
+    table = warehouse.dimension
+    if not table.written_by(run.name):
+        _require_newest(run, mode, [version.run for version in table.versions()])
+        logger.info("Run %s matches the stores", run.name)
+        prepared = warehouse.read_prepared(as_of=run.at)
+        if mode is Mode.FULL_REFRESH or not table.exists():
+            table.replace(unify(prepared, config), run.name)
+        else:
+            stored = table.read()
+            if mode is Mode.MERGE:
+                incoming = materialize(unify(prepared, config))
+            else:
+                incoming = materialize(unify_since(prepared, high_water_mark(stored), config))
+                stored = changes.counterparts(stored, incoming)
+            classified = changes.classify_changes(incoming, sync_columns(stored, incoming.schema))
+            merge_changes(warehouse, classified, run, keep_history)
+    if keep_history and not warehouse.history.written_by(run.name):
+        _add_history(warehouse, table.read_written(table.written_by(run.name)), run)
 
 
 def _add_history(warehouse: Warehouse, rows: DataFrame, run: Run) -> None:
     append_synced(warehouse.history, history_entries(rows, run.at), run.name)
+
+
+def _require_newest(run: Run, mode: Mode, stored_runs: Sequence[str]) -> None:
+    """An older load would undo newer ones, and an incremental load at the same time would find nothing new."""
+    at = as_utc(run.at)
+    for other in (Run.named(name) for name in stored_runs if name != run.name):
+        if other.at > at or other.at == at and mode is Mode.INCREMENTAL:
+            raise ValueError(f"Run {run.name} must be later than the stored run {other.name}")

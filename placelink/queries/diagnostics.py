@@ -10,13 +10,12 @@ from placelink.operators.name_search import similar_names
 from placelink.operators.prepare import of_source
 from placelink.plans.views import register_diagnostics_view
 from placelink.queries.inputs import Inputs
-from placelink.runtime import materialize
 
 
 def nearest_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Each unmatched store's three nearest stores of the other source within five kilometres."""
     inputs = Inputs(spark, folder)
-    return diagnostics.rank_candidates(materialize(inputs.dimension()), inputs.prepared).selectExpr(
+    return diagnostics.rank_candidates(inputs.unmatched(), inputs.prepared).selectExpr(
         "left_store_id AS store_id",
         "candidate_rank",
         "left_record_status AS source",
@@ -47,7 +46,7 @@ def failure_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def isolated_stores(spark: SparkSession, folder: str) -> DataFrame:
     """The unmatched stores with nothing within five kilometres, and the distance to their nearest candidate."""
     inputs = Inputs(spark, folder)
-    return diagnostics.isolated_stores(materialize(inputs.dimension()), inputs.prepared)
+    return diagnostics.isolated_stores(inputs.unmatched(), inputs.prepared)
 
 
 def disturbing_name_words(spark: SparkSession, folder: str) -> DataFrame:

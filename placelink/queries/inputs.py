@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 from functools import cached_property
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelink import schemas
 from placelink.operators.diagnostics import unmatched_diagnostics
-from placelink.operators.dimension import unify
+from placelink.operators.dimension import unify, unmatched_stores
 from placelink.operators.feed import apply_feed, batch_numbers
 from placelink.operators.prepare import Prepared, prepare_lists
 from placelink.operators.reviews import reviewed_pairs
-from placelink.plans.loading import Mode, load_stores
+from placelink.plans.loading import Mode, Night, load_nights, load_stores
 from placelink.runtime import materialize, scratch_folder
 from placelink.sources.readers import read_source, read_store_lists, read_stream
 from placelink.sources.warehouse import Warehouse
@@ -34,13 +33,6 @@ TABLES = {
 }
 
 
-class Night(NamedTuple):
-    """Both store lists as one nightly run finds them."""
-
-    stores: DataFrame
-    at: datetime
-
-
 class Inputs:
     """A folder that holds each of the ``TABLES`` as a Parquet file or folder ``<name>.parquet``."""
 
@@ -78,9 +70,9 @@ class Inputs:
             return Night(self.stores, at)
         return Night(apply_feed(self.stores, self.feed.where(F.col("batch_no") <= self.batches[number - 1])), at)
 
-    def later_nights(self) -> list[Night]:
-        """One night per batch of the feed."""
-        return [self.night(number + 1) for number in range(len(self.batches))]
+    def nights(self) -> list[Night]:
+        """The export, then one night per batch of the feed."""
+        return [self.night(number) for number in range(len(self.batches) + 1)]
 
     def last_night(self) -> Night:
         """The lists after the whole feed."""
@@ -95,9 +87,13 @@ class Inputs:
         """The dimension of the export, not stored."""
         return unify(self.prepared)
 
+    def unmatched(self) -> DataFrame:
+        """The single-source rows of that dimension, computed once."""
+        return materialize(unmatched_stores(self.dimension()))
+
     def diagnostics(self) -> DataFrame:
         """The diagnostics of the export, not stored."""
-        return unmatched_diagnostics(materialize(self.dimension()), self.prepared)
+        return unmatched_diagnostics(self.unmatched(), self.prepared)
 
     def reviewed(self) -> DataFrame:
         """The pairs on which the stewards have decided."""
@@ -107,17 +103,16 @@ class Inputs:
         """A warehouse of this query's own."""
         return Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
 
-    def first_load(self, keep_history: bool = False) -> Warehouse:
+    def first_load(self) -> Warehouse:
         """A warehouse that holds the prepared tables and the dimension of the export."""
         warehouse = self.empty_warehouse()
-        load_stores(warehouse, self.stores, EXPORTED_AT, keep_history=keep_history)
+        load_stores(warehouse, self.stores, EXPORTED_AT)
         return warehouse
 
     def all_loads(self, mode: Mode = Mode.INCREMENTAL, keep_history: bool = False) -> Warehouse:
         """A warehouse after the first load and one more for each night of the feed."""
-        warehouse = self.first_load(keep_history)
-        for night in self.later_nights():
-            load_stores(warehouse, *night, mode, keep_history=keep_history)
+        warehouse = self.empty_warehouse()
+        load_nights(warehouse, self.nights(), mode, keep_history=keep_history)
         return warehouse
 
     def _path(self, name: str) -> str:

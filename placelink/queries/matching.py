@@ -22,8 +22,8 @@ def clean_store_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def geohash_index(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each source row's position is usable and, if so, its two geohash cells."""
-    positions = Inputs(spark, folder).stores.select("source", "id", "latitude", "longitude")
-    return prepare.geohash_index(positions.withColumn("position_status", position_status()))
+    located = prepare.geohash_index(Inputs(spark, folder).stores).withColumn("position_status", position_status())
+    return located.select("source", "id", "latitude", "longitude", "position_status", "geohash_1200m", "geohash_150m")
 
 
 def prepare_stores(spark: SparkSession, folder: str) -> DataFrame:

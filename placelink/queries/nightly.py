@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from placelink.operators.prepare import prepare_lists
 from placelink.plans import loading
 from placelink.plans.audit import log_rows
 from placelink.plans.ingestion import update_sources
-from placelink.plans.loading import Mode, Step, load_stores
+from placelink.plans.loading import Mode, Night, Step, load_stores
 from placelink.queries.inputs import Inputs
 from placelink.runtime import in_parallel, materialize
 from placelink.sources.warehouse import Run, Warehouse
@@ -35,7 +35,7 @@ def append_prepared_stores(spark: SparkSession, folder: str) -> DataFrame:
     """The prepared tables after each night has added the stores with an unseen key."""
     inputs = Inputs(spark, folder)
     warehouse = inputs.empty_warehouse()
-    for night in (inputs.night(0), *inputs.later_nights()):
+    for night in inputs.nights():
         load_stores(warehouse, *night, stop_after=Step.PREPARE)
     return warehouse.read_prepared().together()
 
@@ -65,7 +65,7 @@ def full_refresh_drift(spark: SparkSession, folder: str) -> DataFrame:
 def resume_stopped_run(spark: SparkSession, folder: str) -> DataFrame:
     """A restart drill: stops the first and last nightly load halfway, restarts them, and counts what is stored."""
     inputs = Inputs(spark, folder)
-    warehouse, nights = inputs.empty_warehouse(), [inputs.night(0), *inputs.later_nights()]
+    warehouse, nights = inputs.empty_warehouse(), inputs.nights()
     runs = []
     for number, night in enumerate(nights):
         if number == 1:
@@ -81,8 +81,8 @@ def resume_stopped_run(spark: SparkSession, folder: str) -> DataFrame:
 def classify_store_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What is new or changed in a dimension rebuilt after the whole feed."""
     inputs = Inputs(spark, folder)
-    builds = [lambda night=night: materialize(unify(prepare_lists(*night))) for night in (inputs.last_night(), inputs.night(0))]
-    return changes.classify_changes(*in_parallel(spark, builds)).select(
+    incoming, stored = in_parallel(spark, [partial(_built, inputs.last_night()), partial(_built, inputs.night(0))])
+    return changes.classify_changes(incoming, stored).select(
         "store_id",
         "store_name",
         "latitude",
@@ -111,7 +111,7 @@ def dimension_history(spark: SparkSession, folder: str) -> DataFrame:
 def deliveries_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """What the dimension said about a store at the moment of each change to it."""
     inputs = Inputs(spark, folder)
-    return history.deliveries_as_of(inputs.feed, history.dimension_history(_history_entries(inputs)))
+    return history.deliveries_as_of(inputs.feed, materialize(history.dimension_history(_history_entries(inputs))))
 
 
 def stable_store_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,6 +119,10 @@ def stable_store_keys(spark: SparkSession, folder: str) -> DataFrame:
     return history.stable_store_keys(_history_entries(Inputs(spark, folder)))
 
 
+def _built(night: Night) -> DataFrame:
+    return materialize(unify(prepare_lists(*night)))
+
+
 def _history_entries(inputs: Inputs) -> DataFrame:
     return inputs.all_loads(Mode.MERGE, keep_history=True).history.read()
 

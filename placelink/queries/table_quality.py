@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placelink.operators import coverage
 from placelink.operators.diagnostics import unmatched_diagnostics
-from placelink.operators.dimension import unify
+from placelink.operators.dimension import unify, unmatched_stores
 from placelink.operators.prepare import Prepared, prepare_lists
 from placelink.plans.monitoring import check_tables, monitor_daily, monitor_runs
 from placelink.plans.views import DIAGNOSTICS_VIEW, MATCHED_VIEW, register_diagnostics_view, register_matched_view
@@ -46,7 +46,7 @@ def monitor_unmatched_diagnostics(spark: SparkSession, folder: str) -> DataFrame
     """The candidates' daily volume, similarity, distance and score, flagged where unusual."""
     inputs = Inputs(spark, folder)
     prepared = _dated(inputs)
-    rows = unmatched_diagnostics(materialize(unify(prepared)), prepared)
+    rows = unmatched_diagnostics(materialize(unmatched_stores(unify(prepared))), prepared)
     return monitor_daily(inputs.empty_warehouse(), DIAGNOSTICS_VIEW, rows, suites.DIAGNOSTICS_SERIES, EXPORTED_AT)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-# Results never depend on these settings; they only make the jobs faster or tidier.
+# Results never depend on these settings; they only make the jobs faster.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -25,7 +25,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default encoding carries no statistics, so a filter on load time could skip no file.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One load generates more classes than the default 100, and the next load needs them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -42,11 +43,12 @@ def checkpoint_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
+    if shared := spark.conf.get("spark.checkpoint.dir", None):
+        return f"{shared.rstrip('/')}/placelink-{context.applicationId}"
     if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and not context.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="placelink-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="placelink-"))
     return context.getCheckpointDir()
 
 
@@ -56,13 +58,18 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Computes ``df`` once into the shared checkpoint folder, where it outlives any executor."""
-    checkpoint_folder(df.sparkSession)
-    return df.checkpoint()
+    """Computes ``df`` once into the shared checkpoint folder, where it outlives any executor.
+
+    Parquet, unlike ``checkpoint()``, lets later steps read only the columns they need and tells
+    Spark the true size, by which it chooses between a broadcast and a shuffle.
+    """
+    path = scratch_folder(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """A few rows that a job made itself, such as a log entry, without starting Python workers for them."""
+    """Rows that a job made itself, such as a log entry, without starting Python workers for them."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

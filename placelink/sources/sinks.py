@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from placelink.sources.table import Table
+from placelink.operators.joins import lookup_join
+from placelink.sources.table import Table, column_types
 
 logger = logging.getLogger(__name__)
 
@@ -22,9 +24,9 @@ class ColumnChanges(NamedTuple):
     retyped: list[str]
 
 
-def column_changes(stored: DataFrame, rows: DataFrame) -> ColumnChanges:
+def column_changes(stored: StructType, wanted: StructType) -> ColumnChanges:
     """Compares the stored columns with the job's."""
-    old, new = dict(stored.dtypes), dict(rows.dtypes)
+    old, new = column_types(stored), column_types(wanted)
     return ColumnChanges(
         added=[name for name in new if name not in old],
         removed=[name for name in old if name not in new],
@@ -32,50 +34,54 @@ def column_changes(stored: DataFrame, rows: DataFrame) -> ColumnChanges:
     )
 
 
-def sync_columns(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """The stored rows in the layout of ``rows``: added columns are null, retyped ones are cast."""
-    return stored.selectExpr(
-        *(f"cast({f'`{name}`' if name in stored.columns else 'NULL'} AS {kind}) AS `{name}`" for name, kind in rows.dtypes)
-    )
+def sync_columns(stored: DataFrame, wanted: StructType) -> DataFrame:
+    """The stored rows in the job's layout: added columns are null, removed ones gone, retyped ones cast."""
+    values = {name: f"`{name}`" for name in stored.columns}
+    casts = (f"cast({values.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in column_types(wanted).items())
+    return stored.selectExpr(*casts)
 
 
 def append_synced(table: Table, rows: DataFrame, run: str) -> None:
     """Appends rows. If their columns differ from the stored ones, the table is rewritten to follow."""
-    if table.exists() and any(changes := column_changes(stored := table.read(), rows)):
+    if table.exists() and any(changes := column_changes(table.schema(), rows.schema)):
         logger.info("Changing the columns of %s: %s", table.path, changes)
-        table.replace(sync_columns(stored, rows).unionByName(rows), run)
+        table.replace(sync_columns(table.read(), rows.schema).unionByName(rows), run)
     else:
         table.append(rows, run)
 
 
 def new_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not stored. Null is a key like any other."""
-    return _join_keys(rows, stored, key, "left_anti")
+    stored_keys = sync_columns(stored, StructType([rows.schema[column] for column in key])).distinct()
+    return lookup_join(rows, stored_keys, key, "left_anti")
 
 
 def append_new(table: Table, rows: DataFrame, key: Sequence[str], run: str) -> None:
     """Appends the rows with an unseen key; a missing table takes them all."""
-    if table.exists():
-        rows = new_keys(rows, sync_columns(table.read(), rows), key)
-    append_synced(table, rows, run)
+    append_synced(table, new_keys(rows, table.read(), key) if table.exists() else rows, run)
 
 
-def upsert(
-    table: Table, rows: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame], run: str
-) -> None:
-    """Folds rows into a table with one row per key.
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per key that takes frequent upserts at the cost of the upserted rows alone.
 
-    ``combine`` reduces rows in the table's layout to one per key. It sees only the new rows and the
-    stored rows that share a key with them.
+    Upserts are appended, and ``combine``, which reduces rows to one per key in any order and
+    grouping, resolves them on reading. After ``max_pending`` of them the table is written whole.
     """
-    if table.exists():
-        stored = table.read()
-        touched = _join_keys(stored, rows, key, "left_semi")
-        table.replace(new_keys(stored, rows, key).unionByName(combine(touched.unionByName(rows))), run)
-    else:
-        table.replace(combine(rows), run)
-
 
-def _join_keys(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    other_keys = other.selectExpr(*(f"{column} AS _other_{column}" for column in key))
-    return rows.join(other_keys, F.expr(" AND ".join(f"{column} <=> _other_{column}" for column in key)), how)
+    table: Table
+    combine: Callable[[DataFrame], DataFrame]
+    max_pending: int = 16
+
+    def upsert(self, rows: DataFrame, run: str) -> None:
+        """Folds rows into the table, unless the run has already done so."""
+        if self.table.exists() and len(self.table.writes_in()) > self.max_pending:
+            self.table.replace(self.combine(self.table.read().unionByName(rows)), run)
+        else:
+            self.table.append(self.combine(rows), run)
+
+    def read(self) -> DataFrame:
+        """The current row of each key."""
+        writes = self.table.writes_in()
+        rows = self.table.read_written(*writes)
+        return self.combine(rows) if len(writes) > 1 else rows

@@ -37,20 +37,29 @@ class Table:
         self.layer = layer
         self.name = name
         self.path = f"{root}/{layer}/{name}"
-        self._schemas: dict[int, StructType] = {}
+        self._schemas: dict[Version, StructType] = {}
 
     def versions(self) -> list[Version]:
         """The finished writes, oldest first."""
         versions = []
         for marker in matching_files(self.spark, f"{self.path}/*/_SUCCESS"):
-            path = marker.rpartition("/")[0]
-            number, kind, _attempt, run = path.rpartition("/")[2].split("_", 3)
-            versions.append(Version(int(number), kind == _REPLACE, run, path))
+            folder = marker.split("/")[-2]
+            number, kind, _attempt, run = folder.split("_", 3)
+            versions.append(Version(int(number), kind == _REPLACE, run, f"{self.path}/{folder}"))
+        if len({version.number for version in versions}) < len(versions):
+            raise RuntimeError(f"Two jobs have written {self.path} at the same time")
         return sorted(versions, key=lambda version: version.number)
 
     def version(self, number: int) -> Version:
         """A finished write by its number."""
-        return {version.number: version for version in self.versions()}[number]
+        return self.writes_in(number)[-1]
+
+    def writes_in(self, number: int | None = None) -> list[Version]:
+        """The writes that make up a version, by default the newest: a whole one and the appends since."""
+        versions = [version for version in self.versions() if number is None or version.number <= number]
+        if not versions or number not in (None, versions[-1].number):
+            raise FileNotFoundError(f"{self.path} has no version {number or ''}".rstrip())
+        return versions[max(index for index, version in enumerate(versions) if version.replaces) :]
 
     def exists(self) -> bool:
         """Whether anything was ever stored."""
@@ -60,17 +69,17 @@ class Table:
         """The version that a run has stored, if any."""
         return next((version for version in self.versions() if version.run == run), None)
 
+    def schema(self) -> StructType:
+        """The columns of the newest version."""
+        return self._schema_of(self.writes_in()[-1])
+
     def read(self, number: int | None = None) -> DataFrame:
         """The rows as of a version, by default the newest. Later writes do not change the result."""
-        versions = [version for version in self.versions() if number is None or version.number <= number]
-        if not versions or number not in (None, versions[-1].number):
-            raise FileNotFoundError(f"{self.path} has no version {number or ''}".rstrip())
-        start = max(index for index, version in enumerate(versions) if version.replaces)
-        return self._read(versions[start:])
+        return self.read_written(*self.writes_in(number))
 
-    def read_written(self, version: Version) -> DataFrame:
-        """Only the rows of one write."""
-        return self._read([version])
+    def read_written(self, *versions: Version) -> DataFrame:
+        """Only the rows of the given writes."""
+        return self.spark.read.schema(self._schema_of(versions[-1])).parquet(*(version.path for version in versions))
 
     def replace(self, rows: DataFrame, run: str) -> Version:
         """Stores ``rows`` in place of all earlier ones, unless the run has already written."""
@@ -80,17 +89,14 @@ class Table:
         """Adds ``rows`` without touching the stored ones, unless the run has already written."""
         if not self.exists():
             return self.replace(rows, run)
-        if dict(rows.dtypes) != dict(self.read().dtypes):
+        if column_types(rows.schema) != column_types(self.schema()):
             raise ValueError(f"The rows appended to {self.path} must have its columns and types")
         return self._write(rows, run, _APPEND)
 
-    def _read(self, versions: list[Version]) -> DataFrame:
-        number, reader = versions[0].number, self.spark.read
-        if number in self._schemas:
-            reader = reader.schema(self._schemas[number])
-        rows = reader.parquet(*(version.path for version in versions))
-        self._schemas.setdefault(number, rows.schema)
-        return rows
+    def _schema_of(self, version: Version) -> StructType:
+        if version not in self._schemas:
+            self._schemas[version] = self.spark.read.parquet(version.path).schema
+        return self._schemas[version]
 
     def _write(self, rows: DataFrame, run: str, kind: str) -> Version:
         versions = self.versions()
@@ -98,7 +104,12 @@ class Table:
             return done[0]
         number = versions[-1].number + 1 if versions else 1
         # A retry gets a folder of its own, beside whatever the failed attempt left behind.
-        path = f"{self.path}/{number:06d}_{kind}_{uuid.uuid4().hex[:8]}_{run}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
-        self._schemas[number] = rows.schema
-        return Version(number, kind == _REPLACE, run, path)
+        version = Version(number, kind == _REPLACE, run, f"{self.path}/{number:06d}_{kind}_{uuid.uuid4().hex[:8]}_{run}")
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(version.path)
+        self._schemas[version] = rows.schema
+        return version
+
+
+def column_types(schema: StructType) -> dict[str, str]:
+    """Each column's type by its name."""
+    return {field.name: field.dataType.simpleString() for field in schema}

@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 
 from placelink.config import DEFAULT_CONFIG, MatchConfig
 from placelink.operators.feed import invalid_deliveries, valid_deliveries
-from placelink.plans.loading import load_stores
+from placelink.plans.loading import Mode, Night, load_nights
 from placelink.runtime import local_rows
-from placelink.sources.warehouse import Warehouse
+from placelink.sources.warehouse import Run, Warehouse
 from placelink.streaming.inbox import consume_deliveries, inbox_of
 
 _JOB = "unify"
 
 
-def stream_unify(warehouse: Warehouse, feed: DataFrame, start_at: datetime, config: MatchConfig = DEFAULT_CONFIG) -> None:
+def stream_unify(
+    warehouse: Warehouse, feed: DataFrame, start_at: datetime, config: MatchConfig = DEFAULT_CONFIG
+) -> None:
     """Runs one incremental load per nightly batch of the feed; the n-th has the time ``start_at`` + n days.
 
     A night may span many micro-batches. It is loaded once a later night has begun or the stream is
@@ -35,9 +37,8 @@ def stream_unify(warehouse: Warehouse, feed: DataFrame, start_at: datetime, conf
 
 
 class _Cut(NamedTuple):
-    """How much of the inbox the loads up to ``load_no`` cover."""
+    """How much of the inbox a load and those before it cover."""
 
-    load_no: int
     batch_no: int
     micro_batch: int
 
@@ -51,30 +52,29 @@ class _NightLoader:
     def __init__(self, warehouse: Warehouse, start_at: datetime, config: MatchConfig) -> None:
         self.warehouse, self.start_at, self.config = warehouse, start_at, config
         self.inbox, self.ledger = inbox_of(warehouse, _JOB), warehouse.table("etl", "stream_loads")
-        stored = self.ledger.read().orderBy("load_no").tail(2) if self.ledger.exists() else []
-        self.cuts = [_Cut(*row) for row in stored]
-        if self.cuts:
-            self._load_last_cut()
+        # The ledger has one row per night.
+        self.cuts = sorted(_Cut(*row) for row in self.ledger.read().collect()) if self.ledger.exists() else []
 
     def catch_up(self, include_newest: bool) -> None:
-        if not self.inbox.exists():
-            return
+        if self.inbox.exists():
+            self._cut_waiting_nights(include_newest)
+            logged = {version.run for version in self.warehouse.audit_log.versions()}
+            runs = [Run(Mode.INCREMENTAL.value, self.start_at + timedelta(days=n + 1)) for n in range(len(self.cuts))]
+            nights = [Night(self._deliveries(n), run.at) for n, run in enumerate(runs) if run.name not in logged]
+            load_nights(self.warehouse, nights, config=self.config)
+
+    def _cut_waiting_nights(self, include_newest: bool) -> None:
         waiting = self.inbox.read()
         if self.cuts:
             waiting = waiting.where(~self.cuts[-1].covers())
         arrived = dict(waiting.groupBy("batch_no").agg(F.max("micro_batch")).collect())
         nights = sorted(night for night in arrived if not self.cuts or night > self.cuts[-1].batch_no)
         micro_batch = max([*arrived.values(), *(cut.micro_batch for cut in self.cuts)], default=0)
-        for night in nights if include_newest else nights[:-1]:
-            cut = _Cut(self.cuts[-1].load_no + 1 if self.cuts else 1, night, micro_batch)
-            entry = local_rows(self.warehouse.spark, [cut], "load_no int, batch_no int, micro_batch long")
-            self.ledger.append(entry, f"load-{cut.load_no}")
-            self.cuts = [*self.cuts[-1:], cut]
-            self._load_last_cut()
-
-    def _load_last_cut(self) -> None:
-        *earlier, cut = self.cuts
-        rows = self.inbox.read().where(cut.covers())
-        if earlier:
-            rows = rows.where(~earlier[-1].covers())
-        load_stores(self.warehouse, valid_deliveries(rows), self.start_at + timedelta(days=cut.load_no), config=self.config)
+        if cuts := [_Cut(night, micro_batch) for night in (nights if include_newest else nights[:-1])]:
+            entries = local_rows(self.warehouse.spark, cuts, "batch_no int, micro_batch long")
+            self.ledger.append(entries, f"after-load-{len(self.cuts)}")
+            self.cuts += cuts
+
+    def _deliveries(self, index: int) -> DataFrame:
+        rows = valid_deliveries(self.inbox.read()).where(self.cuts[index].covers())
+        return rows.where(~self.cuts[index - 1].covers()) if index else rows

@@ -11,7 +11,9 @@ from placelink.sources.table import Table
 from placelink.sources.warehouse import Warehouse
 
 
-def drain(warehouse: Warehouse, job: str, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+def drain(
+    warehouse: Warehouse, job: str, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+) -> None:
     """Passes each micro-batch that has arrived since the job's last call to ``handle``, then returns.
 
     The checkpoint lies beside the job's tables, so that they move and are restored together.

@@ -11,7 +11,7 @@ from placelink.functions.names import is_missing
 from placelink.functions.times import utc_hour
 from placelink.quality.freshness import activity, freshness_gaps
 from placelink.runtime import materialize
-from placelink.sources.sinks import upsert
+from placelink.sources.sinks import KeyedTable
 from placelink.sources.table import Table
 from placelink.sources.warehouse import Warehouse
 from placelink.streaming.inbox import batch_run, consume_deliveries, drain
@@ -19,13 +19,12 @@ from placelink.streaming.inbox import batch_run, consume_deliveries, drain
 _HOUR_KEY = ("source", "hour_start")
 
 
-def track_hourly_quality(warehouse: Warehouse, feed: DataFrame) -> Table:
+def track_hourly_quality(warehouse: Warehouse, feed: DataFrame) -> KeyedTable:
     """Counts deliveries and their defects per source and hour; late rows count in their own hour."""
-    table = warehouse.table("etl", "hourly_feed_quality")
-    consume_deliveries(
-        warehouse, table.name, feed, lambda arrivals, run: upsert(table, _tallies(arrivals), _HOUR_KEY, _add_up, run)
-    )
-    return table
+    job = "hourly_feed_quality"
+    hours = KeyedTable(warehouse.table("etl", job), _add_up)
+    consume_deliveries(warehouse, job, feed, lambda arrivals, run: hours.upsert(_tallies(arrivals), run))
+    return hours
 
 
 def track_freshness_gaps(warehouse: Warehouse, stores: DataFrame) -> Table:

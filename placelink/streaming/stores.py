@@ -6,47 +6,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelink.config import DEFAULT_CONFIG, DELETION_MARKER, MatchConfig
-from placelink.operators.feed import STORE_KEY, latest_deliveries, valid_deliveries
+from placelink.operators.feed import latest_deliveries, valid_deliveries
+from placelink.operators.joins import lookup_join
 from placelink.operators.prepare import comparable, filter_coordinates, surrogate_keys, survivor_order
 from placelink.operators.ranking import first_row
-from placelink.sources.sinks import upsert
-from placelink.sources.table import Table
+from placelink.schemas import STORE_LIST
+from placelink.sources.sinks import KeyedTable
 from placelink.sources.warehouse import Warehouse
-from placelink.streaming.inbox import consume_deliveries
+from placelink.streaming.inbox import batch_run, consume_deliveries, drain
 
 _SURVIVOR_KEY = ("source", "name_hash", "geohash_1200m")
 _SURVIVOR_VALUES = ("generated_id", "original_id", "name", "latitude", "longitude")
 
 
-def keep_latest_stores(warehouse: Warehouse, feed: DataFrame) -> Table:
-    """Upserts each store's latest row. An older change never wins, however late it arrives."""
-    table = warehouse.table("source", "latest_stores")
+def keep_latest_stores(warehouse: Warehouse, feed: DataFrame) -> KeyedTable:
+    """Upserts each store's latest row. Neither a repeated nor an older change can win, however late it arrives."""
+    job = "latest_stores"
+    latest = KeyedTable(warehouse.table("source", job), latest_deliveries)
 
-    def apply(arrivals: DataFrame, run: str) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
         marked = F.col("name").eqNullSafe(DELETION_MARKER).alias("marked_for_deletion")
-        rows = arrivals.select("source", "id", "name", "latitude", "longitude", "updated_at", "delivery_id", marked)
-        upsert(table, rows, STORE_KEY, latest_deliveries, run)
+        latest.upsert(batch.select("source", *STORE_LIST.names, "delivery_id", marked), batch_run(job, batch_id))
 
-    consume_deliveries(warehouse, table.name, feed, apply)
-    return table
+    drain(warehouse, job, feed, apply)
+    return latest
 
 
-def keep_survivors(warehouse: Warehouse, feed: DataFrame, config: MatchConfig = DEFAULT_CONFIG) -> Table:
+def keep_survivors(warehouse: Warehouse, feed: DataFrame, config: MatchConfig = DEFAULT_CONFIG) -> KeyedTable:
     """Deduplicates arriving stores, so that a later duplicate can replace the earlier survivor."""
-    table = warehouse.table("raw", "prepared_survivors")
+    job = "prepared_survivors"
+    survivors = KeyedTable(warehouse.table("raw", job), _pick_survivors)
 
     def apply(arrivals: DataFrame, run: str) -> None:
         rows = surrogate_keys(comparable(filter_coordinates(valid_deliveries(arrivals)), config))
-        rows = rows.selectExpr(*_SURVIVOR_KEY, *_SURVIVOR_VALUES, "1L AS deliveries")
-        upsert(table, rows, _SURVIVOR_KEY, _pick_survivors, run)
+        survivors.upsert(rows.selectExpr(*_SURVIVOR_KEY, *_SURVIVOR_VALUES, "1L AS deliveries"), run)
 
-    consume_deliveries(warehouse, table.name, feed, apply)
-    return table
+    consume_deliveries(warehouse, job, feed, apply)
+    return survivors
 
 
 def _pick_survivors(rows: DataFrame) -> DataFrame:
     """Each group's survivor, credited with the deliveries of all its rows."""
-    keyed = rows.withColumn("_group", F.struct(*reversed(_SURVIVOR_KEY)))
-    survivors = first_row(keyed.drop("deliveries"), ["_group"], survivor_order("original_id"))
-    totals = keyed.groupBy("_group").agg(F.sum("deliveries").alias("deliveries"))
-    return survivors.join(totals, "_group").drop("_group")
+    survivors = first_row(rows.drop("deliveries"), _SURVIVOR_KEY, survivor_order("original_id"))
+    totals = rows.groupBy(*_SURVIVOR_KEY).agg(F.sum("deliveries").alias("deliveries"))
+    return lookup_join(survivors, totals, _SURVIVOR_KEY)
