@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from typing import Any
 
 GI, TH = "GI", "TH"
 SOURCES = (GI, TH)
@@ -65,6 +67,13 @@ class MatchConfig:
         if self.across_cells and math.isinf(self.reach_meters(self.threshold)):
             raise ValueError("matching across cells needs a threshold that the name alone cannot pass")
 
+    @classmethod
+    def from_settings(cls, settings: Mapping[str, Any]) -> MatchConfig:
+        """Builds a rule from plain values, as read from JSON. Settings left out keep their defaults."""
+        stop_words = tuple(settings.get("stop_words", STOP_WORDS))
+        tiers = tuple(ScoreTier(**tier) for tier in settings["tiers"]) if "tiers" in settings else cls.tiers
+        return cls(**{**settings, "stop_words": stop_words, "tiers": tiers})
+
     def reach_meters(self, score: float) -> float:
         """The distance from which no pair can score above ``score``; infinite if there is none."""
         if self.fallback_percent > score:

@@ -18,7 +18,7 @@ TRAITS = {
     "same_name": "own != '' AND unmatched_name_hash = closest_candidate_name_hash",
     "accents_case_or_legal_form": "own != '' AND own = other AND unmatched_name_hash != closest_candidate_name_hash",
     "words_reordered": "own != other AND own_words = other_words",
-    "name_cut_or_extended": "own != other AND least(own, other) != '' AND (contains(own, other) OR contains(other, own))",
+    "name_cut_or_extended": "least(own, other) != '' AND contains(own, other) != contains(other, own)",
     "misspelt": "levenshtein(own_letters, other_letters, 2) > 0 AND least(own, other) != ''",
     "numbers_differ": "own != other AND own_letters = other_letters",
     "names_unrelated": "name_overlap < 0.2 AND least(own, other) != ''",

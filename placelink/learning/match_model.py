@@ -100,5 +100,6 @@ def _with_name_parts(rows: DataFrame, prefix: str = "") -> DataFrame:
 
 
 def _with_features(pairs: DataFrame) -> DataFrame:
-    shared = pairs.withColumn("shared", F.size(F.array_intersect("left_trigrams", "right_trigrams")))
+    # The generator keeps a later filter from copying the intersection into every feature that uses it.
+    shared = pairs.selectExpr("*", "stack(1, size(array_intersect(left_trigrams, right_trigrams))) AS shared")
     return shared.selectExpr("*", *(f"double({formula}) AS {name}" for name, formula in FEATURES.items()))

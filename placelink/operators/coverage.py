@@ -1,4 +1,4 @@
-"""Reports on how completely the two sources agree, by area and by retail chain."""
+"""Reports on how completely the two sources agree: overall, by area and by retail chain."""
 
 from __future__ import annotations
 
@@ -8,23 +8,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placelink.config import MATCHED, RECORD_STATUSES, TH_ONLY
+from placelink.operators.diagnostics import nearest_only
+from placelink.runtime import local_rows
+
+# A nearest candidate that scores below this is no serious one.
+POOR_SCORE = 50
 
 _COUNTS = [f"{status.lower()}_rows" for status in RECORD_STATUSES]
 _MATCH_RATE = f"try_divide(matched_rows, {' + '.join(_COUNTS)}) AS match_rate"
 
 
+def match_summary(dimension: DataFrame, diagnostics: DataFrame) -> DataFrame:
+    """The headline figures of a build in one row: sizes, match rate, mean score and candidate coverage."""
+    nearest = nearest_only(diagnostics).select("candidate_rank", "potential_match_score")
+    rows = dimension.select("record_status", "match_score").unionByName(nearest, allowMissingColumns=True)
+    totals = rows.agg(
+        F.count("record_status").alias("dimension_rows"),
+        *_status_counts(),
+        F.expr(f"avg(match_score) FILTER (WHERE record_status = '{MATCHED}') AS avg_match_score"),
+        F.count("candidate_rank").alias("diagnosed_stores"),
+        F.count_if(F.col("potential_match_score") < POOR_SCORE).alias("poor_stores"),
+    )
+    poor_share = "try_divide(poor_stores, diagnosed_stores) AS poor_candidate_share"
+    return totals.selectExpr("dimension_rows", *_COUNTS, _MATCH_RATE, "avg_match_score", "diagnosed_stores", poor_share)
+
+
 def match_rate_by_area(dimension: DataFrame, levels: Sequence[int] = (2, 4, 6)) -> DataFrame:
     """Match rate and mean score for geohash prefixes of each length, and overall as level 0."""
     score_sum = F.expr(f"sum(if(record_status = '{MATCHED}', match_score, 0)) AS score_sum")
-    cells = dimension.groupBy("geohash_1200m").agg(*_status_counts(), score_sum)
-    sums = [F.expr(f"coalesce(sum({column}), 0) AS {column}") for column in (*_COUNTS, "score_sum")]
-    areas = (
-        cells.withColumn("area_level", F.explode(F.lit(list(levels))))
-        .groupBy("area_level", F.expr("left(geohash_1200m, area_level) AS area"))
-        .agg(*sums)
+    figures = [*_COUNTS, "score_sum"]
+    cells = (
+        dimension.groupBy("geohash_1200m")
+        .agg(*_status_counts(), score_sum)
+        .withColumn("area_level", F.explode(F.lit([0, *levels])))
+        .selectExpr("area_level", "left(geohash_1200m, area_level) AS area", *figures)
     )
-    overall = cells.agg(*sums).selectExpr("0 AS area_level", "'' AS area", "*")
-    return overall.unionByName(areas).selectExpr(
+    # Keeps level 0 in the report of an empty dimension.
+    nothing = local_rows(dimension.sparkSession, [(0, "", *[0] * len(figures))], cells.schema)
+    areas = cells.union(nothing).groupBy("area_level", "area").agg(*(F.sum(name).alias(name) for name in figures))
+    return areas.selectExpr(
         "area_level", "area", *_COUNTS, _MATCH_RATE, "try_divide(score_sum, matched_rows) AS avg_match_score"
     )
 

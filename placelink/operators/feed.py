@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placelink.config import DEFAULT_CONFIG, SOURCES, MatchConfig
+from placelink.config import DEFAULT_CONFIG, DELETION_MARKER, GI, SOURCES, TH, MatchConfig
 from placelink.functions.geo import haversine_meters
+from placelink.functions.times import hours_between, instant
 from placelink.operators.joins import lookup_join
 from placelink.operators.prepare import comparable
 from placelink.operators.ranking import first_row, with_previous
@@ -64,5 +68,32 @@ def store_edits(feed: DataFrame, config: MatchConfig = DEFAULT_CONFIG) -> DataFr
     )
 
 
+def feed_lateness(feed: DataFrame, loaded_at: Mapping[int, datetime], late_hours: float = 24) -> DataFrame:
+    """Per source and batch, how long its changes took to arrive; ``loaded_at`` has each batch's run time."""
+    load_times = (F.when(F.col("batch_no") == batch, instant(at)) for batch, at in loaded_at.items())
+    delay = hours_between("updated_at", F.coalesce(*load_times, F.lit(None).cast("timestamp")))
+    deliveries = valid_deliveries(feed).select("delivery_id", "source", "batch_no", delay.alias("delay")).distinct()
+    return deliveries.groupBy("source", "batch_no").agg(
+        F.count("*").alias("deliveries"),
+        F.count_if(F.isnull("delay")).alias("undated"),
+        F.count_if(F.col("delay") > late_hours).alias("late"),
+        F.avg("delay").alias("avg_delay_hours"),
+        F.max("delay").alias("max_delay_hours"),
+    )
+
+
+def pending_deletions(dimension: DataFrame, feed: DataFrame) -> DataFrame:
+    """The dimension rows of stores whose latest delivery asks for their removal, which no load carries out."""
+    requests = latest_deliveries(feed).where(F.col("name") == DELETION_MARKER)
+    listed = by_source_id(dimension, "store_id", "store_name", "record_status")
+    return lookup_join(listed, requests.selectExpr(*STORE_KEY, "updated_at AS requested_at"), STORE_KEY)
+
+
+def by_source_id(stores: DataFrame, *columns: str) -> DataFrame:
+    """Repeats the ``columns`` of a dimension or history row for each ``source`` and ``id`` that it holds."""
+    ids = f"stack(2, '{GI}', gi_original_id, '{TH}', th_original_id) AS (source, id)"
+    return stores.selectExpr(*columns, ids).where(F.isnotnull("id"))
+
+
 def _is_valid() -> Column:
     return F.col("source").isin(*SOURCES) & F.isnotnull("id")

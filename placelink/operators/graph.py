@@ -71,14 +71,13 @@ def greedy_assignment(pairs: DataFrame, left: str, right: str, order: Order, tas
         contested = materialize(contested)
 
         grouped = materialize(with_components(contested, left, contested.select(left, right), task_links))
-        small = grouped.groupBy("component").count().where(F.col("count") <= task_links).select("component")
-        walked = materialize(lookup_join(grouped, small, ["component"], "left_semi"))
-        in_order = walked.repartition("component").sortWithinPartitions("component", *order)
-        accepted += [certain, in_order.mapInArrow(partial(_walk, left, right), walked.schema).drop("component")]
-
-        contested = materialize(contested.join(walked.select(left), left, "left_anti"))
-        if contested.isEmpty():
+        large = materialize(grouped.groupBy("component").count().where(F.col("count") > task_links))
+        small = lookup_join(grouped, large, ["component"], "left_anti")
+        in_order = small.repartition("component").sortWithinPartitions("component", *order)
+        accepted += [certain, in_order.mapInArrow(partial(_walk, left, right), small.schema).drop("component")]
+        if large.isEmpty():
             return reduce(DataFrame.unionByName, accepted)
+        contested = materialize(lookup_join(grouped, large, ["component"], "left_semi").drop("component"))
 
 
 def _local_roots(links: DataFrame, seed: int, task_links: int) -> DataFrame:

@@ -7,10 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from placelink.config import GI, TH
 from placelink.functions.keys import UNKNOWN_STORE_IDS
 from placelink.functions.times import instant
-from placelink.operators.feed import STORE_KEY, valid_deliveries
+from placelink.operators.feed import STORE_KEY, by_source_id, valid_deliveries
 from placelink.operators.graph import with_components
 from placelink.operators.joins import Tiles, lookup_join
 from placelink.runtime import materialize
@@ -49,7 +48,7 @@ def deliveries_as_of(feed: DataFrame, history: DataFrame) -> DataFrame:
     shown = ["store_id", "store_name", "record_status", "valid_from"]
     deliveries = materialize(valid_deliveries(feed).select("delivery_id", "source", "id", "updated_at").distinct())
     # One id can be frequent both in the feed and in the history.
-    pairs = Tiles(deliveries, _by_source_id(history, *shown, "valid_to"), STORE_KEY).join()
+    pairs = Tiles(deliveries, by_source_id(history, *shown, "valid_to"), STORE_KEY).join()
     met = materialize(pairs.where("valid_from <= updated_at AND (valid_to IS NULL OR updated_at < valid_to)"))
     unmet = deliveries.join(met.select("delivery_id").distinct(), "delivery_id", "left_anti")
     return unmet.unionByName(met.drop("valid_to"), allowMissingColumns=True)
@@ -61,7 +60,7 @@ def stable_store_keys(entries: DataFrame) -> DataFrame:
     nodes = known.groupBy("store_id").agg(F.min("valid_from").alias("first_seen_at"))
 
     # Linking all holders of a source id to one of them connects them with one link each.
-    holders = _by_source_id(known, "store_id").distinct()
+    holders = by_source_id(known, "store_id").distinct()
     hubs = holders.groupBy(*STORE_KEY).agg(F.min("store_id").alias("hub"), F.count("*").alias("holders"))
     links = lookup_join(holders, hubs.where("holders > 1"), STORE_KEY).select("store_id", "hub")
 
@@ -70,9 +69,3 @@ def stable_store_keys(entries: DataFrame) -> DataFrame:
         F.expr("min(struct(first_seen_at, store_id)).store_id AS stable_key"), F.count("*").alias("family_size")
     )
     return lookup_join(members, families, ["component"]).drop("component")
-
-
-def _by_source_id(history: DataFrame, *columns: str) -> DataFrame:
-    """Repeats each row for each ``source`` and ``id`` that it holds."""
-    ids = f"stack(2, '{GI}', gi_original_id, '{TH}', th_original_id) AS (source, id)"
-    return history.selectExpr(ids, *columns).where(F.isnotnull("id"))

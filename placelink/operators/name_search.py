@@ -9,11 +9,14 @@ from placelink.config import DEFAULT_CONFIG, MatchConfig
 from placelink.functions.geo import USABLE, position_status
 from placelink.functions.minhash import band_keys
 from placelink.functions.names import jaccard, trigrams
-from placelink.operators.joins import Tiles
-from placelink.operators.prepare import clean_names, filter_coordinates, other_source
+from placelink.operators.joins import Tiles, lookup_join
+from placelink.operators.prepare import clean_names, other_source
 from placelink.operators.ranking import first_row
 from placelink.runtime import materialize
 
+_NAME = ["source", "name_cleaned"]
+_BUCKET = ["bucket", "source"]
+
 
 def similar_names(
     stores: DataFrame,
@@ -24,25 +27,28 @@ def similar_names(
 ) -> DataFrame:
     """For each name on a row without a usable position, the most similar placed name of the other source.
 
-    Names are compared only if they share a MinHash band, and the reported ``jaccard`` is exact. The
-    defaults always find an equal name, 95% of pairs at 0.7 and 99.9% at 0.8.
+    A name that the other source has letter for letter needs no search. Other names are compared
+    only if they share a MinHash band, and the reported trigram ``jaccard`` is exact. The defaults
+    find 95% of pairs at 0.7 and 99.9% at 0.8.
     """
-    named = clean_names(stores, stop_words=config.stop_words)
-    probes = named.where(position_status() != USABLE).select("source", "name_cleaned")
-    candidates = filter_coordinates(named).select(other_source().alias("source"), "name_cleaned")
-
-    def in_buckets(names: DataFrame) -> DataFrame:
-        distinct = names.distinct().where(F.length("name_cleaned") >= 3)
-        keyed = distinct.withColumn("bucket", band_keys("name_cleaned", bands, hashes_per_band))
-        return keyed.withColumn("bucket", F.explode("bucket"))
-
-    bucket = ["bucket", "source"]
-    probes = materialize(in_buckets(probes))
+    placed = position_status() == USABLE
+    # A placed name is filed under the source that will look for it.
+    names = materialize(
+        clean_names(stores, stop_words=config.stop_words)
+        .groupBy(F.when(placed, other_source()).otherwise(F.col("source")).alias("source"), "name_cleaned")
+        .agg(F.bool_or(~placed).alias("sought"), F.bool_or(placed).alias("offered"))
+    ).where("length(name_cleaned) >= 3")
+    equal = names.where("sought AND offered").selectExpr(*_NAME, "name_cleaned AS candidate_name_cleaned", "1D")
+
+    def in_buckets(condition: str) -> DataFrame:
+        keyed = names.where(condition).select(*_NAME, band_keys("name_cleaned", bands, hashes_per_band).alias("keys"))
+        return keyed.selectExpr(*_NAME, "explode(keys) AS bucket")
+
+    probes = materialize(in_buckets("sought AND NOT offered"))
     # Few rows lack a position, so nearly all of the candidates' buckets are of no interest.
-    candidates = materialize(in_buckets(candidates).join(probes, bucket, "left_semi"))
-    pairs = Tiles(probes, candidates.withColumnRenamed("name_cleaned", "candidate_name_cleaned"), bucket).join()
-    measured = pairs.drop("bucket").distinct().withColumn(
-        "jaccard", jaccard(trigrams("name_cleaned"), trigrams("candidate_name_cleaned"))
-    )
-    best_first = [F.desc("jaccard"), F.expr("name_cleaned != candidate_name_cleaned"), "candidate_name_cleaned"]
-    return first_row(measured, ["name_cleaned", "source"], best_first).where(F.col("jaccard") >= min_jaccard)
+    candidates = lookup_join(in_buckets("offered"), probes.select(*_BUCKET).distinct(), _BUCKET, "left_semi")
+    candidates = materialize(candidates.withColumnRenamed("name_cleaned", "candidate_name_cleaned"))
+    pairs = Tiles(probes, candidates, _BUCKET).join().select(*_NAME, "candidate_name_cleaned").distinct()
+    measured = pairs.withColumn("jaccard", jaccard(trigrams("name_cleaned"), trigrams("candidate_name_cleaned")))
+    best = first_row(measured, _NAME, [F.desc("jaccard"), "candidate_name_cleaned"])
+    return best.where(F.col("jaccard") >= min_jaccard).union(equal)

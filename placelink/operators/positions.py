@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelink.config import DEFAULT_CONFIG, GI, TH, MatchConfig
+from placelink.operators.joins import lookup_join
 from placelink.operators.matching import best_counterparts
 from placelink.operators.prepare import Prepared, comparable, filter_coordinates
+from placelink.runtime import materialize
+
+POSITION = ("latitude", "longitude")
 
 
 def coordinate_pileups(prepared: Prepared, min_rows: int = 3, placeholder_rows: int = 20) -> DataFrame:
@@ -27,12 +31,40 @@ def coordinate_pileups(prepared: Prepared, min_rows: int = 3, placeholder_rows:
     return piles.where(rows >= min_rows).withColumn("is_placeholder", rows >= placeholder_rows)
 
 
+def placeholder_positions(prepared: Prepared) -> DataFrame:
+    """The ``latitude`` and ``longitude`` of each pile large enough to be a geocoder's default."""
+    return coordinate_pileups(prepared).where("is_placeholder").select(*POSITION)
+
+
+def relocations(prepared: Prepared) -> DataFrame:
+    """Proposes a real position for the stores that a geocoder left on a placeholder.
+
+    The proposal is that of the other source's store with the same cleaned name. It is made only
+    where each source has that name exactly once, which leaves chains alone.
+    """
+    piles = placeholder_positions(prepared).withColumn("parked", F.lit(True))
+    stores = lookup_join(prepared.together().where("name_cleaned != ''"), piles, POSITION, "left")
+    store = F.struct("source", "original_id", "name", *POSITION)
+    by_name = stores.groupBy("name_hash").agg(
+        F.count("*").alias("stores"),
+        F.max(F.when(F.col("parked"), store)).alias("parked"),
+        F.max(F.when(F.isnull("parked"), store)).alias("placed"),
+    )
+    return by_name.where("stores = 2 AND parked.source != placed.source").selectExpr(
+        "parked.*",
+        "placed.original_id AS counterpart_id",
+        "placed.latitude AS proposed_latitude",
+        "placed.longitude AS proposed_longitude",
+    )
+
+
 def swapped_coordinates(stores: DataFrame, prepared_gi: DataFrame, config: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
     """The raw rows that match a GI store once their latitude and longitude are exchanged."""
     listing = ["id", "name", "latitude", "longitude"]
     exchanged = filter_coordinates(_exchange(stores.select(*listing).where("latitude != longitude"))).distinct()
     anywhere = replace(config, across_cells=True)
-    found = best_counterparts(comparable(exchanged, config), prepared_gi, listing, "original_id", anywhere)
+    exchanged = materialize(comparable(exchanged, config))
+    found = best_counterparts(exchanged, prepared_gi, listing, "original_id", anywhere)
     return _exchange(found).withColumnRenamed("original_id", "gi_original_id")
 
 

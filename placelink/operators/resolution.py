@@ -14,7 +14,7 @@ from placelink.operators.graph import greedy_assignment, with_components
 from placelink.operators.joins import Tiles, lookup_join
 from placelink.operators.matching import best_counterparts, name_sides, pair_order
 from placelink.operators.pairing import PAIRING_COLUMNS, accepted_pairs
-from placelink.operators.positions import coordinate_pileups
+from placelink.operators.positions import POSITION, placeholder_positions
 from placelink.operators.prepare import Prepared, clean_names, comparable, filter_coordinates, hash_names
 from placelink.operators.ranking import first_row
 from placelink.runtime import materialize
@@ -27,9 +27,8 @@ def linked_store_clusters(prepared: Prepared, config: MatchConfig = DEFAULT_CONF
     cluster is named after its leading store: GI before TH, then the highest id.
     """
     nodes = prepared.together().withColumn("node_key", node_key())
-    position = ["latitude", "longitude"]
-    placeholders = coordinate_pileups(prepared).where("is_placeholder").select(*position)
-    linkable = materialize(lookup_join(nodes.select("node_key", *PAIRING_COLUMNS), placeholders, position, "left_anti"))
+    pairable = nodes.select("node_key", *PAIRING_COLUMNS)
+    linkable = materialize(lookup_join(pairable, placeholder_positions(prepared), POSITION, "left_anti"))
     once = F.expr("left_node_key < right_node_key")
     links = accepted_pairs(linkable, linkable, replace(config, across_cells=True), where=once)
 

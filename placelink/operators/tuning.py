@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from placelink.operators.diagnostics import nearest_only
 from placelink.operators.matching import best_match, best_matches
 from placelink.operators.pairing import PAIRING_COLUMNS, contending_pairs, similar_pairs
 from placelink.operators.prepare import Prepared, hash_names
+from placelink.runtime import in_parallel, materialize
 
 SWEPT_SIMILARITIES = (70, 75, 80, 85, 90, 95)
 SWEPT_METERS = (50, 100, 150, 200, 500)
@@ -57,20 +59,21 @@ def threshold_sweep(
     return per_store.selectExpr(f"inline(array({', '.join(totals)}))")
 
 
+def rule_change_impact(prepared: Prepared, revised: MatchConfig, config: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The GI stores whose match would be gained, lost, switched or rescored under a ``revised`` rule.
+
+    The names stay as they were prepared, so a change of stop words shows no effect here.
+    """
+    return _compare_winners(best_matches(prepared, config), best_matches(prepared, revised))
+
+
 def revised_cleaning_impact(prepared: Prepared, config: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
     """The GI stores whose match would be gained, lost, switched or rescored under ``fold_name``."""
-    gi, th = (stores.select("generated_id", "name", *PAIRING_COLUMNS) for stores in prepared)
-    gi = gi.where(F.isnotnull("generated_id"))
-    revised = contending_pairs(_refolded(gi, config), _refolded(th, config), config)
+    refolding = [partial(materialize, _refolded(stores, config)) for stores in prepared]
+    revised = contending_pairs(*in_parallel(prepared.gi.sparkSession, refolding), config)
     # Ties are broken by the stored hashes, so that only the cleaning can change a winner.
     revised = revised.withColumns({f"{side}_name_hash": F.col(f"{side}_stored_hash") for side in ("left", "right")})
-
-    before = _outcomes(best_matches(Prepared(gi.drop("name"), th.drop("name")), config), "old")
-    after = _outcomes(best_match(revised), "new")
-    compared = before.join(after, "gi_generated_id", "full").withColumn("effect", first_label(_EFFECTS))
-    return compared.where(F.isnotnull("effect")).select(
-        "gi_generated_id", "effect", "old_th_generated_id", "new_th_generated_id", "old_score", "new_score"
-    )
+    return _compare_winners(best_matches(prepared, config), best_match(revised))
 
 
 def disturbing_name_words(diagnostics: DataFrame) -> DataFrame:
@@ -86,13 +89,20 @@ def disturbing_name_words(diagnostics: DataFrame) -> DataFrame:
 
 
 def _refolded(stores: DataFrame, config: MatchConfig) -> DataFrame:
-    stores = stores.withColumnRenamed("name_hash", "stored_hash")
-    return hash_names(stores.withColumn("name_cleaned", fold_name("name", config.stop_words))).drop("name")
-
-
-def _outcomes(winners: DataFrame, prefix: str) -> DataFrame:
-    return winners.selectExpr(
-        "left_generated_id AS gi_generated_id",
-        f"right_generated_id AS {prefix}_th_generated_id",
-        f"match_score AS {prefix}_score",
+    folded = {"stored_hash": F.col("name_hash"), "name_cleaned": fold_name("name", config.stop_words)}
+    return hash_names(stores.withColumns(folded)).select("generated_id", "stored_hash", *PAIRING_COLUMNS)
+
+
+def _compare_winners(before: DataFrame, after: DataFrame) -> DataFrame:
+    old, new = (
+        winners.where("left_generated_id IS NOT NULL").selectExpr(
+            "left_generated_id AS gi_generated_id",
+            f"right_generated_id AS {age}_th_generated_id",
+            f"match_score AS {age}_score",
+        )
+        for age, winners in (("old", before), ("new", after))
+    )
+    compared = old.join(new, "gi_generated_id", "full").withColumn("effect", first_label(_EFFECTS))
+    return compared.where(F.isnotnull("effect")).select(
+        "gi_generated_id", "effect", "old_th_generated_id", "new_th_generated_id", "old_score", "new_score"
     )

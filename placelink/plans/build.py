@@ -39,7 +39,8 @@ def build_layers(
     Failing checks are reported and stop nothing; ``plans.publishing`` is the gate for that.
     """
     rebuild = full_refresh or refresh_requested(warehouse, run_at)
-    run = load_stores(warehouse, stores, run_at, Mode.FULL_REFRESH if rebuild else Mode.INCREMENTAL, config, keep_history)
+    mode = Mode.FULL_REFRESH if rebuild else Mode.INCREMENTAL
+    run = load_stores(warehouse, stores, run_at, mode, config, keep_history)
     dimension = warehouse.dimension.read()
     views = register_views(dimension, warehouse.read_prepared(), config)
     # Both the checks and the report read the diagnostics, which should be searched for only once.

@@ -6,12 +6,11 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from placelink.config import DEFAULT_CONFIG, SOURCES, MatchConfig
 from placelink.operators.feed import apply_feed, invalid_deliveries
 from placelink.operators.prepare import of_source
-from placelink.quality.audits import KEPT, count_outcomes, row_outcomes
+from placelink.quality.audits import count_outcomes, dropped_rows
 from placelink.runtime import in_parallel, materialize
 from placelink.sources.landed import readable_rows, standardize_landed, unreadable_rows
 from placelink.sources.warehouse import Run, Warehouse
@@ -45,7 +44,6 @@ def account_for_rows(
     warehouse: Warehouse, stores: DataFrame, run_at: datetime, config: MatchConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Quarantines the source rows that preparation drops, and counts the outcomes of all rows."""
-    outcomes = materialize(row_outcomes(stores, config))
-    dropped = outcomes.where(F.col("outcome") != KEPT)
-    warehouse.quarantine("dropped_source_rows").replace(dropped, Run("account", run_at).name)
-    return count_outcomes(outcomes)
+    quarantine = warehouse.quarantine("dropped_source_rows")
+    quarantine.replace(dropped_rows(stores, config), Run("account", run_at).name)
+    return count_outcomes(stores, quarantine.read())

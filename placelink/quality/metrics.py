@@ -62,7 +62,9 @@ def volumes_of(column: str, *values: str) -> list[Series]:
     return [Series(f"volume:{value}", column, "row_count", f"{column} = {quoted(value)}") for value in values]
 
 
-def column_profile(df: DataFrame, series: Sequence[Series], by: Sequence[str] = (), time: str = "updated_at") -> DataFrame:
+def column_profile(
+    df: DataFrame, series: Sequence[Series], by: Sequence[str] = (), time: str = "updated_at"
+) -> DataFrame:
     """Each series' ``value`` on every UTC day with rows; null times form a null day.
 
     NaN and infinities count as null.
@@ -70,7 +72,9 @@ def column_profile(df: DataFrame, series: Sequence[Series], by: Sequence[str] =
     return _as_values(_per_day(df, series, by, time))
 
 
-def daily_metrics(df: DataFrame, series: Sequence[Series], by: Sequence[str] = (), time: str = "updated_at") -> DataFrame:
+def daily_metrics(
+    df: DataFrame, series: Sequence[Series], by: Sequence[str] = (), time: str = "updated_at"
+) -> DataFrame:
     """Each series' ``value`` on every day from the first to the last; without rows, counts are 0."""
     return _as_values(_every_day(df, series, by, time))
 
@@ -89,7 +93,9 @@ def running_metrics(df: DataFrame, series: Sequence[Series], time: str = "update
     return _as_values(days.withColumns({"figure": figure, "rows": F.sum("rows").over(so_far)}))
 
 
-def flag_anomalies(metrics: DataFrame, keys: Sequence[str] = ("series",), rule: AnomalyRule = AnomalyRule()) -> DataFrame:
+def flag_anomalies(
+    metrics: DataFrame, keys: Sequence[str] = ("series",), rule: AnomalyRule = AnomalyRule()
+) -> DataFrame:
     """Compares each day's ``value`` with the preceding days of the series that ``keys`` identify.
 
     On a flat baseline there is no ``z_score``, and any other value is an anomaly.

@@ -44,7 +44,9 @@ def distinct_profile(stores: DataFrame, config: MatchConfig = DEFAULT_CONFIG) ->
     return weekly.withColumns(estimates).drop("sketch")
 
 
-def pair_quantiles(pairs: DataFrame, config: MatchConfig = DEFAULT_CONFIG, percents: Sequence[int] = PERCENTS) -> DataFrame:
+def pair_quantiles(
+    pairs: DataFrame, config: MatchConfig = DEFAULT_CONFIG, percents: Sequence[int] = PERCENTS
+) -> DataFrame:
     """Estimates the quantiles of distance and name similarity among accepted and rejected scored pairs."""
     fractions = ", ".join(f"{percent / 100}D" for percent in percents)
     summaries = [

@@ -8,7 +8,7 @@ from placelink.config import TH
 from placelink.operators import diagnostics, positions, tuning
 from placelink.operators.name_search import similar_names
 from placelink.operators.prepare import of_source
-from placelink.plans.views import register_diagnostics_view
+from placelink.plans.views import DIAGNOSTICS_VIEW, register_diagnostics_view
 from placelink.queries.inputs import Inputs
 
 
@@ -30,7 +30,8 @@ def nearest_candidates(spark: SparkSession, folder: str) -> DataFrame:
 def unmatched_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
     """The view that gives each of those candidates a failure reason and a suggested action."""
     warehouse = Inputs(spark, folder).first_load()
-    return register_diagnostics_view(warehouse.dimension.read(), warehouse.read_prepared())
+    register_diagnostics_view(warehouse.dimension.read(), warehouse.read_prepared())
+    return spark.table(DIAGNOSTICS_VIEW)
 
 
 def review_queue(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,6 +60,11 @@ def coordinate_pileups(spark: SparkSession, folder: str) -> DataFrame:
     return positions.coordinate_pileups(Inputs(spark, folder).prepared)
 
 
+def relocate_placeholder_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """A real position, from the other source, for the uniquely named stores on a geocoder's placeholder."""
+    return positions.relocations(Inputs(spark, folder).prepared)
+
+
 def swapped_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     """The TH rows that would match if their latitude and longitude were exchanged."""
     inputs = Inputs(spark, folder)

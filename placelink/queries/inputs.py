@@ -19,7 +19,7 @@ from placelink.runtime import materialize, scratch_folder
 from placelink.sources.readers import read_source, read_store_lists, read_stream
 from placelink.sources.warehouse import Warehouse
 
-# When the store lists were exported. The n-th batch of the feed is loaded n days later.
+# When the store lists were exported.
 EXPORTED_AT = datetime(2024, 4, 1, tzinfo=timezone.utc)
 
 TABLES = {
@@ -33,6 +33,11 @@ TABLES = {
 }
 
 
+def run_time(night: int) -> datetime:
+    """The time of the load that takes the n-th batch of the feed; night 0 takes the export."""
+    return EXPORTED_AT + timedelta(days=night)
+
+
 class Inputs:
     """A folder that holds each of the ``TABLES`` as a Parquet file or folder ``<name>.parquet``."""
 
@@ -65,10 +70,10 @@ class Inputs:
 
     def night(self, number: int) -> Night:
         """The lists after that many batches of the feed; night 0 is the export."""
-        at = EXPORTED_AT + timedelta(days=number)
         if number == 0:
-            return Night(self.stores, at)
-        return Night(apply_feed(self.stores, self.feed.where(F.col("batch_no") <= self.batches[number - 1])), at)
+            return Night(self.stores, EXPORTED_AT)
+        delivered = self.feed.where(F.col("batch_no") <= self.batches[number - 1])
+        return Night(apply_feed(self.stores, delivered), run_time(number))
 
     def nights(self) -> list[Night]:
         """The export, then one night per batch of the feed."""

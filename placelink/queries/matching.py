@@ -10,7 +10,7 @@ from placelink.operators import matching, prepare
 from placelink.operators.dimension import unify
 from placelink.plans.build import build_layers, build_table
 from placelink.plans.loading import Mode, Step, load_stores
-from placelink.plans.views import register_matched_view
+from placelink.plans.views import MATCHED_VIEW, register_matched_view
 from placelink.queries.inputs import EXPORTED_AT, Inputs
 from placelink.sources.warehouse import DIMENSION
 
@@ -77,7 +77,8 @@ def unify_across_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def matched_stores(spark: SparkSession, folder: str) -> DataFrame:
     """The view of the stores that both sources know."""
-    return register_matched_view(Inputs(spark, folder).first_load().dimension.read())
+    register_matched_view(Inputs(spark, folder).first_load().dimension.read())
+    return spark.table(MATCHED_VIEW)
 
 
 def build_all_layers(spark: SparkSession, folder: str) -> DataFrame:

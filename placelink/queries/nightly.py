@@ -15,7 +15,7 @@ from placelink.plans import loading
 from placelink.plans.audit import log_rows
 from placelink.plans.ingestion import update_sources
 from placelink.plans.loading import Mode, Night, Step, load_stores
-from placelink.queries.inputs import Inputs
+from placelink.queries.inputs import Inputs, run_time
 from placelink.runtime import in_parallel, materialize
 from placelink.sources.warehouse import Run, Warehouse
 
@@ -31,6 +31,18 @@ def store_edits(spark: SparkSession, folder: str) -> DataFrame:
     return feed.store_edits(Inputs(spark, folder).feed)
 
 
+def feed_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """How late each source's changes reach each nightly load."""
+    inputs = Inputs(spark, folder)
+    return feed.feed_lateness(inputs.feed, {batch: run_time(n) for n, batch in enumerate(inputs.batches, start=1)})
+
+
+def pending_deletions(spark: SparkSession, folder: str) -> DataFrame:
+    """The stores that the dimension still serves although their source has since asked to delete them."""
+    inputs = Inputs(spark, folder)
+    return feed.pending_deletions(inputs.dimension(), inputs.feed)
+
+
 def append_prepared_stores(spark: SparkSession, folder: str) -> DataFrame:
     """The prepared tables after each night has added the stores with an unseen key."""
     inputs = Inputs(spark, folder)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from placelink.config import MatchConfig
 from placelink.operators import reviews, tuning
 from placelink.operators.matching import candidate_pairs
 from placelink.quality.sketches import pair_quantiles
@@ -44,6 +45,11 @@ def revised_cleaning_impact(spark: SparkSession, folder: str) -> DataFrame:
     return tuning.revised_cleaning_impact(Inputs(spark, folder).prepared)
 
 
+def cell_border_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """The matches that ignoring cell borders would gain or change."""
+    return tuning.rule_change_impact(Inputs(spark, folder).prepared, MatchConfig(across_cells=True))
+
+
 def approx_candidate_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """How distance and similarity are distributed among accepted and rejected candidate pairs."""
     return pair_quantiles(candidate_pairs(Inputs(spark, folder).prepared))

@@ -1,4 +1,4 @@
--- The dimension after one incremental load per run of the table `listings`.
+-- The dimension after each run of the table `listings` was loaded incrementally.
 WITH RECURSIVE appended AS MATERIALIZED ${append_listings},
 last_run AS (SELECT count(DISTINCT batch_no) FROM store_feed),
 versions AS (
@@ -16,4 +16,4 @@ versions AS (
      changes AS ${classify_changes}
      SELECT night, merged.* FROM ${merge_changes} merged, tonight WHERE night <= (FROM last_run))
 )
-SELECT * EXCLUDE (run_no) FROM versions WHERE run_no = (FROM last_run)
+FROM versions

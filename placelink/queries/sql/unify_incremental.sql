@@ -1 +1,2 @@
-WITH listings AS ${nightly_states} FROM ${replay_incremental_runs}
+WITH listings AS ${nightly_states}
+SELECT * EXCLUDE (run_no) FROM ${replay_incremental_runs} QUALIFY run_no = max(run_no) OVER ()

@@ -57,6 +57,13 @@ def monitor_run_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return monitor_runs(inputs.empty_warehouse(), DIMENSION, dimension, suites.DIMENSION_RUN_SERIES, EXPORTED_AT)
 
 
+def match_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The build's headline figures: sizes, match rate, mean score and the share of poor candidates."""
+    inputs = Inputs(spark, folder)
+    dimension = materialize(inputs.dimension())
+    return coverage.match_summary(dimension, unmatched_diagnostics(dimension, inputs.prepared))
+
+
 def match_rate_by_area(spark: SparkSession, folder: str) -> DataFrame:
     """The match rate and mean score overall and in nested geographic areas."""
     return coverage.match_rate_by_area(Inputs(spark, folder).dimension())

@@ -64,7 +64,8 @@ def materialize(df: DataFrame) -> DataFrame:
     Spark the true size, by which it chooses between a broadcast and a shuffle.
     """
     path = scratch_folder(df.sparkSession, "step")
-    df.write.parquet(path)
+    # Most bytes are hashes and names, on which building dictionaries is wasted time.
+    df.write.option("parquet.enable.dictionary", False).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -104,7 +104,8 @@ class Table:
             return done[0]
         number = versions[-1].number + 1 if versions else 1
         # A retry gets a folder of its own, beside whatever the failed attempt left behind.
-        version = Version(number, kind == _REPLACE, run, f"{self.path}/{number:06d}_{kind}_{uuid.uuid4().hex[:8]}_{run}")
+        folder = f"{number:06d}_{kind}_{uuid.uuid4().hex[:8]}_{run}"
+        version = Version(number, kind == _REPLACE, run, f"{self.path}/{folder}")
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(version.path)
         self._schemas[version] = rows.schema
         return version
