@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelink.functions.names import fold_name, jaccard, trigrams, words
 from placelink.operators.diagnostics import nearest_only
-from placelink.runtime import materialize
+from placelink.runtime import local_rows, materialize
 
 # The ways in which a store can differ from its candidate. ``own`` and ``other`` are the two names
 # without accents, case and legal forms.
@@ -34,33 +33,27 @@ TRAITS = {
 _SHOWN = ("store_id", "source", "unmatched_name", "closest_candidate_name", "distance_meters", "failure_reason")
 
 
-def failure_patterns(diagnostics: DataFrame, patterns: int = 16, seed: int = 0) -> DataFrame:
+def failure_patterns(diagnostics: DataFrame, patterns: int = 16) -> DataFrame:
     """Each diagnosed store with its ``traits`` and the pattern of failure that it belongs to.
 
-    Stores are reduced to their distinct combinations of ``TRAITS``, which k-means then groups. A
-    combination weighs the root of its stores, so that one mass failure cannot drown the rare ones.
-    ``pattern`` names the traits that most of its stores share; ``pattern_id`` 1 is the largest.
+    Stores are counted by their combination of ``TRAITS``, and alike combinations are merged. One
+    weighs the root of its stores, so that a mass failure cannot drown the rare ones. ``pattern``
+    names the traits that most of its stores share; ``pattern_id`` 1 is the largest.
     """
     stores = materialize(_with_signature(nearest_only(diagnostics)))
-    # There are at most 2 ** len(TRAITS) signatures, so they fit one partition and a broadcast.
-    signatures = materialize(stores.groupBy("signature").count().repartition(1).sortWithinPartitions("signature"))
-    has_trait = [F.getbit("signature", F.lit(bit)) for bit in range(len(TRAITS))]
-    clustered = _cluster(signatures, has_trait, patterns, seed)
+    # There are at most 2 ** len(TRAITS) signatures, which bounds both this list and the broadcast.
+    histogram = sorted(stores.groupBy("signature").count().collect())
+    signatures, counts = np.array(histogram, np.int64).reshape(-1, 2).T
+    has_trait = signatures[:, None] >> np.arange(len(TRAITS)) & 1
 
-    cluster = Window.partitionBy("cluster")
-    size = F.sum("count").over(cluster)
-    typical = [2 * F.sum(trait * F.col("count")).over(cluster) > size for trait in has_trait]
-    described = clustered.select(
-        "signature",
-        "cluster",
-        _listed([trait == 1 for trait in has_trait]).alias("traits"),
-        _listed(typical).alias("pattern"),
-        size.alias("pattern_stores"),
-    )
-    by_size = described.select("cluster", "pattern_stores").distinct().orderBy(F.desc("pattern_stores"), "cluster")
-    numbers = F.lit([row.cluster for row in by_size.take(patterns)]).cast("array<int>")
-    described = described.withColumn("pattern_id", F.array_position(numbers, F.col("cluster")).cast("int"))
-    return stores.join(F.broadcast(described), "signature").select(
+    described = []
+    clusters = sorted(_merge_alike(has_trait, np.sqrt(counts), patterns), key=lambda members: -counts[members].sum())
+    for number, members in enumerate(clusters, start=1):
+        size = counts[members].sum()
+        pattern = _listed(2 * counts[members] @ has_trait[members] > size)
+        described += [(signatures[member], number, pattern, size, _listed(has_trait[member])) for member in members]
+    schema = "signature int, pattern_id int, pattern string, pattern_stores long, traits string"
+    return stores.join(F.broadcast(local_rows(stores.sparkSession, described, schema)), "signature").select(
         "pattern_id", "pattern", "pattern_stores", *_SHOWN, "name_overlap", "traits"
     )
 
@@ -72,7 +65,7 @@ def _with_signature(pairs: DataFrame) -> DataFrame:
     pairs = pairs.withColumns(
         {
             **{f"{side}_words": F.sort_array(words(side)) for side in names},
-            **{f"{side}_letters": F.trim(F.regexp_replace(side, "[0-9]+", "")) for side in names},
+            **{f"{side}_letters": F.trim(F.regexp_replace(side, r"\d+", "")) for side in names},
             "name_overlap": F.coalesce(jaccard(trigrams("own"), trigrams("other")), F.expr("double(own = other)")),
         }
     )
@@ -80,13 +73,18 @@ def _with_signature(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr(*_SHOWN, "name_overlap", f"{' + '.join(bits)} AS signature")
 
 
-def _cluster(signatures: DataFrame, has_trait: list[Column], clusters: int, seed: int) -> DataFrame:
-    if signatures.count() <= clusters:
-        return signatures.withColumn("cluster", F.col("signature"))
-    points = signatures.withColumns({"features": array_to_vector(F.array(*has_trait)), "weight": F.sqrt("count")})
-    return KMeans(k=clusters, seed=seed, weightCol="weight", predictionCol="cluster").fit(points).transform(points)
+def _merge_alike(points: np.ndarray, weights: np.ndarray, clusters: int) -> list[list[int]]:
+    """The indexes of each cluster's points. Each step merges the two that add the least variance (Ward 1963)."""
+    members = [[index] for index in range(len(points))]
+    while len(members) > clusters:
+        weight = np.array([weights[group].sum() for group in members])
+        centre = np.array([np.average(points[group], axis=0, weights=weights[group]) for group in members])
+        first, second = np.triu_indices(len(members), 1)
+        cost = ((centre[first] - centre[second]) ** 2).sum(axis=1) / (1 / weight[first] + 1 / weight[second])
+        cheapest = cost.argmin()
+        members[first[cheapest]] += members.pop(second[cheapest])
+    return members
 
 
-def _listed(applies: list[Column]) -> Column:
-    names = F.concat_ws(", ", *(F.when(condition, name) for condition, name in zip(applies, TRAITS)))
-    return F.coalesce(F.nullif(names, F.lit("")), F.lit("close_with_partly_shared_name"))
+def _listed(applies: np.ndarray) -> str:
+    return ", ".join(name for name, holds in zip(TRAITS, applies) if holds) or "no_telling_trait"

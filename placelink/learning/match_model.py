@@ -94,7 +94,7 @@ def _with_name_parts(rows: DataFrame, prefix: str = "") -> DataFrame:
     folded = F.coalesce(fold_name(f"{prefix}name"), F.lit(""))
     parts = {
         f"{prefix}trigrams": F.transform(trigrams(folded), lambda trigram: F.hash(trigram)),
-        f"{prefix}digits": F.regexp_replace(F.coalesce(f"{prefix}name", F.lit("")), "[^0-9]+", ""),
+        f"{prefix}digits": F.regexp_replace(F.coalesce(f"{prefix}name", F.lit("")), r"\D+", ""),
     }
     return rows.withColumns(parts)
 

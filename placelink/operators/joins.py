@@ -56,7 +56,8 @@ class Tiles:
     parts on each side, and each combination of two parts, a tile, becomes a key of its own. Rows
     are dealt by their content, so a retried task deals them alike.
 
-    Both inputs are read once to count their keys and once more to meet, so pass stored ones.
+    Both inputs are read once to count their keys and once more to meet, so pass stored ones. Exact
+    copies of a row cannot be dealt apart, so remove them first.
     """
 
     def __init__(

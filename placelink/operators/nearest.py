@@ -27,7 +27,7 @@ from placelink.functions.grid import AXES, GLOBE_METERS, SLACK_METERS
 from placelink.operators.joins import TILE_ROWS, Tiles, lookup_join
 from placelink.operators.pairing import as_side, pair_distances
 from placelink.operators.ranking import nulls_last, top_rows
-from placelink.runtime import materialize
+from placelink.runtime import in_parallel, materialize
 
 # Cubes start this wide, so that few probes lie near enough to a face to be copied.
 _START_METERS = 2**17
@@ -62,7 +62,7 @@ def nearest_pairs(
 
     Only candidates with the probe's value in ``on`` and strictly under ``max_meters`` away count. Of
     those on one spot, the first ``k`` by the ``tie_breaks`` columns are among the pairs. The caller
-    ranks the pairs by ``distance_meters``. Both inputs are read twice, so pass stored ones.
+    ranks the pairs by ``distance_meters``. The inputs must suit ``Tiles``.
     """
     side = 2 ** math.ceil(math.log2(min(max(_START_METERS, 8 * max_meters), GLOBE_METERS)))
     shared = ["cube", on, *AXES]
@@ -79,13 +79,15 @@ def remote_probes(probes: DataFrame, candidates: DataFrame, on: str, min_meters:
     ``nearest_meters`` is null if there is no candidate at all.
     """
     site = [*_SITE, on]
+    jobs = [partial(materialize, rows.select(*site).distinct()) for rows in (probes, candidates)]
+    probed, held = in_parallel(probes.sparkSession, jobs)
 
     def with_nearest(sites: DataFrame, max_meters: float) -> DataFrame:
-        pairs = nearest_pairs(sites, candidates.select(*site), on, 1, max_meters)
+        pairs = nearest_pairs(sites, held, on, 1, max_meters)
         nearest = pairs.groupBy(*_LEFT_SITE, on).agg(F.min("distance_meters")).toDF(*site, "nearest_meters")
-        return sites.distinct().join(nearest, site, "left")
+        return sites.join(nearest, site, "left")
 
-    remote = materialize(with_nearest(probes.select(*site), min_meters).where("nearest_meters IS NULL").select(*site))
+    remote = materialize(with_nearest(probed, min_meters).where("nearest_meters IS NULL").select(*site))
     return lookup_join(probes, with_nearest(remote, math.inf), site)
 
 
@@ -145,7 +147,7 @@ def _pair_up(
     offered = np.flatnonzero((np.arange(len(sites)) < k) | (sites != np.roll(sites, k, axis=0)).any(axis=1))
     left, right = _nearest(_matrix(probes, AXES), _matrix(candidates, AXES)[offered], k, max_meters, SLACK_METERS)
     sides = (probes.take(left), candidates.take(offered[right]))
-    return pa.table({name: side[name] for side in sides for name in side.column_names}, schema)
+    return pa.table({name: side[name] for side in sides for name in side.column_names}, schema=schema)
 
 
 def _send_on(
@@ -158,7 +160,7 @@ def _send_on(
     cubes, cube_of_landmark = np.unique(landmarks["smaller_cube"].to_numpy(), return_inverse=True)
     left, cube = np.divmod(np.unique(left * len(cubes) + cube_of_landmark[right]), len(cubes))
     sent = probes.take(left)
-    return pa.table({name: cubes[cube] if name == "cube" else sent[name] for name in schema.names}, schema)
+    return pa.table({name: cubes[cube] if name == "cube" else sent[name] for name in schema.names}, schema=schema)
 
 
 def _nearest(

@@ -14,7 +14,7 @@ from placelink.operators.prepare import prepare_lists
 from placelink.plans import loading
 from placelink.plans.audit import log_rows
 from placelink.plans.ingestion import update_sources
-from placelink.plans.loading import Mode, Night, Step, load_stores
+from placelink.plans.loading import Mode, Night, Step, load_nights, load_stores
 from placelink.queries.inputs import Inputs, run_time
 from placelink.runtime import in_parallel, materialize
 from placelink.sources.warehouse import Run, Warehouse
@@ -110,8 +110,8 @@ def classify_store_changes(spark: SparkSession, folder: str) -> DataFrame:
 def merge_store_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The stored dimension after those changes were merged into it."""
     inputs = Inputs(spark, folder)
-    warehouse = inputs.first_load()
-    load_stores(warehouse, *inputs.last_night(), Mode.MERGE)
+    warehouse = inputs.empty_warehouse()
+    load_nights(warehouse, [inputs.night(0), inputs.last_night()], Mode.MERGE)
     return warehouse.dimension.read()
 
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from placelink.schemas import LANDED_STORES
 
 # The accepted spellings. ``\z`` and not ``$``, which would let a final line break pass.
-_COORDINATE = r"^[+-]?[0-9]+([.,][0-9]+)?\z"
-_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_HOUR_MINUTE = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
-_TIME = rf"{_HOUR_MINUTE}:[0-5][0-9]"
+_COORDINATE = r"^[+-]?\d+([.,]\d+)?\z"
+_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
+_HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
+_TIME = rf"{_HOUR_MINUTE}:[0-5]\d"
 _TIMESTAMP = rf"^{_DATE}(?: {_TIME}|T{_TIME}(?:Z|[+-]{_HOUR_MINUTE}))\z"
-_DAY_MONTH_YEAR = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
+_DAY_MONTH_YEAR = r"^(\d{2})/(\d{2})/(\d{4})\z"
 
 
 def standardize_landed(landed: DataFrame) -> DataFrame:

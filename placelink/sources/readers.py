@@ -15,6 +15,9 @@ from placelink.sources.files import matching_files
 # The ``file_format`` that reads a table of the session's catalog instead of files.
 CATALOG = "table"
 
+# CSV as in RFC 4180: a header line, doubled quotes, and line breaks inside quoted names.
+_OPTIONS = {"csv": {"header": True, "escape": '"', "multiLine": True}}
+
 
 class MissingColumnsError(ValueError):
     """An input lacks columns that a job needs."""
@@ -35,7 +38,7 @@ def read_source(spark: SparkSession, location: str, schema: StructType, file_for
     if file_format == CATALOG:
         found = spark.table(location)
     else:
-        found = spark.read.format(file_format).option("header", True).load(location)
+        found = spark.read.format(file_format).options(**_OPTIONS.get(file_format, {})).load(location)
     require_columns(found, schema.names, location)
     return found.selectExpr(*(f"cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema))
 
@@ -61,7 +64,7 @@ def read_stream(
         # The file source accepts only folders and patterns, so the file is named by a pattern.
         folder, slash, name = location.rpartition("/")
         location = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.format(file_format).schema(schema).option("header", True)
+    reader = spark.readStream.format(file_format).schema(schema).options(**_OPTIONS.get(file_format, {}))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(location)

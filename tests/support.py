@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
+from io import StringIO
 from pathlib import Path
+from random import Random
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from placelink.functions.geo import METERS_PER_DEGREE
+from placelink.functions.geo import EARTH_RADIUS_METERS, METERS_PER_DEGREE
 from placelink.queries.inputs import TABLES
+from placelink.queries.plain_sql import expand
 from placelink.runtime import local_rows
 
 TAGGED_STORES = "source string, id long, name string, latitude double, longitude double, updated_at timestamp"
@@ -27,6 +32,31 @@ def north_of(latitude: float, meters: float) -> float:
     return latitude + meters / METERS_PER_DEGREE
 
 
+def meters_between(start: Sequence[float], end: Sequence[float]) -> float:
+    """The great-circle distance between two pairs of latitude and longitude."""
+    lat1, lon1, lat2, lon2 = map(math.radians, (*start, *end))
+    half_chord = math.sin((lat2 - lat1) / 2) ** 2 + math.cos(lat1) * math.cos(lat2) * math.sin((lon2 - lon1) / 2) ** 2
+    return 2 * EARTH_RADIUS_METERS * math.asin(min(1, math.sqrt(half_chord)))
+
+
+def scattered_positions(rng: Random, per_place: int, degrees: float) -> list[tuple[float, float]]:
+    """Positions around an ordinary town, the equator at longitude 0, longitude 180 and the north pole."""
+    positions = [(90 - rng.uniform(0, degrees), rng.uniform(-180, 180)) for _ in range(per_place)]
+    for latitude, longitude in ((48.0, 2.0), (0.0, 0.0), (-16.5, 180.0)):
+        for _ in range(per_place):
+            east = longitude + rng.uniform(-degrees, degrees)
+            positions.append((latitude + rng.uniform(-degrees, degrees), (east + 180) % 360 - 180))
+    return positions
+
+
+def executed_plan(df: DataFrame) -> str:
+    """The physical plan as Spark finally ran it."""
+    df.collect()
+    with redirect_stdout(StringIO()) as printed:
+        df.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 def store_lists(spark: SparkSession, gi: list[tuple], th: list[tuple]) -> DataFrame:
     """Source-tagged rows from two lists of ``(id, name, latitude, longitude)``."""
     rows = [(source, *row, day(1)) for source, listed in (("GI", gi), ("TH", th)) for row in listed]
@@ -39,11 +69,11 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
 
 
 def run_sql(sql: str, folder: Path) -> pa.Table:
-    """The result of a DuckDB statement over the input tables in a folder."""
+    """The result of a DuckDB statement, which may name SQL files, over the input tables in a folder."""
     with duckdb.connect(config={"threads": 2}) as connection:
         for name in TABLES:
             connection.read_parquet(str(folder / f"{name}.parquet")).create_view(name)
-        return connection.sql(sql).to_arrow_table()
+        return connection.sql(expand(sql)).to_arrow_table()
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
