@@ -20,7 +20,8 @@ from placelink.config import DEFAULT_CONFIG, MatchConfig
 from placelink.operators.recovery import MAX_TRIGGERED_SHARE
 from placelink.plans import publishing, recovery
 from placelink.plans.build import SELECTABLE_TABLES, build_layers, build_table
-from placelink.plans.loading import retire_superseded
+from placelink.plans.loading import Mode, load_stores, retire_superseded
+from placelink.plans.monitoring import monitor_warehouse
 from placelink.quality.checks import ERROR
 from placelink.quality.freshness import check_freshness
 from placelink.queries.catalog import all_queries
@@ -79,6 +80,17 @@ def build(args: Namespace) -> bool:
     return _show_and_find(report, "checks_failed > 0")
 
 
+def merge(args: Namespace) -> None:
+    """Match both lists anew, and merge what changed into the dimension."""
+    load_stores(_warehouse(args), _stores(args), args.run_at, Mode.MERGE, _rule(args.rule), args.keep_history)
+
+
+def monitor(args: Namespace) -> None:
+    """Store the daily metrics of the dimension and the diagnostics, and list the unusual ones."""
+    anomalies = monitor_warehouse(_warehouse(args), args.run_at, _rule(args.rule)).where("is_anomaly")
+    _deliver(anomalies.orderBy(F.desc("day"), "table_name", "series"), args.output)
+
+
 def freshness(args: Namespace) -> bool:
     """Grade how long ago each list last received a row."""
     return _show_and_find(check_freshness(_stores(args), args.run_at), f"status = '{ERROR}'")
@@ -146,6 +158,8 @@ _WAREHOUSE = ("--root", "--database", "--target")
 
 _COMMANDS: dict[Callable[[Namespace], bool | None], tuple[str, ...]] = {
     build: (*_LISTS, *_WAREHOUSE, "--run-at", "--rule", "--full-refresh", "--keep-history"),
+    merge: (*_LISTS, *_WAREHOUSE, "--run-at", "--rule", "--keep-history"),
+    monitor: (*_WAREHOUSE, "--run-at", "--rule", "--output"),
     freshness: (*_LISTS, "--run-at"),
     stream: ("--feed", "--format", *_WAREHOUSE, "--start-at", "--rule"),
     retire: (*_WAREHOUSE, "--run-at"),
@@ -174,7 +188,7 @@ def _rule(path: Path | None) -> MatchConfig:
 def _show_and_find(report: DataFrame, condition: str) -> bool:
     report = materialize(report)
     report.show(truncate=False)
-    return not report.where(F.expr(condition)).isEmpty()
+    return not report.where(condition).isEmpty()
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from placelink.config import DEFAULT_CONFIG, GI, GI_ONLY, TH, MatchConfig
 from placelink.functions.rules import FAILURE_REASONS, NO_CANDIDATES, SUGGESTIONS, first_label
+from placelink.operators.aggregates import aggregate_rows, quoted
 from placelink.operators.dimension import unmatched_stores
 from placelink.operators.nearest import nearest_pairs, remote_probes
 from placelink.operators.pairing import score_pairs
@@ -93,12 +94,12 @@ def review_queue(diagnostics: DataFrame) -> DataFrame:
 
 def failure_distribution(diagnostics: DataFrame) -> DataFrame:
     """The count and share of stores per failure reason, judged by their nearest candidate."""
-    counts = nearest_only(diagnostics).groupBy("failure_reason").agg(F.count("*").alias("stores"))
-    # There is at most one row per label of ``FAILURE_REASONS`` to gather.
-    gathered = counts.agg(F.collect_list(F.struct("*")).alias("reasons"), F.sum("stores").alias("total"))
-    return gathered.selectExpr("inline(reasons)", "total").selectExpr(
-        "failure_reason", "stores", "stores / total AS share"
+    reasons = (
+        {"failure_reason": reason, "stores": f"count_if(failure_reason = {reason})", "total": "count(*)"}
+        for reason in map(quoted, FAILURE_REASONS)
     )
+    counts = aggregate_rows(nearest_only(diagnostics), reasons).where("stores > 0")
+    return counts.selectExpr("failure_reason", "stores", "stores / total AS share")
 
 
 def isolated_stores(dimension: DataFrame, prepared: Prepared, config: MatchConfig = DEFAULT_CONFIG) -> DataFrame:

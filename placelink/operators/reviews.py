@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelink.config import DEFAULT_CONFIG, GI, SOURCES, TH, MatchConfig
+from placelink.operators.aggregates import aggregate_rows
 from placelink.operators.joins import Tiles, lookup_join
 from placelink.operators.matching import match_order, name_sides
 from placelink.operators.pairing import PAIRING_COLUMNS, accepted_pairs, as_side, pair_distances, score_pairs
@@ -40,17 +41,17 @@ def reviewed_pairs(stores: DataFrame, reviews: DataFrame, config: MatchConfig =
 
 def evaluate_match_rules(reviewed: DataFrame, config: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
     """The precision, recall and F1 of accepting every pair from each tier's score on."""
-    tiers = [
-        f"""struct(
-            int({score}) AS min_score,
-            count_if(is_same AND match_score >= {score}) AS true_positives,
-            count_if(NOT is_same AND match_score >= {score}) AS false_positives,
-            count_if(is_same AND (match_score >= {score}) IS NOT TRUE) AS false_negatives,
-            count_if(NOT is_same AND (match_score >= {score}) IS NOT TRUE) AS true_negatives
-        )"""
+    tiers = (
+        {
+            "min_score": f"int({score})",
+            "true_positives": f"count_if(is_same AND match_score >= {score})",
+            "false_positives": f"count_if(NOT is_same AND match_score >= {score})",
+            "false_negatives": f"count_if(is_same AND (match_score >= {score}) IS NOT TRUE)",
+            "true_negatives": f"count_if(NOT is_same AND (match_score >= {score}) IS NOT TRUE)",
+        }
         for score in sorted({tier.score for tier in config.tiers})
-    ]
-    return reviewed.selectExpr(f"inline(array({', '.join(tiers)}))").selectExpr(
+    )
+    return aggregate_rows(reviewed, tiers).selectExpr(
         "*",
         "try_divide(true_positives, true_positives + false_positives) AS precision",
         "try_divide(true_positives, true_positives + false_negatives) AS recall",

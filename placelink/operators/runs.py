@@ -80,6 +80,7 @@ def run_log_summary(log: DataFrame) -> DataFrame:
     return compared.groupBy(*table, week_start(F.col("run_started_at").cast("date")).alias("week_start")).agg(
         F.count("*").alias("runs"),
         F.expr("count_if(succeeded IS NOT TRUE) AS failed_runs"),
+        # Spark keeps one count per distinct value, and whole seconds are few however many runs there are.
         F.median("seconds").alias("median_seconds"),
         F.max("seconds").alias("max_seconds"),
         F.expr("count_if(size < previous.size) AS shrinking_runs"),

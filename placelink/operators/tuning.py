@@ -13,6 +13,7 @@ from placelink.config import DEFAULT_CONFIG, MatchConfig
 from placelink.functions.keys import node_key
 from placelink.functions.names import fold_name, words
 from placelink.functions.rules import CLOSE_BUT_DIFFERENT_NAME, first_label
+from placelink.operators.aggregates import aggregate_rows
 from placelink.operators.diagnostics import nearest_only
 from placelink.operators.matching import best_match, best_matches
 from placelink.operators.pairing import PAIRING_COLUMNS, contending_pairs, similar_pairs
@@ -46,17 +47,17 @@ def threshold_sweep(
     per_store = ends.groupBy("store", "is_gi").agg(
         *(F.expr(f"count_if(name_similarity > {s} AND distance_meters < {m}) AS pairs_{s}_{m}") for s, m in rules)
     )
-    totals = [
-        f"""struct(
-            {s} AS min_similarity,
-            {m} AS max_meters,
-            coalesce(sum(if(is_gi, pairs_{s}_{m}, 0)), 0) AS pairs,
-            count_if(is_gi AND pairs_{s}_{m} > 0) AS gi_rows,
-            count_if(NOT is_gi AND pairs_{s}_{m} > 0) AS th_rows
-        )"""
+    totals = (
+        {
+            "min_similarity": str(s),
+            "max_meters": str(m),
+            "pairs": f"coalesce(sum(if(is_gi, pairs_{s}_{m}, 0)), 0)",
+            "gi_rows": f"count_if(is_gi AND pairs_{s}_{m} > 0)",
+            "th_rows": f"count_if(NOT is_gi AND pairs_{s}_{m} > 0)",
+        }
         for s, m in rules
-    ]
-    return per_store.selectExpr(f"inline(array({', '.join(totals)}))")
+    )
+    return aggregate_rows(per_store, totals)
 
 
 def rule_change_impact(prepared: Prepared, revised: MatchConfig, config: MatchConfig = DEFAULT_CONFIG) -> DataFrame:

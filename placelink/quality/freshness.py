@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from placelink.config import SOURCES
 from placelink.functions.times import hours_between, instant, period_number
+from placelink.operators.aggregates import aggregate_rows, quoted
 from placelink.quality.checks import ERROR, PASS, WARN
 
 WARN_AFTER_HOURS, ERROR_AFTER_HOURS = 24, 48
@@ -20,9 +21,11 @@ def check_freshness(
     stores: DataFrame, as_of: datetime, warn_hours: float = WARN_AFTER_HOURS, error_hours: float = ERROR_AFTER_HOURS
 ) -> DataFrame:
     """Grades the age of each source's newest row. A source without any time is an error."""
-    newest = (f"'{source}', max(updated_at) FILTER (WHERE source = '{source}')" for source in SOURCES)
-    ages = stores.selectExpr(f"stack({len(SOURCES)}, {', '.join(newest)}) AS (source, newest_at)")
-    ages = ages.withColumn("age_hours", hours_between("newest_at", instant(as_of)))
+    newest = (
+        {"source": quoted(source), "newest_at": f"max(updated_at) FILTER (WHERE source = {quoted(source)})"}
+        for source in SOURCES
+    )
+    ages = aggregate_rows(stores, newest).withColumn("age_hours", hours_between("newest_at", instant(as_of)))
     return ages.withColumn("status", _grade(F.col("age_hours"), warn_hours, error_hours))
 
 

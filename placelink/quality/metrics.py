@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placelink.functions.times import utc_day
-from placelink.quality.checks import quoted
+from placelink.operators.aggregates import aggregate_rows, quoted
 
 # The aggregate behind each metric. A ``_percent`` metric is its ``_count`` over the day's rows.
 _AGGREGATES = {
@@ -122,13 +122,15 @@ def _per_day(df: DataFrame, series: Sequence[Series], by: Sequence[str], time: s
         value = f"if(abs({one.column}) < double('inf'), {one.column}, NULL)" if is_float else one.column
         aggregate = _AGGREGATES[one.metric.replace("_percent", "_count")].format(value)
         points.append(
-            f"""struct(
-                {quoted(one.name)} AS series, {quoted(one.column)} AS column_name, '{one.metric}' AS metric,
-                double({aggregate} FILTER (WHERE {one.where})) AS figure, count_if({one.where}) AS rows
-            )"""
+            {
+                "series": quoted(one.name),
+                "column_name": quoted(one.column),
+                "metric": quoted(one.metric),
+                "figure": f"double({aggregate} FILTER (WHERE {one.where}))",
+                "rows": f"count_if({one.where})",
+            }
         )
-    days = df.groupBy(*by, utc_day(time).alias("day")).agg(F.expr(f"array({', '.join(points)}) AS points"))
-    return days.select(*by, "day", F.inline("points"))
+    return aggregate_rows(df.withColumn("day", utc_day(time)), points, [*by, "day"])
 
 
 def _every_day(df: DataFrame, series: Sequence[Series], by: Sequence[str], time: str) -> DataFrame:

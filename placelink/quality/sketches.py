@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from placelink.config import DEFAULT_CONFIG, MatchConfig
 from placelink.functions.names import words
 from placelink.functions.times import utc_day, week_start
+from placelink.operators.aggregates import aggregate_rows, quoted
 from placelink.operators.prepare import clean_names, comparable
 
 PERCENTS = (5, 25, 50, 75, 95, 99)
@@ -49,18 +50,18 @@ def pair_quantiles(
 ) -> DataFrame:
     """Estimates the quantiles of distance and name similarity among accepted and rejected scored pairs."""
     fractions = ", ".join(f"{percent / 100}D" for percent in percents)
-    summaries = [
-        f"""struct(
-            '{measure}' AS measure,
-            percentile_approx(double({measure}), array({fractions}), {_QUANTILE_ACCURACY}) AS quantiles,
-            count({measure}) AS value_count
-        )"""
+    quantiles = (
+        {
+            "measure": quoted(measure),
+            "percent": str(percent),
+            "value": f"percentile_approx(double({measure}), array({fractions}), {_QUANTILE_ACCURACY})[{index}]",
+            "value_count": f"count({measure})",
+        }
         for measure in ("distance_meters", "name_similarity")
-    ]
-    accepted = F.coalesce(F.col("match_score") > config.threshold, F.lit(False)).alias("accepted")
-    groups = pairs.groupBy(accepted).agg(F.expr(f"array({', '.join(summaries)}) AS summaries"))
-    by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "quantiles")).alias("percent", "value")
-    return groups.select("accepted", F.inline("summaries")).select("accepted", "measure", by_percent, "value_count")
+        for index, percent in enumerate(percents)
+    )
+    split = pairs.withColumn("accepted", F.coalesce(F.col("match_score") > config.threshold, F.lit(False)))
+    return aggregate_rows(split, quantiles, ["accepted"]).where("value_count > 0")
 
 
 def frequent_words(stores: DataFrame, config: MatchConfig = DEFAULT_CONFIG, min_share: float = 0.005) -> DataFrame:

@@ -41,6 +41,15 @@ def test_build_recover_publish_and_read(spark, tmp_path, lists):
     assert len(Warehouse(spark, f"{tmp_path}/main").dimension.versions()) == 2
 
 
+def test_merge_retire_and_monitor(spark, tmp_path, lists):
+    root = f"--root={tmp_path}/main"
+    assert main(["merge", *lists, root, "--run-at=2024-04-01"]) == 0
+    assert main(["retire", root, "--run-at=2024-04-02"]) == 0
+    assert main(["monitor", root]) == 0
+    metrics = Warehouse(spark, f"{tmp_path}/main").table("etl", "stores_unified_daily_metrics").read()
+    assert rows_of(metrics.where("series = 'volume:MATCHED'"), "value") == [(1,)]
+
+
 def test_stale_sources_fail_the_command(lists):
     assert main(["freshness", *lists, "--run-at=2024-04-01"]) == 0
     assert main(["freshness", *lists, "--run-at=2024-04-05"]) == 1
