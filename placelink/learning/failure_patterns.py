@@ -1,4 +1,4 @@
-"""Clustering unmatched stores by how they differ from their nearest candidate."""
+"""Clustering unmatched stores by how they differ from their likeliest candidate."""
 
 from __future__ import annotations
 
@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelink.functions.names import fold_name, jaccard, trigrams, words
-from placelink.operators.diagnostics import nearest_only
+from placelink.operators.ranking import first_row
 from placelink.runtime import local_rows, materialize
 
 # The ways in which a store can differ from its candidate. ``own`` and ``other`` are the two names
 # without accents, case and legal forms.
 TRAITS = {
-    "name_missing": "own = '' OR other = ''",
+    "name_missing": "least(trim(ifnull(unmatched_name, '')), trim(ifnull(closest_candidate_name, ''))) = ''",
+    "name_erased_by_cleaning": """own = '' AND trim(unmatched_name) != ''
+        OR other = '' AND trim(closest_candidate_name) != ''""",
     "same_name": "own != '' AND unmatched_name_hash = closest_candidate_name_hash",
     "accents_case_or_legal_form": "own != '' AND own = other AND unmatched_name_hash != closest_candidate_name_hash",
     "words_reordered": "own != other AND own_words = other_words",
@@ -30,17 +32,21 @@ TRAITS = {
         AND round(closest_candidate_lon, 3) = closest_candidate_lon""",
 }
 
+# Unrelated names reach this similarity by chance. Without a better one, a store's nearest candidate is taken.
+_CHANCE_SIMILARITY = 70
+
 _SHOWN = ("store_id", "source", "unmatched_name", "closest_candidate_name", "distance_meters", "failure_reason")
 
 
-def failure_patterns(diagnostics: DataFrame, patterns: int = 16) -> DataFrame:
+def failure_patterns(diagnostics: DataFrame, patterns: int = 20) -> DataFrame:
     """Each diagnosed store with its ``traits`` and the pattern of failure that it belongs to.
 
     Stores are counted by their combination of ``TRAITS``, and alike combinations are merged. One
     weighs the root of its stores, so that a mass failure cannot drown the rare ones. ``pattern``
     names the traits that most of its stores share; ``pattern_id`` 1 is the largest.
     """
-    stores = materialize(_with_signature(nearest_only(diagnostics)))
+    likeliest = [F.greatest("name_similarity_score", F.lit(_CHANCE_SIMILARITY)).desc(), "candidate_rank"]
+    stores = materialize(_with_signature(first_row(diagnostics, ["store_id"], likeliest)))
     # There are at most 2 ** len(TRAITS) signatures, which bounds both this list and the broadcast.
     histogram = sorted(stores.groupBy("signature").count().collect())
     signatures, counts = np.array(histogram, np.int64).reshape(-1, 2).T

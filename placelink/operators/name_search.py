@@ -49,6 +49,7 @@ def similar_names(
     candidates = lookup_join(in_buckets("offered"), probes.select(*_BUCKET).distinct(), _BUCKET, "left_semi")
     candidates = materialize(candidates.withColumnRenamed("name_cleaned", "candidate_name_cleaned"))
     pairs = Tiles(probes, candidates, _BUCKET).join().select(*_NAME, "candidate_name_cleaned").distinct()
-    measured = pairs.withColumn("jaccard", jaccard(trigrams("name_cleaned"), trigrams("candidate_name_cleaned")))
+    split = pairs.withColumns({"own": trigrams("name_cleaned"), "other": trigrams("candidate_name_cleaned")})
+    measured = split.select(*pairs.columns, jaccard("own", "other").alias("jaccard"))
     best = first_row(measured, _NAME, [F.desc("jaccard"), "candidate_name_cleaned"])
     return best.where(F.col("jaccard") >= min_jaccard).union(equal)

@@ -21,6 +21,7 @@ from placelink.functions.times import instant
 from placelink.operators.ranking import first_row, nulls_last
 from placelink.runtime import in_parallel, materialize
 from placelink.schemas import PREPARED_COLUMNS
+from placelink.sources.files import spread_over_cores
 
 # Rows that agree on these are listings of one store.
 DUPLICATE_KEY = ("geohash_1200m", "name_cleaned", "source")
@@ -99,12 +100,13 @@ def surrogate_keys(stores: DataFrame) -> DataFrame:
 
 
 def prepare_source(stores: DataFrame, as_of: datetime | None, config: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Turns source-tagged rows into prepared rows, with a single shuffle.
+    """Turns source-tagged rows into prepared rows. A large input is shuffled only once.
 
     ``as_of`` becomes every row's ``updated_at``, by which incremental runs recognise new rows.
     With ``None`` the rows keep the time their source gave them.
     """
-    located = clean_names(geohash_index(filter_coordinates(stores)), stop_words=config.stop_words)
+    usable = spread_over_cores(filter_coordinates(stores), "id", "name")
+    located = clean_names(geohash_index(usable), stop_words=config.stop_words)
     prepared = surrogate_keys(hash_names(deduplicate(located))).selectExpr(*PREPARED_COLUMNS)
     return prepared if as_of is None else prepared.withColumn("updated_at", instant(as_of))
 

@@ -88,12 +88,11 @@ def load_nights(
     config: MatchConfig = DEFAULT_CONFIG,
     keep_history: bool = False,
 ) -> None:
-    """Catches up on several loads in order. Each night is prepared while the one before is matched."""
+    """Catches up on several loads in order. While a night is matched, the next is prepared and the last logged."""
     load = partial(load_stores, warehouse, mode=mode, config=config, keep_history=keep_history)
-    for number, night in enumerate(nights):
-        load(*night, stop_after=Step.PREPARE)
-        prepare_next = [partial(load, *later, stop_after=Step.PREPARE) for later in nights[number + 1 : number + 2]]
-        in_parallel(warehouse.spark, [partial(load, *night), *prepare_next])
+    for turn in range(len(nights) + len(Step) - 1):
+        due = [(nights[turn - lag], step) for lag, step in enumerate(Step) if 0 <= turn - lag < len(nights)]
+        in_parallel(warehouse.spark, [partial(load, *night, stop_after=step) for night, step in due])
 
 
 def merge_changes(warehouse: Warehouse, classified: DataFrame, run: Run, keep_history: bool = False) -> None:

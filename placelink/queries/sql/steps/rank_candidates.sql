@@ -4,8 +4,11 @@ WITH unmatched AS (
            coalesce(gi_name_hash, th_name_hash) AS name_hash, latitude, longitude, geohash_1200m, geohash_150m, updated_at
     FROM dimension WHERE record_status <> 'MATCHED'
 ), pairs AS (
-    SELECT a, b FROM unmatched a JOIN ${first_prepared} b ON b.latitude BETWEEN a.latitude - 0.045 AND a.latitude + 0.045
-    WHERE a.record_status[:2] <> b.source
+    -- Five kilometres span under 0.05 degrees of latitude and, away from the poles, under 0.3 of longitude.
+    SELECT a, b
+    FROM (SELECT *, floor(latitude / 0.05) + unnest([-1, 0, 1]) AS band FROM unmatched) a
+    JOIN ${first_prepared} b ON a.band = floor(b.latitude / 0.05) AND b.source = if(a.record_status = 'GI_ONLY', 'TH', 'GI')
+    WHERE abs(a.latitude) > 80 OR abs(a.longitude - b.longitude) NOT BETWEEN 0.3 AND 359.7
 )
 SELECT *, row_number() OVER (
     PARTITION BY a.store_id

@@ -27,6 +27,8 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One load generates more classes than the default 100, and the next load needs them again.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Only ASCII text is ever upper-cased, and loading the Unicode tables takes each JVM seconds.
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

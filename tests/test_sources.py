@@ -1,13 +1,15 @@
 """Reading inputs, and the tables that jobs write."""
 
 from datetime import datetime, timezone
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from placelink.runtime import local_rows, materialize
+from placelink.runtime import checkpoint_folder, local_rows, materialize
 from placelink.schemas import LANDED_STORES, STORE_LIST
+from placelink.sources.files import spread_over_cores
 from placelink.sources.landed import standardize_landed, unreadable_rows
 from placelink.sources.readers import CATALOG, MissingColumnsError, read_source
 from placelink.sources.sinks import KeyedTable, append_new
@@ -63,6 +65,20 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_cluster_must_name_its_checkpoint_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_folder(cluster)
+
+
+@pytest.mark.parametrize(("rows", "files", "spread"), [(10, 1, False), (1_200_000, 1, True), (1_200_000, 4, False)])
+def test_only_a_few_mid_sized_files_are_repartitioned(spark, tmp_path, rows, files, spread):
+    spark.range(rows, numPartitions=files).selectExpr("xxhash64(id) AS id").write.parquet(str(tmp_path / "list"))
+    listed = spark.read.parquet(str(tmp_path / "list"))
+    assert (spread_over_cores(listed, "id") is not listed) == spread
+
+
 def test_every_version_stays_readable_and_a_run_writes_once(spark, table):
     table.replace(spark.range(2), "first")
     table.append(spark.range(2, 3), "second")
