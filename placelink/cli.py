@@ -1,7 +1,4 @@
-"""The command line, with one command per job that a scheduler would run.
-
-A command exits with 1 if the data fails a check of severity ``error``, so that it can gate later tasks.
-"""
+"""The command line, with one command per job that a scheduler would run."""
 
 from __future__ import annotations
 
@@ -31,6 +28,9 @@ from placelink.sources.readers import read_store_lists, read_stream
 from placelink.sources.warehouse import Warehouse
 from placelink.streaming.dimension import stream_unify
 
+# The exit code when the data fails a check of severity ``error``. Unlike a crash, it calls for no retry.
+CHECKS_FAILED = 3
+
 _OPTIONS = {
     "--gi": dict(required=True, help="the primary store list"),
     "--th": dict(required=True, help="the secondary store list"),
@@ -47,6 +47,7 @@ _OPTIONS = {
     "--revised-rule": dict(type=Path, help="the settings to rematch with; by default the rule without cell borders"),
     "--full-refresh": dict(action="store_true", help="rebuild instead of loading incrementally"),
     "--keep-history": dict(action="store_true", help="add every change to the history table"),
+    "--keep-open": dict(action="store_true", help="leave the newest batch for later, as it is still arriving"),
     "--max-share": dict(type=float, default=MAX_TRIGGERED_SHARE, help="rebuild if more of the stores are queued"),
     "--screen": dict(action="store_true", help="first quarantine the rows that are certain to fail"),
     "--output": dict(help="a new folder for the whole result; without it the first rows are shown"),
@@ -69,7 +70,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    return 1 if args.command(args) else 0
+    return CHECKS_FAILED if args.command(args) else 0
 
 
 def build(args: Namespace) -> bool:
@@ -99,7 +100,7 @@ def freshness(args: Namespace) -> bool:
 def stream(args: Namespace) -> None:
     """Load the deliveries that have arrived since the last call."""
     feed = read_stream(build_session(), args.feed, STORE_FEED, args.format)
-    stream_unify(_warehouse(args), feed, args.start_at, _rule(args.rule))
+    stream_unify(_warehouse(args), feed, args.start_at, _rule(args.rule), args.keep_open)
 
 
 def retire(args: Namespace) -> None:
@@ -161,7 +162,7 @@ _COMMANDS: dict[Callable[[Namespace], bool | None], tuple[str, ...]] = {
     merge: (*_LISTS, *_WAREHOUSE, "--run-at", "--rule", "--keep-history"),
     monitor: (*_WAREHOUSE, "--run-at", "--rule", "--output"),
     freshness: (*_LISTS, "--run-at"),
-    stream: ("--feed", "--format", *_WAREHOUSE, "--start-at", "--rule"),
+    stream: ("--feed", "--format", *_WAREHOUSE, "--start-at", "--rule", "--keep-open"),
     retire: (*_WAREHOUSE, "--run-at"),
     recover: (*_WAREHOUSE, "--run-at", "--rule", "--revised-rule", "--max-share"),
     trial: ("table", "--upstream", *_WAREHOUSE, "--run-at", "--rule"),
@@ -195,4 +196,4 @@ def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
     else:
-        result.show()
+        result.show(truncate=60)

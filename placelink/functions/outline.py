@@ -1,7 +1,7 @@
 """An upper bound on name similarity that is cheap enough to test inside a join.
 
 Jaro-Winkler similarity cannot exceed what the two lengths, the characters in common and the common
-prefix allow. Those are read off a four-number outline of each name, which rules out about 19 in 20
+prefix allow. Those are read off a four-number outline of each name, which rules out over nine in ten
 pairs of unrelated names and never a pair that would have reached the similarity.
 """
 
@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from placelink.functions.similarity import PREFIX_LENGTH, PREFIX_WEIGHT
 
+# Frequent characters get more room. Any layout gives a valid bound; a fitting one gives a tight one.
+_LAYOUT = "0   AAAABBCCDDEEEEEFGHIIIIJKLLLMMNNNOOOPPQRRRRSSSTTTUUUVVWXYZ"
+_PLACE_BY_CODE = ", ".join(str(max(_LAYOUT.find(chr(code)), 0)) for code in range(128))
+
 # In ``letters`` each character sets the first clear bit from its own place on. The characters that
 # two names share set the same bits in both, so any other bit stands for a character without a partner.
 _OUTLINE = {
@@ -20,7 +24,7 @@ _OUTLINE = {
     "second": "ascii(substr(name_cleaned, 2, 1))",
     "letters": f"""aggregate(
         split(name_cleaned, ''), 0L,
-        (bits, letter) -> (bits | (bits + shiftleft(1L, 2 * (ascii(letter) & 31)))) & {2**62 - 1}
+        (bits, letter) -> (bits | (bits + shiftleft(1L, array({_PLACE_BY_CODE})[ascii(letter) & 127]))) & {2**62 - 1}
     )""",
 }
 

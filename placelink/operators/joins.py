@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
@@ -21,9 +21,7 @@ BROADCAST_KEYS = 200_000
 _TILE = ["_left_part", "_right_part"]
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", condition: Column | None = None
-) -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join to a ``lookup`` with few rows per key. Null is a key like any other.
 
     Adaptive execution splits a hot key of ``rows`` only if both sides come straight from a shuffle,
@@ -31,8 +29,7 @@ def lookup_join(
     """
     renamed = {key: f"_lookup_{key}" for key in on}
     same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
-    joined = rows.join(lookup.withColumnsRenamed(renamed), same_key if condition is None else same_key & condition, how)
-    return joined.drop(*renamed.values())
+    return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
 def narrowed_to(tables: Sequence[DataFrame], few: DataFrame, key: str) -> Sequence[DataFrame]:
@@ -56,8 +53,8 @@ class Tiles:
     parts on each side, and each combination of two parts, a tile, becomes a key of its own. Rows
     are dealt by their content, so a retried task deals them alike.
 
-    Both inputs are read once to count their keys and once more to meet, so pass stored ones. Exact
-    copies of a row cannot be dealt apart, so remove them first.
+    Both inputs are read at once to count their keys, and again when they meet, so pass stored ones.
+    Exact copies of a row cannot be dealt apart, so remove them first.
     """
 
     def __init__(

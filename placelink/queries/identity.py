@@ -36,6 +36,6 @@ def store_id_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
 def link_new_source(spark: SparkSession, folder: str) -> DataFrame:
     """Each store of the landed third list, linked to the dimension or called new."""
     inputs = Inputs(spark, folder)
-    typed = tag_source(readable_rows(standardize_landed(inputs.table("landed_stores"))), "LANDED")
-    prepared = materialize(prepare_source(materialize(typed), EXPORTED_AT))
+    typed = readable_rows(materialize(standardize_landed(inputs.table("landed_stores"))))
+    prepared = materialize(prepare_source(tag_source(typed, "LANDED"), EXPORTED_AT))
     return resolution.link_new_source(prepared, materialize(inputs.dimension()))

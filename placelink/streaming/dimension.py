@@ -19,12 +19,17 @@ _JOB = "unify"
 
 
 def stream_unify(
-    warehouse: Warehouse, feed: DataFrame, start_at: datetime, config: MatchConfig = DEFAULT_CONFIG
+    warehouse: Warehouse,
+    feed: DataFrame,
+    start_at: datetime,
+    config: MatchConfig = DEFAULT_CONFIG,
+    keep_open: bool = False,
 ) -> None:
     """Runs one incremental load per nightly batch of the feed; the n-th has the time ``start_at`` + n days.
 
-    A night may span many micro-batches. It is loaded once a later night has begun or the stream is
-    drained. Deliveries that turn up after their night was loaded join the next one.
+    A night may span many micro-batches, and is loaded once a later night has begun. The newest is
+    loaded when the stream is drained, unless ``keep_open`` says that more of it is still to come.
+    Deliveries that turn up after their night was loaded join the next one.
     """
     loader = _NightLoader(warehouse, start_at, config)
 
@@ -33,7 +38,7 @@ def stream_unify(
         loader.catch_up(include_newest=False)
 
     consume_deliveries(warehouse, _JOB, feed, receive)
-    loader.catch_up(include_newest=True)
+    loader.catch_up(include_newest=not keep_open)
 
 
 class _Cut(NamedTuple):

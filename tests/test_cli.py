@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from placelink.cli import main
+from placelink.cli import CHECKS_FAILED, main
 from placelink.queries.catalog import all_queries
 from placelink.sources.warehouse import Warehouse
 from tests.support import rows_of
@@ -52,7 +52,7 @@ def test_merge_retire_and_monitor(spark, tmp_path, lists):
 
 def test_stale_sources_fail_the_command(lists):
     assert main(["freshness", *lists, "--run-at=2024-04-01"]) == 0
-    assert main(["freshness", *lists, "--run-at=2024-04-05"]) == 1
+    assert main(["freshness", *lists, "--run-at=2024-04-05"]) == CHECKS_FAILED
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

@@ -80,6 +80,21 @@ def test_a_failed_stream_resumes_to_the_batch_result(spark, warehouse, feed, fol
     assert_same_rows(result.read().toArrow(), run_sql(statement(name), folder))
 
 
+def test_an_open_night_waits_and_a_straggler_joins_the_next(spark, warehouse, tmp_path):
+    def arrive(*deliveries, keep_open=False):
+        rows = [(number, night, "GI", number, name, 48.1, 2.1, None) for number, night, name in deliveries]
+        local_rows(spark, rows, STORE_FEED).write.mode("append").parquet(str(tmp_path / "feed"))
+        feed = read_stream(spark, str(tmp_path / "feed"), STORE_FEED)
+        dimension.stream_unify(warehouse, feed, day(1), keep_open=keep_open)
+
+    arrive((1, 1, "Cave"), keep_open=True)
+    assert not warehouse.dimension.exists()
+    arrive((2, 1, "Cave"))
+    arrive((3, 1, "Fournil"), (4, 2, "Fleurs"))
+    loaded = rows_of(warehouse.dimension.read(), "gi_original_id", "updated_at")
+    assert loaded == [(2, day(2)), (3, day(3)), (4, day(3))]
+
+
 def test_late_rows_shorten_split_and_remove_gaps(spark, warehouse, tmp_path):
     def arrive(*times):
         rows = [(1, "Cave", 1.0, 1.0, at) for at in times]
