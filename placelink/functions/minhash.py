@@ -1,5 +1,7 @@
 """MinHash band keys (Broder 1997), under which names with similar trigrams are likely to meet."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -7,6 +9,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
+# Unrelated names that share a common word, such as their trade, have about this Jaccard index.
+_CHANCE_JACCARD = 1 / 3
+
+# Of this many names, roughly one shares such a word with a given name.
+_NAMES_PER_WORD = 100
+
+
+def choose_bands(names: int, min_jaccard: float, recall: float) -> tuple[int, int]:
+    """The bands and hashes per band that find the share ``recall`` of pairs at ``min_jaccard``, and more above.
+
+    Bands lengthen with the logarithm of the names searched, so that a name's chance meetings stay few.
+    """
+    hashes_per_band = max(2, math.ceil(math.log(max(names, 1) / _NAMES_PER_WORD, 1 / _CHANCE_JACCARD)))
+    return math.ceil(-math.log(1 - recall) / min_jaccard**hashes_per_band), hashes_per_band
+
 
 def band_keys(name: Column | str, bands: int, hashes_per_band: int, seed: int = 0) -> Column:
     """One key per band for a non-null name of at least three bytes.

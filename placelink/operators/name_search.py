@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placelink.config import DEFAULT_CONFIG, MatchConfig
+from placelink.config import DEFAULT_CONFIG, SOURCES, MatchConfig
 from placelink.functions.geo import USABLE, position_status
-from placelink.functions.minhash import band_keys
+from placelink.functions.minhash import band_keys, choose_bands
 from placelink.functions.names import jaccard, trigrams
 from placelink.operators.joins import Tiles, lookup_join
 from placelink.operators.prepare import clean_names, other_source
@@ -19,17 +19,13 @@ _BUCKET = ["bucket", "source"]
 
 
 def similar_names(
-    stores: DataFrame,
-    config: MatchConfig = DEFAULT_CONFIG,
-    min_jaccard: float = 0.7,
-    bands: int = 24,
-    hashes_per_band: int = 6,
+    stores: DataFrame, config: MatchConfig = DEFAULT_CONFIG, min_jaccard: float = 0.7, recall: float = 0.97
 ) -> DataFrame:
     """For each name on a row without a usable position, the most similar placed name of the other source.
 
     A name that the other source has letter for letter needs no search. Other names are compared
-    only if they share a MinHash band, and the reported trigram ``jaccard`` is exact. The defaults
-    find 95% of pairs at 0.7 and 99.9% at 0.8.
+    only if they share a MinHash band, which a qualifying pair does with a probability of at least
+    ``recall``. The reported trigram ``jaccard`` is exact.
     """
     placed = position_status() == USABLE
     # A placed name is filed under the source that will look for it.
@@ -39,6 +35,7 @@ def similar_names(
         .agg(F.bool_or(~placed).alias("sought"), F.bool_or(placed).alias("offered"))
     ).where("length(name_cleaned) >= 3")
     equal = names.where("sought AND offered").selectExpr(*_NAME, "name_cleaned AS candidate_name_cleaned", "1D")
+    bands, hashes_per_band = choose_bands(names.count() // len(SOURCES), min_jaccard, recall)
 
     def in_buckets(condition: str) -> DataFrame:
         keyed = names.where(condition).select(*_NAME, band_keys("name_cleaned", bands, hashes_per_band).alias("keys"))
@@ -48,8 +45,9 @@ def similar_names(
     # Few rows lack a position, so nearly all of the candidates' buckets are of no interest.
     candidates = lookup_join(in_buckets("offered"), probes.select(*_BUCKET).distinct(), _BUCKET, "left_semi")
     candidates = materialize(candidates.withColumnRenamed("name_cleaned", "candidate_name_cleaned"))
-    pairs = Tiles(probes, candidates, _BUCKET).join().select(*_NAME, "candidate_name_cleaned").distinct()
-    split = pairs.withColumns({"own": trigrams("name_cleaned"), "other": trigrams("candidate_name_cleaned")})
-    measured = split.select(*pairs.columns, jaccard("own", "other").alias("jaccard"))
-    best = first_row(measured, _NAME, [F.desc("jaccard"), "candidate_name_cleaned"])
-    return best.where(F.col("jaccard") >= min_jaccard).union(equal)
+    probes = probes.withColumn("own", trigrams("name_cleaned"))
+    candidates = candidates.withColumn("other", trigrams("candidate_name_cleaned"))
+    pairs = Tiles(probes, candidates, _BUCKET).join()
+    measured = pairs.select(*_NAME, "candidate_name_cleaned", jaccard("own", "other").alias("jaccard"))
+    qualifying = measured.where(F.col("jaccard") >= min_jaccard)
+    return first_row(qualifying, _NAME, [F.desc("jaccard"), "candidate_name_cleaned"]).union(equal)

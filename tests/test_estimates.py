@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from placelink.functions.minhash import choose_bands
 from placelink.queries.diagnostics import approx_similar_names
 from placelink.queries.reviews import approx_candidate_quantiles
 from placelink.queries.source_quality import approx_distinct_profile, approx_frequent_words
@@ -57,6 +58,13 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, folder):
         assert 100 * (values < value - 1e-6).mean() - 0.5 <= percent <= 100 * (values <= value + 1e-6).mean() + 0.5
 
 
+@pytest.mark.parametrize("names", [0, 10**3, 10**6, 10**9])
+def test_bands_keep_their_recall_while_chance_meetings_grow_slowly(names):
+    bands, hashes = choose_bands(names, min_jaccard=0.7, recall=0.97)
+    assert 1 - (1 - 0.7**hashes) ** bands >= 0.97
+    assert names * (1 / 3) ** hashes <= 100
+
+
 def test_name_search_finds_nine_in_ten_best_candidates(spark, folder, listings):
     trigrams, probes, candidates = {}, set(), defaultdict(set)
     for row in listings:
