@@ -7,8 +7,7 @@ import pytest
 
 from placelink.runtime import build_session
 from placelink.sources.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests.made_up import write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +33,18 @@ def data_dir():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def made_up_folder(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("made-up")
+    write_inputs(folder)
+    return folder
+
+
+@pytest.fixture(scope="module", params=["made-up rows", "sample data"])
+def folder(request, made_up_folder, data_dir):
+    return made_up_folder if request.param == "made-up rows" else data_dir / "sf0.01"
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -12,11 +12,6 @@ from placelink.queries.source_quality import approx_distinct_profile, approx_fre
 from tests.support import run_sql
 
 
-@pytest.fixture(scope="module")
-def folder(data_dir):
-    return data_dir / "sf0.01"
-
-
 @pytest.fixture(scope="module")
 def listings(folder):
     sql = """WITH listings AS ${listed_stores}

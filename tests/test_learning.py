@@ -13,11 +13,6 @@ from placelink.runtime import local_rows, materialize
 from tests.support import day, north_of, run_sql, store_lists
 
 
-@pytest.fixture(scope="module")
-def folder(data_dir):
-    return data_dir / "sf0.01"
-
-
 @pytest.fixture(scope="module")
 def verdicts(folder):
     return run_sql("FROM ${reviewed_pairs}", folder).to_pandas()
@@ -74,3 +69,11 @@ def test_planted_causes_of_failure_become_separate_patterns(spark):
     for own, other, _, trait in causes:
         [(pattern, size)] = {(row.pattern, row.pattern_stores) for row in stores if row.unmatched_name in (own, other)}
         assert trait in pattern and size == 16
+
+
+def test_every_diagnosed_store_falls_into_one_pattern(spark, made_up_folder):
+    stores = learning.failure_pattern_clusters(spark, str(made_up_folder)).toPandas()
+    diagnosed = run_sql("SELECT DISTINCT store_id FROM ${nearest_candidates}", made_up_folder)
+    assert sorted(stores.store_id) == sorted(diagnosed["store_id"].to_pylist())
+    sizes = stores.groupby("pattern_id").pattern_stores
+    assert list(sizes.size()) == list(sizes.max()) == sorted(sizes.min(), reverse=True)

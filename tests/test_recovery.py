@@ -58,11 +58,10 @@ def test_readers_see_only_passing_versions(spark, warehouse, stores):
     assert served() == (2, 1)
 
 
-def test_a_build_adds_one_complete_row_to_an_existing_log(spark, data_dir):
-    folder = data_dir / "sf0.001"
-    [entry] = log_unify_run(spark, str(folder)).toArrow().to_pylist()
+def test_a_build_adds_one_complete_row_to_an_existing_log(spark, made_up_folder):
+    [entry] = log_unify_run(spark, str(made_up_folder)).toArrow().to_pylist()
     assert entry.pop("error_message") is None and None not in entry.values()
     assert (entry["model_name"], entry["schema_name"], entry["status"]) == ("stores_unified", "staging", "SUCCESS")
-    assert entry["rows_affected"] == len(run_sql("FROM ${unify_stores}", folder))
+    assert entry["rows_affected"] == len(run_sql("FROM ${unify_stores}", made_up_folder))
     elapsed = entry["run_completed_at"].replace(tzinfo=None) - entry["run_started_at"]
     assert entry["execution_duration_seconds"] == pytest.approx(elapsed.total_seconds(), abs=1)
