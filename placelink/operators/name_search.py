@@ -34,7 +34,9 @@ def similar_names(
         .groupBy(F.when(placed, other_source()).otherwise(F.col("source")).alias("source"), "name_cleaned")
         .agg(F.bool_or(~placed).alias("sought"), F.bool_or(placed).alias("offered"))
     ).where("length(name_cleaned) >= 3")
-    equal = names.where("sought AND offered").selectExpr(*_NAME, "name_cleaned AS candidate_name_cleaned", "1D")
+    equal = names.where("sought AND offered").selectExpr(
+        *_NAME, "name_cleaned AS candidate_name_cleaned", "1D AS jaccard"
+    )
     bands, hashes_per_band = choose_bands(names.count() // len(SOURCES), min_jaccard, recall)
 
     def in_buckets(condition: str) -> DataFrame:
@@ -50,4 +52,4 @@ def similar_names(
     pairs = Tiles(probes, candidates, _BUCKET).join()
     measured = pairs.select(*_NAME, "candidate_name_cleaned", jaccard("own", "other").alias("jaccard"))
     qualifying = measured.where(F.col("jaccard") >= min_jaccard)
-    return first_row(qualifying, _NAME, [F.desc("jaccard"), "candidate_name_cleaned"]).union(equal)
+    return first_row(qualifying, _NAME, [F.desc("jaccard"), "candidate_name_cleaned"]).unionByName(equal)

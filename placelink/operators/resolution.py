@@ -69,25 +69,12 @@ def store_id_crosswalk(stores: DataFrame, dimension: DataFrame, config: MatchCon
 
     An id that reaches no dimension row appears once, with a null ``store_id``.
     """
-    listing = ["geohash_1200m", "name_hash", "source"]
-    listed = comparable(filter_coordinates(stores).where(F.isnotnull("id")), config).select("id", *listing)
-    sides = (
-        f"stack(2, '{GI}', gi_name_hash, gi_original_id, '{TH}', th_name_hash, th_original_id)"
-        " AS (source, name_hash, survivor_id)"
-    )
-    standing = (
-        dimension.selectExpr("store_id", "record_status", "geohash_1200m", sides)
-        .where(f"record_status IN ('{MATCHED}', concat(source, '_ONLY'))")
-        .select("store_id", "survivor_id", *listing)
-    )
-    listed, standing = (rows.fillna({"name_hash": ""}) for rows in (listed, standing))
-    mapped = materialize(
-        Tiles(materialize(listed.distinct()), standing, listing)
-        .join()
-        .groupBy("source", "id", "store_id")
-        .agg(F.expr("any(id <=> survivor_id) AS is_survivor"))
-    )
-    all_ids = stores.where(F.isnotnull("id")).select(*STORE_KEY).distinct()
+    identified = stores.where(F.isnotnull("id"))
+    listed = comparable(filter_coordinates(identified), config).select("id", node_key().alias("node_key"))
+    pairs = Tiles(materialize(listed.distinct()), _survivors(dimension), ["node_key"]).join()
+    is_survivor = F.expr("any(id <=> survivor_id) AS is_survivor")
+    mapped = materialize(pairs.groupBy("source", "id", "store_id").agg(is_survivor))
+    all_ids = identified.select(*STORE_KEY).distinct()
     unmapped = all_ids.join(mapped.select(*STORE_KEY).distinct(), list(STORE_KEY), "left_anti")
     return mapped.unionByName(unmapped.withColumn("is_survivor", F.lit(False)), allowMissingColumns=True)
 
@@ -107,3 +94,16 @@ def link_new_source(prepared_rows: DataFrame, dimension: DataFrame, config: Matc
         "match_score",
         "distance_meters",
     )
+
+
+def _survivors(dimension: DataFrame) -> DataFrame:
+    """The one or two prepared rows behind each dimension row, by their ``node_key`` and ``survivor_id``."""
+    sides = (
+        f"stack(2, '{GI}', gi_name_hash, gi_original_id, '{TH}', th_name_hash, th_original_id)"
+        " AS (source, name_hash, survivor_id)"
+    )
+    return (
+        dimension.selectExpr("store_id", "record_status", "geohash_1200m", sides)
+        .where(f"record_status IN ('{MATCHED}', concat(source, '_ONLY'))")
+        .select("store_id", "source", "survivor_id", node_key().alias("node_key"))
+    )

@@ -13,7 +13,10 @@ from placelink.queries.inputs import Inputs
 
 
 def nearest_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    """Each unmatched store's three nearest stores of the other source within five kilometres."""
+    """Each unmatched store's three nearest stores of the other source within five kilometres.
+
+    If the store has a counterpart, it is probably one of these. Each comes with the score it would get.
+    """
     inputs = Inputs(spark, folder)
     return diagnostics.rank_candidates(inputs.unmatched(), inputs.prepared).selectExpr(
         "left_store_id AS store_id",
@@ -28,49 +31,76 @@ def nearest_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unmatched_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
-    """The view that gives each of those candidates a failure reason and a suggested action."""
+    """Why each unmatched store's nearest candidates did not match, and what to do about it.
+
+    Served to data stewards as a view over the stored tables, with the most promising candidates first.
+    """
     warehouse = Inputs(spark, folder).first_load()
     register_diagnostics_view(warehouse.dimension.read(), warehouse.read_prepared())
     return spark.table(DIAGNOSTICS_VIEW)
 
 
 def review_queue(spark: SparkSession, folder: str) -> DataFrame:
-    """All diagnosed candidates, numbered in the order in which to review them."""
+    """All diagnosed candidates, numbered in the order in which to review them.
+
+    The numbers have no gaps, so that a team can share out the work by ranges.
+    """
     return diagnostics.review_queue(Inputs(spark, folder).diagnostics())
 
 
 def failure_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    """How many stores fail to match for each reason."""
+    """How many stores fail to match for each reason, judged by their nearest candidate.
+
+    Tells which fix would gain the most.
+    """
     return diagnostics.failure_distribution(Inputs(spark, folder).diagnostics())
 
 
 def isolated_stores(spark: SparkSession, folder: str) -> DataFrame:
-    """The unmatched stores with nothing within five kilometres, and the distance to their nearest candidate."""
+    """The unmatched stores with nothing within five kilometres, and the distance to their nearest candidate.
+
+    The diagnostics have no row for these. They point to a wrong position or an area that one source lacks.
+    """
     inputs = Inputs(spark, folder)
     return diagnostics.isolated_stores(inputs.unmatched(), inputs.prepared)
 
 
 def disturbing_name_words(spark: SparkSession, folder: str) -> DataFrame:
-    """The words that keep close neighbours from matching, and how often."""
+    """The words that keep close neighbours from matching, and how often.
+
+    A word that is often the only difference between two names is a candidate for the stop words.
+    """
     return tuning.disturbing_name_words(Inputs(spark, folder).diagnostics())
 
 
 def coordinate_pileups(spark: SparkSession, folder: str) -> DataFrame:
-    """The positions shared by many stores, told apart into malls and geocoder placeholders."""
+    """The positions shared by at least three stores, told apart into malls and geocoder placeholders.
+
+    On a placeholder, closeness says nothing about two stores being the same.
+    """
     return positions.coordinate_pileups(Inputs(spark, folder).prepared)
 
 
 def relocate_placeholder_stores(spark: SparkSession, folder: str) -> DataFrame:
-    """A real position, from the other source, for the uniquely named stores on a geocoder's placeholder."""
+    """A real position, from the other source, for the uniquely named stores on a geocoder's placeholder.
+
+    Such stores cannot match where they stand. The list is meant to be sent back to their source.
+    """
     return positions.relocations(Inputs(spark, folder).prepared)
 
 
 def swapped_coordinates(spark: SparkSession, folder: str) -> DataFrame:
-    """The TH rows that would match if their latitude and longitude were exchanged."""
+    """The TH rows that would match a GI store if their latitude and longitude were exchanged.
+
+    Finds a common entry error, and shows the store that each row was meant to be.
+    """
     inputs = Inputs(spark, folder)
     return positions.swapped_coordinates(of_source(inputs.stores, TH), inputs.prepared.gi)
 
 
 def approx_similar_names(spark: SparkSession, folder: str) -> DataFrame:
-    """A counterpart by name alone for the stores that matching drops for their position."""
+    """A counterpart by name alone for the stores that matching drops for their position.
+
+    The search may miss a few of the best candidates, but each similarity that it reports is exact.
+    """
     return similar_names(Inputs(spark, folder).stores)

@@ -13,28 +13,43 @@ from placelink.sources.landed import readable_rows, standardize_landed
 
 
 def shared_th_matches(spark: SparkSession, folder: str) -> DataFrame:
-    """The TH stores that several GI stores claim."""
+    """The TH stores that several GI stores claim.
+
+    Either GI lists the store twice, or all but one of the matches are false.
+    """
     return resolution.shared_th_matches(best_matches(Inputs(spark, folder).prepared))
 
 
 def one_to_one_matches(spark: SparkSession, folder: str) -> DataFrame:
-    """Matches in which no store is claimed twice, and a loser takes its next best candidate."""
+    """Matches in which no store is claimed twice, and a loser takes its next best candidate.
+
+    For users who need each store of either list to have at most one counterpart.
+    """
     return resolution.one_to_one_matches(Inputs(spark, folder).prepared)
 
 
 def linked_store_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Stores resolved transitively within and across both sources, with one name per cluster."""
+    """Stores resolved transitively within and across both sources, with one name per cluster.
+
+    Also brings together the near-duplicates inside one list, which the dimension keeps apart.
+    """
     return resolution.linked_store_clusters(Inputs(spark, folder).prepared)
 
 
 def store_id_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
-    """Every source id, also those dropped as duplicates, with the store ids that stand for it."""
+    """Every source id, also those dropped as duplicates, with the store ids that stand for it.
+
+    Lets data that is keyed by a source's own ids be joined to the dimension.
+    """
     inputs = Inputs(spark, folder)
     return resolution.store_id_crosswalk(inputs.stores, materialize(inputs.dimension()))
 
 
 def link_new_source(spark: SparkSession, folder: str) -> DataFrame:
-    """Each store of the landed third list, linked to the dimension or called new."""
+    """Each store of the landed third list, linked to the dimension or called new.
+
+    Tells what a further source would add before it is taken on.
+    """
     inputs = Inputs(spark, folder)
     typed = readable_rows(materialize(standardize_landed(inputs.table("landed_stores"))))
     prepared = materialize(prepare_source(tag_source(typed, "LANDED"), EXPORTED_AT))

@@ -17,7 +17,10 @@ from placelink.sources.warehouse import Run
 
 
 def learn_match_probability(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely each held-out pair is one store, by a model trained on the other verdicts."""
+    """How likely each held-out pair is one store, by a model trained on the other verdicts.
+
+    The model sees only names and positions, and is stored for later runs.
+    """
     inputs = Inputs(spark, folder)
     reviewed = materialize(inputs.reviewed())
     scored = MatchModel.load(_train(inputs, reviewed)).score(reviewed.where("held_out"))
@@ -26,28 +29,43 @@ def learn_match_probability(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def learned_store_matches(spark: SparkSession, folder: str) -> DataFrame:
-    """Both whole lists matched by that model in place of the fixed tiers."""
+    """Both whole lists matched by the stored model of the data stewards' verdicts, in place of the fixed tiers.
+
+    Each GI store takes its most probable TH store within 500 metres, if that is more likely right than wrong.
+    """
     inputs = Inputs(spark, folder)
     return MatchModel.load(_train(inputs, inputs.reviewed())).match(inputs.prepared)
 
 
 def learn_match_thresholds(spark: SparkSession, folder: str) -> DataFrame:
-    """The similarity and distance thresholds that best reproduce the verdicts."""
+    """The similarity and distance thresholds that best reproduce the data stewards' verdicts.
+
+    Keeps the rule simple enough to explain. The held-out F1 tells whether the choice generalises.
+    """
     return best_thresholds(Inputs(spark, folder).reviewed())
 
 
 def calibrate_match_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """The probability of being one store that each match score stands for."""
+    """The probability of being one store that each match score stands for.
+
+    Scores only rank pairs. The fitted probability never falls as the score rises.
+    """
     return calibrate_scores(Inputs(spark, folder).reviewed())
 
 
 def learn_agreement_weights(spark: SparkSession, folder: str) -> DataFrame:
-    """How strongly name and distance agreement each speak for a match, learned without verdicts."""
+    """How strongly name and distance agreement each speak for a match, learned without verdicts.
+
+    Useful for a new region or source, on which no one has judged any pairs yet.
+    """
     return agreement_weights(candidate_pairs(Inputs(spark, folder).prepared))
 
 
 def failure_pattern_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """The unmatched stores, grouped by how they differ from their nearest candidate."""
+    """The unmatched stores, grouped by how they differ from their likeliest candidate.
+
+    Each pattern, such as reordered words or a rounded position, suggests one fix and says how much it would gain.
+    """
     return failure_patterns(Inputs(spark, folder).diagnostics())
 
 

@@ -16,18 +16,27 @@ from placelink.sources.warehouse import DIMENSION
 
 
 def clean_store_names(spark: SparkSession, folder: str) -> DataFrame:
-    """Every source row's name in the form that matching compares, with its hash."""
+    """Every source row's name in the form that matching compares, with its hash.
+
+    Shows why two spellings do or do not count as the same name. Repeated rows stay.
+    """
     return prepare.hash_names(prepare.clean_names(Inputs(spark, folder).stores.select("source", "id", "name")))
 
 
 def geohash_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each source row's position is usable and, if so, its two geohash cells."""
+    """Whether each source row's position is usable and, if so, its two geohash cells.
+
+    Only usable rows take part in matching, and stores are paired within the coarser cell.
+    """
     located = prepare.geohash_index(Inputs(spark, folder).stores).withColumn("position_status", position_status())
     return located.select("source", "id", "latitude", "longitude", "position_status", "geohash_1200m", "geohash_150m")
 
 
 def prepare_stores(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored prepared tables: one cleaned and keyed row per source, name and cell."""
+    """The stored prepared tables: one cleaned and keyed row per source, name and cell.
+
+    All matching starts from these. Of several listings of a store, the one with the highest id survives.
+    """
     inputs = Inputs(spark, folder)
     warehouse = inputs.empty_warehouse()
     load_stores(warehouse, inputs.stores, EXPORTED_AT, Mode.FULL_REFRESH, stop_after=Step.PREPARE)
@@ -35,7 +44,10 @@ def prepare_stores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """The distance and name similarity of all GI and TH stores that share a cell."""
+    """The distance and name similarity of all GI and TH stores that share a cell.
+
+    Includes the hopeless pairs that matching skips, for studying where the rule draws its line.
+    """
     return matching.name_sides(matching.candidate_pairs(Inputs(spark, folder).prepared)).selectExpr(
         "gi_geohash_1200m AS geohash_1200m",
         "gi_name_hash",
@@ -48,7 +60,10 @@ def candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def best_matches(spark: SparkSession, folder: str) -> DataFrame:
-    """The best-scoring TH store of each GI store that has a match."""
+    """The best-scoring TH store of each GI store that has a match.
+
+    Ties go to the nearer store. Several GI stores may win the same TH store.
+    """
     return matching.name_sides(matching.best_matches(Inputs(spark, folder).prepared)).select(
         "gi_generated_id",
         "th_generated_id",
@@ -63,7 +78,10 @@ def best_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unify_stores(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored dimension: every store once, matched across both sources or from one alone."""
+    """The stored dimension: every store once, matched across both sources or from one alone.
+
+    This is the library's main product. The build also stores the prepared tables and an audit log row.
+    """
     inputs = Inputs(spark, folder)
     warehouse = inputs.empty_warehouse()
     load_stores(warehouse, inputs.stores, EXPORTED_AT, Mode.FULL_REFRESH)
@@ -71,23 +89,35 @@ def unify_stores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unify_across_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """The dimension when stores may also match across a cell border."""
+    """The dimension when stores may also match across a cell border.
+
+    The default rule never compares two listings on either side of a border, however close they are.
+    """
     return unify(Inputs(spark, folder).prepared, MatchConfig(across_cells=True))
 
 
 def matched_stores(spark: SparkSession, folder: str) -> DataFrame:
-    """The view of the stores that both sources know."""
+    """The id, name and position of the stores that both sources know.
+
+    This is the list that other teams use. It is served as a view over the stored dimension.
+    """
     register_matched_view(Inputs(spark, folder).first_load().dimension.read())
     return spark.table(MATCHED_VIEW)
 
 
 def build_all_layers(spark: SparkSession, folder: str) -> DataFrame:
-    """Builds and checks every layer, and reports each table's size and check results."""
+    """Builds and checks every layer, and reports each table's size and check results.
+
+    This is what a scheduled run does. Failing checks are counted, but stop nothing.
+    """
     inputs = Inputs(spark, folder)
     return build_layers(inputs.empty_warehouse(), inputs.stores, EXPORTED_AT, full_refresh=True)
 
 
 def build_selected_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The dimension under a match threshold of 90, built on trial from another root's prepared tables."""
+    """The dimension under a match threshold of 90, built on trial from another root's prepared tables.
+
+    A developer can so try a rule change without rebuilding or touching the shared tables.
+    """
     inputs = Inputs(spark, folder)
     return build_table(inputs.empty_warehouse(), DIMENSION, inputs.first_load(), EXPORTED_AT, MatchConfig(threshold=90))

@@ -21,30 +21,45 @@ from placelink.sources.warehouse import Run, Warehouse
 
 
 def apply_store_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Both store lists after every delivery of the feed."""
+    """Both store lists after every delivery of the feed.
+
+    A store's newest change replaces all rows of its id. Deliveries that name no store go to quarantine.
+    """
     inputs = Inputs(spark, folder)
     return update_sources(inputs.empty_warehouse(), inputs.stores, inputs.feed, inputs.last_night().at)
 
 
 def store_edits(spark: SparkSession, folder: str) -> DataFrame:
-    """The renames and moves between each store's successive deliveries."""
+    """The renames and moves between each store's successive deliveries.
+
+    Incremental loads miss renames and small moves, so this tells how much they let slip.
+    """
     return feed.store_edits(Inputs(spark, folder).feed)
 
 
 def feed_lateness(spark: SparkSession, folder: str) -> DataFrame:
-    """How late each source's changes reach each nightly load."""
+    """How late each source's changes reach each nightly load.
+
+    Tells how far behind reality the dimension can be, and which source to ask about it.
+    """
     inputs = Inputs(spark, folder)
     return feed.feed_lateness(inputs.feed, {batch: run_time(n) for n, batch in enumerate(inputs.batches, start=1)})
 
 
 def pending_deletions(spark: SparkSession, folder: str) -> DataFrame:
-    """The stores that the dimension still serves although their source has since asked to delete them."""
+    """The stores that the dimension still serves although their source has since asked to delete them.
+
+    No load removes a store on request, so someone has to decide on these.
+    """
     inputs = Inputs(spark, folder)
     return feed.pending_deletions(inputs.dimension(), inputs.feed)
 
 
 def append_prepared_stores(spark: SparkSession, folder: str) -> DataFrame:
-    """The prepared tables after each night has added the stores with an unseen key."""
+    """The prepared tables after each night has added the stores with an unseen key.
+
+    Stored rows never change, which keeps the loads cheap. A store that moved far enough appears twice.
+    """
     inputs = Inputs(spark, folder)
     warehouse = inputs.empty_warehouse()
     for night in inputs.nights():
@@ -53,12 +68,18 @@ def append_prepared_stores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unify_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """The dimension after each night has matched and merged only its new stores."""
+    """The dimension after each night has matched and merged only its new stores.
+
+    This is the usual nightly run. It deletes nothing, so its result can differ from a rebuild.
+    """
     return Inputs(spark, folder).all_loads().dimension.read()
 
 
 def retire_superseded(spark: SparkSession, folder: str) -> DataFrame:
-    """That dimension without the single-source rows of stores that matched later."""
+    """The incrementally loaded dimension without the single-source rows of stores that matched later.
+
+    Left in place, those rows would count their stores twice.
+    """
     inputs = Inputs(spark, folder)
     warehouse = inputs.all_loads()
     loading.retire_superseded(warehouse, inputs.last_night().at)
@@ -66,7 +87,10 @@ def retire_superseded(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def full_refresh_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """The stale, missing and outdated rows that a full refresh repairs after the incremental loads."""
+    """The stale, missing and outdated rows that a full refresh repairs after the incremental loads.
+
+    Tells how often a rebuild is worth its cost.
+    """
     inputs = Inputs(spark, folder)
     warehouse = inputs.all_loads()
     before = warehouse.dimension.read()
@@ -75,7 +99,10 @@ def full_refresh_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resume_stopped_run(spark: SparkSession, folder: str) -> DataFrame:
-    """A restart drill: stops the first and last nightly load halfway, restarts them, and counts what is stored."""
+    """A restart drill: stops the first and last nightly load halfway, restarts them, and counts what is stored.
+
+    Each run must end with the table sizes of an undisturbed one, and with exactly one log row.
+    """
     inputs = Inputs(spark, folder)
     warehouse, nights = inputs.empty_warehouse(), inputs.nights()
     runs = []
@@ -91,7 +118,10 @@ def resume_stopped_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classify_store_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """What is new or changed in a dimension rebuilt after the whole feed."""
+    """What is new or changed in a dimension rebuilt after the whole feed.
+
+    A preview of a merge. Rows whose store id repeats are marked ambiguous instead of compared.
+    """
     inputs = Inputs(spark, folder)
     incoming, stored = in_parallel(spark, [partial(_built, inputs.last_night()), partial(_built, inputs.night(0))])
     return changes.classify_changes(incoming, stored).select(
@@ -108,7 +138,10 @@ def classify_store_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_store_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored dimension after those changes were merged into it."""
+    """The stored dimension after a rebuild from the whole feed was merged into it.
+
+    Picks up the renames and moves that incremental loads miss, but keeps the stores that vanished.
+    """
     inputs = Inputs(spark, folder)
     warehouse = inputs.empty_warehouse()
     load_nights(warehouse, [inputs.night(0), inputs.last_night()], Mode.MERGE)
@@ -116,18 +149,27 @@ def merge_store_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dimension_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every version of each store over the nights, with the interval in which it was valid."""
+    """Every version of each store over the nights, with the interval in which it was valid.
+
+    A merge overwrites the dimension's rows, so this is the only record of what they said before.
+    """
     return history.dimension_history(_history_entries(Inputs(spark, folder)))
 
 
 def deliveries_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    """What the dimension said about a store at the moment of each change to it."""
+    """What the dimension said about a store at the moment of each change to it.
+
+    A point-in-time lookup in the history. A delivery for a store unknown at the time keeps a row of nulls.
+    """
     inputs = Inputs(spark, folder)
     return history.deliveries_as_of(inputs.feed, materialize(history.dimension_history(_history_entries(inputs))))
 
 
 def stable_store_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """One lasting key for all the store ids that a store has had."""
+    """One lasting key for all the store ids that a store has had.
+
+    A store id changes when its store moves or matches, so other tables should refer to this key instead.
+    """
     return history.stable_store_keys(_history_entries(Inputs(spark, folder)))
 
 

@@ -12,44 +12,68 @@ from placelink.queries.inputs import Inputs
 
 
 def reviewed_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """The settled verdict on each reviewed pair, beside the rule's measures of it."""
+    """The latest verdict of the data stewards on each pair, beside the rule's measures of it.
+
+    These are the labels for judging the rule and for learning. A quarter of the GI stores is held out.
+    """
     return Inputs(spark, folder).reviewed().select(
         "gi_id", "th_id", "is_same", "distance_meters", "name_similarity", "match_score", "held_out"
     )
 
 
 def orphan_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    """The reviews that name a store which is missing from its list."""
+    """The reviews that name a store which is missing from its list.
+
+    Their verdicts can no longer be applied or learned from.
+    """
     inputs = Inputs(spark, folder)
     return reviews.orphan_reviews(inputs.stores, inputs.table("match_reviews"))
 
 
 def evaluate_match_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """The precision and recall of each confidence tier against the verdicts."""
+    """The precision and recall of each confidence tier against the data stewards' verdicts.
+
+    Tells from which score on a match can be trusted without a look.
+    """
     return reviews.evaluate_match_rules(Inputs(spark, folder).reviewed())
 
 
 def apply_review_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each GI store's match when the verdicts override the rule."""
+    """Each GI store's match when the data stewards' verdicts override the rule.
+
+    A rejected pair can never win, and a confirmed one wins at any distance.
+    """
     inputs = Inputs(spark, folder)
     return reviews.apply_review_verdicts(inputs.prepared, inputs.table("match_reviews"))
 
 
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """How many stores would match under other similarity and distance thresholds."""
+    """How many stores would match under other similarity and distance thresholds.
+
+    Where pairs grow faster than stores, a looser rule mostly adds ambiguity.
+    """
     return tuning.threshold_sweep(Inputs(spark, folder).prepared)
 
 
 def revised_cleaning_impact(spark: SparkSession, folder: str) -> DataFrame:
-    """The matches that a cleaning blind to accents and case would gain, lose or change."""
+    """The matches that a cleaning blind to accents and case would gain, lose or change.
+
+    Stored hashes depend on the cleaning, so its effect should be known before a rebuild is ordered.
+    """
     return tuning.revised_cleaning_impact(Inputs(spark, folder).prepared)
 
 
 def cell_border_impact(spark: SparkSession, folder: str) -> DataFrame:
-    """The matches that ignoring cell borders would gain or change."""
+    """The matches that ignoring cell borders would gain or change.
+
+    Lists store by store what switching ``across_cells`` on would do.
+    """
     return tuning.rule_change_impact(Inputs(spark, folder).prepared, MatchConfig(across_cells=True))
 
 
 def approx_candidate_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """How distance and similarity are distributed among accepted and rejected candidate pairs."""
+    """How distance and similarity are distributed among accepted and rejected candidate pairs.
+
+    Estimated quantiles, which show how near to its thresholds the rule decides.
+    """
     return pair_quantiles(candidate_pairs(Inputs(spark, folder).prepared))

@@ -12,7 +12,10 @@ from placelink.sources.warehouse import Run
 
 
 def log_unify_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The row that a build of the dimension adds to the existing audit log."""
+    """The row that a build of the dimension adds to the existing audit log.
+
+    It is written only once the dimension is stored, and says who built how many rows, and when.
+    """
     inputs = Inputs(spark, folder)
     warehouse = inputs.empty_warehouse()
     warehouse.audit_log.replace(inputs.table("transformation_logs"), Run("adopt-log", EXPORTED_AT).name)
@@ -20,16 +23,25 @@ def log_unify_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_log_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The audit log by week: runs, failures, durations and shrinking tables."""
+    """The audit log by table and week: runs, failures, durations, and builds in which the table shrank.
+
+    Loads only add rows, so a shrinking table deserves a look.
+    """
     return runs.run_log_summary(Inputs(spark, folder).table("transformation_logs"))
 
 
 def active_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """The version that each database must serve, and the one that a rollback would restore."""
+    """The version that each database must serve, and the one that a rollback would restore.
+
+    Read from the registry's events, which may arrive late or twice.
+    """
     return runs.active_versions(Inputs(spark, folder).table("version_events"))
 
 
 def unfinished_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """The runs that stopped between the audit log and the version registry."""
+    """The runs that the audit log and the version registry do not both show as complete.
+
+    Those that no later run has superseded still need a restart.
+    """
     inputs = Inputs(spark, folder)
     return runs.unfinished_runs(inputs.table("transformation_logs"), inputs.table("version_events"))

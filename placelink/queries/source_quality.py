@@ -12,60 +12,93 @@ from placelink.queries.inputs import EXPORTED_AT, Inputs
 
 
 def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
-    """How long before the export each source last received a row, graded."""
+    """How long before the export each source last received a row, graded.
+
+    More than a day is a warning and more than two an error: the source may have stopped sending.
+    """
     return check_freshness(Inputs(spark, folder).stores, EXPORTED_AT)
 
 
 def standardize_landed_stores(spark: SparkSession, folder: str) -> DataFrame:
-    """The list that landed as text with the source types, and the first unreadable field of each row."""
+    """The list that landed as text with the source types, and the first unreadable field of each row.
+
+    Readable rows are stored as a typed source. The others go to quarantine in their original text.
+    """
     inputs = Inputs(spark, folder)
     return land_stores(inputs.empty_warehouse(), "landed_stores", inputs.table("landed_stores"), EXPORTED_AT)
 
 
 def account_source_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """How many source rows are kept, dropped as duplicates, or rejected for their position."""
+    """How many source rows are kept, dropped as duplicates, or rejected for their position.
+
+    The counts add up to each list's size, and the dropped rows go to quarantine, so none vanishes unseen.
+    """
     inputs = Inputs(spark, folder)
     return account_for_rows(inputs.empty_warehouse(), inputs.stores, EXPORTED_AT)
 
 
 def check_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Every declared check that a delivery fails."""
+    """Every declared check that a delivery fails.
+
+    Names the single deliveries, so that they can be reported to their source.
+    """
     violations = list_violations(Inputs(spark, folder).feed, suites.FEED_CHECKS, ["delivery_id", "batch_no"])
     return violations.select("delivery_id", "check_name", "severity", "batch_no").distinct()
 
 
 def duplicate_source_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """The ids that a source uses more than once, and whether their rows disagree."""
+    """The ids that a source uses more than once, and whether their rows disagree.
+
+    Plain copies are harmless, but one id under two names can give two stores the same store id.
+    """
     return audits.duplicate_ids(Inputs(spark, folder).stores)
 
 
 def duplicate_source_positions(spark: SparkSession, folder: str) -> DataFrame:
-    """The stores listed more than once with exactly the same position and name."""
+    """The stores listed more than once with exactly the same position and name.
+
+    Several ids on such rows mean that the source has numbered one store twice.
+    """
     return audits.duplicate_positions(Inputs(spark, folder).stores)
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """The completeness and range of names and coordinates, per source and day."""
+    """The completeness and range of names and coordinates, per source and day.
+
+    These are the figures behind ``column_anomalies``, for looking into a day that was flagged.
+    """
     return metrics.column_profile(Inputs(spark, folder).stores, suites.SOURCE_SERIES, by=["source"]).drop("series")
 
 
 def volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """Each source's daily row count, flagged where it is unusual."""
+    """Each source's daily row count, flagged where it is unusual against the two weeks before.
+
+    Catches missed and doubled loads.
+    """
     volumes = metrics.daily_metrics(Inputs(spark, folder).stores, suites.SOURCE_VOLUME, by=["source"])
     return metrics.flag_anomalies(volumes, ["source"])
 
 
 def column_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """Each source's daily nulls, zeros and ranges, flagged where they are unusual."""
+    """Each source's daily nulls, zeros and ranges, flagged where they are unusual.
+
+    Catches loads of the usual size whose content is broken.
+    """
     profile = metrics.daily_metrics(Inputs(spark, folder).stores, suites.SOURCE_SERIES, by=["source"])
     return metrics.flag_anomalies(profile, ["source", "column_name", "metric"])
 
 
 def approx_distinct_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """About how many distinct ids, names and cells each source loads per week, and has loaded so far."""
+    """About how many distinct ids, names and cells each source loads per week, and has loaded so far.
+
+    A running figure that stops growing means that the source only resends what it has sent before.
+    """
     return sketches.distinct_profile(Inputs(spark, folder).stores)
 
 
 def approx_frequent_words(spark: SparkSession, folder: str) -> DataFrame:
-    """The most frequent words left in cleaned names, as candidates for new stop words."""
+    """The most frequent words left in cleaned names, as candidates for new stop words.
+
+    Every word that makes up half a percent of a source's words is reported, with an estimated count.
+    """
     return sketches.frequent_words(Inputs(spark, folder).stores)

@@ -11,7 +11,10 @@ from placelink.streaming import dimension, matching, monitors, stores
 
 
 def stream_unify(spark: SparkSession, folder: str) -> DataFrame:
-    """The dimension after the stream of deliveries was loaded into it, night by night."""
+    """The dimension after the stream of deliveries was loaded into it, night by night.
+
+    Unlike the batch run, a load prepares only its own deliveries and not the whole lists.
+    """
     inputs = Inputs(spark, folder)
     warehouse = inputs.first_load()
     dimension.stream_unify(warehouse, inputs.stream("store_feed"), EXPORTED_AT)
@@ -19,37 +22,55 @@ def stream_unify(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_latest_stores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each store's latest delivered row, despite late and repeated arrivals."""
+    """Each store's latest delivered row, despite late and repeated arrivals.
+
+    The time of a change decides and not its arrival, so an old change never overwrites a newer one.
+    """
     inputs = Inputs(spark, folder)
     return stores.keep_latest_stores(inputs.empty_warehouse(), inputs.stream("store_feed")).read()
 
 
 def stream_prepared_survivors(spark: SparkSession, folder: str) -> DataFrame:
-    """The surviving row of each group of duplicate deliveries."""
+    """The surviving row of each group of duplicate deliveries.
+
+    A later duplicate can replace the survivor here, where an incremental load would add it beside.
+    """
     inputs = Inputs(spark, folder)
     return stores.keep_survivors(inputs.empty_warehouse(), inputs.stream("store_feed")).read()
 
 
 def stream_match_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    """Each delivery looked up in the other source's prepared list."""
+    """Each delivery looked up in the other source's prepared list.
+
+    Tells at once, without waiting for the night, whether the other source knows the store.
+    """
     inputs = Inputs(spark, folder)
     return matching.match_arrivals(inputs.empty_warehouse(), inputs.stream("store_feed"), inputs.prepared).read()
 
 
 def stream_pair_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    """The GI and TH deliveries that report the same store within a day."""
+    """The GI and TH deliveries that report the same store within a day of each other.
+
+    Two sources that agree on a change confirm it. Each pair is stored exactly once, however late it completes.
+    """
     inputs = Inputs(spark, folder)
     return matching.pair_arrivals(inputs.empty_warehouse(), inputs.stream("store_feed")).read()
 
 
 def stream_hourly_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """The volume, completeness and position quality of the deliveries, by hour."""
+    """The volume, completeness and position quality of the deliveries, by source and hour.
+
+    Repeated deliveries count once, and late ones in the hour of their change.
+    """
     inputs = Inputs(spark, folder)
     return monitors.track_hourly_quality(inputs.empty_warehouse(), inputs.stream("store_feed")).read()
 
 
 def stream_freshness_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Every silence of a source that broke the freshness limits."""
+    """Every silence of more than a day between two rows of a source.
+
+    Keeps a record of past outages, which a check of the newest row forgets. A late row revises its gap.
+    """
     inputs = Inputs(spark, folder)
     both = tag_source(inputs.stream("gi_stores"), GI).union(tag_source(inputs.stream("th_stores"), TH))
     return monitors.track_freshness_gaps(inputs.empty_warehouse(), both).read()

@@ -17,33 +17,48 @@ from placelink.sources.warehouse import DIMENSION, Run, Warehouse
 
 
 def check_unified_stores(spark: SparkSession, folder: str) -> DataFrame:
-    """The graded result of each check declared on the dimension."""
+    """The graded result of each check declared on the dimension.
+
+    Covers its keys, ranges and labels, and whether enough stores matched well enough. The results are stored.
+    """
     warehouse = Inputs(spark, folder).first_load()
     return _check(warehouse, DIMENSION, warehouse.dimension.read())
 
 
 def check_matched_stores(spark: SparkSession, folder: str) -> DataFrame:
-    """The graded result of each check declared on the matched stores."""
+    """The graded result of each check declared on the matched stores.
+
+    Other teams rely on this view, so every failure is an error. The results are stored.
+    """
     warehouse = Inputs(spark, folder).first_load()
     return _check(warehouse, MATCHED_VIEW, register_matched_view(warehouse.dimension.read()))
 
 
 def check_unmatched_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
-    """The graded result of each check and alert declared on the diagnostics."""
+    """The graded result of each check and alert declared on the diagnostics.
+
+    The alerts warn when many unmatched stores have a very good, or only a poor, candidate.
+    """
     warehouse = Inputs(spark, folder).first_load()
     view = register_diagnostics_view(warehouse.dimension.read(), warehouse.read_prepared())
     return _check(warehouse, DIAGNOSTICS_VIEW, view)
 
 
 def monitor_unified_stores(spark: SparkSession, folder: str) -> DataFrame:
-    """The dimension's daily volume, scores, distances and missing values, flagged where unusual."""
+    """The dimension's daily volume, scores, distances and missing values, flagged where unusual.
+
+    Rows count on the day their source loaded them, so that a flag points to the load that caused it.
+    """
     inputs = Inputs(spark, folder)
     dimension = unify(_dated(inputs))
     return monitor_daily(inputs.empty_warehouse(), DIMENSION, dimension, suites.DIMENSION_SERIES, EXPORTED_AT)
 
 
 def monitor_unmatched_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
-    """The candidates' daily volume, similarity, distance and score, flagged where unusual."""
+    """The daily volume, similarity, distance and score of unmatched stores' candidates, flagged where unusual.
+
+    A jump in distance or a drop in similarity tells which kind of defect a load brought.
+    """
     inputs = Inputs(spark, folder)
     prepared = _dated(inputs)
     rows = unmatched_diagnostics(materialize(unmatched_stores(unify(prepared))), prepared)
@@ -51,31 +66,46 @@ def monitor_unmatched_diagnostics(spark: SparkSession, folder: str) -> DataFrame
 
 
 def monitor_run_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole-table metrics of names and coordinates at each daily run, flagged where they jump."""
+    """Whole-table metrics of names and coordinates at each daily run, flagged where they jump.
+
+    Each run sees all rows up to its day, so a first store far outside the usual area stands out.
+    """
     inputs = Inputs(spark, folder)
     dimension = unify(_dated(inputs))
     return monitor_runs(inputs.empty_warehouse(), DIMENSION, dimension, suites.DIMENSION_RUN_SERIES, EXPORTED_AT)
 
 
 def match_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The build's headline figures: sizes, match rate, mean score and the share of poor candidates."""
+    """The build's headline figures: sizes, match rate, mean score and the share of poor candidates.
+
+    One row, for a dashboard or the message that a nightly run sends.
+    """
     inputs = Inputs(spark, folder)
     dimension = materialize(inputs.dimension())
     return coverage.match_summary(dimension, unmatched_diagnostics(dimension, inputs.prepared))
 
 
 def match_rate_by_area(spark: SparkSession, folder: str) -> DataFrame:
-    """The match rate and mean score overall and in nested geographic areas."""
+    """The match rate and mean score overall and in nested geographic areas.
+
+    Shows where one source is missing or badly geocoded.
+    """
     return coverage.match_rate_by_area(Inputs(spark, folder).dimension())
 
 
 def chain_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """How completely the two sources cover the outlets of each retail chain."""
+    """How completely the two sources cover the outlets of each retail chain.
+
+    A chain with a low match rate is usually spelt differently in the two lists.
+    """
     return coverage.chain_coverage(Inputs(spark, folder).dimension())
 
 
 def review_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """A repeatable sample of 50 stores from each quality tier, for manual audit."""
+    """A repeatable sample of 50 stores from each quality tier, for manual audit.
+
+    The draw depends only on the store ids, so a second audit sees the same stores.
+    """
     return audits.review_sample(Inputs(spark, folder).dimension())
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from placelink.plans import publishing, recovery
-from placelink.plans.loading import Mode, load_stores
+from placelink.plans.loading import Mode, load_stores, retire_superseded
 from placelink.plans.views import MATCHED_VIEW
 from placelink.queries.runs import log_unify_run
 from tests.support import day, rows_of, run_sql, store_lists
@@ -32,6 +32,7 @@ def test_a_raised_flag_holds_until_a_rebuild_answers_it(warehouse, stores):
     load_stores(warehouse, stores, day(1))
     recovery.queue_triggers(warehouse, day(1))
     recovery.flag_refresh(warehouse, day(1))
+    retire_superseded(warehouse, day(1, 12))
     assert recovery.refresh_requested(warehouse, day(2))
     load_stores(warehouse, stores, day(2), Mode.FULL_REFRESH)
     assert not recovery.refresh_requested(warehouse, day(3))
