@@ -23,9 +23,9 @@ from placelink.runtime import materialize
 # What a store must bring along to be paired, measured and scored.
 PAIRING_COLUMNS = ("name_cleaned", "name_hash", "geohash_1200m", "latitude", "longitude")
 
-# Cubes this many radii wide put a store into 3.4 of them on average. Narrower ones would copy
-# more rows, wider ones would test more pairs.
-_CUBE_RADII = 4
+# Cubes four radii wide put a store into 3.4 of them on average. Wider ones copy fewer rows but test
+# more pairs, which pays up to about the width of a cell.
+_CUBE_RADII, _MIN_CUBE_METERS = 4, 1200
 
 
 def as_side(stores: DataFrame, side: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -119,7 +119,7 @@ def _by_cell(left: DataFrame, right: DataFrame, on: Sequence[str] = ()) -> Tiles
 
 
 def _by_cube(left: DataFrame, right: DataFrame, max_meters: float, on: Sequence[str] = ()) -> Tiles:
-    side = max(_CUBE_RADII * max_meters, 1)
+    side = max(_CUBE_RADII * max_meters, _MIN_CUBE_METERS)
     left = grid.with_cubes_in_reach(grid.with_axes(left), max_meters, side).selectExpr(*left.columns, "cube AS _block")
     right = grid.with_axes(right).select(*right.columns, grid.home_cube(side).alias("_block"))
     return _by_block(left, right, on)

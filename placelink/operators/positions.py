@@ -16,16 +16,12 @@ from placelink.runtime import materialize
 POSITION = ("latitude", "longitude")
 
 
-def coordinate_pileups(prepared: Prepared, min_rows: int = 3, placeholder_rows: int = 20) -> DataFrame:
+def coordinate_pileups(prepared_rows: DataFrame, min_rows: int = 3, placeholder_rows: int = 20) -> DataFrame:
     """The positions shared by several stores: malls or, from ``placeholder_rows`` on, a geocoder's default."""
-    piles = (
-        prepared.together()
-        .groupBy("latitude", "longitude", "geohash_1200m")
-        .agg(
-            F.count_if(F.col("source") == GI).alias("gi_rows"),
-            F.count_if(F.col("source") == TH).alias("th_rows"),
-            F.count_distinct("name_cleaned").alias("distinct_names"),
-        )
+    piles = prepared_rows.groupBy(*POSITION, "geohash_1200m").agg(
+        F.count_if(F.col("source") == GI).alias("gi_rows"),
+        F.count_if(F.col("source") == TH).alias("th_rows"),
+        F.count_distinct("name_cleaned").alias("distinct_names"),
     )
     rows = F.col("gi_rows") + F.col("th_rows")
     return piles.where(rows >= min_rows).withColumn("is_placeholder", rows >= placeholder_rows)
@@ -33,7 +29,7 @@ def coordinate_pileups(prepared: Prepared, min_rows: int = 3, placeholder_rows:
 
 def placeholder_positions(prepared: Prepared) -> DataFrame:
     """The ``latitude`` and ``longitude`` of each pile large enough to be a geocoder's default."""
-    return coordinate_pileups(prepared).where("is_placeholder").select(*POSITION)
+    return coordinate_pileups(prepared.together()).where("is_placeholder").select(*POSITION)
 
 
 def relocations(prepared: Prepared) -> DataFrame:

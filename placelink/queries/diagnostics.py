@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placelink.config import TH
+from placelink.config import GI, TH
 from placelink.operators import diagnostics, positions, tuning
 from placelink.operators.name_search import similar_names
-from placelink.operators.prepare import of_source
+from placelink.operators.prepare import of_source, prepare_source
 from placelink.plans.views import DIAGNOSTICS_VIEW, register_diagnostics_view
-from placelink.queries.inputs import Inputs
+from placelink.queries.inputs import EXPORTED_AT, Inputs
+from placelink.runtime import materialize
 
 
 def nearest_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +79,7 @@ def coordinate_pileups(spark: SparkSession, folder: str) -> DataFrame:
 
     On a placeholder, closeness says nothing about two stores being the same.
     """
-    return positions.coordinate_pileups(Inputs(spark, folder).prepared)
+    return positions.coordinate_pileups(prepare_source(Inputs(spark, folder).stores, EXPORTED_AT))
 
 
 def relocate_placeholder_stores(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +96,8 @@ def swapped_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     Finds a common entry error, and shows the store that each row was meant to be.
     """
     inputs = Inputs(spark, folder)
-    return positions.swapped_coordinates(of_source(inputs.stores, TH), inputs.prepared.gi)
+    prepared_gi = materialize(prepare_source(of_source(inputs.stores, GI), EXPORTED_AT))
+    return positions.swapped_coordinates(of_source(inputs.stores, TH), prepared_gi)
 
 
 def approx_similar_names(spark: SparkSession, folder: str) -> DataFrame:
