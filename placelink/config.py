@@ -64,6 +64,8 @@ class MatchConfig:
     def __post_init__(self) -> None:
         if self.search_meters <= 0 or self.candidates_per_store < 1:
             raise ValueError("search_meters and candidates_per_store must be positive")
+        if self.threshold < 0:
+            raise ValueError("threshold must not be negative")
         if self.across_cells and math.isinf(self.reach_meters(self.threshold)):
             raise ValueError("matching across cells needs a threshold that the name alone cannot pass")
 
@@ -80,17 +82,18 @@ class MatchConfig:
             return math.inf
         return max((tier.max_meters for tier in self.tiers if tier.score > score), default=0)
 
-    def least_similarity(self) -> int:
-        """A name similarity below which two different names cannot pass the threshold."""
+    def least_similarity(self) -> int | None:
+        """A name similarity below which no pair passes the threshold; ``None`` if only equal names can pass."""
         passing = (tier for tier in self.tiers if tier.score > self.threshold)
-        by_tier = [tier.min_similarity + 1 for tier in passing if tier.min_similarity is not None]
-        by_name_alone = math.floor(100 * self.threshold / self.fallback_percent) if self.fallback_percent else 100
-        return min(100, by_name_alone, *by_tier)
-
-    def for_equal_names(self) -> MatchConfig:
-        """The same rule with a threshold that two different names can never pass."""
-        inexact = (tier.score for tier in self.tiers if tier.min_similarity is not None)
-        return replace(self, threshold=max(self.threshold, self.fallback_percent, *inexact))
+        bounds = [tier.min_similarity + 1 for tier in passing if tier.min_similarity is not None]
+        if self.fallback_percent > self.threshold:
+            bounds.append(math.floor(100 * self.threshold / self.fallback_percent))
+        return min(100, *bounds) if bounds else None
+
+    def stricter_rules(self) -> list[MatchConfig]:
+        """The same rule with the threshold raised to each higher score but the best, strictest first."""
+        scores = sorted({self.fallback_percent, *(tier.score for tier in self.tiers)}, reverse=True)
+        return [replace(self, threshold=score) for score in scores[1:] if score > self.threshold]
 
 
 DEFAULT_CONFIG = MatchConfig()

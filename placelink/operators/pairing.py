@@ -6,7 +6,9 @@ A pair carries the columns of its two stores under the prefixes ``left_`` and ``
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,17 +103,18 @@ def contending_pairs(
 ) -> DataFrame:
     """Some of the ``accepted_pairs``, among them all that score highest for their left store.
 
-    Where both sources crowd one place, equal names are joined first. A store that such a pair gives
-    a score out of any other name's reach is not compared with the rest of the crowd.
+    While both sides crowd some place, the tiers are tried one by one from the top, as a stricter
+    tier is far cheaper to test. A store that reaches one is not compared with the crowd again.
     """
-    blocks = _by_rule(left, right, config, on, touching)
-    if not blocks.is_crowded():
-        return _accepted(blocks, config)
-    named = (stores.withColumn("_name", F.col("name_hash")) for stores in (left, right))
-    twins = materialize(accepted_pairs(*named, config.for_equal_names(), [*on, "_name"], touching).drop("_name"))
-    settled = twins.select(*as_side(left, "left", on).columns).toDF(*left.columns).distinct()
-    unsettled = materialize(lookup_join(left, settled, left.columns, "left_anti"))
-    return twins.unionByName(accepted_pairs(unsettled, right, config, on, touching))
+    found, blocks = [], _by_rule(left, right, config, on, touching)
+    for stricter in config.stricter_rules():
+        if not blocks.is_crowded():
+            break
+        found.append(materialize(accepted_pairs(left, right, stricter, on, touching)))
+        settled = found[-1].select(*as_side(left, "left", on).columns).toDF(*left.columns).distinct()
+        left = materialize(lookup_join(left, settled, left.columns, "left_anti"))
+        blocks = _by_rule(left, right, config, on, touching)
+    return reduce(DataFrame.unionByName, found, _accepted(blocks, config))
 
 
 def _by_cell(left: DataFrame, right: DataFrame, on: Sequence[str] = ()) -> Tiles:
@@ -133,7 +136,11 @@ def _by_block(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Tiles:
 def _by_rule(
     left: DataFrame, right: DataFrame, config: MatchConfig, on: Sequence[str], touching: Column | None
 ) -> Tiles:
-    left, right = with_outline(left), with_outline(right)
+    if config.least_similarity() is None:
+        left, right = (stores.withColumn("_name", F.col("name_hash")) for stores in (left, right))
+        on = [*on, "_name"]
+    else:
+        left, right = with_outline(left), with_outline(right)
     if touching is not None:
         # A left row that meets it sees all right rows; any other sees only those that meet it.
         left = left.withColumn("_touching", F.coalesce(touching, F.lit(False)))
@@ -146,14 +153,16 @@ def _by_rule(
 
 
 def _accepted(blocks: Tiles, config: MatchConfig, where: Column | None = None) -> DataFrame:
-    alike = could_reach(config.least_similarity())
-    near = _closer_than(blocks, config.reach_meters(config.threshold), alike if where is None else where & alike)
-    return filter_threshold(score_pairs(without_outlines(near).drop("_touching"), config), config.threshold)
+    screens = [] if where is None else [where]
+    if (similarity := config.least_similarity()) is not None:
+        screens.append(could_reach(similarity))
+    near = without_outlines(_closer_than(blocks, config.reach_meters(config.threshold), *screens))
+    return filter_threshold(score_pairs(near.drop("_name", "_touching"), config), config.threshold)
 
 
-def _closer_than(blocks: Tiles, max_meters: float, screen: Column | None = None) -> DataFrame:
-    """Joins the blocks. The difference in latitude and the ``screen`` are tested before any trigonometry."""
+def _closer_than(blocks: Tiles, max_meters: float, *screens: Column) -> DataFrame:
+    """Joins the blocks. The difference in latitude and the ``screens`` are tested before any trigonometry."""
     degrees = 180 if math.isinf(max_meters) else (max_meters + grid.SLACK_METERS) / METERS_PER_DEGREE
     level = F.expr(f"abs(left_latitude - right_latitude) <= {degrees}D")
-    pairs = blocks.join().drop("_block").where(level if screen is None else level & screen)
+    pairs = blocks.join().drop("_block").where(reduce(operator.and_, screens, level))
     return pair_distances(pairs).where(F.col("distance_meters") < max_meters)

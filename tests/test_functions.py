@@ -136,7 +136,8 @@ def test_rule_knows_what_a_passing_pair_needs():
     assert (DEFAULT_CONFIG.reach_meters(80), DEFAULT_CONFIG.least_similarity()) == (150, 81)
     assert (DEFAULT_CONFIG.reach_meters(90), MatchConfig(threshold=90).least_similarity()) == (100, 91)
     assert (DEFAULT_CONFIG.reach_meters(30), MatchConfig(threshold=30).least_similarity()) == (math.inf, 50)
-    assert DEFAULT_CONFIG.for_equal_names().threshold == 95
+    stricter = [(rule.threshold, rule.least_similarity()) for rule in DEFAULT_CONFIG.stricter_rules()]
+    assert stricter == [(95, None), (85, 91)]
     with pytest.raises(ValueError, match="across cells"):
         MatchConfig(threshold=30, across_cells=True)
 
