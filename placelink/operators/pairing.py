@@ -136,6 +136,7 @@ def _by_block(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Tiles:
 def _by_rule(
     left: DataFrame, right: DataFrame, config: MatchConfig, on: Sequence[str], touching: Column | None
 ) -> Tiles:
+    """Blocks both sides on everything in which the two stores of an accepted pair must agree."""
     if config.least_similarity() is None:
         left, right = (stores.withColumn("_name", F.col("name_hash")) for stores in (left, right))
         on = [*on, "_name"]
