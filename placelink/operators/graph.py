@@ -1,5 +1,6 @@
 """Connected components and greedy one-to-one assignment over tables of links."""
 
+import math
 import sys
 from collections.abc import Iterator
 from functools import partial, reduce
@@ -32,7 +33,7 @@ def with_components(rows: DataFrame, key: str, links: DataFrame, task_links: int
 
 
 def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
-    """The ``node`` and ``component`` of every key that is linked to another.
+    """The ``node`` and ``component`` of every key that is linked to another; keys are texts, bytes or numbers.
 
     Each pass lets the tasks collapse what they can see of the graph into root nodes, and links the
     roots that a node got in different tasks. Roots are drawn in a new random order per pass, which
@@ -41,18 +42,27 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> Data
     """
     links = materialize(links.toDF("a", "b").where("a != b"))
     by_root = Window.partitionBy("node").orderBy("root")
-    passes = []
+    passes, remaining = [], links.count()
     for seed in count():
-        roots = _local_roots(links, seed, task_links)
+        roots = _local_roots(links, seed, math.ceil(remaining / task_links), task_links)
         roots = roots.withColumns({"parent": F.first("root").over(by_root), "nth": F.row_number().over(by_root)})
         roots = materialize(roots)
         passes.append(roots.where("nth = 1").select("node", "parent"))
         links = roots.where("root != parent").selectExpr("root AS a", "parent AS b")
-        if links.isEmpty():
+        if not (remaining := links.count()):
             return reduce(_follow_parents, reversed(passes)).toDF("node", "component")
         links = links.distinct()
 
 
+def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Given the smallest node that each numbered node reaches so far, the same after more links."""
+    while (roots[left] != roots[right]).any():
+        np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
 def greedy_assignment(pairs: DataFrame, left: str, right: str, order: Order, task_links: int = TASK_LINKS) -> DataFrame:
     """The pairs that remain when each, in ``order``, is accepted unless one of its keys is taken.
 
@@ -80,14 +90,16 @@ def greedy_assignment(pairs: DataFrame, left: str, right: str, order: Order, tas
         contested = materialize(lookup_join(grouped, large, ["component"], "left_semi").drop("component"))
 
 
-def _local_roots(links: DataFrame, seed: int, task_links: int) -> DataFrame:
+def _local_roots(links: DataFrame, seed: int, tasks: int, task_links: int) -> DataFrame:
     """Each ``node`` with its ``root`` in every chunk of links that holds it."""
     ends = [f"struct(xxhash64({end}, {seed}) AS rank, {end} AS node)" for end in ("a", "b")]
     ranked = links.selectExpr(f"greatest({', '.join(ends)}) AS high", f"least({', '.join(ends)}) AS low")
     ranked = ranked.select("high.*", "low.*").toDF("high_rank", "high", "low_rank", "low")
     # Ranges keep a node's links together as a rule, yet split those of a hub.
-    chunks = ranked.repartitionByRange("high_rank", "low_rank").sortWithinPartitions("high_rank", "low_rank")
-    return chunks.mapInArrow(partial(_collapse_chunks, task_links), "node string, root string")
+    chunks = ranked.repartitionByRange(tasks, "high_rank", "low_rank") if tasks > 1 else ranked.repartition(1)
+    key = links.schema["a"].dataType.simpleString()
+    in_order = chunks.sortWithinPartitions("high_rank", "low_rank")
+    return in_order.mapInArrow(partial(_collapse_chunks, task_links), f"node {key}, root {key}")
 
 
 def _collapse_chunks(task_links: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,13 +122,7 @@ def _collapse(links: pa.Table) -> pa.RecordBatch:
     by_rank = np.argsort(rank, kind="stable")
     nodes = ends.dictionary.take(by_rank)
     high, low = np.argsort(by_rank)[ends.indices].reshape(2, -1)
-
-    root = np.arange(len(nodes))
-    while (root[high] != root[low]).any():
-        np.minimum.at(root, np.maximum(root[high], root[low]), np.minimum(root[high], root[low]))
-        while (root != root[root]).any():
-            root = root[root]
-    return pa.record_batch({"node": nodes, "root": nodes.take(root)})
+    return pa.record_batch({"node": nodes, "root": nodes.take(merge_roots(np.arange(len(nodes)), high, low))})
 
 
 def _follow_parents(later: DataFrame, earlier: DataFrame) -> DataFrame:
