@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 # Below this a shuffle costs more than it saves. Above this per core, the scan's own splits fill the cluster.
@@ -10,11 +11,17 @@ _SMALL_BYTES, _SPLIT_BYTES = 8 * 2**20, 128 * 2**20
 
 def matching_files(spark: SparkSession, pattern: str) -> dict[str, int]:
     """The size in bytes of each file, but not folder, that matches a glob pattern."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
+    path, filesystem = _hadoop_path(spark, pattern)
+    found = filesystem.globStatus(path)
     return {status.getPath().toString(): status.getLen() for status in found or () if status.isFile()}
 
 
+def qualified_uri(spark: SparkSession, location: str) -> str:
+    """A path with the scheme and folder that Spark would assume, so that other libraries find the same place."""
+    path, filesystem = _hadoop_path(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
 def spread_over_cores(df: DataFrame, *columns: str) -> DataFrame:
     """Repartitions the rows of a few mid-sized files ahead of costly work, and leaves all others as they are.
 
@@ -27,3 +34,8 @@ def spread_over_cores(df: DataFrame, *columns: str) -> DataFrame:
         return df
     size = sum(size for path in files for size in matching_files(spark, path).values())
     return df.repartition(cores, *columns) if _SMALL_BYTES < size < cores * _SPLIT_BYTES else df
+
+
+def _hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path, path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
