@@ -14,6 +14,7 @@ import numpy as np
 # The code's generator polynomial, x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1.
 GENERATOR = 0b1100_0111_0101
 WORD_BITS, CHECK_BITS = 23, 11
+CODEWORDS = 1 << WORD_BITS - CHECK_BITS
 
 # The lowest bit and the width of each segment of a fingerprint.
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
@@ -22,7 +23,7 @@ SEGMENTS = ((0, 22), (22, 21), (43, 21))
 MAX_DISTANCE = 8
 
 # The tolerance of a segment that a table leaves out of its keys.
-_ANY = 3
+_ANY = WORD_BITS
 
 
 class GolayKeys:
@@ -30,7 +31,7 @@ class GolayKeys:
 
     However the differing bits fall on the three segments, the two better ones hold few. A table of
     keys tolerates a number of differences in each of two segments, and there is a table for every
-    way in which the bits can fall. For four bits that makes nine tables and about 55 keys, each with
+    way in which the bits can fall. For four bits that makes six tables and about 43 keys, each with
     at least 24 bits; the 12 bits of a single codeword would let buckets grow with the corpus.
     """
 
@@ -65,8 +66,10 @@ class GolayKeys:
         """The keys of each word that tolerate 0, 1 and 2 differing bits, padded with -1."""
         flips = self._index_flips[_syndromes(words)]
         nearby = np.where(flips >= 0, (words >> CHECK_BITS)[:, None] ^ flips, -1)
-        # Words one bit apart are each near the other's own codeword, so they can meet at the smaller of the two.
-        return [words[:, None], np.where(nearby <= nearby[:, :1], nearby, -1), nearby]
+        # Words one bit apart are each near the other's own codeword, so they need only one of the two to meet at:
+        # the one that lies ahead on the circle of indices.
+        lies_ahead = (nearby - nearby[:, :1]) % CODEWORDS <= CODEWORDS // 2
+        return [words[:, None], np.where(lies_ahead, nearby, -1), nearby]
 
 
 def _tolerance_tables(max_distance: int) -> list[tuple[int, ...]]:
@@ -75,7 +78,7 @@ def _tolerance_tables(max_distance: int) -> list[tuple[int, ...]]:
     for errors in product(range(max_distance + 1), repeat=len(SEGMENTS)):
         if sum(errors) == max_distance:
             worst = errors.index(max(errors))
-            needed.add(tuple(_ANY if segment == worst else min(count, _ANY) for segment, count in enumerate(errors)))
+            needed.add(tuple(_ANY if segment == worst or count > 2 else count for segment, count in enumerate(errors)))
     covered = {table for table in needed for other in needed - {table} if all(np.less_equal(table, other))}
     return sorted(needed - covered, key=lambda table: (sorted(table), table))
 
