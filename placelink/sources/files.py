@@ -19,7 +19,7 @@ def matching_files(spark: SparkSession, pattern: str) -> dict[str, int]:
 def qualified_uri(spark: SparkSession, location: str) -> str:
     """A path with the scheme and folder that Spark would assume, so that other libraries find the same place."""
     path, filesystem = _hadoop_path(spark, location)
-    return filesystem.makeQualified(path).toString()
+    return filesystem.makeQualified(path).toUri().toASCIIString()
 
 
 def spread_over_cores(df: DataFrame, *columns: str) -> DataFrame:
