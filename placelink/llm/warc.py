@@ -91,7 +91,6 @@ def write_archives(pages: DataFrame, folder: str, options: WarcOptions = WarcOpt
     A record is never split, however large. An empty table gives an empty manifest.
     """
     spark = pages.sparkSession
-    folder = qualified_uri(spark, folder)
     if _manifests(spark, folder):
         raise FileExistsError(f"{folder} already holds archives")
     rows = pages.select(
@@ -109,7 +108,8 @@ def write_archives(pages: DataFrame, folder: str, options: WarcOptions = WarcOpt
     records = sharded.withColumn("original", F.max("original").over(Window.partitionBy(*order)))
     records = records.where("payload IS NOT NULL").sortWithinPartitions(*order)
 
-    files = records.mapInArrow(partial(_write_shards, folder, options), from_arrow_schema(MANIFEST))
+    write = partial(_write_shards, qualified_uri(spark, folder), options)
+    files = records.mapInArrow(write, from_arrow_schema(MANIFEST))
     # A second attempt gets a manifest folder of its own, beside whatever the first one left behind.
     writer = files.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     writer.json(f"{folder}/manifest-{uuid.uuid4().hex[:8]}")
