@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,7 @@ WINDOW_THRESHOLDS = (1, 2, 3, 4, 5)
 PASSAGE_WINDOWS = 16
 
 # A segment sets a class apart if it is this many times as frequent there, with this log-likelihood ratio.
-_MIN_LIFT, _MIN_EVIDENCE = 4.0, 10.0
+_MIN_LIFT, _MIN_EVIDENCE = 8.0, 10.0
 
 # Only the most frequent segments of the sample are collected.
 _CANDIDATE_SEGMENTS = 200_000
@@ -47,7 +48,7 @@ _CANDIDATE_SEGMENTS = 200_000
 # A segment counts once per distinct context of this length, so copies and boilerplate do not inflate it.
 _CONTEXT_BYTES = 24
 
-_FOLDS = 4
+_FOLDS = 8
 
 # ASCII punctuation and control characters as spaces.
 _SEPARATORS = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else ord(" ") for byte in range(256))
@@ -132,9 +133,9 @@ class _WindowCompressor:
 
 
 def _normalized(texts: pa.Array) -> list[bytes]:
-    """Each text in lower case, with one space before, between and after its words."""
-    lowered = pc.utf8_lower(texts).cast(pa.binary()).to_pylist()
-    return [b" %b " % b" ".join(text.translate(_SEPARATORS).split()) for text in lowered]
+    """Each text's words in lower case between spaces. Short ones are padded, so that no segment spans two."""
+    words = (text.translate(_SEPARATORS).split() for text in pc.utf8_lower(texts).cast(pa.binary()).to_pylist())
+    return [b" %b " % b" ".join(map(bytes.ljust, each, repeat(SEGMENT_BYTES - 2))) for each in words]
 
 
 def _count_segments(sample: DataFrame) -> tuple[list[bytes], np.ndarray]:
@@ -147,8 +148,7 @@ def _count_segments(sample: DataFrame) -> tuple[list[bytes], np.ndarray]:
     ).agg(F.min("fold").alias("fold"))
     cells = [F.expr(f"count_if(fold = {fold} AND label = {label})") for fold in range(_FOLDS) for label in (0, 1)]
     counted = distinct.groupBy("segment").agg(F.count("*").alias("total"), F.array(*cells).alias("counts"))
-    frequent = counted.where(f"total > 2 AND length(segment) = {SEGMENT_BYTES}")
-    found = frequent.orderBy(F.desc("total"), "segment").limit(_CANDIDATE_SEGMENTS).toArrow()
+    found = counted.where("total > 2").orderBy(F.desc("total"), "segment").limit(_CANDIDATE_SEGMENTS).toArrow()
     return found["segment"].to_pylist(), pc.list_flatten(found["counts"]).to_numpy().reshape(-1, _FOLDS, 2)
 
 
@@ -158,8 +158,9 @@ def _context_slices(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def _contexts(text: bytes) -> list[bytes]:
-    spaces = np.flatnonzero(np.frombuffer(text, np.uint8) == ord(" "))
-    return list({text[start : start + _CONTEXT_BYTES] for start in spaces[:-1].tolist()})
+    is_space = np.frombuffer(text, np.uint8) == ord(" ")
+    starts = np.flatnonzero(is_space[:-1] & ~is_space[1:]).tolist()
+    return list({text[start : start + _CONTEXT_BYTES] for start in starts})
 
 
 def _train_dictionaries(segments: Sequence[bytes], counts: np.ndarray) -> Dictionaries:
