@@ -93,7 +93,7 @@ class Vocabulary:
 
     @classmethod
     def read(cls, path: str | Path) -> Vocabulary:
-        """Reads a ``.tiktoken`` rank file. Only the Spark driver needs to see it."""
+        """Reads a ``.tiktoken`` rank file. Executors need not see it."""
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
         return cls.from_ranks({base64.b64decode(piece): int(rank) for piece, rank in filter(None, lines)})
 

@@ -75,7 +75,7 @@ def drop_near_copies(
     identity = F.struct(doc_id.isNull().alias("lacks_id"), doc_id.alias("doc_id"), text_hash.alias("text_hash"))
     rows = materialize(docs.select(identity.alias("id"), fingerprint(text, shingle_words).alias("node")))
     kept = group_fingerprints(rows, max_distance).where("id = component_id").select("id")
-    return unpack(first_row(pack(docs, id=identity).join(kept, "id", "left_semi"), ["id"], ["id"]))
+    return unpack(first_row(pack(docs, id=identity), ["id"], ["id"]).join(kept, "id", "left_semi"))
 
 
 def group_fingerprints(rows: DataFrame, max_distance: int = MAX_DISTANCE, part_rows: int = PART_ROWS) -> DataFrame:
