@@ -1,6 +1,8 @@
 """Jaro-Winkler similarity (Jaro 1989, Winkler 1990), for which Spark has no built-in function."""
 
 import sys
+from itertools import accumulate
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,8 @@ PREFIX_LENGTH = 4
 PREFIX_WEIGHT = 0.1
 PREFIX_MIN_JARO = 0.7
 
-_WORD_BITS = 64
+# A pair's number, a code point and a character's index share one 63-bit sort key.
+_PAIRS_AT_ONCE, _CODE_BITS, _INDEX_BITS = 2**11, 21, 31
 
 # Executors receive this module with the task, so they need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,90 +33,101 @@ def name_similarity(left: Column | str, right: Column | str) -> Column:
 
 
 def jaro_winkler(left: pa.Array, right: pa.Array) -> pa.Array:
-    """``name_similarity`` for one Arrow batch."""
+    """``name_similarity`` for one Arrow batch, in whole-array steps for names of any length and script."""
     unknown = pc.or_(left.is_null(), right.is_null()).to_numpy(zero_copy_only=False)
     left, right = left.fill_null(""), right.fill_null("")
-    left_length, right_length = pc.utf8_length(left).to_numpy(), pc.utf8_length(right).to_numpy()
-
-    differ = pc.not_equal(left, right).to_numpy(zero_copy_only=False)
-    is_ascii = pc.and_(pc.string_is_ascii(left), pc.string_is_ascii(right))
-    short = is_ascii.to_numpy(zero_copy_only=False) & (np.maximum(left_length, right_length) <= _WORD_BITS)
-
-    counts = np.zeros((3, len(left)), np.int64)
-    counts[0, ~differ] = left_length[~differ]
-    rows = np.flatnonzero(differ & short)
-    if len(rows):
-        rows = rows[np.argsort(-left_length[rows])]
-        counts[:, rows] = _compare_short(left.take(rows), right.take(rows))
-    for row in np.flatnonzero(differ & ~short):
-        counts[:, row] = _compare(left[row].as_py(), right[row].as_py())
-
-    matches, out_of_order, prefix = counts
-    with np.errstate(invalid="ignore"):
-        in_order = (matches - out_of_order // 2) / matches
-        jaro = np.nan_to_num((matches / left_length + matches / right_length + in_order) / 3)
+    similarity = np.where(pc.binary_length(left).to_numpy() > 0, 100, 0).astype(np.int32)
+    differing = np.flatnonzero(pc.not_equal(left, right))
+    for first in range(0, len(differing), _PAIRS_AT_ONCE):
+        rows = differing[first : first + _PAIRS_AT_ONCE]
+        names = _Characters.of(pa.concat_arrays([left.take(rows), right.take(rows)]))
+        prefix = _common_prefix(*np.split(names.openings(), 2, axis=1))
+        similarity[rows] = _percentage(*_match_characters(names), prefix, *names.lengths.reshape(2, -1))
+    return pa.array(similarity, mask=unknown)
+
+
+def similarity_bounds(left: pa.Array, right: pa.Array) -> np.ndarray:
+    """A matrix of the most that each left name's similarity to each right name can be. Null counts as empty.
+
+    That is their similarity if all the characters that they share were matched, and in order.
+    """
+    names = _Characters.of(pa.concat_arrays([left, right]).fill_null(""))
+    letters = np.sort(names.owners << _CODE_BITS | names.codes)
+    repeat = np.arange(len(letters)) - np.searchsorted(letters, letters)
+    kinds = np.unique_inverse(repeat << _CODE_BITS | letters & (1 << _CODE_BITS) - 1)
+    holds = np.zeros((len(names.lengths), len(kinds.values)), np.float32)
+    holds[letters >> _CODE_BITS, kinds.inverse_indices] = 1
+
+    rows, openings = len(left), names.openings()
+    shared = (holds[:rows] @ holds[rows:].T).astype(np.int32)
+    prefix = _common_prefix(openings[:, :rows, None], openings[:, None, rows:])
+    return _percentage(shared, 0, prefix, names.lengths[:rows, None], names.lengths[rows:])
+
+
+class _Characters(NamedTuple):
+    """The code points of some names end to end, the number of the name that holds each, and the names' extents."""
+
+    codes: np.ndarray
+    owners: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, names: pa.Array) -> Self:
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(names)], names.cast(pa.string())), "")[0].as_py()
+        lengths = pc.utf8_length(names).to_numpy().astype(np.int64)
+        owners = np.repeat(np.arange(len(names)), lengths)
+        return cls(np.frombuffer(joined.encode("utf-32-le"), "<i4"), owners, np.cumsum(lengths) - lengths, lengths)
+
+    def openings(self) -> np.ndarray:
+        """One row per position of the prefix. Beyond its end, a name has a value that no other has."""
+        positions = np.arange(PREFIX_LENGTH)[:, None]
+        codes = np.append(self.codes, 0).take(self.starts + positions, mode="clip")
+        return np.where(positions < self.lengths, codes, -1 - np.arange(len(self.lengths)))
+
+
+def _common_prefix(left_openings: np.ndarray, right_openings: np.ndarray) -> np.ndarray:
+    return sum(accumulate(left_openings == right_openings, np.logical_and))
+
+
+def _match_characters(names: _Characters) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair's matching characters and those out of order, given all left names and then all right ones.
+
+    Equal characters compete only with each other. So the positions of one character in the two names of a
+    pair are merged like two sorted lists, and all such merges advance side by side.
+    """
+    pairs = len(names.lengths) // 2
+    reach = np.maximum(names.lengths.reshape(2, -1).max(axis=0) // 2 - 1, 0)
+    pair_of = np.repeat(np.tile(np.arange(pairs), 2), names.lengths)
+    ordered = np.sort((pair_of << _CODE_BITS | names.codes) << _INDEX_BITS | np.arange(len(pair_of)))
+    letter, index = np.append(ordered >> _INDEX_BITS, -1), ordered & (1 << _INDEX_BITS) - 1
+
+    is_right, continues = index >= names.starts[pairs], letter[1:-1] == letter[:-2]
+    runs = np.flatnonzero(np.append(True, ~continues | (is_right[1:] != is_right[:-1])))
+    in_both = np.flatnonzero(continues[runs[1:] - 1])
+    left, right = runs[in_both], runs[in_both + 1]
+    taken, offset = np.zeros(len(index), bool), names.starts[pairs:] - names.starts[:pairs]
+    while len(left):
+        own = letter[left]
+        pair, left_index, right_index = own >> _CODE_BITS, index[left], index[right]
+        gap, limit = right_index - left_index - offset[pair], reach[pair]
+        left_moves, right_moves = gap >= -limit, gap <= limit
+        matched = np.flatnonzero(left_moves & right_moves)
+        taken[left_index[matched]] = taken[right_index[matched]] = True
+        left, right = left + left_moves, right + right_moves
+        going_on = np.flatnonzero(~is_right[left] & (letter[right] == own))
+        left, right = left[going_on], right[going_on]
+
+    in_left, in_right = np.flatnonzero(taken).reshape(2, -1)
+    pair, swapped = pair_of[in_left], names.codes[in_left] != names.codes[in_right]
+    return np.bincount(pair, minlength=pairs), np.bincount(pair, swapped, pairs)
+
+
+def _percentage(
+    matches: np.ndarray, out_of_order: np.ndarray | int, prefix: np.ndarray, *lengths: np.ndarray
+) -> np.ndarray:
+    left_share, right_share = (matches / np.maximum(length, 1) for length in lengths)
+    jaro = (left_share + right_share + (matches - out_of_order // 2) / np.maximum(matches, 1)) / 3
     bonus = np.where(jaro > PREFIX_MIN_JARO, prefix * PREFIX_WEIGHT * (1 - jaro), 0)
     # The small addend keeps exact percentages from falling a point through floating-point error.
-    return pa.array(np.floor(100 * (jaro + bonus) + 1e-9).astype(np.int32), mask=unknown)
-
-
-def _compare(left: str, right: str) -> tuple[int, int, int]:
-    """Matching characters, those out of order, and the common prefix of two texts of any length."""
-    shorter, longer = sorted((left, right), key=len)
-    reach = max(0, len(longer) // 2 - 1)
-    next_free: dict[str, int] = {}
-    taken = []
-    for position, char in enumerate(shorter):
-        found = longer.find(char, max(next_free.get(char, 0), position - reach), position + reach + 1)
-        if found >= 0:
-            next_free[char] = found + 1
-            taken.append(found)
-    out_of_order = sum(longer[a] != longer[b] for a, b in zip(taken, sorted(taken)))
-    prefix = sum(shorter[:n] == longer[:n] for n in range(1, min(PREFIX_LENGTH, len(shorter)) + 1))
-    return len(taken), out_of_order, prefix
-
-
-def _compare_short(left: pa.Array, right: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``_compare`` for many short ASCII pairs at once, given longest left text first.
-
-    A set of positions in a right text is one 64-bit word, so that each step matches one left
-    character of every pair with a few whole-array bit operations.
-    """
-    pairs = len(left)
-    left_chars, left_start, left_length = _characters(left)
-    right_chars, right_start, right_length = _characters(right)
-    right_pair = np.repeat(np.arange(pairs), right_length)
-    right_bit = np.uint64(1) << (np.arange(len(right_chars)) - right_start[right_pair]).astype(np.uint64)
-
-    # free[pair * alphabet + symbol] holds the unmatched positions of a symbol; symbol 0 has none.
-    occurs = np.bincount(right_chars, minlength=128) > 0
-    symbol, alphabet = np.cumsum(occurs) * occurs, occurs.sum() + 1
-    free = np.zeros(pairs * alphabet, np.uint64)
-    np.add.at(free, right_pair * alphabet + symbol[right_chars], right_bit)
-
-    reach = np.maximum(np.maximum(left_length, right_length) // 2 - 1, 0)
-    window = (np.uint64(2) << reach.astype(np.uint64)) - np.uint64(1)
-    first_slot = np.arange(pairs) * alphabet
-    left_taken = np.zeros(len(left_chars), bool)
-    right_taken = np.zeros(pairs, np.uint64)
-    prefix = np.zeros(pairs, np.int64)
-    for position in range(left_length[0]):
-        n = np.count_nonzero(left_length > position)
-        at = left_start[:n] + position
-        options = free[first_slot[:n] + symbol[left_chars[at]]] & window[:n] & ~right_taken[:n]
-        first = options & -options
-        left_taken[at] = first > 0
-        right_taken[:n] |= first
-        window[:n] = window[:n] << np.uint64(1) | (position < reach[:n])
-        if position < PREFIX_LENGTH:
-            prefix[:n] += (prefix[:n] == position) & (first == 1 << position)
-
-    matched = np.flatnonzero(right_taken[right_pair] & right_bit)
-    swapped = matched[left_chars[left_taken] != right_chars[matched]]
-    return np.bitwise_count(right_taken), np.bincount(right_pair[swapped], minlength=pairs), prefix
-
-
-def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes of a freshly built string array, with each text's start and length."""
-    length = pc.binary_length(texts).to_numpy().astype(np.int64)
-    return np.frombuffer(texts.buffers()[2], np.uint8, length.sum()), np.cumsum(length) - length, length
+    return np.floor(100 * (jaro + bonus) + 1e-9).astype(np.int32)
