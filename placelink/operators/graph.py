@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placelink.operators.joins import lookup_join
-from placelink.operators.ranking import Order, first_row
+from placelink.operators.ranking import Order, number_rows
 from placelink.runtime import materialize
 
 # The most links that one task holds in memory, or works through as one group.
 TASK_LINKS = 500_000
 
+# The pairs that a task looks ahead to while it assigns.
+_PAIRS_IN_VIEW = 2048
+
 # Executors receive the task functions by value, so they need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -67,27 +70,29 @@ def greedy_assignment(pairs: DataFrame, left: str, right: str, order: Order, tas
     """The pairs that remain when each, in ``order``, is accepted unless one of its keys is taken.
 
     ``left`` and ``right`` name text keys that never equal each other, and ``order`` must be total.
-    A pair that comes first for both its keys is certain, which settles most pairs at once. What
-    remains falls apart into independent contests: a task walks through each one of at most
-    ``task_links`` pairs, and larger ones are thinned out by another pass.
+    The pairs fall apart into independent contests. A pass settles the first ``task_links`` pairs of
+    every contest, which for nearly all is the whole of it, and strikes the keys that they took from
+    the later ones.
     """
+    pairs = materialize(pairs)
+    contested = materialize(with_components(pairs, left, pairs.select(left, right), task_links))
     accepted = []
-    contested = materialize(pairs)
     while True:
-        best_of_right = first_row(contested, [right], order).select(left, right)
-        certain = materialize(first_row(contested, [left], order).join(best_of_right, [left, right], "left_semi"))
+        numbered = number_rows(contested, ["component", *order], "_turn")
+        openings = numbered.groupBy("component").agg(F.min("_turn").alias("_first_turn"))
+        numbered = lookup_join(numbered, openings, ["component"])
+        is_due = F.expr(f"_turn - _first_turn < {task_links}")
+        # A slice holds the contests that open within the same stretch of turns: under twice that many pairs.
+        due = numbered.where(is_due).withColumn("_slice", F.expr(f"_first_turn DIV {task_links}"))
+        settled = due.groupBy("_slice").applyInArrow(lambda rows: _settle(rows, left, right), due.schema)
+        accepted.append(materialize(settled.select(*pairs.columns)))
+
+        contested = numbered.where(~is_due).select(*contested.columns)
         for key in (left, right):
-            contested = contested.join(certain.select(key), key, "left_anti")
+            contested = lookup_join(contested, accepted[-1].select(key), [key], "left_anti")
         contested = materialize(contested)
-
-        grouped = materialize(with_components(contested, left, contested.select(left, right), task_links))
-        large = materialize(grouped.groupBy("component").count().where(F.col("count") > task_links))
-        small = lookup_join(grouped, large, ["component"], "left_anti")
-        in_order = small.repartition("component").sortWithinPartitions("component", *order)
-        accepted += [certain, in_order.mapInArrow(partial(_walk, left, right), small.schema).drop("component")]
-        if large.isEmpty():
+        if contested.isEmpty():
             return reduce(DataFrame.unionByName, accepted)
-        contested = materialize(lookup_join(grouped, large, ["component"], "left_semi").drop("component"))
 
 
 def _local_roots(links: DataFrame, seed: int, tasks: int, task_links: int) -> DataFrame:
@@ -130,15 +135,14 @@ def _follow_parents(later: DataFrame, earlier: DataFrame) -> DataFrame:
     return earlier.join(onward, "parent", "left").selectExpr("node", "coalesce(ancestor, parent) AS parent")
 
 
-def _walk(left: str, right: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Accepts pairs one by one, remembering only the keys taken in the current contest."""
-    current, taken = None, set()
-    for batch in batches:
-        is_free = []
-        for contest, *keys in zip(*(batch[column].to_pylist() for column in ("component", left, right))):
-            if contest != current:
-                current, taken = contest, set()
-            is_free.append(taken.isdisjoint(keys))
-            if is_free[-1]:
-                taken.update(keys)
-        yield batch.filter(pa.array(is_free, pa.bool_()))
+def _settle(pairs: pa.Table, left: str, right: str) -> pa.Table:
+    """The accepted pairs of a slice. Of the next pairs with free keys, all that are first for both keys are certain."""
+    pairs = pairs.sort_by("_turn")
+    keys = pa.concat_arrays([*pairs[left].chunks, *pairs[right].chunks]).dictionary_encode()
+    ends = keys.indices.to_numpy().reshape(2, -1)
+    taken, accepted = np.zeros(len(keys.dictionary), bool), np.zeros(len(pairs), bool)
+    for waiting in np.array_split(np.arange(len(pairs)), math.ceil(len(pairs) / _PAIRS_IN_VIEW)):
+        while len(waiting := waiting[~taken[ends[:, waiting]].any(axis=0)]):
+            certain = waiting[np.intersect1d(*(np.unique(end, return_index=True)[1] for end in ends[:, waiting]))]
+            accepted[certain] = taken[ends[:, certain]] = True
+    return pairs.filter(accepted)

@@ -2,9 +2,11 @@
 
 from collections import defaultdict
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
+from placelink.operators import graph
 from placelink.operators.graph import greedy_assignment, with_components
 from placelink.runtime import local_rows
 from tests.support import rows_of
@@ -37,3 +39,11 @@ def test_assignment_equals_accepting_pairs_one_by_one(spark, task_links):
     offered = local_rows(spark, pairs, "l string, r string, place int")
     accepted = greedy_assignment(offered, "l", "r", ["place"], task_links)
     assert rows_of(accepted, "l", "r", "place") == sorted(expected)
+
+
+def test_a_tied_pile_of_eight_slices_pairs_off_by_rank_in_a_handful_of_passes(spark, monkeypatch):
+    monkeypatch.setattr(graph, "number_rows", passes := Mock(wraps=graph.number_rows))
+    pile = spark.range(200 * 200).selectExpr("printf('l%03d', id DIV 200) AS l", "printf('r%03d', id % 200) AS r")
+    accepted = greedy_assignment(pile, "l", "r", ["l", "r"], task_links=5000)
+    assert rows_of(accepted) == [(f"l{rank:03d}", f"r{rank:03d}") for rank in range(200)]
+    assert passes.call_count == 5
