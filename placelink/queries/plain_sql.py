@@ -1,7 +1,8 @@
 """Plain SQL statements of the queries, in DuckDB's dialect.
 
 They say what each query must return with no regard for scale, and the tests compare the two. In a
-file, ``${name}`` stands for another query or for a file in ``sql/steps`` as a subquery.
+file, ``${name}`` stands for another query or for a file in ``sql/steps`` as a subquery. The files
+are part of the source tree only; the wheel leaves them out.
 """
 
 from __future__ import annotations
