@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         "spark.default.parallelism": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Far from UTC, so that any result that depends on the session's zone fails.
@@ -30,6 +31,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -41,8 +44,8 @@ def made_up_folder(tmp_path_factory):
 
 
 @pytest.fixture(scope="module", params=["made-up rows", "sample data"])
-def folder(request, made_up_folder, data_dir):
-    return made_up_folder if request.param == "made-up rows" else data_dir / "sf0.01"
+def folder(request, made_up_folder):
+    return made_up_folder if request.param == "made-up rows" else request.getfixturevalue("data_dir") / "sf0.01"
 
 
 @pytest.fixture
