@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -30,26 +30,43 @@ def require_columns(df: DataFrame, columns: Iterable[str], name: str) -> None:
         raise MissingColumnsError(f"{name} lacks the columns {', '.join(missing)}")
 
 
-def read_source(spark: SparkSession, location: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
+def read_source(
+    spark: SparkSession,
+    location: str,
+    schema: StructType,
+    file_format: str = "parquet",
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Reads the declared columns of an input, cast to their types, and ignores any others.
 
-    ``file_format`` is any format that Spark reads, or ``CATALOG``. CSV files need a header line.
+    ``file_format`` is any format that Spark reads, or ``CATALOG``. ``options`` go to Spark's reader. CSV
+    files need a header line, and take one task each unless ``multiLine=false`` rules out quoted line breaks.
     """
     if file_format == CATALOG:
         found = spark.table(location)
     else:
-        found = spark.read.format(file_format).options(**_OPTIONS.get(file_format, {})).load(location)
+        found = spark.read.format(file_format).options(**_reader_options(file_format, options)).load(location)
     require_columns(found, schema.names, location)
     return found.selectExpr(*(f"cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema))
 
 
+def store_list_schema(text_ids: bool) -> StructType:
+    """The columns of a store list. Text ids rank by code point, so 9 beats 10."""
+    return StructType([StructField("id", StringType()), *STORE_LIST[1:]]) if text_ids else STORE_LIST
+
+
 def read_store_lists(
-    spark: SparkSession, gi_location: str, th_location: str, file_format: str = "parquet", text_ids: bool = False
+    spark: SparkSession,
+    gi_location: str,
+    th_location: str,
+    file_format: str = "parquet",
+    text_ids: bool = False,
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Both store lists as one, with a ``source`` column. Text ids rank by code point, so 9 beats 10."""
-    schema = StructType([StructField("id", StringType()), *STORE_LIST[1:]]) if text_ids else STORE_LIST
-    gi = tag_source(read_source(spark, gi_location, schema, file_format), GI)
-    return gi.unionByName(tag_source(read_source(spark, th_location, schema, file_format), TH))
+    """Both store lists as one, with a ``source`` column."""
+    schema = store_list_schema(text_ids)
+    gi = tag_source(read_source(spark, gi_location, schema, file_format, options), GI)
+    return gi.unionByName(tag_source(read_source(spark, th_location, schema, file_format, options), TH))
 
 
 def read_stream(
@@ -58,13 +75,18 @@ def read_stream(
     schema: StructType,
     file_format: str = "parquet",
     files_per_batch: int | None = None,
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Follows a folder, or reads a single file, as a stream with a declared schema."""
     if [path.rpartition("/")[2] for path in matching_files(spark, location)] == [location.rpartition("/")[2]]:
         # The file source accepts only folders and patterns, so the file is named by a pattern.
         folder, slash, name = location.rpartition("/")
         location = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.format(file_format).schema(schema).options(**_OPTIONS.get(file_format, {}))
+    reader = spark.readStream.format(file_format).schema(schema).options(**_reader_options(file_format, options))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(location)
+
+
+def _reader_options(file_format: str, options: Mapping[str, str] | None) -> dict[str, object]:
+    return {**_OPTIONS.get(file_format, {}), **(options or {})}

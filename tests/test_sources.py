@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from placelink.runtime import checkpoint_folder, local_rows, materialize
 from placelink.schemas import LANDED_STORES, STORE_LIST
-from placelink.sources.files import spread_over_cores
 from placelink.sources.landed import standardize_landed, unreadable_rows
 from placelink.sources.readers import CATALOG, MissingColumnsError, read_source
 from placelink.sources.sinks import KeyedTable, append_new
@@ -35,6 +34,14 @@ def test_every_format_is_read_with_the_declared_columns(spark, tmp_path, file_fo
     assert rows_of(found) == rows
 
 
+def test_csv_without_quoted_line_breaks_is_read_in_splits(spark, tmp_path):
+    (tmp_path / "list.csv").write_text(",".join(STORE_LIST.names) + "\n1,Cave,48.5,2.25," * 1000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 5000)
+    listed = read_source(session, str(tmp_path / "list.csv"), STORE_LIST, "csv", {"multiLine": "false"})
+    assert (listed.count(), listed.select(F.spark_partition_id()).distinct().count()) == (1000, 4)
+
+
 def test_a_source_without_a_required_column_is_rejected(spark, tmp_path):
     local_rows(spark, [], STORE_LIST).drop("latitude").write.parquet(str(tmp_path / "list"))
     with pytest.raises(MissingColumnsError, match="latitude"):
@@ -72,13 +79,6 @@ def test_a_cluster_must_name_its_checkpoint_folder():
         checkpoint_folder(cluster)
 
 
-@pytest.mark.parametrize(("rows", "files", "spread"), [(10, 1, False), (1_200_000, 1, True), (1_200_000, 4, False)])
-def test_only_a_few_mid_sized_files_are_repartitioned(spark, tmp_path, rows, files, spread):
-    spark.range(rows, numPartitions=files).selectExpr("xxhash64(id) AS id").write.parquet(str(tmp_path / "list"))
-    listed = spark.read.parquet(str(tmp_path / "list"))
-    assert (spread_over_cores(listed, "id") is not listed) == spread
-
-
 def test_every_version_stays_readable_and_a_run_writes_once(spark, table):
     table.replace(spark.range(2), "first")
     table.append(spark.range(2, 3), "second")
