@@ -13,18 +13,19 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placelink.config import DEFAULT_CONFIG, MatchConfig
+from placelink.config import DEFAULT_CONFIG, SOURCES, MatchConfig
 from placelink.operators.recovery import MAX_TRIGGERED_SHARE
 from placelink.plans import publishing, recovery
 from placelink.plans.build import SELECTABLE_TABLES, build_layers, build_table
-from placelink.plans.loading import Mode, load_stores, retire_superseded
-from placelink.plans.monitoring import monitor_warehouse
-from placelink.quality.checks import ERROR
+from placelink.plans.loading import Mode, load_source, load_stores, retire_superseded
+from placelink.plans.monitoring import monitor_warehouse, stored_results
+from placelink.plans.views import DIAGNOSTICS_VIEW
+from placelink.quality.checks import ERROR, PASS
 from placelink.quality.freshness import check_freshness
 from placelink.queries.catalog import all_queries
 from placelink.runtime import build_session, materialize
 from placelink.schemas import STORE_FEED
-from placelink.sources.readers import read_store_lists, read_stream
+from placelink.sources.readers import read_source, read_store_lists, read_stream, store_list_schema
 from placelink.sources.warehouse import Warehouse
 from placelink.streaming.dimension import stream_unify
 
@@ -36,6 +37,7 @@ _OPTIONS = {
     "--th": dict(required=True, help="the secondary store list"),
     "--feed": dict(required=True, help="the folder in which deliveries arrive"),
     "--format": dict(default="parquet", help="the inputs' file format, or 'table' for catalog tables"),
+    "--option": dict(nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="passed to Spark's reader"),
     "--text-ids": dict(action="store_true", help="read the store ids as text"),
     "--root": dict(required=True, help="the warehouse folder"),
     "--upstream": dict(required=True, help="the warehouse folder to read from"),
@@ -50,7 +52,10 @@ _OPTIONS = {
     "--keep-open": dict(action="store_true", help="leave the newest batch for later, as it is still arriving"),
     "--max-share": dict(type=float, default=MAX_TRIGGERED_SHARE, help="rebuild if more of the stores are queued"),
     "--screen": dict(action="store_true", help="first quarantine the rows that are certain to fail"),
+    "--diagnostics": dict(action="store_true", help="also store the diagnostics and share them in the catalog"),
     "--output": dict(help="a new folder for the whole result; without it the first rows are shown"),
+    "source": dict(choices=SOURCES),
+    "list": dict(help="the source's store list"),
     "table": dict(choices=SELECTABLE_TABLES),
     "statement": dict(help="a Spark SQL statement"),
     "name": dict(choices=list(all_queries()), metavar="name", help="one of the names that 'queries' lists"),
@@ -75,10 +80,18 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def build(args: Namespace) -> bool:
     """Load both lists, build every layer and run all checks."""
-    report = build_layers(
-        _warehouse(args), _stores(args), args.run_at, args.full_refresh, _rule(args.rule), args.keep_history
-    )
-    return _show_and_find(report, "checks_failed > 0")
+    warehouse = _warehouse(args)
+    report = build_layers(warehouse, _stores(args), args.run_at, args.full_refresh, _rule(args.rule), args.keep_history)
+    report.show(truncate=False)
+    findings = stored_results(warehouse, args.run_at).where(F.col("status") != PASS)
+    return _show_and_find(findings.select("table_name", "check_name", "failures", "status"), f"status = '{ERROR}'")
+
+
+def prepare(args: Namespace) -> None:
+    """Load one list into its prepared table, and nothing else."""
+    listed = read_source(build_session(), args.list, store_list_schema(args.text_ids), args.format, dict(args.option))
+    mode = Mode.FULL_REFRESH if args.full_refresh else Mode.INCREMENTAL
+    load_source(_warehouse(args), listed, args.source, args.run_at, mode, _rule(args.rule))
 
 
 def merge(args: Namespace) -> None:
@@ -99,7 +112,7 @@ def freshness(args: Namespace) -> bool:
 
 def stream(args: Namespace) -> None:
     """Load the deliveries that have arrived since the last call."""
-    feed = read_stream(build_session(), args.feed, STORE_FEED, args.format)
+    feed = read_stream(build_session(), args.feed, STORE_FEED, args.format, options=dict(args.option))
     stream_unify(_warehouse(args), feed, args.start_at, _rule(args.rule), args.keep_open)
 
 
@@ -126,6 +139,7 @@ def publish(args: Namespace) -> bool:
     if args.screen:
         publishing.write_version(warehouse, warehouse.dimension.read(), args.run_at, screen=True)
     verdict = publishing.publish(warehouse, args.run_at)
+    publishing.share(warehouse, _rule(args.rule), args.diagnostics)
     print(f"Version {verdict.version} has {verdict.rows} rows and fails {verdict.failed_checks} checks")
     return verdict.failed_checks > 0
 
@@ -134,12 +148,13 @@ def rollback(args: Namespace) -> None:
     """Return to the passing version before the active one."""
     warehouse = _warehouse(args)
     publishing.roll_back(warehouse, args.run_at)
+    publishing.share(warehouse, _rule(args.rule))
     print(f"The active version is {publishing.standing(warehouse).active}")
 
 
 def sql(args: Namespace) -> None:
     """Query the views matched_stores and unmatched_diagnostics of the published version."""
-    publishing.serve(_warehouse(args), _rule(args.rule))
+    publishing.serve(_warehouse(args), _rule(args.rule), diagnostics=DIAGNOSTICS_VIEW in args.statement.lower())
     _deliver(build_session().sql(args.statement), args.output)
 
 
@@ -154,20 +169,22 @@ def queries(args: Namespace) -> None:
         print(f"{name:30} {inspect.getdoc(function).splitlines()[0]}")
 
 
-_LISTS = ("--gi", "--th", "--format", "--text-ids")
+_READING = ("--format", "--option", "--text-ids")
+_LISTS = ("--gi", "--th", *_READING)
 _WAREHOUSE = ("--root", "--database", "--target")
 
 _COMMANDS: dict[Callable[[Namespace], bool | None], tuple[str, ...]] = {
     build: (*_LISTS, *_WAREHOUSE, "--run-at", "--rule", "--full-refresh", "--keep-history"),
+    prepare: ("source", "list", *_READING, *_WAREHOUSE, "--run-at", "--rule", "--full-refresh"),
     merge: (*_LISTS, *_WAREHOUSE, "--run-at", "--rule", "--keep-history"),
     monitor: (*_WAREHOUSE, "--run-at", "--rule", "--output"),
     freshness: (*_LISTS, "--run-at"),
-    stream: ("--feed", "--format", *_WAREHOUSE, "--start-at", "--rule", "--keep-open"),
+    stream: ("--feed", "--format", "--option", *_WAREHOUSE, "--start-at", "--rule", "--keep-open"),
     retire: (*_WAREHOUSE, "--run-at"),
     recover: (*_WAREHOUSE, "--run-at", "--rule", "--revised-rule", "--max-share"),
     trial: ("table", "--upstream", *_WAREHOUSE, "--run-at", "--rule"),
-    publish: (*_WAREHOUSE, "--run-at", "--screen"),
-    rollback: (*_WAREHOUSE, "--run-at"),
+    publish: (*_WAREHOUSE, "--run-at", "--rule", "--screen", "--diagnostics"),
+    rollback: (*_WAREHOUSE, "--run-at", "--rule"),
     sql: ("statement", *_WAREHOUSE, "--rule", "--output"),
     query: ("name", "folder", "--output"),
     queries: (),
@@ -175,7 +192,7 @@ _COMMANDS: dict[Callable[[Namespace], bool | None], tuple[str, ...]] = {
 
 
 def _stores(args: Namespace) -> DataFrame:
-    return read_store_lists(build_session(), args.gi, args.th, args.format, args.text_ids)
+    return read_store_lists(build_session(), args.gi, args.th, args.format, args.text_ids, dict(args.option))
 
 
 def _warehouse(args: Namespace) -> Warehouse:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
@@ -76,6 +77,10 @@ class MatchConfig:
         tiers = tuple(ScoreTier(**tier) for tier in settings["tiers"]) if "tiers" in settings else cls.tiers
         return cls(**{**settings, "stop_words": stop_words, "tiers": tiers})
 
+    def digest(self, *inputs: object) -> str:
+        """A short name for the outcome of applying this rule to some inputs."""
+        return hashlib.sha256(repr((self, *inputs)).encode()).hexdigest()[:12]
+
     def reach_meters(self, score: float) -> float:
         """The distance from which no pair can score above ``score``; infinite if there is none."""
         if self.fallback_percent > score:

@@ -10,7 +10,7 @@ from placelink.functions.rules import FAILURE_REASONS, NO_CANDIDATES, SUGGESTION
 from placelink.operators.aggregates import aggregate_rows, quoted
 from placelink.operators.dimension import unmatched_stores
 from placelink.operators.nearest import nearest_pairs, remote_probes
-from placelink.operators.pairing import score_pairs
+from placelink.operators.pairing import TIE_BREAKS, score_pairs
 from placelink.operators.prepare import Prepared
 from placelink.operators.ranking import nulls_last, number_rows, top_rows
 
@@ -21,12 +21,11 @@ def rank_candidates(dimension: DataFrame, prepared: Prepared, config: MatchConfi
     Candidates may be matched already. They are ranked by distance alone, so names are compared
     only for the few pairs that remain. Rows that share a store id compete for the same ranks.
     """
-    tie_breaks = ("generated_id", "name_hash", "geohash_1200m")
     k = config.candidates_per_store
     candidates = prepared.together().drop("updated_at")
-    pairs = nearest_pairs(_unmatched(dimension), candidates, "source", k, config.search_meters, tie_breaks)
+    pairs = nearest_pairs(_unmatched(dimension), candidates, "source", k, config.search_meters, TIE_BREAKS)
     order = nulls_last(
-        "distance_meters", *(f"right_{column}" for column in tie_breaks), "left_name_hash", "left_geohash_1200m"
+        "distance_meters", *(f"right_{column}" for column in TIE_BREAKS), "left_name_hash", "left_geohash_1200m"
     )
     return score_pairs(top_rows(pairs, ["left_store_id"], order, k, "candidate_rank"), config)
 

@@ -8,12 +8,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placelink.config import DEFAULT_CONFIG, GI, GI_ONLY, MATCHED, TH, TH_ONLY, MatchConfig
+from placelink.config import DEFAULT_CONFIG, GI, GI_ONLY, MATCHED, SOURCES, TH, TH_ONLY, MatchConfig
 from placelink.functions.keys import matched_store_id, single_store_id, superseded_store_ids
+from placelink.functions.names import clean_name
 from placelink.functions.rules import QUALITY_FLAGS, first_label
 from placelink.functions.times import EPOCH, instant
-from placelink.operators.joins import lookup_join, narrowed_to
+from placelink.operators.joins import lookup_join
 from placelink.operators.matching import best_match, best_matches
+from placelink.operators.narrowing import within_reach
 from placelink.operators.pairing import contending_pairs
 from placelink.operators.prepare import Prepared
 from placelink.runtime import materialize
@@ -21,6 +23,8 @@ from placelink.schemas import DIMENSION_COLUMNS
 
 INITIAL_LOAD = "INITIAL_LOAD"
 
+MATCHED_STORE_COLUMNS = ("store_id", "store_name", "latitude", "longitude")
+
 
 def unify(prepared: Prepared, config: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
     """Builds the whole dimension. The prepared rows are read several times, so pass stored ones."""
@@ -34,7 +38,7 @@ def unify_since(prepared: Prepared, mark: datetime, config: MatchConfig = DEFAUL
     """
     is_new = loaded_since(mark)
     new = Prepared(prepared.gi.where(is_new), prepared.th.where(is_new))
-    gi, th = prepared if config.across_cells else narrowed_to(prepared, new.together(), "geohash_1200m")
+    gi, th = within_reach(prepared, new.together(), config)
     return _assemble(best_match(contending_pairs(gi, th, config, touching=is_new)), new)
 
 
@@ -119,7 +123,7 @@ def filter_status(dimension: DataFrame, statuses: Sequence[str]) -> DataFrame:
 
 def matched_stores(dimension: DataFrame) -> DataFrame:
     """The id, name and position of the stores that both sources know."""
-    return filter_status(dimension, [MATCHED]).select("store_id", "store_name", "latitude", "longitude")
+    return filter_status(dimension, [MATCHED]).select(*MATCHED_STORE_COLUMNS)
 
 
 def unmatched_stores(dimension: DataFrame) -> DataFrame:
@@ -127,6 +131,16 @@ def unmatched_stores(dimension: DataFrame) -> DataFrame:
     return filter_status(dimension, [GI_ONLY, TH_ONLY])
 
 
+def unmatched_under_rule(dimension: DataFrame, config: MatchConfig) -> DataFrame:
+    """The ``unmatched_stores`` with their names cleaned anew, as the rule may have other stop words."""
+    stores = unmatched_stores(dimension)
+    for source in SOURCES:
+        cleaned = F.when(F.col("record_status") == f"{source}_ONLY", clean_name("store_name", config.stop_words))
+        side = source.lower()
+        stores = stores.withColumns({f"{side}_name_cleaned": cleaned, f"{side}_name_hash": F.md5(cleaned)})
+    return stores
+
+
 def without_superseded(dimension: DataFrame, matches: DataFrame) -> DataFrame:
     """Drops the single-source rows of the stores that take part in one of the ``matches``."""
     superseded = matches.select(F.explode(superseded_store_ids("store_id")).alias("store_id"))

@@ -49,6 +49,13 @@ def apply_feed(stores: DataFrame, feed: DataFrame) -> DataFrame:
     return untouched.unionByName(latest, allowMissingColumns=True)
 
 
+def affected_rows(stores: DataFrame, feed: DataFrame, batch_no: int) -> DataFrame:
+    """Every row that the stores delivered in one batch have had up to it, and so all places that the batch changes."""
+    deliveries = valid_deliveries(feed).where(F.col("batch_no") <= batch_no)
+    delivered = deliveries.where(F.col("batch_no") == batch_no).select(*STORE_KEY).distinct()
+    return lookup_join(stores.unionByName(deliveries.select(*stores.columns)), delivered, STORE_KEY, "left_semi")
+
+
 def store_edits(feed: DataFrame, config: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
     """Compares each delivery with the store's previous one: renamed, moved, or overtaken on the way."""
     compared = ["delivery_id", "name_cleaned", "latitude", "longitude", "geohash_150m"]

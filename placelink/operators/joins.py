@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from copy import copy
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,19 +33,6 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def narrowed_to(tables: Sequence[DataFrame], few: DataFrame, key: str) -> Sequence[DataFrame]:
-    """Spares a coming join the rows of large tables whose ``key`` does not occur in ``few``, without a shuffle.
-
-    If ``few`` has too many keys to broadcast, all rows stay and the join sorts them out.
-    """
-    keys = few.select(key).distinct()
-    found = keys.take(BROADCAST_KEYS + 1)
-    if len(found) > BROADCAST_KEYS:
-        return tables
-    keys = F.broadcast(local_rows(few.sparkSession, found, keys.schema))
-    return [table.join(keys, key, "left_semi") for table in tables]
-
-
 class Tiles:
     """Two inputs that are to meet on a key, cut into pieces of bounded work.
 
@@ -99,6 +87,13 @@ class Tiles:
         crowded, same_key = self._crowded_keys(parts), F.expr(f"{self._key} = _key")
         return side.join(crowded, same_key, "left_semi"), side.join(crowded, same_key, "left_anti")
 
+    def crowded_and_other(self) -> tuple[Tiles, Tiles]:
+        """The tiles of the keys that both sides crowd, and those of all other keys."""
+        crowded, other = copy(self), copy(self)
+        crowded._left, other._left = self.split_crowded(self._left)
+        crowded._right, other._right = self.split_crowded(self._right)
+        return crowded, other
+
     def _crowded_keys(self, parts: int) -> DataFrame:
         return self._hot_keys.where(f"least(_left_parts, _right_parts) > {parts}")
 

@@ -53,7 +53,8 @@ def best_counterparts(
     and ``distance_meters`` of its best pair; ties go to the smallest ``known_id``.
     """
     left = stores.select(*dict.fromkeys([*key, *on, *PAIRING_COLUMNS]))
-    pairs = contending_pairs(left, known.select(known_id, *on, *PAIRING_COLUMNS), config, on).selectExpr(
+    right = known.select(known_id, *on, *PAIRING_COLUMNS)
+    pairs = contending_pairs(left, right, config, on, tie_breaks=[known_id]).selectExpr(
         *(column if column in on else f"left_{column} AS {column}" for column in key),
         f"right_{known_id} AS {known_id}",
         "match_score",

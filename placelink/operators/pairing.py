@@ -8,10 +8,12 @@ from __future__ import annotations
 import math
 import operator
 from collections.abc import Sequence
+from dataclasses import astuple
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from placelink.config import DEFAULT_CONFIG, MatchConfig
 from placelink.functions import grid
@@ -19,12 +21,16 @@ from placelink.functions.geo import METERS_PER_DEGREE, haversine_meters
 from placelink.functions.outline import could_reach, with_outline, without_outlines
 from placelink.functions.rules import match_score
 from placelink.functions.similarity import name_similarity
+from placelink.operators.crowds import CrowdSearch
 from placelink.operators.joins import Tiles, lookup_join
 from placelink.runtime import materialize
 
 # What a store must bring along to be paired, measured and scored.
 PAIRING_COLUMNS = ("name_cleaned", "name_hash", "geohash_1200m", "latitude", "longitude")
 
+# What decides between two prepared stores that are equally good counterparts.
+TIE_BREAKS = ("generated_id", "name_hash", "geohash_1200m")
+
 # Cubes four radii wide put a store into 3.4 of them on average. Wider ones copy fewer rows but test
 # more pairs, which pays up to about the width of a cell.
 _CUBE_RADII, _MIN_CUBE_METERS = 4, 1200
@@ -59,7 +65,7 @@ def pair_distances(pairs: DataFrame) -> DataFrame:
 
 
 def pair_similarities(pairs: DataFrame) -> DataFrame:
-    """Adds ``name_similarity``. This is the one step of matching that leaves the JVM, so filter first."""
+    """Adds ``name_similarity``. This step leaves the JVM, so filter first."""
     return pairs.withColumn("name_similarity", name_similarity("left_name_cleaned", "right_name_cleaned"))
 
 
@@ -100,23 +106,34 @@ def contending_pairs(
     config: MatchConfig = DEFAULT_CONFIG,
     on: Sequence[str] = (),
     touching: Column | None = None,
+    tie_breaks: Sequence[str] = TIE_BREAKS,
 ) -> DataFrame:
-    """Some of the ``accepted_pairs``, among them all that score highest for their left store.
+    """Some of the ``accepted_pairs``, among them each left store's best by score, distance and right ``tie_breaks``.
 
-    While both sides crowd some place, the tiers are tried one by one from the top, as a stricter
-    tier is far cheaper to test. A store that reaches one is not compared with the crowd again.
+    Where both sides crowd a place, stores with a namesake there are settled by an equi-join. The others
+    are compared tile by tile, and only a few pairs per store and tile become rows.
     """
     found, blocks = [], _by_rule(left, right, config, on, touching)
     for stricter in config.stricter_rules():
-        if not blocks.is_crowded():
-            break
-        found.append(materialize(accepted_pairs(left, right, stricter, on, touching)))
-        settled = found[-1].select(*as_side(left, "left", on).columns).toDF(*left.columns).distinct()
-        left = materialize(lookup_join(left, settled, left.columns, "left_anti"))
-        blocks = _by_rule(left, right, config, on, touching)
+        if stricter.least_similarity() is None and blocks.is_crowded():
+            found.append(materialize(accepted_pairs(left, right, stricter, on, touching)))
+            settled = found[-1].select(*as_side(left, "left", on).columns).toDF(*left.columns).distinct()
+            left = materialize(lookup_join(left, settled, left.columns, "left_anti"))
+            blocks = _by_rule(left, right, config, on, touching)
+    if blocks.is_crowded():
+        crowds, blocks = blocks.crowded_and_other()
+        found.append(_best_in_crowds(crowds, config, tie_breaks))
     return reduce(DataFrame.unionByName, found, _accepted(blocks, config))
 
 
+def _best_in_crowds(crowds: Tiles, config: MatchConfig, tie_breaks: Sequence[str]) -> DataFrame:
+    schema = without_outlines(crowds.join().drop("_block", "_name", "_touching")).schema
+    tiers, right_tie_breaks = list(map(astuple, config.tiers)), [f"right_{column}" for column in tie_breaks]
+    search = CrowdSearch(tiers, config.fallback_percent, config.threshold, right_tie_breaks, to_arrow_schema(schema))
+    pairs = crowds.cogroup().applyInArrow(lambda left, right: search.contenders(left, right), schema)
+    return filter_threshold(score_pairs(pair_distances(pairs), config), config.threshold)
+
+
 def _by_cell(left: DataFrame, right: DataFrame, on: Sequence[str] = ()) -> Tiles:
     return _by_block(*(stores.selectExpr("*", "geohash_1200m AS _block") for stores in (left, right)), on)
 

@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from placelink.config import DEFAULT_CONFIG, GI, SOURCES, STOP_WORDS, TH, MatchConfig
 from placelink.functions.geo import geohash, is_usable
@@ -21,11 +22,13 @@ from placelink.functions.times import instant
 from placelink.operators.ranking import first_row, nulls_last
 from placelink.runtime import in_parallel, materialize
 from placelink.schemas import PREPARED_COLUMNS
-from placelink.sources.files import spread_over_cores
 
 # Rows that agree on these are listings of one store.
 DUPLICATE_KEY = ("geohash_1200m", "name_cleaned", "source")
 
+# ``name_cleaned`` carries its stop words as column metadata, which Spark stores in every Parquet file.
+_STOP_WORDS_KEY = "stop_words"
+
 
 class Prepared(NamedTuple):
     """The prepared rows of the primary and the secondary source."""
@@ -37,6 +40,18 @@ class Prepared(NamedTuple):
         """The rows of both sources."""
         return self.gi.unionByName(self.th)
 
+    def under_rule(self, config: MatchConfig) -> Prepared:
+        """These rows, prepared again from their names if they were cleaned with other stop words than the rule's."""
+        if all(is_cleaned_by(stores.schema, config) for stores in self):
+            return self
+        return prepare_lists(self.together().withColumnRenamed("original_id", "id"), None, config)
+
+
+def is_cleaned_by(prepared: StructType, config: MatchConfig) -> bool:
+    """False if prepared rows say that they were cleaned with other stop words than the rule's."""
+    wanted = _cleaning_label(config)
+    return all(field.metadata.get(_STOP_WORDS_KEY, wanted) == wanted for field in prepared)
+
 
 def tag_source(stores: DataFrame, source: str) -> DataFrame:
     """Puts the label of a list in front of its columns."""
@@ -100,14 +115,14 @@ def surrogate_keys(stores: DataFrame) -> DataFrame:
 
 
 def prepare_source(stores: DataFrame, as_of: datetime | None, config: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Turns source-tagged rows into prepared rows. A large input is shuffled only once.
+    """Turns source-tagged rows into prepared rows. Each task thins out its duplicates before the one shuffle.
 
     ``as_of`` becomes every row's ``updated_at``, by which incremental runs recognise new rows.
     With ``None`` the rows keep the time their source gave them.
     """
-    usable = spread_over_cores(filter_coordinates(stores), "id", "name")
-    located = clean_names(geohash_index(usable), stop_words=config.stop_words)
+    located = clean_names(geohash_index(filter_coordinates(stores)), stop_words=config.stop_words)
     prepared = surrogate_keys(hash_names(deduplicate(located))).selectExpr(*PREPARED_COLUMNS)
+    prepared = prepared.withMetadata("name_cleaned", {_STOP_WORDS_KEY: _cleaning_label(config)})
     return prepared if as_of is None else prepared.withColumn("updated_at", instant(as_of))
 
 
@@ -115,3 +130,7 @@ def prepare_lists(stores: DataFrame, as_of: datetime | None, config: MatchConfig
     """Prepares both sources once, for work that reads them repeatedly but keeps no prepared tables."""
     jobs = [partial(materialize, prepare_source(of_source(stores, source), as_of, config)) for source in SOURCES]
     return Prepared(*in_parallel(stores.sparkSession, jobs))
+
+
+def _cleaning_label(config: MatchConfig) -> str:
+    return ", ".join(sorted(set(config.stop_words)))

@@ -9,7 +9,14 @@ from placelink.config import DEFAULT_CONFIG, GI, SOURCES, TH, MatchConfig
 from placelink.operators.aggregates import aggregate_rows
 from placelink.operators.joins import Tiles, lookup_join
 from placelink.operators.matching import match_order, name_sides
-from placelink.operators.pairing import PAIRING_COLUMNS, accepted_pairs, as_side, pair_distances, score_pairs
+from placelink.operators.pairing import (
+    PAIRING_COLUMNS,
+    accepted_pairs,
+    as_side,
+    contending_pairs,
+    pair_distances,
+    score_pairs,
+)
 from placelink.operators.prepare import Prepared, clean_names, filter_coordinates, hash_names, of_source
 from placelink.operators.ranking import first_row, nulls_last
 from placelink.runtime import materialize
@@ -65,7 +72,12 @@ def apply_review_verdicts(prepared: Prepared, reviews: DataFrame, config: MatchC
     ids = ["left_original_id", "right_original_id"]
     verdicts = materialize(settled_verdicts(reviews).toDF(*ids, "is_same"))
 
-    allowed = accepted_pairs(gi, th, config).join(verdicts.where("NOT is_same"), ids, "left_anti")
+    # Only a store with a rejected pair may need more than its best one.
+    rejected = verdicts.where("NOT is_same")
+    doubted = rejected.selectExpr("left_original_id AS original_id").distinct()
+    with_rejection, without = (lookup_join(gi, doubted, ["original_id"], how) for how in ("left_semi", "left_anti"))
+    allowed = accepted_pairs(with_rejection, th, config).join(rejected, ids, "left_anti")
+    allowed = allowed.unionByName(contending_pairs(without, th, config))
     confirmed = materialize(Tiles(verdicts.where("is_same").select(*ids), as_side(gi, "left"), ids[:1]).join())
     confirmed = score_pairs(pair_distances(Tiles(confirmed, as_side(th, "right"), ids[1:]).join()), config)
 

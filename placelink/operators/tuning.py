@@ -61,18 +61,16 @@ def threshold_sweep(
 
 
 def rule_change_impact(prepared: Prepared, revised: MatchConfig, config: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The GI stores whose match would be gained, lost, switched or rescored under a ``revised`` rule.
-
-    The names stay as they were prepared, so a change of stop words shows no effect here.
-    """
-    return _compare_winners(best_matches(prepared, config), best_matches(prepared, revised))
+    """The GI stores whose match would be gained, lost, switched or rescored under a ``revised`` rule."""
+    return _compare_winners(best_matches(prepared, config), best_matches(prepared.under_rule(revised), revised))
 
 
 def revised_cleaning_impact(prepared: Prepared, config: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
     """The GI stores whose match would be gained, lost, switched or rescored under ``fold_name``."""
     refolding = [partial(materialize, _refolded(stores, config)) for stores in prepared]
-    revised = contending_pairs(*in_parallel(prepared.gi.sparkSession, refolding), config)
     # Ties are broken by the stored hashes, so that only the cleaning can change a winner.
+    tie_breaks = ("generated_id", "stored_hash", "geohash_1200m")
+    revised = contending_pairs(*in_parallel(prepared.gi.sparkSession, refolding), config, tie_breaks=tie_breaks)
     revised = revised.withColumns({f"{side}_name_hash": F.col(f"{side}_stored_hash") for side in ("left", "right")})
     return _compare_winners(best_matches(prepared, config), best_match(revised))
 

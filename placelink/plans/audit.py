@@ -1,20 +1,23 @@
-"""The append-only log of finished builds."""
+"""The append-only log of finished builds, and the registry of the versions that they stored."""
 
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placelink.functions.times import instant
-from placelink.operators.runs import SUCCESS
-from placelink.schemas import AUDIT_LOG
+from placelink.functions.times import as_utc, instant
+from placelink.operators.runs import ROLLED_BACK, SUCCESS, WRITTEN
+from placelink.runtime import in_parallel, local_rows
+from placelink.schemas import AUDIT_LOG, VERSION_EVENTS
+from placelink.sources.table import Version
 from placelink.sources.warehouse import Run, Warehouse
 
 
 def log_run(warehouse: Warehouse, run: Run) -> None:
-    """Records the dimension version that a run has stored, once."""
+    """Logs and registers the dimension version that a run has stored, once."""
     table = warehouse.dimension
     version = table.written_by(run.name)
     if version is None:
@@ -35,7 +38,22 @@ def log_run(warehouse: Warehouse, run: Run) -> None:
         "created_at": instant(completed_at),
     }
     size = table.read(version.number).selectExpr("count(*) AS rows_affected")
-    warehouse.audit_log.append(size.withColumns(entry).select(*AUDIT_LOG.names), run.name)
+    log = partial(warehouse.audit_log.append, size.withColumns(entry).select(*AUDIT_LOG.names), run.name)
+    in_parallel(warehouse.spark, [log, partial(register_event, warehouse, version, WRITTEN, run)])
+
+
+def register_event(warehouse: Warehouse, version: Version, action: str, run: Run) -> None:
+    """Adds to the registry what a run did to a dimension version, once."""
+    invocation_id = None if action == ROLLED_BACK else warehouse.invocation_id(Run.named(version.run))
+    event_id = len(warehouse.registry.versions()) + 1
+    event = (event_id, warehouse.database, version.number, action, invocation_id, as_utc(run.at))
+    warehouse.registry.append(local_rows(warehouse.spark, [event], VERSION_EVENTS), run.name)
+
+
+def logged_runs(warehouse: Warehouse) -> set[str]:
+    """The names of the runs that ``log_run`` has finished with."""
+    logged = {version.run for version in warehouse.audit_log.versions()}
+    return logged.intersection(version.run for version in warehouse.registry.versions())
 
 
 def log_rows(warehouse: Warehouse, run: Run) -> DataFrame:

@@ -10,20 +10,18 @@ from pyspark.sql import functions as F
 
 from placelink.config import DEFAULT_CONFIG, MatchConfig
 from placelink.operators.diagnostics import unmatched_diagnostics
-from placelink.operators.dimension import matched_stores, unify
+from placelink.operators.dimension import matched_stores, unify, unmatched_under_rule
 from placelink.plans.audit import log_run
 from placelink.plans.loading import Mode, load_stores
-from placelink.plans.monitoring import check_tables
+from placelink.plans.monitoring import check_anomalies, check_tables
 from placelink.plans.recovery import refresh_requested
 from placelink.plans.views import DIAGNOSTICS_VIEW, MATCHED_VIEW, register_views
 from placelink.quality.checks import ERROR, PASS, WARN
 from placelink.runtime import materialize
-from placelink.sources.warehouse import DIMENSION, Run, Warehouse
+from placelink.sources.warehouse import DIMENSION, GOLD, Run, Warehouse
 
 SELECTABLE_TABLES = (DIMENSION, MATCHED_VIEW, DIAGNOSTICS_VIEW)
 
-_GOLD = "gold"
-
 
 def build_layers(
     warehouse: Warehouse,
@@ -36,7 +34,8 @@ def build_layers(
     """Loads source-tagged ``stores``, exposes the views, runs all checks and reports on each table.
 
     The load is incremental unless ``full_refresh`` is set or the stored refresh flag asks for one.
-    Failing checks are reported and stop nothing; ``plans.publishing`` is the gate for that.
+    Failing checks are reported and stop nothing; ``plans.publishing`` is the gate for that. The
+    anomaly checks judge the day rather than a table, so they are stored but not counted in the report.
     """
     rebuild = full_refresh or refresh_requested(warehouse, run_at)
     mode = Mode.FULL_REFRESH if rebuild else Mode.INCREMENTAL
@@ -46,9 +45,10 @@ def build_layers(
     # Both the checks and the report read the diagnostics, which should be searched for only once.
     views[DIAGNOSTICS_VIEW] = materialize(views[DIAGNOSTICS_VIEW])
     results = check_tables(warehouse, {DIMENSION: dimension, **views}, run)
+    check_anomalies(warehouse, dimension, views[DIAGNOSTICS_VIEW], run)
 
     built = [(table.name, table.layer, table.read()) for table in (*warehouse.prepared.values(), warehouse.dimension)]
-    built += [(name, _GOLD, rows) for name, rows in views.items()]
+    built += [(name, GOLD, rows) for name, rows in views.items()]
     sizes = (
         rows.selectExpr(f"'{name}' AS table_name", f"'{layer}' AS layer", "count(*) AS row_count")
         for name, layer, rows in built
@@ -65,19 +65,21 @@ def build_table(
 ) -> DataFrame:
     """Builds one of ``SELECTABLE_TABLES`` into ``trial`` from the tables stored in ``upstream``.
 
-    Nothing upstream is rebuilt or written, so a rule change can be tried on production data.
+    Nothing upstream is rebuilt or written, so a rule change, one of stop words too, can be tried on
+    production data. Each rule and state of the upstream tables gets a version of its own.
     """
-    run = Run("trial", run_at)
+    read = (*upstream.prepared.values(), upstream.dimension)
+    run = Run("trial", run_at, config.digest(upstream.root, *(len(table.versions()) for table in read)))
     if name == DIMENSION:
-        table, rows = trial.dimension, unify(upstream.read_prepared(), config)
+        table, rows = trial.dimension, unify(upstream.read_prepared().under_rule(config), config)
     elif name == MATCHED_VIEW:
-        table, rows = trial.table(_GOLD, name), matched_stores(upstream.dimension.read())
+        table, rows = trial.table(GOLD, name), matched_stores(upstream.dimension.read())
     elif name == DIAGNOSTICS_VIEW:
-        table = trial.table(_GOLD, name)
-        rows = unmatched_diagnostics(upstream.dimension.read(), upstream.read_prepared(), config)
+        table, unmatched = trial.table(GOLD, name), unmatched_under_rule(upstream.dimension.read(), config)
+        rows = unmatched_diagnostics(unmatched, upstream.read_prepared().under_rule(config), config)
     else:
         raise ValueError(f"Cannot build {name!r}; choose one of {', '.join(SELECTABLE_TABLES)}")
-    table.replace(rows, run.name)
+    version = table.replace(rows, run.name)
     if name == DIMENSION:
         log_run(trial, run)
-    return table.read()
+    return table.read(version.number)

@@ -4,29 +4,35 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from enum import Enum, IntEnum
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from placelink.config import DEFAULT_CONFIG, MATCHED, MatchConfig
+from placelink.config import DEFAULT_CONFIG, MATCHED, SOURCES, MatchConfig
 from placelink.functions.times import as_utc
 from placelink.operators import changes
 from placelink.operators.dimension import filter_status, high_water_mark, unify, unify_since, without_superseded
 from placelink.operators.history import history_entries
-from placelink.operators.prepare import of_source, prepare_source
+from placelink.operators.narrowing import Cells
+from placelink.operators.prepare import is_cleaned_by, of_source, prepare_source, tag_source
 from placelink.plans.audit import log_run
 from placelink.runtime import in_parallel, materialize
 from placelink.schemas import STORE_LIST
 from placelink.sources.readers import require_columns
-from placelink.sources.sinks import append_new, append_synced, sync_columns
-from placelink.sources.warehouse import Run, Warehouse
+from placelink.sources.sinks import append_synced, new_keys, sync_columns
+from placelink.sources.table import Table
+from placelink.sources.warehouse import Run, Warehouse, standing_runs
 
 logger = logging.getLogger(__name__)
 
 
+class UnfinishedLoadError(RuntimeError):
+    """A load has stored prepared rows, but not yet the dimension."""
+
+
 class Mode(Enum):
     """How a load treats what is already stored. On an empty warehouse all modes build everything.
 
@@ -49,11 +55,14 @@ class Step(IntEnum):
     LOG = 3
 
 
-class Night(NamedTuple):
-    """The source-tagged stores that one nightly load takes, and its run time."""
+@dataclass(frozen=True)
+class Night:
+    """The source-tagged stores that one nightly load takes, and its other arguments to ``load_stores``."""
 
     stores: DataFrame
     at: datetime
+    changed: Cells | None = None
+    variant: str = ""
 
 
 def load_stores(
@@ -64,16 +73,21 @@ def load_stores(
     config: MatchConfig = DEFAULT_CONFIG,
     keep_history: bool = False,
     stop_after: Step = Step.LOG,
+    changed: Cells | None = None,
+    variant: str = "",
 ) -> Run:
     """Brings the prepared tables and the dimension up to date with source-tagged ``stores``.
 
     Each step starts from stored tables alone, so a load that failed, or was told to ``stop_after``
     a step, is finished by calling it again with the same ``run_at``. Run times must rise from load
     to load. With ``keep_history``, every version of a store is added to the history table.
+
+    A caller that knows in which cells the lists have ``changed`` since the last load spares an
+    incremental one all others. ``variant`` tells apart loads of the same night from different inputs.
     """
     require_columns(stores, ["source", *STORE_LIST.names], "The store list")
-    run = Run(mode.value, run_at)
-    _store_prepared(warehouse, stores, run, mode, config)
+    run = Run(mode.value, run_at, variant)
+    _store_prepared(warehouse, stores, run, mode, config, changed)
     if stop_after >= Step.UNIFY:
         _store_dimension(warehouse, run, mode, config, keep_history)
     if stop_after >= Step.LOG:
@@ -89,10 +103,38 @@ def load_nights(
     keep_history: bool = False,
 ) -> None:
     """Catches up on several loads in order. While a night is matched, the next is prepared and the last logged."""
-    load = partial(load_stores, warehouse, mode=mode, config=config, keep_history=keep_history)
+
+    def load(night: Night, step: Step) -> None:
+        load_stores(warehouse, night.stores, night.at, mode, config, keep_history, step, night.changed, night.variant)
+
     for turn in range(len(nights) + len(Step) - 1):
         due = [(nights[turn - lag], step) for lag, step in enumerate(Step) if 0 <= turn - lag < len(nights)]
-        in_parallel(warehouse.spark, [partial(load, *night, stop_after=step) for night, step in due])
+        in_parallel(warehouse.spark, [partial(load, night, step) for night, step in due])
+
+
+def load_source(
+    warehouse: Warehouse,
+    listed: DataFrame,
+    source: str,
+    run_at: datetime,
+    mode: Mode = Mode.INCREMENTAL,
+    config: MatchConfig = DEFAULT_CONFIG,
+) -> None:
+    """Brings only one source's prepared table up to date with its list. The next load matches the new rows."""
+    require_columns(listed, STORE_LIST.names, "The store list")
+    stores = tag_source(listed.select(*STORE_LIST.names), source)
+    _store_prepared(warehouse, stores, Run(mode.value, run_at), mode, config, sources=[source])
+
+
+def require_finished_loads(warehouse: Warehouse) -> None:
+    """Raises ``UnfinishedLoadError`` while prepared rows wait to be matched.
+
+    Another job that wrote the dimension now would move its high-water mark past them for good.
+    """
+    for table in warehouse.prepared.values():
+        for run in standing_runs(table)[-1:]:
+            if not warehouse.dimension.written_by(run.name):
+                raise UnfinishedLoadError(f"Run {run.name} has not reached the dimension; finish it or load again")
 
 
 def merge_changes(warehouse: Warehouse, classified: DataFrame, run: Run, keep_history: bool = False) -> None:
@@ -119,33 +161,55 @@ def merge_changes(warehouse: Warehouse, classified: DataFrame, run: Run, keep_hi
 
 def retire_superseded(warehouse: Warehouse, run_at: datetime) -> None:
     """Deletes the single-source rows that incremental loads left behind when their store matched later."""
+    require_finished_loads(warehouse)
     run, stored = Run("retire", run_at), warehouse.dimension.read()
     warehouse.dimension.replace(without_superseded(stored, filter_status(stored, [MATCHED])), run.name)
     log_run(warehouse, run)
 
 
-def _store_prepared(warehouse: Warehouse, stores: DataFrame, run: Run, mode: Mode, config: MatchConfig) -> None:
-    def store(source: str) -> None:
-        table, rows = warehouse.prepared[source], prepare_source(of_source(stores, source), run.at, config)
-        if mode is Mode.INCREMENTAL:
-            append_new(table, rows, ["generated_id"], run.name)
-        else:
-            table.replace(rows, run.name)
-
-    if waiting := [source for source, table in warehouse.prepared.items() if not table.written_by(run.name)]:
+def _store_prepared(
+    warehouse: Warehouse,
+    stores: DataFrame,
+    run: Run,
+    mode: Mode,
+    config: MatchConfig,
+    changed: Cells | None = None,
+    sources: Sequence[str] = SOURCES,
+) -> None:
+    if waiting := [source for source in sources if not warehouse.prepared[source].written_by(run.name)]:
         for table in (*warehouse.prepared.values(), warehouse.dimension):
-            _require_newest(run, mode, [version.run for version in table.versions()])
+            _require_newest(run, mode, table)
+        writes = []
+        for source in waiting:
+            table, listed = warehouse.prepared[source], of_source(stores, source)
+            if mode is not Mode.FULL_REFRESH and table.exists() and not is_cleaned_by(table.schema(), config):
+                raise ValueError(f"{table.name} was cleaned with other stop words; only a full refresh can change them")
+            if mode is Mode.INCREMENTAL and table.exists():
+                write, rows = partial(append_synced, table), _unseen_stores(table, listed, run, config, changed)
+            else:
+                write, rows = table.replace, prepare_source(listed, run.at, config)
+            # Within a file sorted by cell, a scan for a few cells skips the pages of all others.
+            writes.append(partial(write, rows.sortWithinPartitions("geohash_1200m"), run.name))
         logger.info("Run %s prepares %s", run.name, " and ".join(waiting))
-        in_parallel(warehouse.spark, [partial(store, source) for source in waiting])
+        in_parallel(warehouse.spark, writes)
+
+
+def _unseen_stores(table: Table, listed: DataFrame, run: Run, config: MatchConfig, changed: Cells | None) -> DataFrame:
+    stored = table.read()
+    if changed:
+        # Duplicates share their cell and a key names its cell, so the other cells can add nothing but a null key.
+        listed = changed.of_list(listed)
+        stored = changed.of_prepared(stored).union(stored.where("generated_id IS NULL"))
+    return new_keys(prepare_source(listed, run.at, config), stored, ["generated_id"])
 
 
 def _store_dimension(warehouse: Warehouse, run: Run, mode: Mode, config: MatchConfig, keep_history: bool) -> None:
     table = warehouse.dimension
     if not table.written_by(run.name):
-        _require_newest(run, mode, [version.run for version in table.versions()])
+        _require_newest(run, mode, table)
         logger.info("Run %s matches the stores", run.name)
         prepared = warehouse.read_prepared(as_of=run.at)
-        if mode is Mode.FULL_REFRESH or not table.exists():
+        if mode is Mode.FULL_REFRESH or not standing_runs(table):
             table.replace(unify(prepared, config), run.name)
         else:
             stored = table.read()
@@ -164,9 +228,9 @@ def _add_history(warehouse: Warehouse, rows: DataFrame, run: Run) -> None:
     append_synced(warehouse.history, history_entries(rows, run.at), run.name)
 
 
-def _require_newest(run: Run, mode: Mode, stored_runs: Sequence[str]) -> None:
+def _require_newest(run: Run, mode: Mode, table: Table) -> None:
     """An older load would undo newer ones, and an incremental load at the same time would find nothing new."""
     at = as_utc(run.at)
-    for other in (Run.named(name) for name in stored_runs if name != run.name):
-        if other.at > at or other.at == at and mode is Mode.INCREMENTAL:
+    for other in standing_runs(table):
+        if other.name != run.name and (other.at > at or other.at == at and mode is Mode.INCREMENTAL):
             raise ValueError(f"Run {run.name} must be later than the stored run {other.name}")

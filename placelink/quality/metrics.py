@@ -6,6 +6,7 @@ included, works on as many rows as the calendar has days.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from placelink.functions.times import utc_day
 from placelink.operators.aggregates import aggregate_rows, quoted
+from placelink.quality.checks import ERROR, RowCheck
 
 # The aggregate behind each metric. A ``_percent`` metric is its ``_count`` over the day's rows.
 _AGGREGATES = {
@@ -113,6 +115,18 @@ def flag_anomalies(
     )
 
 
+def anomaly_checks(series: Sequence[Series], volume_severity: str) -> list[RowCheck]:
+    """Checks on the rows of ``flag_anomalies``: one for each volume, and one for all other series of each column."""
+    watched = defaultdict(list)
+    for one in series:
+        check = (one.name, volume_severity) if one.metric == "row_count" else (one.column, ERROR)
+        watched[check].append(quoted(one.name))
+    return [
+        RowCheck(f"anomaly:{subject}", f"is_anomaly AND series IN ({', '.join(names)})", severity)
+        for (subject, severity), names in watched.items()
+    ]
+
+
 def _per_day(df: DataFrame, series: Sequence[Series], by: Sequence[str], time: str) -> DataFrame:
     """One point per series and day with rows: its raw ``figure``, and the ``rows`` behind it."""
     types = dict(df.dtypes)

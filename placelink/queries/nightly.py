@@ -49,10 +49,10 @@ def feed_lateness(spark: SparkSession, folder: str) -> DataFrame:
 def pending_deletions(spark: SparkSession, folder: str) -> DataFrame:
     """The stores that the dimension still serves although their source has since asked to delete them.
 
-    No load removes a store on request, so someone has to decide on these.
+    The dimension is the one after all nightly loads. None removes a store on request, so someone has to decide.
     """
     inputs = Inputs(spark, folder)
-    return feed.pending_deletions(inputs.dimension(), inputs.feed)
+    return feed.pending_deletions(inputs.all_loads().dimension.read(), inputs.feed)
 
 
 def append_prepared_stores(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +63,7 @@ def append_prepared_stores(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     warehouse = inputs.empty_warehouse()
     for night in inputs.nights():
-        load_stores(warehouse, *night, stop_after=Step.PREPARE)
+        load_stores(warehouse, night.stores, night.at, stop_after=Step.PREPARE, changed=night.changed)
     return warehouse.read_prepared().together()
 
 
@@ -93,8 +93,8 @@ def full_refresh_drift(spark: SparkSession, folder: str) -> DataFrame:
     """
     inputs = Inputs(spark, folder)
     warehouse = inputs.all_loads()
-    before = warehouse.dimension.read()
-    load_stores(warehouse, *inputs.last_night(), Mode.FULL_REFRESH)
+    before, night = warehouse.dimension.read(), inputs.last_night()
+    load_stores(warehouse, night.stores, night.at, Mode.FULL_REFRESH)
     return changes.dimension_drift(before, warehouse.dimension.read())
 
 
@@ -108,12 +108,12 @@ def resume_stopped_run(spark: SparkSession, folder: str) -> DataFrame:
     runs = []
     for number, night in enumerate(nights):
         if number == 1:
-            load_stores(warehouse, *night, stop_after=Step.PREPARE)
+            load_stores(warehouse, night.stores, night.at, stop_after=Step.PREPARE)
             warehouse = Warehouse(spark, warehouse.root)
         if number == len(nights) - 1:
-            load_stores(warehouse, *night, stop_after=Step.UNIFY)
+            load_stores(warehouse, night.stores, night.at, stop_after=Step.UNIFY)
             warehouse = Warehouse(spark, warehouse.root)
-        runs.append(load_stores(warehouse, *night))
+        runs.append(load_stores(warehouse, night.stores, night.at))
     return reduce(DataFrame.union, (_stored_sizes(warehouse, number, run) for number, run in enumerate(runs)))
 
 
@@ -174,7 +174,7 @@ def stable_store_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _built(night: Night) -> DataFrame:
-    return materialize(unify(prepare_lists(*night)))
+    return materialize(unify(prepare_lists(night.stores, night.at)))
 
 
 def _history_entries(inputs: Inputs) -> DataFrame:

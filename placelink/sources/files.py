@@ -3,17 +3,13 @@
 from __future__ import annotations
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-# Below this a shuffle costs more than it saves. Above this per core, the scan's own splits fill the cluster.
-_SMALL_BYTES, _SPLIT_BYTES = 8 * 2**20, 128 * 2**20
 
-
-def matching_files(spark: SparkSession, pattern: str) -> dict[str, int]:
-    """The size in bytes of each file, but not folder, that matches a glob pattern."""
+def matching_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The files, but not folders, that match a glob pattern."""
     path, filesystem = _hadoop_path(spark, pattern)
-    found = filesystem.globStatus(path)
-    return {status.getPath().toString(): status.getLen() for status in found or () if status.isFile()}
+    return [status.getPath().toString() for status in filesystem.globStatus(path) or () if status.isFile()]
 
 
 def qualified_uri(spark: SparkSession, location: str) -> str:
@@ -22,20 +18,6 @@ def qualified_uri(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toUri().toASCIIString()
 
 
-def spread_over_cores(df: DataFrame, *columns: str) -> DataFrame:
-    """Repartitions the rows of a few mid-sized files ahead of costly work, and leaves all others as they are.
-
-    A Parquet row group cannot be split, so an export in one file would otherwise occupy a single core.
-    """
-    spark = df.sparkSession
-    # The list stays in the JVM until it is known to be short.
-    files, cores = df._jdf.inputFiles(), spark.sparkContext.defaultParallelism
-    if len(files) >= cores:
-        return df
-    size = sum(size for path in files for size in matching_files(spark, path).values())
-    return df.repartition(cores, *columns) if _SMALL_BYTES < size < cores * _SPLIT_BYTES else df
-
-
 def _hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path, path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())

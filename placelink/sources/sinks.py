@@ -45,7 +45,7 @@ def append_synced(table: Table, rows: DataFrame, run: str) -> None:
     """Appends rows. If their columns differ from the stored ones, the table is rewritten to follow."""
     if table.exists() and any(changes := column_changes(table.schema(), rows.schema)):
         logger.info("Changing the columns of %s: %s", table.path, changes)
-        table.replace(sync_columns(table.read(), rows.schema).unionByName(rows), run)
+        table.replace(rows.unionByName(sync_columns(table.read(), rows.schema)), run)
     else:
         table.append(rows, run)
 

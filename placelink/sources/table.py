@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from placelink.sources.files import matching_files
 
-_REPLACE, _APPEND = "replace", "append"
+_REPLACE, _APPEND, _ASIDE = "replace", "append", "aside"
 
 
 @dataclass(frozen=True)
@@ -18,10 +18,20 @@ class Version:
     """One finished write: all rows of the table if it ``replaces``, else the rows that it added."""
 
     number: int
-    replaces: bool
+    kind: str
     run: str
     path: str
 
+    @property
+    def replaces(self) -> bool:
+        """Whether the write is a whole version by itself."""
+        return self.kind != _APPEND
+
+    @property
+    def is_aside(self) -> bool:
+        """Whether later writes ignore this one."""
+        return self.kind == _ASIDE
+
 
 class Table:
     """A folder of numbered Spark writes.
@@ -45,7 +55,7 @@ class Table:
         for marker in matching_files(self.spark, f"{self.path}/*/_SUCCESS"):
             folder = marker.split("/")[-2]
             number, kind, _attempt, run = folder.split("_", 3)
-            versions.append(Version(int(number), kind == _REPLACE, run, f"{self.path}/{folder}"))
+            versions.append(Version(int(number), kind, run, f"{self.path}/{folder}"))
         if len({version.number for version in versions}) < len(versions):
             raise RuntimeError(f"Two jobs have written {self.path} at the same time")
         return sorted(versions, key=lambda version: version.number)
@@ -57,13 +67,14 @@ class Table:
     def writes_in(self, number: int | None = None) -> list[Version]:
         """The writes that make up a version, by default the newest: a whole one and the appends since."""
         versions = [version for version in self.versions() if number is None or version.number <= number]
+        versions = [version for version in versions if not version.is_aside or version.number == number]
         if not versions or number not in (None, versions[-1].number):
             raise FileNotFoundError(f"{self.path} has no version {number or ''}".rstrip())
         return versions[max(index for index, version in enumerate(versions) if version.replaces) :]
 
     def exists(self) -> bool:
-        """Whether anything was ever stored."""
-        return bool(self.versions())
+        """Whether there is a version to continue from."""
+        return not all(version.is_aside for version in self.versions())
 
     def written_by(self, run: str) -> Version | None:
         """The version that a run has stored, if any."""
@@ -93,6 +104,10 @@ class Table:
             raise ValueError(f"The rows appended to {self.path} must have its columns and types")
         return self._write(rows, run, _APPEND)
 
+    def put_aside(self, rows: DataFrame, run: str) -> Version:
+        """Stores a version that is read only by its number, unless the run has already written."""
+        return self._write(rows, run, _ASIDE)
+
     def _schema_of(self, version: Version) -> StructType:
         if version not in self._schemas:
             self._schemas[version] = self.spark.read.parquet(version.path).schema
@@ -105,7 +120,7 @@ class Table:
         number = versions[-1].number + 1 if versions else 1
         # A retry gets a folder of its own, beside whatever the failed attempt left behind.
         folder = f"{number:06d}_{kind}_{uuid.uuid4().hex[:8]}_{run}"
-        version = Version(number, kind == _REPLACE, run, f"{self.path}/{folder}")
+        version = Version(number, kind, run, f"{self.path}/{folder}")
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(version.path)
         self._schemas[version] = rows.schema
         return version

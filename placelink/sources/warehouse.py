@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, field
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import SparkSession
 
@@ -14,32 +14,36 @@ from placelink.operators.prepare import Prepared
 from placelink.sources.table import Table
 
 DIMENSION = "stores_unified"
+GOLD = "gold"
 
 _RUN_TIME_FORMAT = "%Y%m%dT%H%M%S%f"
+_REWIND = "rewind"
 
 
 @dataclass(frozen=True)
 class Run:
     """One execution of a job.
 
-    A run is identified by its job and its logical time ``at``. Starting it again finishes what it
-    left undone and repeats nothing.
+    A run is identified by its job, its logical time ``at`` and, where the same job may run for the same
+    time on other inputs, a ``variant``. Starting it again finishes what it left undone and repeats nothing.
     """
 
     job: str
     at: datetime
+    variant: str = ""
     started_at: datetime = field(default_factory=lambda: datetime.now(timezone.utc), compare=False)
 
     @property
     def name(self) -> str:
         """The label of the table versions that this run writes."""
-        return f"{as_utc(self.at):{_RUN_TIME_FORMAT}}-{self.job}"
+        return f"{as_utc(self.at):{_RUN_TIME_FORMAT}}-{self.job}{self.variant and '.'}{self.variant}"
 
     @classmethod
     def named(cls, name: str) -> Run:
         """The run behind a version's label."""
-        at, _, job = name.partition("-")
-        return cls(job, as_utc(datetime.strptime(at, _RUN_TIME_FORMAT)))
+        at, _, rest = name.partition("-")
+        job, _, variant = rest.partition(".")
+        return cls(job, as_utc(datetime.strptime(at, _RUN_TIME_FORMAT)), variant)
 
 
 class Warehouse:
@@ -82,6 +86,21 @@ class Warehouse:
         return str(uuid.uuid5(uuid.NAMESPACE_URL, f"{self.root}/{run.name}"))
 
 
+def standing_runs(table: Table) -> list[Run]:
+    """The runs that have led to the current rows of a prepared table or the dimension, oldest first."""
+    runs = []
+    for run in (Run.named(version.run) for version in table.versions() if not version.is_aside):
+        runs = [earlier for earlier in runs if earlier.at <= run.at] if run.job == _REWIND else [*runs, run]
+    return runs
+
+
+def rewind(table: Table, moment: datetime, variant: str) -> None:
+    """Makes the rows from just before a moment the current ones. The versions since stay readable."""
+    run = Run(_REWIND, as_utc(moment) - timedelta(microseconds=1), variant)
+    earlier = [other.name for other in standing_runs(table) if other.at <= run.at]
+    table.replace(table.read(table.written_by(earlier[-1]).number) if earlier else table.read().limit(0), run.name)
+
+
 def _version_at(table: Table, moment: datetime) -> int:
     numbers = [version.number for version in table.versions() if Run.named(version.run).at <= as_utc(moment)]
     if not numbers:

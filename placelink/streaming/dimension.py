@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from datetime import datetime, timedelta
-from typing import NamedTuple
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelink.config import DEFAULT_CONFIG, MatchConfig
 from placelink.operators.feed import invalid_deliveries, valid_deliveries
+from placelink.plans.audit import logged_runs
 from placelink.plans.loading import Mode, Night, load_nights
-from placelink.runtime import local_rows
-from placelink.sources.warehouse import Run, Warehouse
+from placelink.sources.warehouse import Run, Warehouse, rewind, standing_runs
 from placelink.streaming.inbox import consume_deliveries, inbox_of
 
+logger = logging.getLogger(__name__)
+
 _JOB = "unify"
 
+# A load is named after the last micro-batch that added to its night or to an earlier one.
+_VARIANT_PREFIX = "inbox"
+
 
 def stream_unify(
     warehouse: Warehouse,
@@ -27,59 +34,48 @@ def stream_unify(
 ) -> None:
     """Runs one incremental load per nightly batch of the feed; the n-th has the time ``start_at`` + n days.
 
-    A night may span many micro-batches, and is loaded once a later night has begun. The newest is
-    loaded when the stream is drained, unless ``keep_open`` says that more of it is still to come.
-    Deliveries that turn up after their night was loaded join the next one.
+    All that has arrived goes to the inbox first, and each load takes exactly its own batch from there, so
+    neither the order of the files nor how they are cut into micro-batches and calls matters. If a delivery
+    turns up after its night was loaded, the tables return to their state before that night and the nights
+    since are loaded again. ``keep_open`` spares that for a newest night of which more is known to come.
     """
-    loader = _NightLoader(warehouse, start_at, config)
 
     def receive(arrivals: DataFrame, run: str) -> None:
         warehouse.quarantine("invalid_arrivals").append(invalid_deliveries(arrivals), run)
-        loader.catch_up(include_newest=False)
 
     consume_deliveries(warehouse, _JOB, feed, receive)
-    loader.catch_up(include_newest=not keep_open)
-
-
-class _Cut(NamedTuple):
-    """How much of the inbox a load and those before it cover."""
-
-    batch_no: int
-    micro_batch: int
-
-    def covers(self) -> Column:
-        return (F.col("batch_no") <= self.batch_no) & (F.col("micro_batch") <= self.micro_batch)
-
-
-class _NightLoader:
-    """Cuts the inbox into loads. A cut is stored before its load runs, so a restart repeats it exactly."""
-
-    def __init__(self, warehouse: Warehouse, start_at: datetime, config: MatchConfig) -> None:
-        self.warehouse, self.start_at, self.config = warehouse, start_at, config
-        self.inbox, self.ledger = inbox_of(warehouse, _JOB), warehouse.table("etl", "stream_loads")
-        # The ledger has one row per night.
-        self.cuts = sorted(_Cut(*row) for row in self.ledger.read().collect()) if self.ledger.exists() else []
-
-    def catch_up(self, include_newest: bool) -> None:
-        if self.inbox.exists():
-            self._cut_waiting_nights(include_newest)
-            logged = {version.run for version in self.warehouse.audit_log.versions()}
-            runs = [Run(Mode.INCREMENTAL.value, self.start_at + timedelta(days=n + 1)) for n in range(len(self.cuts))]
-            nights = [Night(self._deliveries(n), run.at) for n, run in enumerate(runs) if run.name not in logged]
-            load_nights(self.warehouse, nights, config=self.config)
-
-    def _cut_waiting_nights(self, include_newest: bool) -> None:
-        waiting = self.inbox.read()
-        if self.cuts:
-            waiting = waiting.where(~self.cuts[-1].covers())
-        arrived = dict(waiting.groupBy("batch_no").agg(F.max("micro_batch")).collect())
-        nights = sorted(night for night in arrived if not self.cuts or night > self.cuts[-1].batch_no)
-        micro_batch = max([*arrived.values(), *(cut.micro_batch for cut in self.cuts)], default=0)
-        if cuts := [_Cut(night, micro_batch) for night in (nights if include_newest else nights[:-1])]:
-            entries = local_rows(self.warehouse.spark, cuts, "batch_no int, micro_batch long")
-            self.ledger.append(entries, f"after-load-{len(self.cuts)}")
-            self.cuts += cuts
-
-    def _deliveries(self, index: int) -> DataFrame:
-        rows = valid_deliveries(self.inbox.read()).where(self.cuts[index].covers())
-        return rows.where(~self.cuts[index - 1].covers()) if index else rows
+    nights = _nights_in_inbox(warehouse, start_at)
+    _undo_outdated_loads(warehouse, nights)
+    done = logged_runs(warehouse)
+    due = nights[:-1] if keep_open else nights
+    load_nights(warehouse, [night for night in due if _run_of(night).name not in done], config=config)
+
+
+def _nights_in_inbox(warehouse: Warehouse, start_at: datetime) -> list[Night]:
+    inbox = inbox_of(warehouse, _JOB)
+    if not inbox.exists():
+        return []
+    deliveries = inbox.read()
+    # One row per night.
+    batches = deliveries.groupBy("batch_no").agg(F.max("micro_batch").alias("last")).orderBy("batch_no").collect()
+    return [
+        Night(
+            valid_deliveries(deliveries).where(F.col("batch_no").eqNullSafe(batch.batch_no)),
+            start_at + timedelta(days=number),
+            variant=f"{_VARIANT_PREFIX}{last}",
+        )
+        for number, (batch, last) in enumerate(zip(batches, accumulate((batch.last for batch in batches), max)), 1)
+    ]
+
+
+def _undo_outdated_loads(warehouse: Warehouse, nights: Sequence[Night]) -> None:
+    current = {_run_of(night).name for night in nights}
+    for table in (*warehouse.prepared.values(), warehouse.dimension):
+        loads = (run for run in standing_runs(table) if run.variant.startswith(_VARIANT_PREFIX))
+        if outdated := [run.at for run in loads if run.name not in current]:
+            logger.warning("Late deliveries undo everything written to %s since %s", table.name, outdated[0])
+            rewind(table, outdated[0], nights[-1].variant)
+
+
+def _run_of(night: Night) -> Run:
+    return Run(Mode.INCREMENTAL.value, night.at, night.variant)

@@ -9,8 +9,9 @@ from placelink.config import DEFAULT_CONFIG, GI, TH, MatchConfig
 from placelink.functions.geo import is_usable
 from placelink.functions.times import MICROS_PER_HOUR, hours_between, period_number
 from placelink.operators.feed import valid_deliveries
-from placelink.operators.joins import lookup_join, narrowed_to
+from placelink.operators.joins import lookup_join
 from placelink.operators.matching import best_counterparts
+from placelink.operators.narrowing import within_reach
 from placelink.operators.pairing import PAIRING_COLUMNS, accepted_pairs
 from placelink.operators.prepare import Prepared, comparable, filter_coordinates, of_source, other_source
 from placelink.runtime import materialize
@@ -38,9 +39,7 @@ def look_up(deliveries: DataFrame, prepared: Prepared, config: MatchConfig = DEF
     listing = ["name_hash", "latitude", "longitude", "source"]
     located = materialize(comparable(valid_deliveries(deliveries), config))
     listings = filter_coordinates(located).select("source", *PAIRING_COLUMNS).distinct()
-    known = prepared.together().withColumn("source", other_source())
-    if not config.across_cells:
-        [known] = narrowed_to([known], located, "geohash_1200m")
+    [known] = within_reach([prepared.together().withColumn("source", other_source())], located, config)
     best = best_counterparts(listings, known, listing, "original_id", config, on=["source"])
     outcome = F.when(F.isnotnull("match_score"), "MATCHED").when(is_usable(), "UNMATCHED").otherwise("NO_POSITION")
     return lookup_join(located.select("delivery_id", "id", *listing), best, listing, "left").select(

@@ -18,6 +18,7 @@ from placelink.functions.geo import EARTH_RADIUS_METERS, METERS_PER_DEGREE
 from placelink.queries.inputs import TABLES
 from placelink.queries.plain_sql import expand
 from placelink.runtime import local_rows
+from placelink.sources.warehouse import Warehouse
 
 TAGGED_STORES = "source string, id long, name string, latitude double, longitude double, updated_at timestamp"
 
@@ -86,6 +87,12 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert len(got) == len(wanted)
 
 
+def assert_all_prepared_stores_are_in_the_dimension(warehouse: Warehouse) -> None:
+    """Every prepared key is part of some store id."""
+    parts = {part for (store_id,) in rows_of(warehouse.dimension.read(), "store_id") for part in store_id.split("_")}
+    assert {key for (key,) in rows_of(warehouse.read_prepared().together(), "generated_id")} <= parts
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     columns = [
         column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column

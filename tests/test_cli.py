@@ -23,7 +23,8 @@ def use_the_test_session(spark, monkeypatch):
 def lists(tmp_path):
     for name, rows in (("gi", GI), ("th", TH)):
         (tmp_path / f"{name}.csv").write_text(HEADER + rows)
-    return [f"--gi={tmp_path}/gi.csv", f"--th={tmp_path}/th.csv", "--format=csv", "--text-ids"]
+    splittable = ["--option", "multiLine", "false"]
+    return [f"--gi={tmp_path}/gi.csv", f"--th={tmp_path}/th.csv", "--format=csv", "--text-ids", *splittable]
 
 
 def test_build_recover_publish_and_read(spark, tmp_path, lists):
@@ -43,6 +44,7 @@ def test_build_recover_publish_and_read(spark, tmp_path, lists):
 
 def test_merge_retire_and_monitor(spark, tmp_path, lists):
     root = f"--root={tmp_path}/main"
+    assert main(["prepare", "GI", f"{tmp_path}/gi.csv", *lists[2:], root, "--run-at=2024-03-31"]) == 0
     assert main(["merge", *lists, root, "--run-at=2024-04-01"]) == 0
     assert main(["retire", root, "--run-at=2024-04-02"]) == 0
     assert main(["monitor", root]) == 0

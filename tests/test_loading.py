@@ -1,15 +1,19 @@
 """Nightly loads: what each mode changes, and what repeats and failures do not."""
 
+from functools import partial
+
 import pytest
 
+from placelink.config import MatchConfig
 from placelink.operators import changes
 from placelink.operators.history import dimension_history
-from placelink.plans.loading import Mode, Step, load_stores, retire_superseded
+from placelink.plans.loading import Mode, Step, UnfinishedLoadError, load_source, load_stores, retire_superseded
+from placelink.plans.recovery import recover
 from placelink.runtime import local_rows
 from placelink.sources.readers import MissingColumnsError
 from placelink.sources.table import Table
 from placelink.sources.warehouse import Warehouse
-from tests.support import day, rows_of, store_lists
+from tests.support import assert_all_prepared_stores_are_in_the_dimension, day, rows_of, store_lists
 
 BAKERY, FLORIST = (48.8566, 2.3522), (45.764, 4.8357)
 
@@ -83,6 +87,38 @@ def test_a_load_that_is_not_the_newest_or_lacks_a_column_writes_nothing(warehous
     assert [len(table.versions()) for table in warehouse.prepared.values()] == [1, 1]
 
 
+def test_no_job_moves_the_mark_past_the_rows_of_a_stopped_load(warehouse, first_night, second_night):
+    load_stores(warehouse, first_night, day(1))
+    load_source(warehouse, second_night.where("source = 'TH'"), "TH", day(2))
+    assert [len(table.versions()) for table in warehouse.prepared.values()] == [1, 2]
+    for job in (recover, retire_superseded):
+        with pytest.raises(UnfinishedLoadError):
+            job(warehouse, day(2, 12))
+    load_stores(warehouse, second_night, day(3))
+    assert_all_prepared_stores_are_in_the_dimension(warehouse)
+
+
+def test_only_a_full_refresh_may_change_the_stop_words(spark, warehouse, first_night):
+    load_stores(warehouse, first_night, day(1), stop_after=Step.PREPARE)
+    revised = MatchConfig(stop_words=("ETS",))
+    load = partial(load_stores, Warehouse(spark, warehouse.root), first_night, config=revised, stop_after=Step.PREPARE)
+    for mode in (Mode.INCREMENTAL, Mode.MERGE):
+        with pytest.raises(ValueError, match="other stop words"):
+            load(day(2), mode)
+    load(day(2), Mode.FULL_REFRESH)
+    load(day(3), Mode.INCREMENTAL)
+
+
+def test_a_merge_quarantines_ambiguous_keys_and_leaves_earlier_log_rows_alone(spark, warehouse):
+    without_ids = store_lists(spark, [(None, "Fournil", *BAKERY), (None, "Fleurs", *FLORIST)], [])
+    load_stores(warehouse, without_ids, day(1))
+    [first_entry] = rows_of(warehouse.audit_log.read())
+    load_stores(warehouse, without_ids, day(2), Mode.MERGE)
+    assert rows_of(warehouse.quarantine("ambiguous_keys").read(), "store_name") == [("Fleurs",), ("Fournil",)]
+    entries = rows_of(warehouse.audit_log.read())
+    assert len(entries) == 2 and first_entry in entries
+
+
 def test_changes_are_labelled_and_merged_into_the_listed_columns_only(spark):
     schema = """store_id string, match_score double, record_status string, store_name string, latitude double,
         longitude double, note string, updated_at timestamp, change_type string, previous_updated_at timestamp"""

@@ -90,13 +90,18 @@ def test_a_store_without_candidates_is_reported_as_isolated(dimension, prepared)
     assert rows_of(diagnostics.isolated_stores(dimension, prepared), "store_name") == [("Seul",)]
 
 
-@pytest.mark.parametrize("config", [MatchConfig(), MatchConfig(threshold=45)], ids=["tiers only", "name alone"])
-def test_shortcuts_in_a_crowded_cell_change_no_winner(spark, config, monkeypatch):
+@pytest.mark.parametrize(
+    ("config", "first_word"),
+    [(MatchConfig(), ""), (MatchConfig(), "Boulangerie "), (MatchConfig(threshold=45), "")],
+    ids=["tiers only", "shared first word", "name alone"],
+)
+def test_shortcuts_in_a_crowded_cell_change_no_winner(spark, config, first_word, monkeypatch):
     monkeypatch.setattr(pairing, "Tiles", partial(Tiles, max_pairs=400))
     rng = Random(6)
 
     def crowd():
-        names = ["".join(rng.choices("ABCD", k=rng.randrange(6))) for _ in range(150)]
+        names = [first_word + "".join(rng.choices("ABCD", k=rng.randrange(6 + len(first_word)))) for _ in range(149)]
+        names.append(None)
         ids = [rng.choice([None, 7, number, number]) for number in range(150)]
         return [(key, name, north_of(47.912, rng.choice([0, 0, 70, 140])), 0.1219) for key, name in zip(ids, names)]
 
@@ -104,6 +109,7 @@ def test_shortcuts_in_a_crowded_cell_change_no_winner(spark, config, monkeypatch
     all_pairs = pairing.score_pairs(pairing.block_join(*prepared), config)
     expected = best_match(pairing.filter_threshold(all_pairs, config.threshold))
     assert rows_of(best_matches(prepared, config), *expected.columns) == rows_of(expected)
+    assert pairing.contending_pairs(*prepared, config).count() < all_pairs.count() / 15
 
 
 def test_preparation_filters_in_the_scan_and_shuffles_once(spark, data_dir):

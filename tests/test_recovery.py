@@ -2,11 +2,13 @@
 
 import pytest
 
-from placelink.plans import publishing, recovery
+from placelink.config import STOP_WORDS, MatchConfig
+from placelink.plans import publishing, recovery, views
 from placelink.plans.loading import Mode, load_stores, retire_superseded
-from placelink.plans.views import MATCHED_VIEW
+from placelink.plans.views import DIAGNOSTICS_VIEW, MATCHED_VIEW
 from placelink.queries.runs import log_unify_run
-from tests.support import day, rows_of, run_sql, store_lists
+from placelink.sources.warehouse import Warehouse
+from tests.support import assert_all_prepared_stores_are_in_the_dimension, day, rows_of, run_sql, store_lists
 
 
 @pytest.fixture
@@ -28,6 +30,14 @@ def test_recovery_matches_the_separated_pair_once(warehouse, stores, max_share,
     assert not recovery.refresh_requested(warehouse, day(2))
 
 
+@pytest.mark.parametrize("max_share", [1, 0], ids=["targeted", "full refresh"])
+def test_a_new_stop_word_gains_its_match(spark, warehouse, max_share):
+    stores = store_lists(spark, [(1, "Dupont", 45.764, 4.8357)], [(11, "ETABLISSEMENTS Dupont", 45.764, 4.8357)])
+    load_stores(warehouse, stores, day(1))
+    recovery.recover(warehouse, day(2), max_share, revised=MatchConfig(stop_words=(*STOP_WORDS, "ETABLISSEMENTS")))
+    assert rows_of(warehouse.dimension.read(), "gi_original_id", "th_original_id", "match_score") == [(1, 11, 100)]
+
+
 def test_a_raised_flag_holds_until_a_rebuild_answers_it(warehouse, stores):
     load_stores(warehouse, stores, day(1))
     recovery.queue_triggers(warehouse, day(1))
@@ -40,10 +50,16 @@ def test_a_raised_flag_holds_until_a_rebuild_answers_it(warehouse, stores):
     assert rows_of(warehouse.triggers.read(), "created_at") == [(day(1),)] * 2
 
 
-def test_readers_see_only_passing_versions(spark, warehouse, stores):
+def test_readers_see_only_passing_versions_and_start_no_search(spark, warehouse, stores, monkeypatch):
     def served():
-        return publishing.serve(warehouse), spark.table(MATCHED_VIEW).count()
+        active = publishing.serve(warehouse)
+        publishing.share(warehouse)
+        elsewhere = spark.newSession().table(f"{warehouse.database}.{MATCHED_VIEW}")
+        assert rows_of(elsewhere) == rows_of(spark.table(MATCHED_VIEW))
+        return active, elsewhere.count()
 
+    for module in (views, publishing):
+        monkeypatch.delattr(module, "unmatched_diagnostics")
     load_stores(warehouse, stores, day(1))
     assert publishing.publish(warehouse, day(1)) == (1, 4, 1)
     assert served() == (None, 0)
@@ -51,7 +67,7 @@ def test_readers_see_only_passing_versions(spark, warehouse, stores):
     for at in (day(2), day(3)):
         publishing.write_version(warehouse, warehouse.dimension.read(), at, screen=True)
         publishing.publish(warehouse, at)
-    assert rows_of(warehouse.quarantine("screened_stores").read(), "defect") == [("MARKED_FOR_DELETION",)]
+    assert rows_of(warehouse.quarantine("screened_stores").read(), "defect") == [("MARKED_FOR_DELETION",)] * 2
     assert publishing.standing(warehouse) == (3, 2)
 
     for at in (day(4), day(5)):
@@ -59,6 +75,28 @@ def test_readers_see_only_passing_versions(spark, warehouse, stores):
     assert served() == (2, 1)
 
 
+def test_a_screened_store_stays_loaded_and_is_served_once_it_is_mended(spark, tmp_path):
+    def lists(name):
+        return store_lists(spark, [(1, "Cave", 45.1, 2.1), (2, name, 45.2, 2.1)], [(11, "Cave", 45.1, 2.1), florist])
+
+    def publish_screened(at):
+        publishing.write_version(warehouse, warehouse.dimension.read(), at, screen=True)
+        publishing.publish(warehouse, at)
+
+    warehouse, florist = Warehouse(spark, str(tmp_path), database="screened"), (12, "Fleurs", 45.2, 2.1)
+    load_stores(warehouse, lists("TO DELETE"), day(1))
+    publish_screened(day(1, 12))
+    publishing.share(warehouse, diagnostics=True)
+    load_stores(warehouse, lists("Tabac"), day(2))
+    assert_all_prepared_stores_are_in_the_dimension(warehouse)
+
+    load_stores(warehouse, lists("Tabac"), day(3), Mode.MERGE)
+    publish_screened(day(3, 12))
+    publishing.share(warehouse)
+    diagnosed = spark.newSession().table(f"screened.{DIAGNOSTICS_VIEW}")
+    assert rows_of(diagnosed, "unmatched_name") == [("Fleurs",), ("Tabac",)]
+
+
 def test_a_build_adds_one_complete_row_to_an_existing_log(spark, made_up_folder):
     [entry] = log_unify_run(spark, str(made_up_folder)).toArrow().to_pylist()
     assert entry.pop("error_message") is None and None not in entry.values()

@@ -8,7 +8,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from placelink.operators import joins
-from placelink.operators.joins import Tiles, lookup_join, narrowed_to
+from placelink.operators.joins import Tiles, lookup_join
+from placelink.operators.prepare import prepare_source
 from placelink.operators.ranking import first_row, number_rows, with_previous
 from placelink.runtime import local_rows
 from tests.support import executed_plan, rows_of
@@ -59,17 +60,18 @@ def test_spark_splits_the_hot_key_of_a_lookup_join(spark, how):
     assert "skew=true" in executed_plan(lookup_join(rows, lookup, ["key"], how))
 
 
-def test_narrowing_keeps_all_rows_when_the_keys_are_too_many(sides, monkeypatch):
-    table, few = sides[0], sides[1].where("key < 3")
-    assert rows_of(narrowed_to([table], few, "key")[0]) == rows_of(table.where("key < 3"))
-    monkeypatch.setattr(joins, "BROADCAST_KEYS", 2)
-    assert rows_of(narrowed_to([table], few, "key")[0]) == rows_of(table)
-
-
 def test_first_row_limits_each_group_before_the_shuffle(sides):
     assert ", 1, Partial" in executed_plan(first_row(sides[0], ["key"], ["a"]))
 
 
+def test_copies_of_one_listing_are_dropped_where_they_are_read(spark, tmp_path):
+    store = ["if(id % 3 = 0, 7, id) AS id", "if(id % 3 = 0, 'Cave', sha2(string(id), 512)) AS name"]
+    place = ["'GI' AS source", "48.1D AS latitude", "2.1D AS longitude", "timestamp(NULL) AS updated_at"]
+    spark.range(120_000, numPartitions=1).selectExpr(*store, *place).write.parquet(str(tmp_path / "list"))
+    plan = executed_plan(prepare_source(spark.read.parquet(str(tmp_path / "list")), None).select("original_id"))
+    assert plan.count("Exchange") == 1 and ", 1, Partial" in plan.partition("Exchange")[2]
+
+
 def test_numbering_and_previous_rows_span_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)

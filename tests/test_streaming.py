@@ -2,9 +2,11 @@
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from placelink.operators.prepare import tag_source
 from placelink.plans.loading import load_stores
@@ -36,13 +38,13 @@ def feed(spark, folder, tmp_path):
     return read_stream(spark, str(inbox), STORE_FEED, files_per_batch=1)
 
 
-def fail_after_second_write(monkeypatch, table_name):
-    """Makes a job die once, with a table written but its micro-batch not yet committed."""
+def fail_after_write(monkeypatch, table_name, number):
+    """Makes a job die once, with a table written but its step not yet recorded as done."""
     write, failures = Table._write, []
 
     def write_then_fail(table, *arguments):
         version = write(table, *arguments)
-        if (table.name, version.number) == (table_name, 2) and not failures:
+        if (table.name, version.number) == (table_name, number) and not failures:
             failures.append(version)
             raise ConnectionError("lost after writing")
         return version
@@ -73,26 +75,65 @@ JOBS = {
 @pytest.mark.parametrize("name", JOBS)
 def test_a_failed_stream_resumes_to_the_batch_result(spark, warehouse, feed, folder, name, monkeypatch):
     (table_name, job), inputs = JOBS[name], Inputs(spark, folder)
-    fail_after_second_write(monkeypatch, table_name)
-    with pytest.raises(StreamingQueryException, match="lost after writing"):
+    fail_after_write(monkeypatch, table_name, 2)
+    with pytest.raises((StreamingQueryException, ConnectionError), match="lost after writing"):
         job(warehouse, feed, inputs)
     result = job(Warehouse(spark, warehouse.root), feed, inputs)
     assert_same_rows(result.read().toArrow(), run_sql(statement(name), folder))
 
 
-def test_an_open_night_waits_and_a_straggler_joins_the_next(spark, warehouse, tmp_path):
-    def arrive(*deliveries, keep_open=False):
-        rows = [(number, night, "GI", number, name, 48.1, 2.1, None) for number, night, name in deliveries]
-        local_rows(spark, rows, STORE_FEED).write.mode("append").parquet(str(tmp_path / "feed"))
-        feed = read_stream(spark, str(tmp_path / "feed"), STORE_FEED)
-        dimension.stream_unify(warehouse, feed, day(1), keep_open=keep_open)
+def deliver(folder, *deliveries):
+    """Adds a file of ``(delivery_id, batch_no, source, name)`` to a feed. All stores are on one spot."""
+    folder.mkdir(exist_ok=True)
+    number = len(list(folder.iterdir())) + 1
+    rows = [(key, night, source, key, name, 48.1, 2.1, None) for key, night, source, name in deliveries]
+    records = [dict(zip(STORE_FEED.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(STORE_FEED)), folder / f"{number}.parquet")
+    os.utime(folder / f"{number}.parquet", (number, number))
 
-    arrive((1, 1, "Cave"), keep_open=True)
-    assert not warehouse.dimension.exists()
-    arrive((2, 1, "Cave"))
-    arrive((3, 1, "Fournil"), (4, 2, "Fleurs"))
-    loaded = rows_of(warehouse.dimension.read(), "gi_original_id", "updated_at")
-    assert loaded == [(2, day(2)), (3, day(3)), (4, day(3))]
+
+def load_feed(warehouse, folder, keep_open=False):
+    feed = read_stream(warehouse.spark, str(folder), STORE_FEED, files_per_batch=1)
+    dimension.stream_unify(warehouse, feed, day(1), keep_open=keep_open)
+
+
+# Night 1 is spread over both files, and only its higher id is a store.
+EARLY_FILE = [(1, 1, "GI", "Cave"), (3, 2, "GI", "Fleurs")]
+LATE_FILE = [(2, 1, "GI", "Cave"), (3, 2, "GI", "Fleurs"), (4, 1, "unknown", "Tabac")]
+
+
+def assert_loaded_night_by_night(warehouse):
+    loaded = rows_of(warehouse.dimension.read(), "gi_original_id", "updated_at", "change_type")
+    assert loaded == [(2, day(2), "INITIAL_LOAD"), (3, day(3), "INSERT")]
+    assert rows_of(warehouse.read_prepared().gi, "original_id") == [(2,), (3,)]
+    assert rows_of(warehouse.quarantine("invalid_arrivals").read(), "delivery_id") == [(4,)]
+
+
+def test_a_night_cut_across_files_is_one_load_and_an_open_night_waits(warehouse, tmp_path):
+    deliver(tmp_path / "feed", *EARLY_FILE)
+    deliver(tmp_path / "feed", *LATE_FILE)
+    load_feed(warehouse, tmp_path / "feed", keep_open=True)
+    assert rows_of(warehouse.dimension.read(), "gi_original_id") == [(2,)]
+    load_feed(warehouse, tmp_path / "feed")
+    assert_loaded_night_by_night(warehouse)
+    assert warehouse.audit_log.read().count() == 2
+
+
+def test_a_delivery_after_its_night_replays_it_even_across_a_failure(warehouse, tmp_path, monkeypatch):
+    deliver(tmp_path / "feed", *EARLY_FILE)
+    load_feed(warehouse, tmp_path / "feed")
+    deliver(tmp_path / "feed", *LATE_FILE)
+    fail_after_write(monkeypatch, "gi_prepared", 3)
+    with pytest.raises(ConnectionError):
+        load_feed(warehouse, tmp_path / "feed")
+    load_feed(warehouse, tmp_path / "feed")
+    assert_loaded_night_by_night(warehouse)
+
+    deliver(tmp_path / "feed", (5, 2, "TH", "Fleurs"))
+    for _repeat in range(2):
+        load_feed(warehouse, tmp_path / "feed")
+    assert rows_of(warehouse.dimension.read(), "gi_original_id", "th_original_id") == [(2, None), (3, 5)]
+    assert warehouse.audit_log.read().count() == 5
 
 
 def test_late_rows_shorten_split_and_remove_gaps(spark, warehouse, tmp_path):
