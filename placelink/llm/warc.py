@@ -84,7 +84,7 @@ def write_archives(pages: DataFrame, folder: str, options: WarcOptions = WarcOpt
     """Writes one record per row of ``page_id``, ``url`` and ``html`` in order of id, and returns the manifest.
 
     All executors must reach ``folder`` through PyArrow. A folder with finished archives is refused, and one
-    where a write broke off is completed. Of equal payloads the smallest id is the response.
+    where the same write broke off is completed. Of equal payloads the smallest id is the response.
 
     Null html is an empty payload, a page without a URL gets a URN, and other columns are ignored. A page
     without an id comes first and is a response. A repeated row is written again, under a new record id.
@@ -224,6 +224,7 @@ def _info_record(name: str, options: WarcOptions) -> bytes:
 def _write_files(folder: str, shard: int, records: Iterator[bytes], options: WarcOptions) -> Iterator[dict]:
     """Writes each record as a gzip member of its own, and gives each finished file's row of the manifest."""
     filesystem, directory = fs.FileSystem.from_uri(folder)
+    filesystem.create_dir(directory)
     compress = partial(gzip.compress, compresslevel=options.compression_level, mtime=0)
     members = map(compress, records)
     member = next(members, None)
@@ -241,10 +242,21 @@ def _write_files(folder: str, shard: int, records: Iterator[bytes], options: War
                 checksum.update(member)
                 pages += 1
                 member = next(members, None)
-        filesystem.move(temporary, f"{directory}/{name}")
+        _commit(filesystem, temporary, f"{directory}/{name}", checksum.hexdigest())
         yield {"file": name, "shard": shard, "records": pages, "bytes": size, "sha256": checksum.hexdigest()}
 
 
+def _commit(filesystem: fs.FileSystem, temporary: str, final: str, sha256: str) -> None:
+    """Gives a whole file its name. An earlier attempt may have done so already, but nothing is ever overwritten."""
+    if filesystem.get_file_info(final).type == fs.FileType.NotFound:
+        filesystem.move(temporary, final)
+        return
+    filesystem.delete_file(temporary)
+    with filesystem.open_input_stream(final, compression=None) as file:
+        if hashlib.file_digest(file, "sha256").hexdigest() != sha256:
+            raise FileExistsError(f"{final} already holds other records")
+
+
 def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, directory = fs.FileSystem.from_uri(folder)
     for listed in _python_rows(batches):

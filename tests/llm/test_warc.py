@@ -70,6 +70,13 @@ def test_a_failed_write_is_invisible_and_can_be_completed(spark, tmp_path, monke
         write_archives(pages_of(spark, PAGES), folder, SMALL_FILES)
 
 
+def test_a_file_of_the_same_name_with_other_records_is_never_overwritten(spark, tmp_path):
+    (tmp_path / "pages-00000-00000.warc.gz").write_bytes(b"precious")
+    with pytest.raises(PythonException, match="other records"):
+        write_archives(pages_of(spark, PAGES), str(tmp_path), WarcOptions(min_shards=1))
+    assert list(archives_in(tmp_path).values()) == [b"precious"]
+
+
 @pytest.mark.parametrize(
     ("damage", "complaint"),
     [(lambda data: data.replace(b"<p>", b"<q>"), "is damaged"), (lambda data: b"", "the manifest lists 1")],
