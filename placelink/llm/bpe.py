@@ -85,11 +85,12 @@ ORDER BY text
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The bytes of every token, and the pair of tokens from which each longer one is merged."""
+    """The bytes of every token, the pair that merges into it, and which two bytes any merge joins."""
 
     tokens: pa.Table
     merges: pa.Table
     token_of_byte: np.ndarray
+    can_join: np.ndarray
 
     @classmethod
     def read(cls, path: str | Path) -> Vocabulary:
@@ -100,11 +101,16 @@ class Vocabulary:
     @classmethod
     def from_ranks(cls, ranks: dict[bytes, int]) -> Vocabulary:
         """Raises ``ValueError`` unless every longer token is the merge of two earlier ones, as BPE makes them."""
-        merges = np.array([(*_halves(piece, ranks), rank) for piece, rank in ranks.items() if len(piece) > 1], np.int32)
+        halves = [_halves(piece, ranks) for piece in ranks if len(piece) > 1]
+        merges = np.array([(ranks[left], ranks[right], ranks[left + right]) for left, right in halves], np.int32)
+        can_join = np.zeros((256, 256), bool)
+        for left, right in halves:
+            can_join[left[-1], right[0]] = True
         return cls(
             tokens=pa.table({"token": pa.array(ranks.values(), pa.uint32()), "piece": list(ranks)}),
             merges=pa.table(list(merges.reshape(-1, 3).T), names=["token", "next_token", "rank"]),
             token_of_byte=np.array([ranks[bytes([byte])] for byte in range(256)], np.int32),
+            can_join=can_join,
         )
 
 
@@ -168,10 +174,11 @@ class _Codec:
     def _merge(self, words: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(words)
         tokens = self._vocabulary.token_of_byte[data]
-        ends_word = np.zeros(len(data), bool)
+        # Where no merge can join two bytes, what lies on either side is as good as a word of its own.
+        ends_word = ~self._vocabulary.can_join[data, np.roll(data, -1)]
         ends_word[offsets[1:] - 1] = True
         symbols = {
-            "word": run_numbers(offsets),
+            "word": np.cumsum(np.roll(ends_word, 1), dtype=np.int32),
             "start": np.arange(len(data), dtype=np.int32),
             "token": tokens,
             "next_token": pa.array(np.roll(tokens, -1), mask=ends_word),
@@ -205,7 +212,7 @@ def _round_trip_slices(vocabulary: Vocabulary, words: Pretokenizer, slices: Iter
         yield pa.StructArray.from_arrays([token_ids, codec.decode(token_ids)], ["token_ids", "decoded"])
 
 
-def _halves(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, int]:
+def _halves(piece: bytes, ranks: dict[bytes, int]) -> tuple[bytes, bytes]:
     """The two tokens that merge into ``piece``, which a rank file leaves unsaid."""
     own_rank = ranks[piece]
     parts = [piece[at : at + 1] for at in range(len(piece))]
@@ -215,4 +222,4 @@ def _halves(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, int]:
         if pair_ranks[at] >= own_rank:
             raise ValueError(f"The token {piece!r} is not the merge of two earlier tokens")
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
-    return ranks[parts[0]], ranks[parts[1]]
+    return parts[0], parts[1]

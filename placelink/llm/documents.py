@@ -11,7 +11,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 def whole_text(column: str) -> Column:
     """The text to work on: null counts as empty, and bytes that are not UTF-8 become U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
 def word_count(column: str) -> Column:

@@ -4,6 +4,7 @@ import base64
 from hashlib import sha256
 from itertools import pairwise
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -67,7 +68,8 @@ def test_words_are_the_matches_of_the_split_pattern(texts):
 def test_ids_equal_the_library_even_when_words_are_forgotten(spark, vocabulary, packed_ids, monkeypatch):
     monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 100)
     runs = [lead + unit * times for lead in ("", " ", "x") for unit in "a e . ab 0 漢".split() for times in range(40)]
-    encoded = bpe.encode_texts(documents(spark, [*random_texts(5000), *runs]).coalesce(1), vocabulary)
+    endless_word = "".join(Random(2).choices(ascii_lowercase, k=100_000))
+    encoded = bpe.encode_texts(documents(spark, [*random_texts(5000), *runs, endless_word]).coalesce(1), vocabulary)
     for text, token_ids, decoded in rows_of(bpe.decode_tokens(encoded, vocabulary), "text", "token_ids", "decoded"):
         assert (token_ids, decoded) == (packed_ids(text), text.encode())
 
