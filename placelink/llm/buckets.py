@@ -25,18 +25,22 @@ BlockMatcher = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def deal_into_tiles(entries: DataFrame, part_rows: int) -> DataFrame:
-    """Shuffles and sorts rows of ``node``, ``bucket`` and ``bucket_size`` so that any two of a bucket share one tile.
+    """Shuffles and sorts rows of ``node`` and ``bucket`` so that any two of a bucket share exactly one tile.
 
-    The size may be an estimate, or null for a small bucket; it decides only how the work is spread.
-    ``side`` is -1 or 1 where two parts meet, and 0 where a part meets itself.
+    The exception are two rows that are both ``is_passive``, which never meet. ``active_rows`` and
+    ``passive_rows`` count a bucket's rows; they may be estimates, as they decide only how the work is spread.
+    In the result, ``side`` is -1 or 1 where two parts meet, and 0 where a part meets itself.
     """
-    parts = f"greatest(ceil(bucket_size / {part_rows}), 1)"
+    own = "if(is_passive, active_parts + pmod(xxhash64(node), passive_parts), pmod(xxhash64(node), active_parts))"
+    others = "sequence(0, active_parts + if(is_passive, 0, passive_parts) - 1)"
     dealt = entries.selectExpr(
-        "*", f"pmod(xxhash64(node), {parts}) AS own", f"explode(sequence(0, {parts} - 1)) AS other"
-    )
+        "* EXCEPT (active_rows, passive_rows)",
+        f"greatest(ceil(active_rows / {part_rows}), 1) AS active_parts",
+        f"ceil(passive_rows / {part_rows}) AS passive_parts",
+    ).selectExpr("*", f"{own} AS own", f"explode({others}) AS other")
     tiled = dealt.selectExpr(
-        *(column for column in entries.columns if column != "bucket_size"),
-        f"least(own, other) * {parts} + greatest(own, other) AS tile",
+        "* EXCEPT (is_passive, active_parts, passive_parts, own, other)",
+        "greatest(own, other) * active_parts + least(own, other) AS tile",
         "tinyint(sign(own - other)) AS side",
     )
     return tiled.repartition("bucket", "tile").sortWithinPartitions("bucket", "tile", "side")

@@ -8,13 +8,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placelink.llm.buckets import deal_into_tiles, matching_pairs, smallest_linked_ids, whole_tiles
 from placelink.llm.lattice import LatticeHash
 from placelink.operators.graph import merge_roots
 from placelink.operators.joins import lookup_join
+from placelink.operators.ranking import first_row
 from placelink.runtime import materialize
 
 MIN_COSINE = 0.95
@@ -46,25 +47,26 @@ def embedding_groups(
     """
     is_finite = F.forall(vector, lambda component: F.coalesce(F.abs(component) < float("inf"), F.lit(False)))
     has_direction = is_finite & F.exists(vector, lambda component: component != 0)
-    node = F.when(has_direction, F.unhex(F.md5(F.col(vector).cast("string"))))
-    rows = embeddings.select(F.col(id_column).alias("id"), F.col(vector).alias("vector"), node.alias("node"))
+    digest = F.when(has_direction, F.unhex(F.md5(F.col(vector).cast("string"))))
+    rows = embeddings.select(F.col(id_column).alias("id"), F.col(vector).alias("vector"), digest.alias("digest"))
 
     distinct = (
-        rows.where("node IS NOT NULL")
-        .groupBy("node", "vector")
+        rows.where("digest IS NOT NULL")
+        .groupBy("digest", "vector")
         .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
     )
     with_cells = f"{distinct.schema.toDDL()}, cells array<long>"
-    nodes = materialize(distinct.mapInArrow(partial(_add_cells, hashing, min_cosine), with_cells))
+    hashed = distinct.mapInArrow(partial(_add_cells, hashing, min_cosine), with_cells)
+    nodes = materialize(hashed.withColumn("node", F.monotonically_increasing_id()))
 
-    tiles = deal_into_tiles(_shared_cells(nodes), part_rows)
+    tiles = deal_into_tiles(_meetings(nodes).join(nodes.select("node", "vector", "copies", "cells"), "node"), part_rows)
     verify = partial(_link_tiles, hashing.tables, min_cosine)
-    found = materialize(tiles.mapInArrow(verify, "node binary, root binary, partners long"))
+    found = materialize(tiles.mapInArrow(verify, "node long, root long, partners long"))
 
-    components = smallest_linked_ids(nodes.select("node", "first_id", "copies"), found.select("node", "root"))
+    components = smallest_linked_ids(nodes.drop("vector", "cells"), found.select("node", "root"))
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     component_id = F.coalesce("component_id", "id")
-    return lookup_join(rows.drop("vector"), components.join(partners, "node", "left"), ["node"], "left").select(
+    return lookup_join(rows.drop("vector"), components.join(partners, "node", "left"), ["digest"], "left").select(
         F.col("id").alias(id_column),
         F.expr("coalesce(copies - 1, 0) + coalesce(partners, 0) AS n_links"),
         component_id.alias("component_id"),
@@ -72,11 +74,24 @@ def embedding_groups(
     )
 
 
-def _shared_cells(nodes: DataFrame) -> DataFrame:
-    """One row per vector and cell that it shares. Most cells hold one vector, and no vector is sent to those."""
+def _meetings(nodes: DataFrame) -> DataFrame:
+    """The cells to which each vector must be sent. Most cells hold one vector, and none goes to those.
+
+    Near copies share dozens of cells. A vector's ``anchor`` is its fullest cell, and vectors with the same
+    anchor are compared only there. In any other cell, those with the commonest anchor are passive.
+    """
     entries = nodes.select("node", F.explode("cells").alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("bucket_size")).where("bucket_size > 1")
-    return lookup_join(entries, sizes, ["bucket"]).join(nodes.drop("first_id"), "node")
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    anchor = F.max(F.struct("size", "bucket")).over(Window.partitionBy("node"))["bucket"]
+    shared = materialize(lookup_join(entries, sizes, ["bucket"]).withColumn("anchor", anchor))
+
+    visitors = shared.where("anchor != bucket").groupBy("bucket", "anchor").agg(F.count("*").alias("passive_rows"))
+    commonest = first_row(visitors, ["bucket"], [F.desc("passive_rows"), "anchor"])
+    roles = lookup_join(shared, commonest.withColumnRenamed("anchor", "commonest"), ["bucket"], "left")
+    roles = roles.fillna(0, "passive_rows").selectExpr(
+        "* EXCEPT (size, commonest)", "anchor <=> commonest AS is_passive", "size - passive_rows AS active_rows"
+    )
+    return roles.where("active_rows > 0")
 
 
 def _add_cells(hashing: LatticeHash, min_cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,10 +108,10 @@ def _link_tiles(tables: int, min_cosine: float, batches: Iterator[pa.RecordBatch
     for tiles in whole_tiles(batches):
         for rows, units in _by_length(tiles):
             cells = rows["cells"].flatten().to_numpy().reshape(len(rows), tables, -1)
-            buckets, copies = rows["bucket"].to_numpy(), rows["copies"].to_numpy()
+            buckets, anchors, copies = (rows[column].to_numpy() for column in ("bucket", "anchor", "copies"))
             roots, partners = np.arange(len(rows)), np.zeros(len(rows), np.int64)
             for left, right in matching_pairs(rows, partial(_are_near, units, min_cosine)):
-                counts_here = _first_shared_cells(cells, left, right) == buckets[left]
+                counts_here = _counting_cells(cells, anchors, left, right) == buckets[left]
                 left, right = left[counts_here], right[counts_here]
                 np.add.at(partners, left, copies[right])
                 np.add.at(partners, right, copies[left])
@@ -120,13 +135,13 @@ def _are_near(units: np.ndarray, min_cosine: float, left: np.ndarray, right: np.
     return units[left] @ units[right].mT >= min_cosine
 
 
-def _first_shared_cells(cells: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """A pair meets in every cell that it shares, and counts only in this one: the smallest of the first table."""
-    first = np.empty(len(left), np.int64)
-    pending = np.arange(len(left))
+def _counting_cells(cells: np.ndarray, anchors: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The one cell in which each pair counts: its common anchor, or else the first cell that it shares."""
+    counting = anchors[left]
+    pending = np.flatnonzero(counting != anchors[right])
     for table, position in np.ndindex(cells.shape[1:]):
-        first[pending] = cells[left[pending], table, position]
-        pending = pending[(cells[right[pending], table] != first[pending, None]).all(axis=1)]
         if not len(pending):
             break
-    return first
+        counting[pending] = cells[left[pending], table, position]
+        pending = pending[(cells[right[pending], table] != counting[pending, None]).all(axis=1)]
+    return counting

@@ -96,11 +96,12 @@ def _links(nodes: DataFrame, max_distance: int, part_rows: int) -> DataFrame:
         return fingerprints.mapInArrow(partial(_key_batches, keys), "node long, bucket long")
 
     share = min(1.0, _SAMPLED_PER_PART / part_rows)
-    sizes = entries(nodes.sample(share, seed=0)).groupBy("bucket").agg((F.count("*") / share).alias("bucket_size"))
-    large = materialize(sizes.where(F.col("bucket_size") > part_rows))
+    sizes = entries(nodes.sample(share, seed=0)).groupBy("bucket").agg((F.count("*") / share).alias("active_rows"))
+    large = materialize(sizes.where(F.col("active_rows") > part_rows))
     # Fingerprints are so narrow that a few file splits hold them all, but each one becomes dozens of keys.
     tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiles = deal_into_tiles(entries(nodes.repartition(tasks)).join(large, "bucket", "left"), part_rows)
+    sized = entries(nodes.repartition(tasks)).join(large, "bucket", "left")
+    tiles = deal_into_tiles(sized.selectExpr("*", "false AS is_passive", "0 AS passive_rows"), part_rows)
     return tiles.mapInArrow(partial(_link_tiles, keys, max_distance), "node long, root long").distinct()
 
 

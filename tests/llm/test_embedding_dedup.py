@@ -1,11 +1,12 @@
 """Lattice hashing finds the pairs that comparing all vectors would, and no others."""
 
 import math
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from placelink.llm import queries
+from placelink.llm import embedding_dedup, queries
 from placelink.llm.embedding_dedup import embedding_groups
 from placelink.llm.lattice import ROOTS, LatticeHash, nearest_e8_points
 from placelink.runtime import local_rows
@@ -50,13 +51,21 @@ def test_a_crowd_copies_and_chains_equal_brute_force(spark, part_rows):
     rng = np.random.default_rng(2)
     seeds = units(rng.normal(size=(60, 64)))
     near = at_cosine(rng, seeds, 0.97)
-    crowd = at_cosine(rng, units(np.ones((150, 64))), 0.99)
+    crowd = at_cosine(rng, units(np.ones((150, 64))), 0.985)
     parts = [seeds, near, at_cosine(rng, near, 0.97), at_cosine(rng, seeds, 0.9499), crowd, crowd[:20], 2 * near[:9]]
     vectors = rng.permutation(np.concatenate(parts))
     rows = local_rows(spark, enumerate(vectors.tolist()), "vec_id long, embedding array<double>")
     assert rows_of(embedding_groups(rows, part_rows=part_rows)) == all_pairs_result(vectors)
 
 
+def test_a_crowd_is_compared_in_about_one_of_the_many_cells_that_it_shares(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "deal_into_tiles", dealing := Mock(wraps=embedding_dedup.deal_into_tiles))
+    crowd = at_cosine(np.random.default_rng(3), units(np.ones((300, 64))), 0.995)
+    rows = local_rows(spark, enumerate(crowd.tolist()), "vec_id long, embedding array<double>")
+    assert rows_of(embedding_groups(rows), "n_links", "component_id") == [(299, 0)] * 300
+    assert dealing.call_args.args[0].where("NOT is_passive").count() < 2 * len(crowd)
+
+
 def test_the_query_equals_brute_force(spark, data_dir):
     rows = queries.read_table(spark, data_dir / "sf0.001", "embeddings").orderBy("vec_id").collect()
     vectors = np.array([row.embedding for row in rows])
