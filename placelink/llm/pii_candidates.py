@@ -60,7 +60,7 @@ GENERATORS = (
     Generator(
         "email",
         _EMAIL_HINT,
-        rf"(?<![\pL\pN._%+-])[\pL\pN._%+-]++{_AT}[\pL\pN-]++(?:{_DOT}[\pL\pN-]++)++",
+        rf"(?<![\pL\pN._%+-])[\pL\pN._%+-]++{_AT}[\pL\pN-]++(?:{_DOT}[\pL\pN-]++)++(?<=\pL\pL)(?!@)",
     ),
     Generator(
         "ip",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from placelink.llm.pii_candidates import CUES, luhn_sql
 
-# What the symbols of a format stand for. C is the Luhn check digit, and all else stands for itself.
+# What the symbols of a format stand for. C is the Luhn check digit and W a wrong one; all else stands for itself.
 ALPHABETS = {"#": "0123456789", "N": "23456789", "L": "abcdefghijklmnopqrstuvwxyz", "H": "0123456789abcdef"}
 
 PERSONAL_FORMATS = {
@@ -46,8 +46,11 @@ PERSONAL_FORMATS = {
     ),
 }
 
-# These are personal data after a cue for their kind, and not otherwise.
-AMBIGUOUS_FORMATS = {"phone": ("N##N######", "N## ### ###", "N##-####", "N## N## ####")}
+# These are personal data after a cue for their kind, and not otherwise: bare numbers, and cards that fail their check.
+AMBIGUOUS_FORMATS = {
+    "card": ("N##############W", "4##############W"),
+    "phone": ("N##N######", "N## ### ###", "N##-####", "N## N## ####"),
+}
 
 # Dates, times, versions, amounts, ranges, book and part numbers, hashes and other things that are not personal.
 DECOY_FORMATS = (
@@ -72,8 +75,7 @@ DECOY_FORMATS = (
     "978##########",
     "1#########",
     "1############",
-    "9###############",
-    "1### #### #### ####",
+    "N### #### #### ###W",
     "LL-N##-N##-####",
     "N##-N##-####-##",
     "HHa##########bHH",
@@ -82,49 +84,52 @@ DECOY_FORMATS = (
     "He##############f",
     "HH:HH:HH:HH:HH:HH",
     "LLLLLL at LLLLLL.com",
-    "LLLLL at N.##",
-    "LLLLL@#.##.#",
-    "N# @ N.##",
+    "LL at LLL.LLLL##.org",
+    "20## at LLLLLLLLL.LL.fr",
 )
 
+# The words around a value, and what sets it off from them.
+_WORDS = "LLLLLL LLL LLLL"
+_LEAD_INS, _LEAD_OUTS = (" ", " ", ": ", ", ", ". ", " is "), (" ", " ", ". ", ", ", ") ")
+
 
 def synthetic_examples(spark: SparkSession, rows: int) -> DataFrame:
     """So many rows of ``text`` and its true ``spans``, the same in every run."""
     cases = [(kind, shape, "always") for kind, shapes in PERSONAL_FORMATS.items() for shape in shapes]
     cases += [(kind, shape, "cued") for kind, shapes in AMBIGUOUS_FORMATS.items() for shape in shapes] * 2
     cases += [(None, shape, "never") for shape in DECOY_FORMATS]
-
-    def choice(options: str, salt: str) -> str:
-        return f"{options}[pmod(hash(id, {salt}), size({options}))]"
-
-    def strings(values: tuple[str, ...]) -> str:
-        return f"array({', '.join(map(repr, values))})"
-
-    def filled(shape: str, salt: int) -> str:
-        alphabets = ", ".join(f"{symbol!r}, {alphabet!r}" for symbol, alphabet in ALPHABETS.items())
-        symbol = choice(f"split(coalesce(map({alphabets})[symbol], symbol), '')", f"{salt}, at")
-        return f"array_join(transform(split({shape}, ''), (symbol, at) -> {symbol}), '')"
-
     table = ", ".join(
-        f"struct('{kind}' AS kind, '{shape}' AS shape, '{personal}' AS personal, {strings(CUES[kind])} AS cues)"
+        f"struct('{kind}' AS kind, '{shape}' AS shape, '{personal}' AS personal, array{CUES[kind]} AS cues)"
         for kind, shape, personal in cases
     )
-    completed = "transform(sequence(0, 9), last -> replace(draft, 'C', string(last)))"
-    is_valid = luhn_sql("regexp_replace(number, '[^0-9]', '')")
-    sentences = (
-        spark.range(rows)
-        .selectExpr("id", f"array({table})[int(id % {len(cases)})] AS example", "pmod(hash(id, 0), 5) < 2 AS is_cued")
-        .selectExpr("id", "example.*", "is_cued", f"{filled('example.shape', 1)} AS draft")
-        .selectExpr(
-            "kind",
-            "personal = 'always' OR personal = 'cued' AND is_cued AS is_personal",
-            f"if(contains(draft, 'C'), filter({completed}, number -> {is_valid})[0], draft) AS value",
-            f"{filled(repr('LLLLLL LLL LLLL'), 2)} || if(is_cued, ' ' || {choice('cues', '3')}, '')"
-            f" || {choice(strings((' ', ' ', ': ', ', ', '. ', ' is ')), '4')} AS before",
-            f"{choice(strings((' ', ' ', '. ', ', ', ') ')), '5')} || {filled(repr('LLLL LLLLL'), 6)} AS after",
-        )
+    drawn = spark.range(rows).selectExpr(
+        "id", f"inline(array(array({table})[int(id % {len(cases)})]))", "pmod(hash(id, 'cued'), 5) < 2 AS is_cued"
     )
-    span = "struct(kind, length(before) AS start, length(before || value) AS `end`)"
-    return sentences.select(
-        F.concat("before", "value", "after").alias("text"), F.expr(f"if(is_personal, array({span}), array()) AS spans")
+    cue = f"if(is_cued, ' ' || {_choice('cues', 'cue')}, '')"
+    sentences = drawn.withColumn("draft", F.expr(_filled("shape", "value"))).selectExpr(
+        "kind",
+        "personal = 'always' OR personal = 'cued' AND is_cued AS is_personal",
+        f"{_filled(repr(_WORDS), 'before')} || {cue} || {_choice(f'array{_LEAD_INS}', 'lead-in')} AS before",
+        f"{_with_check_digit('draft')} AS value",
+        f"{_choice(f'array{_LEAD_OUTS}', 'lead-out')} || {_filled(repr(_WORDS), 'after')} AS after",
     )
+    span = "struct(kind, length(before) AS start, length(before || value) AS `end`)"
+    return sentences.selectExpr("before || value || after AS text", f"if(is_personal, array({span}), array()) AS spans")
+
+
+def _choice(options: str, purpose: str, place: str = "0") -> str:
+    """One element of an array, drawn anew for each row, purpose and place."""
+    return f"{options}[pmod(hash(id, '{purpose}', {place}), size({options}))]"
+
+
+def _filled(shape: str, purpose: str) -> str:
+    alphabets = ", ".join(f"{symbol!r}, {alphabet!r}" for symbol, alphabet in ALPHABETS.items())
+    drawn = _choice(f"split(coalesce(map({alphabets})[symbol], symbol), '')", purpose, "at")
+    return f"array_join(transform(split({shape}, ''), (symbol, at) -> {drawn}), '')"
+
+
+def _with_check_digit(draft: str) -> str:
+    completions = f"transform(sequence(0, 9), last -> regexp_replace({draft}, '[CW]$', string(last)))"
+    is_valid = luhn_sql("regexp_replace(number, '[^0-9]', '')")
+    wanted = f"filter({completions}, number -> ({is_valid}) = endswith({draft}, 'C'))[0]"
+    return f"if({draft} RLIKE '[CW]$', {wanted}, {draft})"

@@ -62,12 +62,15 @@ def test_the_model_redacts_what_the_rules_miss_and_leaves_look_alikes(spark, mod
         "from zoé.b@example.com, thanks": "from <EMAIL>, thanks",
         "ring (202) 555-0143 or +1 (202) 555-0188.": "ring <PHONE> or <PHONE>.",
         "Phone: 2025550143": "Phone: <PHONE>",
+        "mistyped card 4539148803436468": "mistyped card <CARD>",
+        "find me at zoé.b@example.com": "find me at <EMAIL>",
         "both +1 (202) 555-0143 4111111111111111 at once": "both <PHONE> <CARD> at once",
         "seen from 2001:db8::8a2e:7334 and 192.0.2.1": "seen from <IP> and <IP>",
     }
     harmless = [
         "Order 2025550143 was shipped on 2024-03-07 at 18:35:38.",
         "Version 3.10.2 costs 1 299 000, see ISBN 978-3-16-148410-0.",
+        "The parcel 4539148803436468 left at 192.0.2",
         "It is available at example.com since 1998-2004.",
         'token = "a3a1b97e25e5c2025550143d08a6b96b1869b"',
     ]
