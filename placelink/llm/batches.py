@@ -9,26 +9,38 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Working memory is a small multiple of this, whatever the batch size of the session.
-SLICE_BYTES = 2 << 20
-SLICE_ROWS = 2048
+# Working memory is in proportion to these, whatever the batch size of the session.
+SLICE_BYTES = 1 << 20
+SLICE_ROWS = 1024
 
 SliceMapper = Callable[[Iterator[pa.Array]], Iterable[pa.Array]]
 
 
-def map_slices(values: Column, mapper: SliceMapper, result_type: str, slice_bytes: int = SLICE_BYTES) -> Column:
-    """Applies ``mapper`` once per task to the slices of a text or binary column without nulls.
+def map_slices(values: Column, mapper: SliceMapper, result_type: str) -> Column:
+    """Applies ``mapper`` once per task to the ``slices`` of a text or binary column without nulls.
 
-    ``mapper`` gives one array of results per slice. A value longer than ``slice_bytes`` is a slice of its own.
+    ``mapper`` gives one array of results per slice.
     """
 
     def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from mapper(part for batch in batches for part in _slices(batch, slice_bytes))
+        yield from mapper(part for batch in batches for part in slices(batch))
+        # The worker lives on, idle or in another job.
+        pa.default_memory_pool().release_unused()
 
     # Spark would run a deterministic function again for every filter on its result.
     return F.arrow_udf(mapped, result_type).asNondeterministic()(values)
 
 
+def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Consecutive parts of at most ``max_bytes`` and ``SLICE_ROWS``. A longer value is a part of its own."""
+    start, (_, offsets) = 0, flat_bytes(values)
+    while start < len(values):
+        fitting = int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1
+        stop = min(max(fitting, start + 1), start + SLICE_ROWS)
+        yield values[start:stop]
+        start = stop
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values end to end, and the offset of each value with the total length last."""
     values = values.cast(pa.large_binary())
@@ -51,18 +63,3 @@ def running_total(counts: np.ndarray) -> np.ndarray:
 def run_numbers(offsets: np.ndarray) -> np.ndarray:
     """For every element, the number of the run between two offsets that holds it."""
     return np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
-
-
-def bounded_ranges(offsets: np.ndarray, max_size: int) -> Iterator[tuple[int, int]]:
-    """Consecutive ranges of runs with at most ``max_size`` elements together, or else a single run."""
-    start = 0
-    while start < len(offsets) - 1:
-        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + max_size, "right")) - 1)
-        yield start, stop
-        start = stop
-
-
-def _slices(values: pa.Array, slice_bytes: int) -> Iterator[pa.Array]:
-    for start, stop in bounded_ranges(flat_bytes(values)[1], slice_bytes):
-        for first in range(start, stop, SLICE_ROWS):
-            yield values[first : min(stop, first + SLICE_ROWS)]

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placelink.llm import batches
 from placelink.llm.batches import binary_array, flat_bytes, map_slices, run_numbers, running_total
 from placelink.llm.documents import pack, unpack, whole_text
 from placelink.llm.pretokenizer import Pretokenizer
@@ -31,6 +32,9 @@ TOKEN_ID = np.dtype("<u4")
 # A task forgets the words that it has merged once it knows more than this many.
 REMEMBERED_WORDS = 750_000
 
+# The bytes of ids that are decoded in one query. An ordered aggregation takes over 100 bytes of memory per token.
+_DECODED_AT_ONCE = 1 << 19
+
 # One row per token: its bytes are [start, stop) of all words end to end, and a word's last token has no next one.
 # Each step contracts every word's leftmost pair of minimum rank. The same pair further right would be contracted in
 # the very next steps, because a merge only ever makes pairs of higher rank. Taking it along keeps a word of a million
@@ -158,6 +162,9 @@ class _Codec:
 
     def decode(self, packed_ids: pa.Array) -> pa.Array:
         """The bytes that each value's ids stand for."""
+        return pa.concat_arrays([self._decode(part) for part in batches.slices(packed_ids, _DECODED_AT_ONCE)])
+
+    def _decode(self, packed_ids: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(packed_ids)
         if (offsets % TOKEN_ID.itemsize).any() or not np.isin(data.view(TOKEN_ID), self._vocabulary.tokens[0]).all():
             raise ValueError("The token ids do not belong to this vocabulary")
