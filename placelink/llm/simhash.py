@@ -74,8 +74,9 @@ def drop_near_copies(
     doc_id, text_hash = F.col(id_column), F.xxhash64(whole_text(text))
     identity = F.struct(doc_id.isNull().alias("lacks_id"), doc_id.alias("doc_id"), text_hash.alias("text_hash"))
     rows = materialize(docs.select(identity.alias("id"), fingerprint(text, shingle_words).alias("node")))
-    kept = group_fingerprints(rows, max_distance).where("id = component_id").select("id")
-    return unpack(first_row(pack(docs, id=identity), ["id"], ["id"]).join(kept, "id", "left_semi"))
+    # On a struct, Spark would shuffle the texts once to drop repeats and again to join.
+    kept = group_fingerprints(rows, max_distance).where("id = component_id").selectExpr("string(id) AS id")
+    return unpack(first_row(pack(docs, id=identity.cast("string")), ["id"], ["id"]).join(kept, "id", "left_semi"))
 
 
 def group_fingerprints(rows: DataFrame, max_distance: int = MAX_DISTANCE, part_rows: int = PART_ROWS) -> DataFrame:

@@ -13,7 +13,7 @@ from placelink.llm.golay import MAX_DISTANCE, GolayKeys
 from placelink.llm.simhash import drop_near_copies, group_fingerprints, simhash_groups
 from placelink.runtime import local_rows
 from tests.llm.corpus import documents, prose, smallest_reachable
-from tests.support import rows_of
+from tests.support import executed_plan, rows_of
 
 
 def plain_fingerprint(text):
@@ -74,9 +74,12 @@ def test_the_query_equals_brute_force(spark, data_dir):
     assert rows_of(queries.simhash_duplicates(spark, data_dir / "sf0.001")) == list(expected)
 
 
-def test_an_edited_copy_goes_and_other_texts_stay(spark):
-    docs = documents(spark, [prose(1, 3000), prose(2, 3000), f"{prose(1, 3000).upper()} one more line"])
-    assert rows_of(drop_near_copies(docs), "doc_id") == [(0,), (1,)]
+def test_an_edited_copy_goes_and_the_texts_are_shuffled_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    kept = drop_near_copies(documents(session, [prose(1, 3000), prose(2, 3000), f"{prose(1, 3000).upper()} the end"]))
+    assert rows_of(kept, "doc_id") == [(0,), (1,)]
+    assert executed_plan(kept).partition("LocalTableScan")[0].count("Exchange") == 1
 
 
 def test_odd_documents(odd_docs):
