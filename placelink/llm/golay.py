@@ -13,8 +13,8 @@ import numpy as np
 
 # The code's generator polynomial, x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1.
 GENERATOR = 0b1100_0111_0101
-WORD_BITS, CHECK_BITS = 23, 11
-CODEWORDS = 1 << WORD_BITS - CHECK_BITS
+WORD_BITS, INDEX_BITS, CHECK_BITS = 23, 12, 11
+CODEWORDS = 1 << INDEX_BITS
 
 # The lowest bit and the width of each segment of a fingerprint.
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
@@ -31,14 +31,18 @@ class GolayKeys:
 
     However the differing bits fall on the three segments, the two better ones hold few. A table of
     keys tolerates a number of differences in each of two segments, and there is a table for every
-    way in which the bits can fall. For four bits that makes six tables and about 43 keys, each with
+    way in which the bits can fall. For four bits that makes six tables and about 47 keys, each with
     at least 24 bits; the 12 bits of a single codeword would let buckets grow with the corpus.
+
+    Unrelated fingerprints then share a key about once in 16,000. With ``wide`` keys that is once in
+    450,000, for four times as many keys: differences in all three segments get a table that uses all three.
     """
 
-    def __init__(self, max_distance: int) -> None:
+    def __init__(self, max_distance: int, wide: bool = False) -> None:
         if not 0 <= max_distance <= MAX_DISTANCE:
             raise ValueError(f"max_distance must be between 0 and {MAX_DISTANCE}")
-        self.tables = _tolerance_tables(max_distance)
+        self.max_distance = max_distance
+        self.tables = _tolerance_tables(max_distance, wide)
         self._index_flips = _index_flips()
 
     def of(self, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -51,7 +55,7 @@ class GolayKeys:
                 if tolerance != _ANY:
                     choices = by_tolerance[tolerance][owner]
                     row, column = np.nonzero(choices >= 0)
-                    owner, key = owner[row], key[row] << WORD_BITS | choices[row, column]
+                    owner, key = owner[row], key[row] << (INDEX_BITS if tolerance else WORD_BITS) | choices[row, column]
             owners.append(owner)
             keys.append(key | number << 2 * WORD_BITS)
         return np.concatenate(owners), np.concatenate(keys)
@@ -72,20 +76,21 @@ class GolayKeys:
         return [words[:, None], np.where(lies_ahead, nearby, -1), nearby]
 
 
-def _tolerance_tables(max_distance: int) -> list[tuple[int, ...]]:
+def _tolerance_tables(max_distance: int, wide: bool) -> list[tuple[int, ...]]:
     """The differing bits that each table tolerates per segment, the tables with the fewest keys first."""
     needed = set()
     for errors in product(range(max_distance + 1), repeat=len(SEGMENTS)):
         if sum(errors) == max_distance:
             worst = errors.index(max(errors))
-            needed.add(tuple(_ANY if segment == worst or count > 2 else count for segment, count in enumerate(errors)))
+            table = tuple(_ANY if segment == worst or count > 2 else count for segment, count in enumerate(errors))
+            needed.add((2, 2, 2) if wide and set(errors) <= {1, 2} else table)
     covered = {table for table in needed for other in needed - {table} if all(np.less_equal(table, other))}
     return sorted(needed - covered, key=lambda table: (sorted(table), table))
 
 
 def _syndromes(words: np.ndarray) -> np.ndarray:
     """The remainders of division by the generator, which are 0 for codewords."""
-    for shift in reversed(range(WORD_BITS - CHECK_BITS)):
+    for shift in reversed(range(INDEX_BITS)):
         words = words ^ (words >> CHECK_BITS + shift & 1) * (GENERATOR << shift)
     return words
 

@@ -56,10 +56,14 @@ def simhash_groups(
     text: str = "text",
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
+    wide_keys: bool = False,
 ) -> DataFrame:
-    """For every row, repeats included, its id, ``fingerprint`` and the smallest id it reaches, ``component_id``."""
+    """For every row, repeats included, its id, ``fingerprint`` and the smallest id it reaches, ``component_id``.
+
+    ``wide_keys`` changes no result. It trades more keys for smaller buckets, which pays from billions of documents on.
+    """
     rows = docs.select(F.col(id_column).alias("id"), fingerprint(text, shingle_words).alias("node"))
-    grouped = group_fingerprints(materialize(rows), max_distance)
+    grouped = group_fingerprints(materialize(rows), GolayKeys(max_distance, wide_keys))
     return grouped.select(F.col("id").alias(id_column), F.col("node").alias("fingerprint"), "component_id")
 
 
@@ -69,29 +73,30 @@ def drop_near_copies(
     text: str = "text",
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
+    wide_keys: bool = False,
 ) -> DataFrame:
     """Exactly one row of each group, even if ids or whole rows repeat: one with the smallest id, columns unchanged."""
     doc_id, text_hash = F.col(id_column), F.xxhash64(whole_text(text))
     identity = F.struct(doc_id.isNull().alias("lacks_id"), doc_id.alias("doc_id"), text_hash.alias("text_hash"))
     rows = materialize(docs.select(identity.alias("id"), fingerprint(text, shingle_words).alias("node")))
+    grouped = group_fingerprints(rows, GolayKeys(max_distance, wide_keys))
     # On a struct, Spark would shuffle the texts once to drop repeats and again to join.
-    kept = group_fingerprints(rows, max_distance).where("id = component_id").selectExpr("string(id) AS id")
+    kept = grouped.where("id = component_id").selectExpr("string(id) AS id")
     return unpack(first_row(pack(docs, id=identity.cast("string")), ["id"], ["id"]).join(kept, "id", "left_semi"))
 
 
-def group_fingerprints(rows: DataFrame, max_distance: int = MAX_DISTANCE, part_rows: int = PART_ROWS) -> DataFrame:
+def group_fingerprints(rows: DataFrame, keys: GolayKeys, part_rows: int = PART_ROWS) -> DataFrame:
     """Adds ``component_id`` to stored rows that have an ``id`` and a fingerprint named ``node``.
 
     Equal fingerprints become one node first, so copies cost nothing further.
     """
     nodes = materialize(rows.groupBy("node").agg(F.min("id").alias("first_id")))
-    components = smallest_linked_ids(nodes, _links(nodes.select("node"), max_distance, part_rows))
+    components = smallest_linked_ids(nodes, _links(nodes.select("node"), keys, part_rows))
     return lookup_join(rows, components.drop("first_id"), ["node"])
 
 
-def _links(nodes: DataFrame, max_distance: int, part_rows: int) -> DataFrame:
+def _links(nodes: DataFrame, keys: GolayKeys, part_rows: int) -> DataFrame:
     """Enough pairs of fingerprints to connect all those within the distance."""
-    keys = GolayKeys(max_distance)
 
     def entries(fingerprints: DataFrame) -> DataFrame:
         return fingerprints.mapInArrow(partial(_key_batches, keys), "node long, bucket long")
@@ -103,7 +108,7 @@ def _links(nodes: DataFrame, max_distance: int, part_rows: int) -> DataFrame:
     tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sized = entries(nodes.repartition(tasks)).join(large, "bucket", "left")
     tiles = deal_into_tiles(sized.selectExpr("*", "false AS is_passive", "0 AS passive_rows"), part_rows)
-    return tiles.mapInArrow(partial(_link_tiles, keys, max_distance), "node long, root long").distinct()
+    return tiles.mapInArrow(partial(_link_tiles, keys), "node long, root long").distinct()
 
 
 def _fingerprint_slices(shingle_words: int, slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -130,12 +135,12 @@ def _key_batches(keys: GolayKeys, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield pa.record_batch({"node": nodes[owners], "bucket": buckets})
 
 
-def _link_tiles(keys: GolayKeys, max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _link_tiles(keys: GolayKeys, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Verifies the pairs of each tile, and gives at most one link per row: to the first row that it reaches."""
     for tiles in whole_tiles(batches):
         nodes, buckets = tiles["node"].to_numpy(), tiles["bucket"].to_numpy()
         roots = np.arange(len(nodes))
-        for left, right in matching_pairs(tiles, partial(_are_near, nodes.view(np.uint64), max_distance)):
+        for left, right in matching_pairs(tiles, partial(_are_near, nodes.view(np.uint64), keys.max_distance)):
             is_own = keys.is_first_table(buckets[left], nodes[left] ^ nodes[right])
             roots = merge_roots(roots, left[is_own], right[is_own])
         is_linked = nodes[roots] != nodes

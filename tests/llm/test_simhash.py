@@ -37,9 +37,10 @@ def signed(fingerprints):
     return np.array(fingerprints, np.uint64).view(np.int64)
 
 
+@pytest.mark.parametrize("wide", [False, True])
 @pytest.mark.parametrize("distance", range(MAX_DISTANCE + 1))
-def test_near_fingerprints_share_a_key_of_the_table_that_reports_them(distance):
-    rng, keys = Random(distance), GolayKeys(distance)
+def test_near_fingerprints_share_a_key_of_the_table_that_reports_them(distance, wide):
+    rng, keys = Random(distance), GolayKeys(distance, wide)
     first = [rng.getrandbits(64) for _ in range(3000)]
     second = [flipped(rng, fingerprint, rng.choice([distance, rng.randint(0, distance)])) for fingerprint in first]
     shared = set(zip(*keys.of(signed(first)))) & set(zip(*keys.of(signed(second))))
@@ -48,11 +49,12 @@ def test_near_fingerprints_share_a_key_of_the_table_that_reports_them(distance):
     assert set(reported) == set(range(len(first)))
 
 
-def test_unrelated_fingerprints_rarely_share_a_key():
+@pytest.mark.parametrize(("wide", "most_keys", "most_shared"), [(False, 60, 1e-4), (True, 180, 3e-6)])
+def test_unrelated_fingerprints_rarely_share_a_key(wide, most_keys, most_shared):
     rng, count = Random(0), 20_000
-    _, buckets = GolayKeys(4).of(signed([rng.getrandbits(64) for _ in range(count)]))
+    _, buckets = GolayKeys(4, wide).of(signed([rng.getrandbits(64) for _ in range(count)]))
     sizes = np.unique_counts(buckets).counts
-    assert len(buckets) < 60 * count and (sizes * (sizes - 1)).sum() < 1e-4 * count**2
+    assert len(buckets) < most_keys * count and (sizes * (sizes - 1)).sum() < most_shared * count**2
 
 
 @pytest.mark.parametrize("part_rows", [2048, 16], ids=["whole buckets", "split buckets"])
@@ -63,7 +65,7 @@ def test_a_crowd_a_chain_and_near_misses_are_grouped_exactly(spark, part_rows):
         fingerprints.append(flipped(rng, fingerprints[-1], rng.choice([3, 4, 4, 4, 5])))
     rng.shuffle(fingerprints)
     rows = local_rows(spark, enumerate(signed(fingerprints).tolist()), "id long, node long")
-    grouped = group_fingerprints(rows, part_rows=part_rows)
+    grouped = group_fingerprints(rows, GolayKeys(4), part_rows)
     assert rows_of(grouped, "id", "component_id") == list(enumerate(plain_components(fingerprints)))
 
 
