@@ -34,7 +34,7 @@ class Cells:
 
     def of_list(self, stores: DataFrame) -> DataFrame:
         """The rows of a raw list that lie in these cells."""
-        return _having(stores, _cell(), self._found)
+        return _having(stores, _cell_of(stores), self._found)
 
     def of_prepared(self, prepared: DataFrame) -> DataFrame:
         """The prepared rows in these cells. Their files are sorted by cell, so the scan skips the other regions."""
@@ -42,11 +42,11 @@ class Cells:
             return prepared
         cells = sorted(self._found[0].to_pylist())
         ranges = " OR ".join(f"geohash_1200m BETWEEN '{low}' AND '{high}'" for low, high in _covering_ranges(cells))
-        return _having(prepared.where(ranges or "false"), F.col("geohash_1200m"), self._found)
+        return _having(prepared.where(ranges or "false"), _cell_of(prepared), self._found)
 
     @cached_property
     def _found(self) -> pa.Table | None:
-        return _few_keys(self._stores, _cell())
+        return _few_keys(self._stores, _cell_of(self._stores))
 
 
 def within_reach(tables: Sequence[DataFrame], few: DataFrame, config: MatchConfig) -> list[DataFrame]:
@@ -59,8 +59,8 @@ def within_reach(tables: Sequence[DataFrame], few: DataFrame, config: MatchConfi
     return [_having(grid.with_axes(table), grid.home_cube(side), cubes).drop(*grid.AXES) for table in tables]
 
 
-def _cell() -> Column:
-    return F.when(is_usable(), geohash(_CELL_LENGTH))
+def _cell_of(stores: DataFrame) -> Column:
+    return F.col("geohash_1200m") if "geohash_1200m" in stores.columns else F.when(is_usable(), geohash(_CELL_LENGTH))
 
 
 def _few_keys(rows: DataFrame, key: Column) -> pa.Table | None:
