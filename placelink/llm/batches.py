@@ -16,14 +16,14 @@ SLICE_ROWS = 1024
 SliceMapper = Callable[[Iterator[pa.Array]], Iterable[pa.Array]]
 
 
-def map_slices(values: Column, mapper: SliceMapper, result_type: str) -> Column:
+def map_slices(values: Column, mapper: SliceMapper, result_type: str, slice_bytes: int = SLICE_BYTES) -> Column:
     """Applies ``mapper`` once per task to the ``slices`` of a text or binary column without nulls.
 
     ``mapper`` gives one array of results per slice.
     """
 
     def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from mapper(part for batch in batches for part in slices(batch))
+        yield from mapper(part for batch in batches for part in slices(batch, slice_bytes))
         # The worker lives on, idle or in another job.
         pa.default_memory_pool().release_unused()
 

@@ -32,6 +32,9 @@ TOKEN_ID = np.dtype("<u4")
 # A task forgets the words that it has merged once it knows more than this many.
 REMEMBERED_WORDS = 750_000
 
+# The bytes of text whose new words are merged in one query, each step of which has a fixed cost.
+_ENCODED_AT_ONCE = 1 << 21
+
 # The bytes of ids that are decoded in one query. An ordered aggregation takes over 100 bytes of memory per token.
 _DECODED_AT_ONCE = 1 << 19
 
@@ -50,7 +53,7 @@ WITH RECURSIVE tokens(word, start, stop, token, next_token, settled) AS (
         ), best AS MATERIALIZED (
             SELECT word, min(rank) AS rank FROM pairs GROUP BY word
         ), best_pairs AS MATERIALIZED (
-            SELECT * FROM pairs SEMI JOIN best USING (word, rank)
+            SELECT * FROM pairs JOIN best USING (word, rank)
         ), runs_of_one_token AS (
             SELECT *, start - (stop - start) * row_number() OVER (PARTITION BY word ORDER BY start) AS run
             FROM best_pairs
@@ -80,8 +83,8 @@ SELECT start, token FROM tokens WHERE settled ORDER BY start
 """
 
 DECODE_TOKENS_SQL = """
-SELECT text, unhex(string_agg(spelling, '' ORDER BY position)) AS decoded
-FROM encoded JOIN spellings USING (token)
+SELECT text, list(piece ORDER BY position) AS pieces
+FROM encoded JOIN vocabulary USING (token)
 GROUP BY text
 ORDER BY text
 """
@@ -121,7 +124,7 @@ class Vocabulary:
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Adds the binary ``token_ids`` of each text, four little-endian bytes per token and no special tokens."""
     encode = partial(_encode_slices, vocabulary, Pretokenizer())
-    return docs.withColumn("token_ids", map_slices(whole_text(text), encode, "binary"))
+    return docs.withColumn("token_ids", map_slices(whole_text(text), encode, "binary", _ENCODED_AT_ONCE))
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:
@@ -133,7 +136,7 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary, token_ids: str = "
 def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Adds ``token_ids`` and the bytes ``decoded`` from them, with one Python worker per task instead of two."""
     both = partial(_round_trip_slices, vocabulary, Pretokenizer())
-    packed = pack(docs, result=map_slices(whole_text(text), both, "token_ids binary, decoded binary"))
+    packed = pack(docs, result=map_slices(whole_text(text), both, "token_ids binary, decoded binary", _ENCODED_AT_ONCE))
     return unpack(packed, token_ids=F.col("result.token_ids"), decoded=F.col("result.decoded"))
 
 
@@ -144,7 +147,7 @@ class _Codec:
         self._vocabulary = vocabulary
         self._db = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._db.from_arrow(vocabulary.merges).create("merges")
-        self._db.from_arrow(vocabulary.tokens).select("token, hex(piece) AS spelling").create("spellings")
+        self._db.from_arrow(vocabulary.tokens).create("vocabulary")
         self._forget_words()
 
     def encode(self, words: pa.DictionaryArray, text_offsets: np.ndarray) -> pa.Array:
@@ -173,9 +176,11 @@ class _Codec:
         self._db.register("encoded", pa.table({"text": texts, "position": positions, "token": tokens}))
         found = self._query(DECODE_TOKENS_SQL)
 
-        decoded, found_offsets = flat_bytes(found["decoded"].combine_chunks())
+        # Arrow lays the pieces end to end, so a text is the stretch from its first piece to its last.
+        pieces = found["pieces"].combine_chunks()
+        decoded, piece_offsets = flat_bytes(pieces.values)
         lengths = np.zeros(len(packed_ids), np.int64)
-        lengths[found["text"].to_numpy()] = np.diff(found_offsets)
+        lengths[found["text"].to_numpy()] = np.diff(piece_offsets[pieces.offsets.to_numpy()])
         return binary_array(decoded, running_total(lengths)).cast(pa.binary())
 
     def _merge(self, words: pa.Array) -> pa.Array:
