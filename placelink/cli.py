@@ -13,11 +13,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placelink.config import DEFAULT_CONFIG, SOURCES, MatchConfig
+from placelink.config import DEFAULT_CONFIG, MatchConfig
+from placelink.operators.feed import deletion_requests
 from placelink.operators.recovery import MAX_TRIGGERED_SHARE
 from placelink.plans import publishing, recovery
-from placelink.plans.build import SELECTABLE_TABLES, build_layers, build_table
-from placelink.plans.loading import Mode, load_source, load_stores, retire_superseded
+from placelink.plans.audit import audit_versions
+from placelink.plans.build import REFRESHABLE_TABLES, SELECTABLE_TABLES, build_layers, build_table, refresh_table
+from placelink.plans.loading import Mode, load_stores, purge_stores, retire_superseded
 from placelink.plans.monitoring import monitor_warehouse, stored_results
 from placelink.plans.views import DIAGNOSTICS_VIEW
 from placelink.quality.checks import ERROR, PASS
@@ -49,13 +51,16 @@ _OPTIONS = {
     "--revised-rule": dict(type=Path, help="the settings to rematch with; by default the rule without cell borders"),
     "--full-refresh": dict(action="store_true", help="rebuild instead of loading incrementally"),
     "--keep-history": dict(action="store_true", help="add every change to the history table"),
+    "--source-times": dict(action="store_true", help="monitor rows by the day their source loaded them"),
     "--keep-open": dict(action="store_true", help="leave the newest batch for later, as it is still arriving"),
     "--max-share": dict(type=float, default=MAX_TRIGGERED_SHARE, help="rebuild if more of the stores are queued"),
     "--screen": dict(action="store_true", help="first quarantine the rows that are certain to fail"),
     "--diagnostics": dict(action="store_true", help="also store the diagnostics and share them in the catalog"),
     "--output": dict(help="a new folder for the whole result; without it the first rows are shown"),
-    "source": dict(choices=SOURCES),
-    "list": dict(help="the source's store list"),
+    "--list": dict(help="the store list behind a prepared table"),
+    "--rebuild-from": dict(nargs=2, metavar=("GI", "TH"), help="rebuild from these lists instead of rematching"),
+    "words": dict(nargs="+", help="the stop words to add to the rule's; case matters"),
+    "stored": dict(choices=REFRESHABLE_TABLES),
     "table": dict(choices=SELECTABLE_TABLES),
     "statement": dict(help="a Spark SQL statement"),
     "name": dict(choices=list(all_queries()), metavar="name", help="one of the names that 'queries' lists"),
@@ -80,18 +85,18 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def build(args: Namespace) -> bool:
     """Load both lists, build every layer and run all checks."""
-    warehouse = _warehouse(args)
-    report = build_layers(warehouse, _stores(args), args.run_at, args.full_refresh, _rule(args.rule), args.keep_history)
+    warehouse, stores, rule = _warehouse(args), _stores(args), _rule(args.rule)
+    report = build_layers(warehouse, stores, args.run_at, args.full_refresh, rule, args.keep_history, args.source_times)
     report.show(truncate=False)
     findings = stored_results(warehouse, args.run_at).where(F.col("status") != PASS)
     return _show_and_find(findings.select("table_name", "check_name", "failures", "status"), f"status = '{ERROR}'")
 
 
-def prepare(args: Namespace) -> None:
-    """Load one list into its prepared table, and nothing else."""
-    listed = read_source(build_session(), args.list, store_list_schema(args.text_ids), args.format, dict(args.option))
-    mode = Mode.FULL_REFRESH if args.full_refresh else Mode.INCREMENTAL
-    load_source(_warehouse(args), listed, args.source, args.run_at, mode, _rule(args.rule))
+def refresh(args: Namespace) -> None:
+    """Load one prepared table from its list, or the dimension from the prepared tables, and nothing else."""
+    schema = store_list_schema(args.text_ids)
+    listed = args.list and read_source(build_session(), args.list, schema, args.format, dict(args.option))
+    refresh_table(_warehouse(args), args.stored, args.run_at, listed, args.full_refresh, _rule(args.rule))
 
 
 def merge(args: Namespace) -> None:
@@ -121,12 +126,25 @@ def retire(args: Namespace) -> None:
     retire_superseded(_warehouse(args), args.run_at)
 
 
+def purge(args: Namespace) -> None:
+    """Delete the stores whose latest delivery asks for it, and rematch their partners."""
+    feed = read_source(build_session(), args.feed, STORE_FEED, args.format, dict(args.option))
+    purge_stores(_warehouse(args), deletion_requests(feed), args.run_at, _rule(args.rule))
+
+
 def recover(args: Namespace) -> None:
     """Queue promising unmatched stores, and rematch them or rebuild."""
     revised = args.revised_rule and _rule(args.revised_rule)
     recovery.recover(_warehouse(args), args.run_at, args.max_share, _rule(args.rule), revised).show()
 
 
+def reclean(args: Namespace) -> None:
+    """Add stop words to the name cleaning, and rematch the stores that gain by them or rebuild."""
+    mode = recovery.FULL_REFRESH if args.rebuild_from else recovery.TARGETED
+    stores = args.rebuild_from and _stores(args, *args.rebuild_from)
+    recovery.release_stop_words(_warehouse(args), args.run_at, args.words, mode, stores, _rule(args.rule))
+
+
 def trial(args: Namespace) -> None:
     """Build one table under another root, from an existing warehouse's upstream tables."""
     upstream = Warehouse(build_session(), args.upstream)
@@ -135,11 +153,7 @@ def trial(args: Namespace) -> None:
 
 def publish(args: Namespace) -> bool:
     """Check the newest dimension version, and serve it if it passes."""
-    warehouse = _warehouse(args)
-    if args.screen:
-        publishing.write_version(warehouse, warehouse.dimension.read(), args.run_at, screen=True)
-    verdict = publishing.publish(warehouse, args.run_at)
-    publishing.share(warehouse, _rule(args.rule), args.diagnostics)
+    verdict = publishing.release(_warehouse(args), args.run_at, _rule(args.rule), args.screen, args.diagnostics)
     print(f"Version {verdict.version} has {verdict.rows} rows and fails {verdict.failed_checks} checks")
     return verdict.failed_checks > 0
 
@@ -152,6 +166,11 @@ def rollback(args: Namespace) -> None:
     print(f"The active version is {publishing.standing(warehouse).active}")
 
 
+def versions(args: Namespace) -> None:
+    """List the registered runs, with the stores that each added and removed."""
+    _deliver(audit_versions(_warehouse(args)).orderBy(F.desc("run_no")), args.output)
+
+
 def sql(args: Namespace) -> None:
     """Query the views matched_stores and unmatched_diagnostics of the published version."""
     publishing.serve(_warehouse(args), _rule(args.rule), diagnostics=DIAGNOSTICS_VIEW in args.statement.lower())
@@ -174,25 +193,29 @@ _LISTS = ("--gi", "--th", *_READING)
 _WAREHOUSE = ("--root", "--database", "--target")
 
 _COMMANDS: dict[Callable[[Namespace], bool | None], tuple[str, ...]] = {
-    build: (*_LISTS, *_WAREHOUSE, "--run-at", "--rule", "--full-refresh", "--keep-history"),
-    prepare: ("source", "list", *_READING, *_WAREHOUSE, "--run-at", "--rule", "--full-refresh"),
+    build: (*_LISTS, *_WAREHOUSE, "--run-at", "--rule", "--full-refresh", "--keep-history", "--source-times"),
+    refresh: ("stored", "--list", *_READING, *_WAREHOUSE, "--run-at", "--rule", "--full-refresh"),
     merge: (*_LISTS, *_WAREHOUSE, "--run-at", "--rule", "--keep-history"),
     monitor: (*_WAREHOUSE, "--run-at", "--rule", "--output"),
     freshness: (*_LISTS, "--run-at"),
     stream: ("--feed", "--format", "--option", *_WAREHOUSE, "--start-at", "--rule", "--keep-open"),
     retire: (*_WAREHOUSE, "--run-at"),
+    purge: ("--feed", "--format", "--option", *_WAREHOUSE, "--run-at", "--rule"),
     recover: (*_WAREHOUSE, "--run-at", "--rule", "--revised-rule", "--max-share"),
+    reclean: ("words", "--rebuild-from", *_READING, *_WAREHOUSE, "--run-at", "--rule"),
     trial: ("table", "--upstream", *_WAREHOUSE, "--run-at", "--rule"),
     publish: (*_WAREHOUSE, "--run-at", "--rule", "--screen", "--diagnostics"),
     rollback: (*_WAREHOUSE, "--run-at", "--rule"),
+    versions: (*_WAREHOUSE, "--output"),
     sql: ("statement", *_WAREHOUSE, "--rule", "--output"),
     query: ("name", "folder", "--output"),
     queries: (),
 }
 
 
-def _stores(args: Namespace) -> DataFrame:
-    return read_store_lists(build_session(), args.gi, args.th, args.format, args.text_ids, dict(args.option))
+def _stores(args: Namespace, *paths: str) -> DataFrame:
+    gi, th = paths or (args.gi, args.th)
+    return read_store_lists(build_session(), gi, th, args.format, args.text_ids, dict(args.option))
 
 
 def _warehouse(args: Namespace) -> Warehouse:

@@ -33,6 +33,8 @@ def superseded_store_ids(matched_id: str) -> Column:
     return F.when(F.size(keys) == 2, F.array(*singles))
 
 
-def node_key() -> Column:
+def node_key(
+    source: Column | str = "source", cell: Column | str = "geohash_1200m", name_hash: str = "name_hash"
+) -> Column:
     """A readable key of a freshly prepared row that, unlike ``generated_id``, is never null or shared."""
-    return F.concat_ws(":", "source", "geohash_1200m", F.coalesce("name_hash", F.lit("")))
+    return F.concat_ws(":", source, cell, F.coalesce(name_hash, F.lit("")))

@@ -52,7 +52,7 @@ def match_score(config: MatchConfig) -> Column:
     """The score of the first tier that a measured pair reaches, else a share of its name similarity."""
     scores = []
     for tier in config.tiers:
-        exact = tier.min_similarity is None
-        names_agree = "left_name_hash = right_name_hash" if exact else f"name_similarity > {tier.min_similarity}"
+        least = tier.min_similarity
+        names_agree = "left_name_cleaned = right_name_cleaned" if least is None else f"name_similarity > {least}"
         scores.append(F.when(F.expr(names_agree) & (F.col("distance_meters") < tier.max_meters), float(tier.score)))
     return F.coalesce(*scores, F.expr(f"name_similarity * {config.fallback_percent} / 100"))

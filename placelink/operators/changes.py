@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from placelink.config import MATCHED
 from placelink.functions.rules import first_label
 from placelink.operators.joins import lookup_join
 
@@ -118,3 +120,31 @@ def dimension_drift(before: DataFrame, after: DataFrame) -> DataFrame:
     drift = first_label({"REMOVED": "NOT any(later)", "ADDED": "every(later)", "CHANGED": "true"})
     by_store = both.groupBy("store_id").agg(drift.alias("drift"))
     return lookup_join(counts.where("rows_before != rows_after"), by_store, ["store_id"])
+
+
+def version_turnover(versions: Sequence[DataFrame]) -> DataFrame:
+    """The rows and matches of successive versions, numbered ``run_no``, and the distinct store ids gained and lost.
+
+    An empty version has no row unless it lost ids. The window sees one row per store id and version.
+    """
+    numbered = (rows.select(F.lit(n).alias("run_no"), "store_id", "record_status") for n, rows in enumerate(versions))
+    in_order = Window.partitionBy("store_id").orderBy("run_no")
+    held = (
+        reduce(DataFrame.union, numbered)
+        .groupBy("store_id", "run_no")
+        .agg(F.count("*").alias("copies"), F.count_if(F.col("record_status") == MATCHED).alias("matches"))
+        .withColumns({"before": F.lag("run_no").over(in_order), "after": F.lead("run_no").over(in_order)})
+    )
+    own = "run_no, copies, matches, NOT before <=> run_no - 1, false"
+    following = "run_no + 1, 0L, 0L, false, NOT after <=> run_no + 1"
+    return (
+        held.selectExpr(f"stack(2, {own}, {following}) AS (run_no, copies, matches, is_added, is_removed)")
+        .where(F.col("run_no") < len(versions))
+        .groupBy("run_no")
+        .agg(
+            F.sum("copies").alias("dimension_rows"),
+            F.sum("matches").alias("matched_rows"),
+            F.count_if("is_added").alias("added_ids"),
+            F.count_if("is_removed").alias("removed_ids"),
+        )
+    )

@@ -28,7 +28,7 @@ MATCHED_STORE_COLUMNS = ("store_id", "store_name", "latitude", "longitude")
 
 def unify(prepared: Prepared, config: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
     """Builds the whole dimension. The prepared rows are read several times, so pass stored ones."""
-    return _assemble(best_matches(prepared, config), prepared)
+    return assemble(best_matches(prepared, config), prepared)
 
 
 def unify_since(prepared: Prepared, mark: datetime, config: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -39,7 +39,7 @@ def unify_since(prepared: Prepared, mark: datetime, config: MatchConfig = DEFAUL
     is_new = loaded_since(mark)
     new = Prepared(prepared.gi.where(is_new), prepared.th.where(is_new))
     gi, th = within_reach(prepared, new.together(), config)
-    return _assemble(best_match(contending_pairs(gi, th, config, touching=is_new)), new)
+    return assemble(best_match(contending_pairs(gi, th, config, touching=is_new)), new)
 
 
 def high_water_mark(table: DataFrame, column: str = "updated_at") -> datetime:
@@ -116,6 +116,14 @@ def as_dimension(records: DataFrame, change_type: str = INITIAL_LOAD) -> DataFra
     return records.withColumns(added).select(*DIMENSION_COLUMNS)
 
 
+def assemble(winners: DataFrame, stores: Prepared, change_type: str = INITIAL_LOAD) -> DataFrame:
+    """The dimension rows of the winning pairs, and of the ``stores`` that take part in none."""
+    matches = stored_matches(winners)
+    gi_only = single_source_record(unmatched_rows(stores.gi, matches.select("gi_generated_id")), GI)
+    th_only = single_source_record(unmatched_rows(stores.th, matches.select("th_generated_id").distinct()), TH)
+    return as_dimension(union_statuses(matches, gi_only, th_only), change_type)
+
+
 def filter_status(dimension: DataFrame, statuses: Sequence[str]) -> DataFrame:
     """The rows with one of the given record statuses."""
     return dimension.where(F.col("record_status").isin(*statuses))
@@ -132,12 +140,11 @@ def unmatched_stores(dimension: DataFrame) -> DataFrame:
 
 
 def unmatched_under_rule(dimension: DataFrame, config: MatchConfig) -> DataFrame:
-    """The ``unmatched_stores`` with their names cleaned anew, as the rule may have other stop words."""
+    """The ``unmatched_stores`` with their names cleaned by the rule's stop words, and their hashes as stored."""
     stores = unmatched_stores(dimension)
     for source in SOURCES:
         cleaned = F.when(F.col("record_status") == f"{source}_ONLY", clean_name("store_name", config.stop_words))
-        side = source.lower()
-        stores = stores.withColumns({f"{side}_name_cleaned": cleaned, f"{side}_name_hash": F.md5(cleaned)})
+        stores = stores.withColumn(f"{source.lower()}_name_cleaned", cleaned)
     return stores
 
 
@@ -147,13 +154,6 @@ def without_superseded(dimension: DataFrame, matches: DataFrame) -> DataFrame:
     return lookup_join(dimension, superseded.distinct(), ["store_id"], "left_anti")
 
 
-def _assemble(winners: DataFrame, stores: Prepared) -> DataFrame:
-    matches = stored_matches(winners)
-    gi_only = single_source_record(unmatched_rows(stores.gi, matches.select("gi_generated_id")), GI)
-    th_only = single_source_record(unmatched_rows(stores.th, matches.select("th_generated_id").distinct()), TH)
-    return as_dimension(union_statuses(matches, gi_only, th_only))
-
-
 def _side_columns(source: str, prefix: str = "") -> list[str]:
     columns = ("original_id", "name_cleaned", "name_hash")
     return [f"{prefix}{column} AS {source.lower()}_{column}" for column in columns]

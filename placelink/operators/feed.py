@@ -89,11 +89,16 @@ def feed_lateness(feed: DataFrame, loaded_at: Mapping[int, datetime], late_hours
     )
 
 
+def deletion_requests(feed: DataFrame) -> DataFrame:
+    """The ``id``, ``source`` and ``requested_at`` of the stores whose latest delivery asks for their removal."""
+    marked = latest_deliveries(feed).where(F.col("name") == DELETION_MARKER)
+    return marked.selectExpr(*STORE_KEY, "updated_at AS requested_at")
+
+
 def pending_deletions(dimension: DataFrame, feed: DataFrame) -> DataFrame:
     """The dimension rows of stores whose latest delivery asks for their removal, which no load carries out."""
-    requests = latest_deliveries(feed).where(F.col("name") == DELETION_MARKER)
     listed = by_source_id(dimension, "store_id", "store_name", "record_status")
-    return lookup_join(listed, requests.selectExpr(*STORE_KEY, "updated_at AS requested_at"), STORE_KEY)
+    return lookup_join(listed, deletion_requests(feed), STORE_KEY)
 
 
 def by_source_id(stores: DataFrame, *columns: str) -> DataFrame:

@@ -155,7 +155,7 @@ def _by_rule(
 ) -> Tiles:
     """Blocks both sides on everything in which the two stores of an accepted pair must agree."""
     if config.least_similarity() is None:
-        left, right = (stores.withColumn("_name", F.col("name_hash")) for stores in (left, right))
+        left, right = (stores.withColumn("_name", F.col("name_cleaned")) for stores in (left, right))
         on = [*on, "_name"]
     else:
         left, right = with_outline(left), with_outline(right)

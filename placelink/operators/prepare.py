@@ -46,6 +46,11 @@ class Prepared(NamedTuple):
             return self
         return prepare_lists(self.together().withColumnRenamed("original_id", "id"), None, config)
 
+    def recleaned(self, config: MatchConfig) -> Prepared:
+        """All these rows with their names cleaned by the rule's stop words. The stored hashes still tell them apart."""
+        cleaned = {"name_cleaned": clean_name("name", config.stop_words)}
+        return Prepared(*(rows if is_cleaned_by(rows.schema, config) else rows.withColumns(cleaned) for rows in self))
+
 
 def is_cleaned_by(prepared: StructType, config: MatchConfig) -> bool:
     """False if prepared rows say that they were cleaned with other stop words than the rule's."""

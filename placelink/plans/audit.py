@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 from functools import partial
 
@@ -9,12 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelink.functions.times import as_utc, instant
+from placelink.operators.changes import version_turnover
 from placelink.operators.runs import ROLLED_BACK, SUCCESS, WRITTEN
 from placelink.runtime import in_parallel, local_rows
 from placelink.schemas import AUDIT_LOG, VERSION_EVENTS
 from placelink.sources.table import Version
 from placelink.sources.warehouse import Run, Warehouse
 
+_CLEANING_RULE = "version_id long, invocation_id string, stop_words array<string>"
+_REGISTERED_RUN = "run_no int, run_kind string, run_at timestamp, version_id long, written_events long"
+
 
 def log_run(warehouse: Warehouse, run: Run) -> None:
     """Logs and registers the dimension version that a run has stored, once."""
@@ -50,6 +55,31 @@ def register_event(warehouse: Warehouse, version: Version, action: str, run: Run
     warehouse.registry.append(local_rows(warehouse.spark, [event], VERSION_EVENTS), run.name)
 
 
+def record_cleaning(warehouse: Warehouse, version: Version, stop_words: Sequence[str]) -> None:
+    """Notes the stop words under which a dimension version was matched, once."""
+    rule = (version.number, warehouse.invocation_id(Run.named(version.run)), list(stop_words))
+    warehouse.cleaning_rules.append(local_rows(warehouse.spark, [rule], _CLEANING_RULE), version.run)
+
+
+def audit_versions(warehouse: Warehouse) -> DataFrame:
+    """One row per run in the registry, with the size of its version and the store ids that it gained and lost.
+
+    The first run is the ``BUILD``, and the others are named by their job. Copies that were only offered
+    for publishing are left out, as no run continues from them.
+    """
+    events = warehouse.registry.read().where(F.col("database_name") == warehouse.database)
+    # One row per run.
+    written = events.where(F.col("action") == WRITTEN).groupBy("version_id", "event_at").count().collect()
+    versions = {version.number: version for version in warehouse.dimension.versions()}
+    runs, tables = [], []
+    for version_id, run_at, count in sorted(row for row in written if not versions[row.version_id].is_aside):
+        job = Run.named(versions[version_id].run).job if runs else "build"
+        runs.append((len(runs), job.upper().replace("-", "_"), run_at.astimezone(timezone.utc), version_id, count))
+        tables.append(warehouse.dimension.read(version_id))
+    audited = local_rows(warehouse.spark, runs, _REGISTERED_RUN).join(version_turnover(tables), "run_no", "left")
+    return audited.fillna(0).selectExpr("* EXCEPT (written_events)", "written_events")
+
+
 def logged_runs(warehouse: Warehouse) -> set[str]:
     """The names of the runs that ``log_run`` has finished with."""
     logged = {version.run for version in warehouse.audit_log.versions()}

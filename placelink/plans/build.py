@@ -1,4 +1,4 @@
-"""The entry points that build a whole warehouse, or one table of it on trial."""
+"""The entry points that build a whole warehouse, or one table of it in place or on trial."""
 
 from __future__ import annotations
 
@@ -9,17 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelink.config import DEFAULT_CONFIG, MatchConfig
+from placelink.operators.dating import SourceTimes
 from placelink.operators.diagnostics import unmatched_diagnostics
 from placelink.operators.dimension import matched_stores, unify, unmatched_under_rule
 from placelink.plans.audit import log_run
-from placelink.plans.loading import Mode, load_stores
+from placelink.plans.loading import Mode, load_dimension, load_source, load_stores
 from placelink.plans.monitoring import check_anomalies, check_tables
 from placelink.plans.recovery import refresh_requested
 from placelink.plans.views import DIAGNOSTICS_VIEW, MATCHED_VIEW, register_views
 from placelink.quality.checks import ERROR, PASS, WARN
 from placelink.runtime import materialize
-from placelink.sources.warehouse import DIMENSION, GOLD, Run, Warehouse
+from placelink.sources.warehouse import DIMENSION, GOLD, PREPARED_TABLES, Run, Warehouse
 
+REFRESHABLE_TABLES = (*PREPARED_TABLES, DIMENSION)
 SELECTABLE_TABLES = (DIMENSION, MATCHED_VIEW, DIAGNOSTICS_VIEW)
 
 
@@ -30,12 +32,15 @@ def build_layers(
     full_refresh: bool = False,
     config: MatchConfig = DEFAULT_CONFIG,
     keep_history: bool = False,
+    by_source_time: bool = False,
 ) -> DataFrame:
     """Loads source-tagged ``stores``, exposes the views, runs all checks and reports on each table.
 
     The load is incremental unless ``full_refresh`` is set or the stored refresh flag asks for one.
     Failing checks are reported and stop nothing; ``plans.publishing`` is the gate for that. The
     anomaly checks judge the day rather than a table, so they are stored but not counted in the report.
+    They count a row on the day of the run that wrote it or, ``by_source_time``, on the day its source
+    loaded it. The stored baseline follows that choice, so keep to one per warehouse.
     """
     rebuild = full_refresh or refresh_requested(warehouse, run_at)
     mode = Mode.FULL_REFRESH if rebuild else Mode.INCREMENTAL
@@ -45,7 +50,11 @@ def build_layers(
     # Both the checks and the report read the diagnostics, which should be searched for only once.
     views[DIAGNOSTICS_VIEW] = materialize(views[DIAGNOSTICS_VIEW])
     results = check_tables(warehouse, {DIMENSION: dimension, **views}, run)
-    check_anomalies(warehouse, dimension, views[DIAGNOSTICS_VIEW], run)
+    diagnostics = views[DIAGNOSTICS_VIEW]
+    if by_source_time:
+        times = SourceTimes(stores, config)
+        dimension, diagnostics = materialize(times.of_dimension(dimension)), times.of_diagnostics(diagnostics)
+    check_anomalies(warehouse, dimension, diagnostics, run)
 
     built = [(table.name, table.layer, table.read()) for table in (*warehouse.prepared.values(), warehouse.dimension)]
     built += [(name, GOLD, rows) for name, rows in views.items()]
@@ -60,6 +69,31 @@ def build_layers(
     return reduce(DataFrame.unionByName, sizes).join(tallies, "table_name", "left").fillna(0, list(grades))
 
 
+def refresh_table(
+    warehouse: Warehouse,
+    name: str,
+    run_at: datetime,
+    listed: DataFrame | None = None,
+    full_refresh: bool = False,
+    config: MatchConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Brings one of ``REFRESHABLE_TABLES`` up to date, or builds it anew, and returns its stored rows.
+
+    A prepared table is loaded from its source's ``listed`` stores, and the dimension from the stored
+    prepared tables. No other of these tables is written.
+    """
+    mode = Mode.FULL_REFRESH if full_refresh else Mode.INCREMENTAL
+    if name == DIMENSION:
+        load_dimension(warehouse, run_at, mode, config)
+        return warehouse.dimension.read()
+    if name not in PREPARED_TABLES:
+        raise ValueError(f"Cannot refresh {name!r}; choose one of {', '.join(REFRESHABLE_TABLES)}")
+    if listed is None:
+        raise ValueError(f"{name} can only be refreshed from its store list")
+    load_source(warehouse, listed, PREPARED_TABLES[name], run_at, mode, config)
+    return warehouse.prepared[PREPARED_TABLES[name]].read()
+
+
 def build_table(
     trial: Warehouse, name: str, upstream: Warehouse, run_at: datetime, config: MatchConfig = DEFAULT_CONFIG
 ) -> DataFrame:
@@ -76,7 +110,7 @@ def build_table(
         table, rows = trial.table(GOLD, name), matched_stores(upstream.dimension.read())
     elif name == DIAGNOSTICS_VIEW:
         table, unmatched = trial.table(GOLD, name), unmatched_under_rule(upstream.dimension.read(), config)
-        rows = unmatched_diagnostics(unmatched, upstream.read_prepared().under_rule(config), config)
+        rows = unmatched_diagnostics(unmatched, upstream.read_prepared().recleaned(config), config)
     else:
         raise ValueError(f"Cannot build {name!r}; choose one of {', '.join(SELECTABLE_TABLES)}")
     version = table.replace(rows, run.name)

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 
 from placelink.config import DEFAULT_CONFIG, MATCHED, SOURCES, MatchConfig
 from placelink.functions.times import as_utc
-from placelink.operators import changes
+from placelink.operators import changes, deletion
 from placelink.operators.dimension import filter_status, high_water_mark, unify, unify_since, without_superseded
+from placelink.operators.feed import STORE_KEY
 from placelink.operators.history import history_entries
 from placelink.operators.narrowing import Cells
 from placelink.operators.prepare import is_cleaned_by, of_source, prepare_source, tag_source
@@ -28,6 +29,9 @@ from placelink.sources.warehouse import Run, Warehouse, standing_runs
 
 logger = logging.getLogger(__name__)
 
+# The variant of a run that matches the stored prepared tables without loading them.
+_DIMENSION_ONLY = "dimension"
+
 
 class UnfinishedLoadError(RuntimeError):
     """A load has stored prepared rows, but not yet the dimension."""
@@ -126,14 +130,27 @@ def load_source(
     _store_prepared(warehouse, stores, Run(mode.value, run_at), mode, config, sources=[source])
 
 
-def require_finished_loads(warehouse: Warehouse) -> None:
-    """Raises ``UnfinishedLoadError`` while prepared rows wait to be matched.
+def load_dimension(
+    warehouse: Warehouse, run_at: datetime, mode: Mode = Mode.INCREMENTAL, config: MatchConfig = DEFAULT_CONFIG
+) -> None:
+    """Brings only the dimension up to date with the stored prepared tables."""
+    for table in warehouse.prepared.values():
+        _require_cleaning(table, config)
+    run = Run(mode.value, run_at, _DIMENSION_ONLY)
+    _store_dimension(warehouse, run, mode, config, keep_history=False)
+    log_run(warehouse, run)
+
+
+def require_finished_loads(warehouse: Warehouse, resumed: Run | None = None) -> None:
+    """Raises ``UnfinishedLoadError`` while the prepared rows of any run but the ``resumed`` one wait to be matched.
 
     Another job that wrote the dimension now would move its high-water mark past them for good.
     """
+    matched_at = [run.at for run in standing_runs(warehouse.dimension) if run.variant == _DIMENSION_ONLY]
     for table in warehouse.prepared.values():
         for run in standing_runs(table)[-1:]:
-            if not warehouse.dimension.written_by(run.name):
+            is_finished = warehouse.dimension.written_by(run.name) or any(at >= run.at for at in matched_at)
+            if not is_finished and (resumed is None or run.name != resumed.name):
                 raise UnfinishedLoadError(f"Run {run.name} has not reached the dimension; finish it or load again")
 
 
@@ -167,6 +184,30 @@ def retire_superseded(warehouse: Warehouse, run_at: datetime) -> None:
     log_run(warehouse, run)
 
 
+def purge_stores(
+    warehouse: Warehouse, requests: DataFrame, run_at: datetime, config: MatchConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Removes the stores that ``requests`` name by ``source`` and ``id``, and returns the stored dimension.
+
+    They leave both prepared tables and the dimension, and their former partners are matched again.
+    Earlier versions keep them, and a list that still holds such a store brings it back with its next load.
+    """
+    run = Run("purge", run_at)
+    if not warehouse.dimension.written_by(run.name):
+        require_finished_loads(warehouse, resumed=run)
+        _require_newest(run, Mode.MERGE, warehouse.dimension)
+        requests = materialize(requests.select(*STORE_KEY).dropna().distinct())
+
+        def purge(table: Table) -> None:
+            table.replace(_by_cell(deletion.without_requested(table.read(), requests)), run.name)
+
+        in_parallel(warehouse.spark, [partial(purge, table) for table in warehouse.prepared.values()])
+        rows = deletion.purge_dimension(warehouse.dimension.read(), warehouse.read_prepared(), requests, run_at, config)
+        warehouse.dimension.replace(rows, run.name)
+    log_run(warehouse, run)
+    return warehouse.dimension.read(warehouse.dimension.written_by(run.name).number)
+
+
 def _store_prepared(
     warehouse: Warehouse,
     stores: DataFrame,
@@ -182,18 +223,22 @@ def _store_prepared(
         writes = []
         for source in waiting:
             table, listed = warehouse.prepared[source], of_source(stores, source)
-            if mode is not Mode.FULL_REFRESH and table.exists() and not is_cleaned_by(table.schema(), config):
-                raise ValueError(f"{table.name} was cleaned with other stop words; only a full refresh can change them")
+            if mode is not Mode.FULL_REFRESH:
+                _require_cleaning(table, config)
             if mode is Mode.INCREMENTAL and table.exists():
                 write, rows = partial(append_synced, table), _unseen_stores(table, listed, run, config, changed)
             else:
                 write, rows = table.replace, prepare_source(listed, run.at, config)
-            # Within a file sorted by cell, a scan for a few cells skips the pages of all others.
-            writes.append(partial(write, rows.sortWithinPartitions("geohash_1200m"), run.name))
+            writes.append(partial(write, _by_cell(rows), run.name))
         logger.info("Run %s prepares %s", run.name, " and ".join(waiting))
         in_parallel(warehouse.spark, writes)
 
 
+def _by_cell(prepared: DataFrame) -> DataFrame:
+    """Within a file sorted by cell, a scan for a few cells skips the pages of all others."""
+    return prepared.sortWithinPartitions("geohash_1200m")
+
+
 def _unseen_stores(table: Table, listed: DataFrame, run: Run, config: MatchConfig, changed: Cells | None) -> DataFrame:
     stored = table.read()
     if changed:
@@ -228,6 +273,11 @@ def _add_history(warehouse: Warehouse, rows: DataFrame, run: Run) -> None:
     append_synced(warehouse.history, history_entries(rows, run.at), run.name)
 
 
+def _require_cleaning(table: Table, config: MatchConfig) -> None:
+    if table.exists() and not is_cleaned_by(table.schema(), config):
+        raise ValueError(f"{table.name} was cleaned with other stop words; only a full refresh can change them")
+
+
 def _require_newest(run: Run, mode: Mode, table: Table) -> None:
     """An older load would undo newer ones, and an incremental load at the same time would find nothing new."""
     at = as_utc(run.at)

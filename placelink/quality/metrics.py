@@ -115,15 +115,24 @@ def flag_anomalies(
     )
 
 
+def mark_last_day(points: DataFrame, keys: Sequence[str] = ("series",)) -> DataFrame:
+    """Adds ``is_last_day`` to the points of the series that ``keys`` identify."""
+    return points.withColumn("is_last_day", F.col("day") == F.max("day").over(Window.partitionBy(*keys)))
+
+
 def anomaly_checks(series: Sequence[Series], volume_severity: str) -> list[RowCheck]:
-    """Checks on the rows of ``flag_anomalies``: one for each volume, and one for all other series of each column."""
+    """Checks on flagged points with ``is_last_day``: one for each volume, and one for each column's other series.
+
+    A check reports the anomalies of all days as observed, but fails only for those of the last.
+    """
     watched = defaultdict(list)
     for one in series:
-        check = (one.name, volume_severity) if one.metric == "row_count" else (one.column, ERROR)
+        check = (one.name, volume_severity) if one.metric == "row_count" else (f"anomaly:{one.column}", ERROR)
         watched[check].append(quoted(one.name))
+    unusual = {check: f"is_anomaly AND series IN ({', '.join(names)})" for check, names in watched.items()}
     return [
-        RowCheck(f"anomaly:{subject}", f"is_anomaly AND series IN ({', '.join(names)})", severity)
-        for (subject, severity), names in watched.items()
+        RowCheck(name, f"is_last_day AND {condition}", severity, observed=f"count_if({condition})")
+        for (name, severity), condition in unusual.items()
     ]
 
 

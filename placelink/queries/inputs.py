@@ -23,6 +23,9 @@ from placelink.sources.warehouse import Warehouse
 # When the store lists were exported.
 EXPORTED_AT = datetime(2024, 4, 1, tzinfo=timezone.utc)
 
+# Repairs and rebuilds run this long after the run before them, halfway to the next night.
+MAINTENANCE_DELAY = timedelta(hours=12)
+
 TABLES = {
     "gi_stores": schemas.STORE_LIST,
     "th_stores": schemas.STORE_LIST,
@@ -85,6 +88,10 @@ class Inputs:
         """The lists after the whole feed."""
         return self.night(len(self.batches))
 
+    def maintenance_time(self) -> datetime:
+        """When a repair or rebuild follows the last night."""
+        return run_time(len(self.batches)) + MAINTENANCE_DELAY
+
     @cached_property
     def prepared(self) -> Prepared:
         """The prepared rows of the export."""

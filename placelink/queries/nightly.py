@@ -7,17 +7,19 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placelink.config import TH
 from placelink.functions.times import instant
 from placelink.operators import changes, feed, history
 from placelink.operators.dimension import unify
-from placelink.operators.prepare import prepare_lists
+from placelink.operators.prepare import of_source, prepare_lists, tag_source
 from placelink.plans import loading
 from placelink.plans.audit import log_rows
+from placelink.plans.build import refresh_table
 from placelink.plans.ingestion import update_sources
 from placelink.plans.loading import Mode, Night, Step, load_nights, load_stores
 from placelink.queries.inputs import Inputs, run_time
 from placelink.runtime import in_parallel, materialize
-from placelink.sources.warehouse import Run, Warehouse
+from placelink.sources.warehouse import DIMENSION, Run, Warehouse
 
 
 def apply_store_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,6 +57,27 @@ def pending_deletions(spark: SparkSession, folder: str) -> DataFrame:
     return feed.pending_deletions(inputs.all_loads().dimension.read(), inputs.feed)
 
 
+def purge_deleted_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """The incrementally loaded dimension after the pending deletions were carried out.
+
+    A store whose partner was deleted is matched again or listed alone, so only the requested stores disappear.
+    """
+    inputs = Inputs(spark, folder)
+    return loading.purge_stores(inputs.all_loads(), feed.deletion_requests(inputs.feed), inputs.maintenance_time())
+
+
+def refresh_selected_source(spark: SparkSession, folder: str) -> DataFrame:
+    """The dimension after only TH's prepared table was rebuilt from the whole feed, and its rows were merged in.
+
+    Brings in the renames and small moves of one source without reading the other's list. Nothing is deleted.
+    """
+    inputs = Inputs(spark, folder)
+    warehouse, run_at = inputs.first_load(), inputs.maintenance_time()
+    listed = feed.apply_feed(tag_source(inputs.table("th_stores"), TH), of_source(inputs.feed, TH))
+    refresh_table(warehouse, warehouse.prepared[TH].name, run_at, listed, full_refresh=True)
+    return refresh_table(warehouse, DIMENSION, run_at)
+
+
 def append_prepared_stores(spark: SparkSession, folder: str) -> DataFrame:
     """The prepared tables after each night has added the stores with an unseen key.
 

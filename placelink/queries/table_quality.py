@@ -8,7 +8,8 @@ from placelink.operators import coverage
 from placelink.operators.diagnostics import unmatched_diagnostics
 from placelink.operators.dimension import unify, unmatched_stores
 from placelink.operators.prepare import Prepared, prepare_lists
-from placelink.plans.monitoring import check_tables, monitor_daily, monitor_runs
+from placelink.plans.build import build_layers
+from placelink.plans.monitoring import check_tables, monitor_daily, monitor_runs, stored_results
 from placelink.plans.views import DIAGNOSTICS_VIEW, MATCHED_VIEW, register_diagnostics_view, register_matched_view
 from placelink.quality import audits, suites
 from placelink.queries.inputs import EXPORTED_AT, Inputs
@@ -44,6 +45,18 @@ def check_unmatched_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
     return _check(warehouse, DIAGNOSTICS_VIEW, view)
 
 
+def run_declared_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored result of every check that a whole build runs, the anomaly checks included.
+
+    Those count rows on the day their source loaded them. They report all unusual points, and fail for the last day's.
+    """
+    inputs = Inputs(spark, folder)
+    warehouse = inputs.empty_warehouse()
+    build_layers(warehouse, inputs.stores, EXPORTED_AT, full_refresh=True, by_source_time=True)
+    results = stored_results(warehouse, EXPORTED_AT)
+    return results.select("table_name", "check_name", "severity", "observed", "failures", "status")
+
+
 def monitor_unified_stores(spark: SparkSession, folder: str) -> DataFrame:
     """The dimension's daily volume, scores, distances and missing values, flagged where unusual.
 

@@ -16,6 +16,9 @@ from placelink.sources.table import Table
 DIMENSION = "stores_unified"
 GOLD = "gold"
 
+# The source of each prepared table.
+PREPARED_TABLES = {f"{source.lower()}_prepared": source for source in SOURCES}
+
 _RUN_TIME_FORMAT = "%Y%m%dT%H%M%S%f"
 _REWIND = "rewind"
 
@@ -60,11 +63,12 @@ class Warehouse:
         self.target = target
         self._tables: dict[tuple[str, str], Table] = {}
 
-        self.prepared = {source: self.table("raw", f"{source.lower()}_prepared") for source in SOURCES}
+        self.prepared = {source: self.table("raw", name) for name, source in PREPARED_TABLES.items()}
         self.dimension = self.table("staging", DIMENSION)
         self.history = self.table("staging", "stores_history")
         self.audit_log = self.table("etl", "transformation_logs")
         self.registry = self.table("etl", "version_events")
+        self.cleaning_rules = self.table("etl", "cleaning_rules")
         self.check_results = self.table("etl", "check_results")
         self.triggers = self.table("etl", "reprocess_triggers")
         self.refresh_flag = self.table("etl", "full_refresh_needed")

@@ -38,10 +38,10 @@ def test_a_rebuild_runs_all_checks_against_the_stored_baseline_and_registers_its
 
     build_layers(warehouse, stores, day(9), full_refresh=True)
     results = rows_of(stored_results(warehouse, day(9)), "check_name", "status")
-    anomalies = [(name, status) for name, status in results if name.startswith("anomaly:")]
+    anomalies = [(name, status) for name, status in results if name.startswith(("anomaly:", "volume:"))]
     assert (len(results), len(anomalies)) == (67, 17)
     flagged = {name: status for name, status in anomalies if status != "pass"}
-    assert flagged == {f"anomaly:volume:{status}": "error" for status in ("MATCHED", "GI_ONLY", "TH_ONLY")}
+    assert flagged == {f"volume:{status}": "error" for status in ("MATCHED", "GI_ONLY", "TH_ONLY")}
     unfinished = unfinished_runs(warehouse.audit_log.read(), warehouse.registry.read())
     assert rows_of(unfinished, "problem") == [("NOT_AUDITED",)] * 2
 

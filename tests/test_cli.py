@@ -44,7 +44,7 @@ def test_build_recover_publish_and_read(spark, tmp_path, lists):
 
 def test_merge_retire_and_monitor(spark, tmp_path, lists):
     root = f"--root={tmp_path}/main"
-    assert main(["prepare", "GI", f"{tmp_path}/gi.csv", *lists[2:], root, "--run-at=2024-03-31"]) == 0
+    assert main(["refresh", "gi_prepared", f"--list={tmp_path}/gi.csv", *lists[2:], root, "--run-at=2024-03-31"]) == 0
     assert main(["merge", *lists, root, "--run-at=2024-04-01"]) == 0
     assert main(["retire", root, "--run-at=2024-04-02"]) == 0
     assert main(["monitor", root]) == 0
@@ -52,6 +52,25 @@ def test_merge_retire_and_monitor(spark, tmp_path, lists):
     assert rows_of(metrics.where("series = 'volume:MATCHED'"), "value") == [(1,)]
 
 
+def test_refresh_reclean_and_purge_each_register_a_version(spark, tmp_path):
+    for name, store in (("gi", "Brenac"), ("th", "Entreprise Brenac")):
+        (tmp_path / f"{name}.csv").write_text(f"{HEADER}1,{store},48.8566,2.3522,\n")
+    (tmp_path / "feed.csv").write_text(f"delivery_id,batch_no,source,{HEADER}1,1,TH,1,TO DELETE,,,\n")
+    root, gi, th = f"--root={tmp_path}/main", f"{tmp_path}/gi.csv", f"{tmp_path}/th.csv"
+    for command in (
+        ["reclean", "ETS", "--rebuild-from", gi, th],
+        ["refresh", "gi_prepared", f"--list={gi}", "--full-refresh"],
+        ["refresh", "th_prepared", f"--list={th}", "--full-refresh"],
+        ["refresh", "stores_unified"],
+        ["reclean", "Entreprise"],
+        ["purge", f"--feed={tmp_path}/feed.csv"],
+    ):
+        assert main([*command, root, "--format=csv"]) == 0
+    assert main(["versions", root, f"--output={tmp_path}/runs"]) == 0
+    runs = rows_of(spark.read.parquet(f"{tmp_path}/runs"), "run_no", "run_kind", "added_ids", "removed_ids")
+    assert runs == [(0, "BUILD", 2, 0), (1, "INCREMENTAL", 0, 0), (2, "REMATCH", 1, 2), (3, "PURGE", 1, 1)]
+
+
 def test_stale_sources_fail_the_command(lists):
     assert main(["freshness", *lists, "--run-at=2024-04-01"]) == 0
     assert main(["freshness", *lists, "--run-at=2024-04-05"]) == CHECKS_FAILED
