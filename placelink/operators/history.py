@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placelink.functions.keys import UNKNOWN_STORE_IDS
@@ -44,14 +44,21 @@ def dimension_history(entries: DataFrame) -> DataFrame:
 
 
 def deliveries_as_of(feed: DataFrame, history: DataFrame) -> DataFrame:
-    """Each valid delivery with what the dimension said about its store when the change was made."""
-    shown = ["store_id", "store_name", "record_status", "valid_from"]
-    deliveries = materialize(valid_deliveries(feed).select("delivery_id", "source", "id", "updated_at").distinct())
+    """Each valid delivery with what the dimension said about its store when the change was made.
+
+    The history changes only at runs, so a store is looked up once per run that its deliveries follow. They
+    then join that answer by equality, and none is compared with a version that it does not meet.
+    """
+    shown, key = ["store_id", "store_name", "record_status", "valid_from"], [*STORE_KEY, "run_at"]
+    distinct = valid_deliveries(feed).select("delivery_id", "source", "id", "updated_at").distinct()
+    deliveries = materialize(distinct.withColumn("run_at", _last_run_up_to("updated_at", history)))
+    dated = deliveries.where(F.isnotnull("run_at"))
+    versions = lookup_join(by_source_id(history, *shown, "valid_to"), dated.select(*key).distinct(), STORE_KEY)
+    answers = materialize(versions.where("valid_from <= run_at AND (valid_to IS NULL OR run_at < valid_to)"))
     # One id can be frequent both in the feed and in the history.
-    pairs = Tiles(deliveries, by_source_id(history, *shown, "valid_to"), STORE_KEY).join()
-    met = materialize(pairs.where("valid_from <= updated_at AND (valid_to IS NULL OR updated_at < valid_to)"))
-    unmet = deliveries.join(met.select("delivery_id").distinct(), "delivery_id", "left_anti")
-    return unmet.unionByName(met.drop("valid_to"), allowMissingColumns=True)
+    met = Tiles(dated, answers, key).join()
+    unmet = lookup_join(deliveries, answers.select(*key).distinct(), key, "left_anti")
+    return unmet.unionByName(met, allowMissingColumns=True).select(*distinct.columns, *shown)
 
 
 def stable_store_keys(entries: DataFrame) -> DataFrame:
@@ -69,3 +76,11 @@ def stable_store_keys(entries: DataFrame) -> DataFrame:
         F.expr("min(struct(first_seen_at, store_id)).store_id AS stable_key"), F.count("*").alias("family_size")
     )
     return lookup_join(members, families, ["component"]).drop("component")
+
+
+def _last_run_up_to(time: str, history: DataFrame) -> Column:
+    """The latest moment up to ``time`` at which some version starts or ends; null if there is none."""
+    bounds = history.select(F.explode(F.array("valid_from", "valid_to")).alias("at")).dropna()
+    # One row per run.
+    runs = F.lit([at for (at,) in bounds.select(F.unix_micros("at")).distinct().collect()]).cast("array<long>")
+    return F.timestamp_micros(F.array_max(F.filter(runs, lambda at: at <= F.unix_micros(time))))
