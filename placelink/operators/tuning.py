@@ -15,9 +15,9 @@ from placelink.functions.names import fold_name, words
 from placelink.functions.rules import CLOSE_BUT_DIFFERENT_NAME, first_label
 from placelink.operators.aggregates import aggregate_rows
 from placelink.operators.diagnostics import nearest_only
-from placelink.operators.matching import best_match, best_matches
-from placelink.operators.pairing import PAIRING_COLUMNS, contending_pairs, similar_pairs
-from placelink.operators.prepare import Prepared, hash_names
+from placelink.operators.matching import best_matches
+from placelink.operators.pairing import PAIRING_COLUMNS, similar_pairs
+from placelink.operators.prepare import Prepared
 from placelink.runtime import in_parallel, materialize
 
 SWEPT_SIMILARITIES = (70, 75, 80, 85, 90, 95)
@@ -67,12 +67,11 @@ def rule_change_impact(prepared: Prepared, revised: MatchConfig, config: MatchCo
 
 def revised_cleaning_impact(prepared: Prepared, config: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
     """The GI stores whose match would be gained, lost, switched or rescored under ``fold_name``."""
-    refolding = [partial(materialize, _refolded(stores, config)) for stores in prepared]
-    # Ties are broken by the stored hashes, so that only the cleaning can change a winner.
-    tie_breaks = ("generated_id", "stored_hash", "geohash_1200m")
-    revised = contending_pairs(*in_parallel(prepared.gi.sparkSession, refolding), config, tie_breaks=tie_breaks)
-    revised = revised.withColumns({f"{side}_name_hash": F.col(f"{side}_stored_hash") for side in ("left", "right")})
-    return _compare_winners(best_matches(prepared, config), best_match(revised))
+    # The stored hashes stay and break ties as before, so that only the cleaning can change a winner.
+    folded = (stores.withColumn("name_cleaned", fold_name("name", config.stop_words)) for stores in prepared)
+    refolding = [partial(materialize, stores.select("generated_id", *PAIRING_COLUMNS)) for stores in folded]
+    refolded = Prepared(*in_parallel(prepared.gi.sparkSession, refolding))
+    return _compare_winners(best_matches(prepared, config), best_matches(refolded, config))
 
 
 def disturbing_name_words(diagnostics: DataFrame) -> DataFrame:
@@ -87,11 +86,6 @@ def disturbing_name_words(diagnostics: DataFrame) -> DataFrame:
     )
 
 
-def _refolded(stores: DataFrame, config: MatchConfig) -> DataFrame:
-    folded = {"stored_hash": F.col("name_hash"), "name_cleaned": fold_name("name", config.stop_words)}
-    return hash_names(stores.withColumns(folded)).select("generated_id", "stored_hash", *PAIRING_COLUMNS)
-
-
 def _compare_winners(before: DataFrame, after: DataFrame) -> DataFrame:
     old, new = (
         winners.where("left_generated_id IS NOT NULL").selectExpr(
