@@ -117,7 +117,7 @@ def test_score_and_labels_on_both_sides_of_every_threshold(spark):
     similarities = [edge + step for edge in (50, 60, 70, 80, 90) for step in (-1, 0, 1)]
     distances = [edge + step for edge in (50, 100, 150, 200, 500) for step in (-0.01, 0.0, 0.01)]
     rows = [("a", other, s, d) for other, s, d in product("ab", similarities, distances)]
-    schema = "left_name_hash string, right_name_hash string, name_similarity int, distance_meters double"
+    schema = "left_name_cleaned string, right_name_cleaned string, name_similarity int, distance_meters double"
     scored = local_rows(spark, rows, schema).withColumn("match_score", rules.match_score(DEFAULT_CONFIG))
     labelled = scored.select("*", rules.first_label(rules.FAILURE_REASONS), rules.first_label(rules.SUGGESTIONS))
     for own, other, s, d, score, reason, suggestion in labelled.collect():
