@@ -12,7 +12,7 @@ from placelink.functions.times import instant
 from placelink.operators.feed import STORE_KEY, by_source_id, valid_deliveries
 from placelink.operators.graph import with_components
 from placelink.operators.joins import Tiles, lookup_join
-from placelink.operators.sieve import sparse_join
+from placelink.operators.sieve import Sieve, sparse_join
 from placelink.runtime import materialize
 
 HISTORY_COLUMNS = (
@@ -36,12 +36,13 @@ def history_entries(changes: DataFrame, as_of: datetime) -> DataFrame:
 def dimension_history(entries: DataFrame) -> DataFrame:
     """Adds each entry's exclusive end ``valid_to`` and ``is_current``.
 
-    The window sees one row per store id and run, however many rows share the id.
+    The window sees only store ids with several entries, and one row per id and run however many share it.
     """
     key = ["store_id", "valid_from"]
     next_start = F.lead("valid_from").over(Window.partitionBy("store_id").orderBy("valid_from"))
-    ended = entries.select(*key).distinct().withColumn("valid_to", next_start).where(F.isnotnull("valid_to"))
-    return lookup_join(entries, ended, key, "left").withColumn("is_current", F.isnull("valid_to"))
+    starts = Sieve.of_repeats(entries, ["store_id"]).passing(entries.select(*key)).distinct()
+    ended = materialize(starts.withColumn("valid_to", next_start).where(F.isnotnull("valid_to")))
+    return sparse_join(entries, ended, key, "left").withColumn("is_current", F.isnull("valid_to"))
 
 
 def deliveries_as_of(feed: DataFrame, history: DataFrame) -> DataFrame:

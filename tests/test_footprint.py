@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from placelink.operators import changes, feed, sieve
+from placelink.operators import changes, feed, history, sieve
 from placelink.operators.dimension import unify
 from placelink.operators.joins import lookup_join
 from placelink.operators.prepare import prepare_lists
@@ -104,3 +104,10 @@ def test_writing_leaves_the_settings_of_the_session_as_they_were(session):
     with temporary_steps(session):
         assert materialize(session.range(3).repartition(2)).count() == 3
     assert session.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
+def test_stores_with_one_version_are_not_shuffled_to_find_their_end(session, dimension):
+    changed = history.history_entries(dimension.where("gi_original_id = 1"), day(2))
+    entries = history.history_entries(dimension, day(1)).union(changed)
+    assert shuffled(session, lambda: history.dimension_history(entries).collect())["bytes"] < 40
+    assert rows_of(history.dimension_history(entries).where("NOT is_current"), "valid_to") == [(day(2),)]
