@@ -6,11 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from placelink.operators import changes, feed, history, sieve
+from placelink.functions.packing import packed, unpacked
+from placelink.operators import changes, diagnostics, feed, history, sieve
 from placelink.operators.dimension import unify
 from placelink.operators.joins import lookup_join
 from placelink.operators.prepare import prepare_lists
 from placelink.plans.loading import Mode, load_stores
+from placelink.quality.audits import with_defects
 from placelink.runtime import checkpoint_folder, local_rows, materialize, temporary_steps
 from placelink.schemas import STORE_FEED
 from tests.support import day, rows_of, store_lists
@@ -111,3 +113,18 @@ def test_stores_with_one_version_are_not_shuffled_to_find_their_end(session, dim
     entries = history.history_entries(dimension, day(1)).union(changed)
     assert shuffled(session, lambda: history.dimension_history(entries).collect())["bytes"] < 40
     assert rows_of(history.dimension_history(entries).where("NOT is_current"), "valid_to") == [(day(2),)]
+
+
+def test_packing_keeps_the_hashes_that_cannot_be_computed_again(prepared):
+    edits = {
+        "name_cleaned": F.expr("CASE original_id WHEN 1 THEN 'CAVE' WHEN 2 THEN NULL ELSE name_cleaned END"),
+        "generated_id": F.expr("if(original_id = 3, NULL, generated_id)"),
+    }
+    rows = prepared.gi.withColumns(edits)
+    assert rows_of(packed(rows).where("name_hash != '' OR generated_id != ''"), "original_id") == [(1,), (2,)]
+    assert rows_of(unpacked(packed(rows))) == rows_of(rows)
+
+
+def test_screening_and_diagnosing_shuffle_few_bytes(session, dimension, prepared):
+    assert shuffled(session, lambda: with_defects(dimension).collect())["bytes"] < 40
+    assert shuffled(session, lambda: diagnostics.unmatched_diagnostics(dimension, prepared).collect())["bytes"] < 400
