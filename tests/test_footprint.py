@@ -128,3 +128,12 @@ def test_packing_keeps_the_hashes_that_cannot_be_computed_again(prepared):
 def test_screening_and_diagnosing_shuffle_few_bytes(session, dimension, prepared):
     assert shuffled(session, lambda: with_defects(dimension).collect())["bytes"] < 40
     assert shuffled(session, lambda: diagnostics.unmatched_diagnostics(dimension, prepared).collect())["bytes"] < 400
+
+
+def test_unlinked_store_ids_stay_out_of_the_search_for_families(session, dimension):
+    moved = dimension.where("gi_original_id = 1").withColumn("store_id", F.lit("moved"))
+    entries = history.history_entries(dimension, day(1)).union(history.history_entries(moved, day(2)))
+    keys = []
+    assert shuffled(session, lambda: keys.extend(history.stable_store_keys(entries).collect()))["rows"] < 4
+    assert sorted(row.family_size for row in keys) == [1] * (dimension.count() - 1) + [2, 2]
+    assert [row.store_id for row in keys if row.stable_key != row.store_id] == ["moved"]
