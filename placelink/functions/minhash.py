@@ -25,8 +25,8 @@ def choose_bands(names: int, min_jaccard: float, recall: float) -> tuple[int, in
     return math.ceil(-math.log(1 - recall) / min_jaccard**hashes_per_band), hashes_per_band
 
 
-def band_keys(name: Column | str, bands: int, hashes_per_band: int, seed: int = 0) -> Column:
-    """One key per band for a non-null name of at least three bytes.
+def band_keys(name: Column | str, bands: int, hashes_per_band: int, seed: int = 0, only: slice = slice(None)) -> Column:
+    """One key per band, or for ``only`` some of the bands, for a non-null name of at least three bytes.
 
     Two names with trigram Jaccard index j share a key with probability
     ``1 - (1 - j ** hashes_per_band) ** bands``.
@@ -41,12 +41,12 @@ def band_keys(name: Column | str, bands: int, hashes_per_band: int, seed: int =
 
         # Tabulation hashing: one random number per hash function, place in the trigram and byte.
         tables = np.random.default_rng(seed).integers(2**32, size=(bands, hashes_per_band, 3, 256), dtype=np.uint32)
-        keys = np.zeros((bands, len(names)), np.int64)
-        for band, functions in enumerate(tables):
+        keys = np.zeros((len(tables[only]), len(names)), np.int64)
+        for band, functions in enumerate(tables[only]):
             for first, second, third in functions:
                 hashed = first[trigrams >> 16] ^ second[trigrams >> 8 & 255] ^ third[trigrams & 255]
                 keys[band] = keys[band] * 1_000_003 + np.minimum.reduceat(hashed[which], first_trigram)
-        return pa.FixedSizeListArray.from_arrays(pa.array(keys.T.ravel()), bands).cast(pa.list_(pa.int64()))
+        return pa.FixedSizeListArray.from_arrays(pa.array(keys.T.ravel()), len(keys)).cast(pa.list_(pa.int64()))
 
     # Declared non-deterministic only so that the optimiser neither repeats it nor moves it past a filter.
     return F.arrow_udf(keys_of, ArrayType(LongType())).asNondeterministic()(name)

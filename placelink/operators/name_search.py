@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placelink.config import DEFAULT_CONFIG, SOURCES, MatchConfig
 from placelink.functions.geo import USABLE, position_status
 from placelink.functions.minhash import band_keys, choose_bands
 from placelink.functions.names import jaccard, trigrams
-from placelink.operators.joins import Tiles, lookup_join
+from placelink.operators.joins import Tiles
 from placelink.operators.prepare import clean_names, other_source
 from placelink.operators.ranking import first_row
+from placelink.operators.sieve import SIEVE_KEYS, Sieve
 from placelink.runtime import materialize
 
 _NAME = ["source", "name_cleaned"]
@@ -38,18 +41,34 @@ def similar_names(
         *_NAME, "name_cleaned AS candidate_name_cleaned", "1D AS jaccard"
     )
     bands, hashes_per_band = choose_bands(names.count() // len(SOURCES), min_jaccard, recall)
+    sought, offered = names.where("sought AND NOT offered"), names.where("offered")
+
+    # The bands are searched a few at a time, so that the buckets sought always fit one sieve.
+    at_once = max(SIEVE_KEYS // max(sought.count(), 1), 1)
+    found = []
+    for first in range(0, bands, at_once):
+        keys = band_keys("name_cleaned", bands, hashes_per_band, only=slice(first, first + at_once))
+        found.append(materialize(_most_similar(_qualifying_pairs(sought, offered, keys, min_jaccard))))
+    return _most_similar(reduce(DataFrame.unionByName, found)).unionByName(equal)
+
+
+def _qualifying_pairs(sought: DataFrame, offered: DataFrame, keys: Column, min_jaccard: float) -> DataFrame:
+    """The similar enough names that share one of their band ``keys``."""
 
-    def in_buckets(condition: str) -> DataFrame:
-        keyed = names.where(condition).select(*_NAME, band_keys("name_cleaned", bands, hashes_per_band).alias("keys"))
-        return keyed.selectExpr(*_NAME, "explode(keys) AS bucket")
-
-    probes = materialize(in_buckets("sought AND NOT offered"))
-    # Few rows lack a position, so nearly all of the candidates' buckets are of no interest.
-    candidates = lookup_join(in_buckets("offered"), probes.select(*_BUCKET).distinct(), _BUCKET, "left_semi")
-    candidates = materialize(candidates.withColumnRenamed("name_cleaned", "candidate_name_cleaned"))
-    probes = probes.withColumn("own", trigrams("name_cleaned"))
-    candidates = candidates.withColumn("other", trigrams("candidate_name_cleaned"))
-    pairs = Tiles(probes, candidates, _BUCKET).join()
+    def in_buckets(names: DataFrame) -> DataFrame:
+        return names.select(*_NAME, keys.alias("keys")).selectExpr(*_NAME, "explode(keys) AS bucket")
+
+    probes = materialize(in_buckets(sought))
+    # Few rows lack a position, so nearly all of the candidates' buckets are dropped where they are computed.
+    candidates = materialize(Sieve.of(probes, _BUCKET).passing(in_buckets(offered)))
+    probes = Sieve.of(candidates, _BUCKET).passing(probes)
+    # A name is far smaller than its trigrams, so it is cut after the shuffle.
+    probes = probes.repartition(*_BUCKET).withColumn("own", trigrams("name_cleaned"))
+    candidates = candidates.repartition(*_BUCKET).withColumn("other", trigrams("name_cleaned"))
+    pairs = Tiles(probes, candidates.withColumnRenamed("name_cleaned", "candidate_name_cleaned"), _BUCKET).join()
     measured = pairs.select(*_NAME, "candidate_name_cleaned", jaccard("own", "other").alias("jaccard"))
-    qualifying = measured.where(F.col("jaccard") >= min_jaccard)
-    return first_row(qualifying, _NAME, [F.desc("jaccard"), "candidate_name_cleaned"]).unionByName(equal)
+    return measured.where(F.col("jaccard") >= min_jaccard)
+
+
+def _most_similar(pairs: DataFrame) -> DataFrame:
+    return first_row(pairs, _NAME, [F.desc("jaccard"), "candidate_name_cleaned"])

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from placelink.functions.packing import packed, unpacked
-from placelink.operators import changes, diagnostics, feed, history, sieve
+from placelink.operators import changes, diagnostics, feed, history, name_search, sieve
 from placelink.operators.dimension import unify
 from placelink.operators.joins import lookup_join
 from placelink.operators.prepare import prepare_lists
@@ -137,3 +137,11 @@ def test_unlinked_store_ids_stay_out_of_the_search_for_families(session, dimensi
     assert shuffled(session, lambda: keys.extend(history.stable_store_keys(entries).collect()))["rows"] < 4
     assert sorted(row.family_size for row in keys) == [1] * (dimension.count() - 1) + [2, 2]
     assert [row.store_id for row in keys if row.stable_key != row.store_id] == ["moved"]
+
+
+def test_name_search_shuffles_only_sought_buckets_in_any_number_of_passes(session, stores, monkeypatch):
+    lost = {"latitude": F.lit(0.0), "name": F.concat("name", F.lit("s"))}
+    listed, found = stores.union(stores.where("id < 20").withColumns(lost)), []
+    assert shuffled(session, lambda: found.extend(rows_of(name_search.similar_names(listed))))["rows"] < 3
+    monkeypatch.setattr(name_search, "SIEVE_KEYS", 300)
+    assert len(found) == 32 and rows_of(name_search.similar_names(listed)) == found
