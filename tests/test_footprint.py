@@ -145,3 +145,19 @@ def test_name_search_shuffles_only_sought_buckets_in_any_number_of_passes(sessio
     assert shuffled(session, lambda: found.extend(rows_of(name_search.similar_names(listed))))["rows"] < 3
     monkeypatch.setattr(name_search, "SIEVE_KEYS", 300)
     assert len(found) == 32 and rows_of(name_search.similar_names(listed)) == found
+
+
+def test_turnover_shuffles_each_id_once_and_follows_many_runs(session, dimension):
+    assert shuffled(session, changes.version_turnover([dimension] * 2).collect)["bytes"] < 100
+    a, b, empty = (
+        local_rows(session, [(key, "MATCHED") for key in keys], "store_id string, record_status string").coalesce(1)
+        for keys in ("aa", "ab", "")
+    )
+    assert rows_of(changes.version_turnover([a] * 63 + [b, a, empty, empty, b])) == [
+        (0, 2, 2, 1, 0),
+        *((number, 2, 2, 0, 0) for number in range(1, 63)),
+        (63, 2, 2, 1, 0),
+        (64, 2, 2, 0, 1),
+        (65, 0, 0, 0, 1),
+        (67, 2, 2, 2, 0),
+    ]
