@@ -135,6 +135,7 @@ def dimension_drift(before: DataFrame, after: DataFrame) -> DataFrame:
     ``drift`` is ``REMOVED`` or ``ADDED`` if only one version has the store id, else ``CHANGED``.
     """
     row = ["store_id", *_COMPARED]
+    before, after = without_unchanged(before, after)
     both = before.selectExpr(*row, "false AS later").unionByName(after.selectExpr(*row, "true AS later"))
     counts = both.groupBy(*row).agg(
         F.expr("count_if(NOT later) AS rows_before"), F.expr("count_if(later) AS rows_after")

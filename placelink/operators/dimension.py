@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +14,14 @@ from placelink.functions.keys import matched_store_id, single_store_id, supersed
 from placelink.functions.names import clean_name
 from placelink.functions.rules import QUALITY_FLAGS, first_label
 from placelink.functions.times import EPOCH, instant
+from placelink.operators.cell_matching import cell_outcomes, entangled_cells
 from placelink.operators.joins import lookup_join
-from placelink.operators.matching import best_match, best_matches
+from placelink.operators.matching import best_match
 from placelink.operators.narrowing import within_reach
 from placelink.operators.pairing import contending_pairs
 from placelink.operators.prepare import Prepared
-from placelink.runtime import materialize
+from placelink.operators.sieve import Sieve
+from placelink.runtime import in_parallel, materialize
 from placelink.schemas import DIMENSION_COLUMNS
 
 INITIAL_LOAD = "INITIAL_LOAD"
@@ -28,7 +31,7 @@ MATCHED_STORE_COLUMNS = ("store_id", "store_name", "latitude", "longitude")
 
 def unify(prepared: Prepared, config: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
     """Builds the whole dimension. The prepared rows are read several times, so pass stored ones."""
-    return assemble(best_matches(prepared, config), prepared)
+    return _unify(prepared, config)
 
 
 def unify_since(prepared: Prepared, mark: datetime, config: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -39,7 +42,7 @@ def unify_since(prepared: Prepared, mark: datetime, config: MatchConfig = DEFAUL
     is_new = loaded_since(mark)
     new = Prepared(prepared.gi.where(is_new), prepared.th.where(is_new))
     gi, th = within_reach(prepared, new.together(), config)
-    return assemble(best_match(contending_pairs(gi, th, config, touching=is_new)), new)
+    return _unify(Prepared(gi, th), config, touching=is_new)
 
 
 def high_water_mark(table: DataFrame, column: str = "updated_at") -> datetime:
@@ -52,7 +55,7 @@ def loaded_since(mark: datetime, column: str = "updated_at") -> Column:
     return F.col(column) > instant(mark)
 
 
-def golden_record(winners: DataFrame) -> DataFrame:
+def golden_record(winners: DataFrame, *kept: str) -> DataFrame:
     """A match's row: GI's name, position and cells, with TH's position beside them, and both keys."""
     return winners.selectExpr(
         "left_generated_id AS gi_generated_id",
@@ -70,6 +73,7 @@ def golden_record(winners: DataFrame) -> DataFrame:
         "name_similarity",
         "match_score",
         "greatest(left_updated_at, right_updated_at) AS updated_at",
+        *kept,
     )
 
 
@@ -154,6 +158,40 @@ def without_superseded(dimension: DataFrame, matches: DataFrame) -> DataFrame:
     return lookup_join(dimension, superseded.distinct(), ["store_id"], "left_anti")
 
 
+def _unify(prepared: Prepared, config: MatchConfig, touching: Column | None = None) -> DataFrame:
+    """Settles each cell in the task that joins it, where that is possible, and all other stores pair by pair."""
+
+    def by_pairs(stores: Prepared) -> DataFrame:
+        listed = stores if touching is None else Prepared(*(rows.where(touching) for rows in stores))
+        return assemble(best_match(contending_pairs(*stores, config, touching=touching)), listed)
+
+    if config.across_cells:
+        return by_pairs(prepared)
+    cells = materialize(entangled_cells(prepared))
+    if cells.isEmpty():
+        return _outcome_rows(cell_outcomes(prepared, config, touching))
+    entangled = Sieve.of(cells, cells.columns)
+    rest = in_parallel(cells.sparkSession, [partial(materialize, entangled.passing(rows)) for rows in prepared])
+    settled = cell_outcomes(Prepared(*map(entangled.failing, prepared)), config, touching)
+    return _outcome_rows(settled).unionByName(by_pairs(Prepared(*rest)))
+
+
+def _outcome_rows(outcomes: DataFrame) -> DataFrame:
+    """The dimension rows of ``cell_outcomes``. A TH store that is alone shows its own values in place of GI's."""
+    is_matched, is_th_only = (F.col("record_status") == status for status in (MATCHED, TH_ONLY))
+    shown = {"match_score": F.coalesce("match_score", F.lit(0.0))}
+    for column in ("name", "latitude", "longitude", "geohash_1200m", "geohash_150m"):
+        shown[f"left_{column}"] = F.when(is_th_only, F.col(f"right_{column}")).otherwise(F.col(f"left_{column}"))
+    for column in ("right_latitude", "right_longitude"):
+        shown[column] = F.when(is_matched, F.col(column))
+    store_id = (
+        F.when(is_matched, matched_store_id("gi_generated_id", "th_generated_id"))
+        .when(is_th_only, single_store_id(TH, "th_generated_id"))
+        .otherwise(single_store_id(GI, "gi_generated_id"))
+    )
+    return as_dimension(golden_record(outcomes.withColumns(shown), "record_status").withColumn("store_id", store_id))
+
+
 def _side_columns(source: str, prefix: str = "") -> list[str]:
     columns = ("original_id", "name_cleaned", "name_hash")
     return [f"{prefix}{column} AS {source.lower()}_{column}" for column in columns]

@@ -19,6 +19,7 @@ from placelink.config import DEFAULT_CONFIG, MatchConfig
 from placelink.functions import grid
 from placelink.functions.geo import METERS_PER_DEGREE, haversine_meters
 from placelink.functions.outline import could_reach, with_outline, without_outlines
+from placelink.functions.packing import packed, unpacked
 from placelink.functions.rules import match_score
 from placelink.functions.similarity import name_similarity
 from placelink.operators.crowds import CrowdSearch
@@ -46,6 +47,30 @@ def block_join(left: DataFrame, right: DataFrame) -> DataFrame:
     return pair_distances(_by_cell(left, right).join().drop("_block"))
 
 
+def outer_cell_join(left: DataFrame, right: DataFrame, config: MatchConfig, touching: Column | None) -> DataFrame:
+    """The pairs of a ``cell`` that the rule might accept, with their distance, and each store in none beside nulls.
+
+    A cell stays in one task, so none may be crowded. Each store gets a ``row`` number that holds within that
+    task, and ``is_touched``, whether it meets ``touching``; one store of every pair does.
+    """
+    marks = {"row": F.monotonically_increasing_id(), "is_touched": F.lit(True) if touching is None else touching}
+    left, right = (
+        as_side(with_outline(packed(stores).repartition("geohash_1200m")).withColumns(marks), side)
+        for side, stores in (("left", left), ("right", right))
+    )
+    meters, similarity = config.reach_meters(config.threshold), config.least_similarity()
+    is_touched = F.expr("left_is_touched OR right_is_touched")
+    could_match = (
+        F.expr("left_geohash_1200m = right_geohash_1200m")
+        & is_touched
+        & _is_level(meters)
+        & could_reach(similarity or 0)
+        & (haversine_meters("left_latitude", "left_longitude", "right_latitude", "right_longitude") < meters)
+    )
+    pairs = pair_distances(unpacked(without_outlines(left.join(right, could_match, "full").where(is_touched))))
+    return pairs.selectExpr("*", "coalesce(left_geohash_1200m, right_geohash_1200m, '') AS cell")
+
+
 def radius_join(left: DataFrame, right: DataFrame, max_meters: float) -> DataFrame:
     """The pairs under ``max_meters`` apart, anywhere on the globe, with their distance."""
     return _closer_than(_by_cube(left, right, max_meters), max_meters)
@@ -180,7 +205,10 @@ def _accepted(blocks: Tiles, config: MatchConfig, where: Column | None = None) -
 
 def _closer_than(blocks: Tiles, max_meters: float, *screens: Column) -> DataFrame:
     """Joins the blocks. The difference in latitude and the ``screens`` are tested before any trigonometry."""
-    degrees = 180 if math.isinf(max_meters) else (max_meters + grid.SLACK_METERS) / METERS_PER_DEGREE
-    level = F.expr(f"abs(left_latitude - right_latitude) <= {degrees}D")
-    pairs = blocks.join().drop("_block").where(reduce(operator.and_, screens, level))
+    pairs = blocks.join().drop("_block").where(reduce(operator.and_, screens, _is_level(max_meters)))
     return pair_distances(pairs).where(F.col("distance_meters") < max_meters)
+
+
+def _is_level(max_meters: float) -> Column:
+    degrees = 180 if math.isinf(max_meters) else (max_meters + grid.SLACK_METERS) / METERS_PER_DEGREE
+    return F.expr(f"abs(left_latitude - right_latitude) <= {degrees}D")

@@ -2,20 +2,23 @@
 
 import uuid
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from placelink.config import MatchConfig
 from placelink.functions.packing import packed, unpacked
 from placelink.operators import changes, diagnostics, feed, history, name_search, sieve
-from placelink.operators.dimension import unify
+from placelink.operators.dimension import assemble, unify
 from placelink.operators.joins import lookup_join
+from placelink.operators.matching import best_matches
 from placelink.operators.prepare import prepare_lists
 from placelink.plans.loading import Mode, load_stores
 from placelink.quality.audits import with_defects
 from placelink.runtime import checkpoint_folder, local_rows, materialize, temporary_steps
 from placelink.schemas import STORE_FEED
-from tests.support import day, rows_of, store_lists
+from tests.support import day, north_of, rows_of, store_lists
 
 STORES = 4000
 
@@ -161,3 +164,23 @@ def test_turnover_shuffles_each_id_once_and_follows_many_runs(session, dimension
         (65, 0, 0, 0, 1),
         (67, 2, 2, 2, 0),
     ]
+
+
+def test_a_rebuild_shuffles_each_store_once_and_its_drift_only_hashes(session, prepared, dimension):
+    assert shuffled(session, lambda: unify(prepared).collect())["rows"] < 2.5
+    assert shuffled(session, lambda: changes.dimension_drift(dimension, dimension).collect())["bytes"] < 80
+
+
+@pytest.mark.parametrize("threshold", [45, 80, 97], ids=["name alone", "tiers", "equal names only"])
+def test_settling_cell_by_cell_equals_ranking_all_pairs(spark, threshold):
+    session, rng, config = spark.newSession(), Random(3), MatchConfig(threshold=threshold)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+
+    def listed(keyless_towns):
+        for number in range(300):
+            town, name = rng.randrange(12), "".join(rng.choices("ABC", k=rng.randrange(6)))
+            key = rng.choice([None if town < keyless_towns else 8, 7, number, number])
+            yield key, name if number % 30 else None, north_of(40 + town, rng.choice([0, 0, 70, 140, 400])), 0.1219
+
+    prepared = prepare_lists(store_lists(session, listed(2), listed(12)), day(1))
+    assert rows_of(unify(prepared, config)) == rows_of(assemble(best_matches(prepared, config), prepared))
