@@ -19,13 +19,14 @@ from placelink.operators.joins import lookup_join
 from placelink.operators.matching import best_matches
 from placelink.operators.narrowing import within_reach
 from placelink.operators.prepare import Prepared, of_source
+from placelink.operators.sieve import Sieve, sparse_join
 from placelink.runtime import materialize
 
 
 def without_requested(prepared: DataFrame, requests: DataFrame) -> DataFrame:
     """The prepared rows that no request names."""
     named = requests.withColumnRenamed("id", "original_id")
-    return lookup_join(prepared, named, ["source", "original_id"], "left_anti")
+    return sparse_join(prepared, named, ["source", "original_id"], "left_anti")
 
 
 def purge_dimension(
@@ -36,8 +37,9 @@ def purge_dimension(
     A store that loses its last row is an orphan. A GI orphan takes its best remaining TH store, whose
     single-source row then goes. Every other orphan gets a single-source row, and all else stays as it is.
     """
-    marked = materialize(_mark_requested(dimension, requests))
-    kept = marked.where("NOT is_requested").drop("is_requested")
+    suspects, others = _split_by_requests(dimension, requests)
+    marked = materialize(_mark_requested(suspects, requests))
+    kept = others.unionByName(marked.where("NOT is_requested").drop("is_requested"))
     orphans = materialize(_orphans(remaining, marked.where("is_requested"), kept))
     gi_orphans, th_orphans = of_source(orphans, GI), of_source(orphans, TH)
 
@@ -47,6 +49,19 @@ def purge_dimension(
     return without_superseded(kept, filter_status(added, [MATCHED])).unionByName(added)
 
 
+def _split_by_requests(dimension: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may hold a requested store, and those that do not."""
+    sieves = []
+    for source in SOURCES:
+        column = f"{source.lower()}_original_id"
+        ids = of_source(requests, source).select(F.col("id").alias(column))
+        # Numbers and texts that are equal in a join must have the same hash.
+        as_text = F.coalesce(F.col(column).try_cast("long").cast("string"), F.col(column).cast("string"))
+        sieves.append(Sieve.of(ids, [as_text]))
+    gi, th = sieves
+    return gi.passing(dimension).union(th.passing(gi.failing(dimension))), th.failing(gi.failing(dimension))
+
+
 def _mark_requested(dimension: DataFrame, requests: DataFrame) -> DataFrame:
     marked = dimension
     for source in SOURCES:
@@ -59,10 +74,10 @@ def _mark_requested(dimension: DataFrame, requests: DataFrame) -> DataFrame:
 def _orphans(prepared: Prepared, removed: DataFrame, kept: DataFrame) -> DataFrame:
     """The prepared rows whose key a removed row held and no kept row does."""
     released = materialize(_held_stores(removed).distinct())
-    orphaned = released.subtract(_held_stores(kept).join(released, "store_id", "left_semi"))
+    orphaned = released.subtract(sparse_join(_held_stores(kept), released, ["store_id"], "left_semi"))
     gi, th = (rows.withColumn("store_id", single_store_id(src, "generated_id")) for src, rows in zip(SOURCES, prepared))
     keyed = gi.unionByName(th).where(F.isnotnull("generated_id"))
-    return lookup_join(keyed, materialize(orphaned), ["store_id"], "left_semi").drop("store_id")
+    return sparse_join(keyed, materialize(orphaned), ["store_id"], "left_semi").drop("store_id")
 
 
 def _held_stores(dimension: DataFrame) -> DataFrame:

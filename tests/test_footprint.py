@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from placelink.config import MatchConfig
 from placelink.functions.packing import packed, unpacked
-from placelink.operators import changes, diagnostics, feed, history, name_search, sieve
+from placelink.operators import changes, deletion, diagnostics, feed, history, name_search, sieve
 from placelink.operators.dimension import assemble, unify
 from placelink.operators.joins import lookup_join
 from placelink.operators.matching import best_matches
-from placelink.operators.prepare import prepare_lists
+from placelink.operators.prepare import Prepared, prepare_lists
 from placelink.plans.loading import Mode, load_stores
 from placelink.quality.audits import with_defects
 from placelink.runtime import checkpoint_folder, local_rows, materialize, temporary_steps
@@ -184,3 +184,14 @@ def test_settling_cell_by_cell_equals_ranking_all_pairs(spark, threshold):
 
     prepared = prepare_lists(store_lists(session, listed(2), listed(12)), day(1))
     assert rows_of(unify(prepared, config)) == rows_of(assemble(best_matches(prepared, config), prepared))
+
+
+def test_a_purge_shuffles_only_the_stores_around_its_requests(session, prepared, dimension, deliveries):
+    requests = feed.deletion_requests(deliveries).select(*feed.STORE_KEY)
+
+    def purge():
+        remaining = Prepared(*(materialize(deletion.without_requested(rows, requests)) for rows in prepared))
+        purged = deletion.purge_dimension(dimension, remaining, requests, day(2), MatchConfig())
+        assert rows_of(purged.where("2 IN (gi_original_id, th_original_id)"), "record_status") == [("GI_ONLY",)]
+
+    assert shuffled(session, purge)["rows"] < 0.1
