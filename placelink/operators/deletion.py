@@ -46,7 +46,7 @@ def purge_dimension(
     [candidates] = within_reach([remaining.th.where(F.isnotnull("generated_id"))], gi_orphans, config)
     winners = best_matches(Prepared(gi_orphans, candidates), config)
     added = assemble(winners, Prepared(gi_orphans, th_orphans), INSERT).withColumn("updated_at", instant(as_of))
-    return without_superseded(kept, filter_status(added, [MATCHED])).unionByName(added)
+    return without_superseded(kept, filter_status(added, [MATCHED]), few_matches=True).unionByName(added)
 
 
 def _split_by_requests(dimension: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from placelink.config import MatchConfig
 from placelink.functions.packing import packed, unpacked
 from placelink.operators import changes, deletion, diagnostics, feed, history, name_search, sieve
-from placelink.operators.dimension import assemble, unify
+from placelink.operators.dimension import assemble, filter_status, unify, without_superseded
 from placelink.operators.joins import lookup_join
 from placelink.operators.matching import best_matches
 from placelink.operators.prepare import Prepared, prepare_lists
@@ -195,3 +195,11 @@ def test_a_purge_shuffles_only_the_stores_around_its_requests(session, prepared,
         assert rows_of(purged.where("2 IN (gi_original_id, th_original_id)"), "record_status") == [("GI_ONLY",)]
 
     assert shuffled(session, purge)["rows"] < 0.1
+
+
+def test_retiring_shuffles_neither_the_matches_nor_the_rows_that_stay(session, dimension):
+    single = {"store_id": F.expr("concat('GI_', left(store_id, 32))"), "record_status": F.lit("GI_ONLY")}
+    stored, kept = dimension.union(dimension.where("gi_original_id = 1").withColumns(single)), []
+    matches = filter_status(stored, ["MATCHED"])
+    assert shuffled(session, lambda: kept.extend(rows_of(without_superseded(stored, matches))))["bytes"] < 20
+    assert kept == rows_of(dimension)
