@@ -14,7 +14,7 @@ from placelink.functions.times import hours_between, instant
 from placelink.operators.joins import lookup_join
 from placelink.operators.prepare import comparable
 from placelink.operators.ranking import first_row, with_previous
-from placelink.operators.sieve import sparse_join
+from placelink.operators.sieve import Sieve, sparse_join
 
 STORE_KEY = ("id", "source")
 
@@ -92,14 +92,15 @@ def feed_lateness(feed: DataFrame, loaded_at: Mapping[int, datetime], late_hours
 
 def deletion_requests(feed: DataFrame) -> DataFrame:
     """The ``id``, ``source`` and ``requested_at`` of the stores whose latest delivery asks for their removal."""
-    marked = latest_deliveries(feed).where(F.col("name") == DELETION_MARKER)
+    is_request = F.col("name") == DELETION_MARKER
+    marked = latest_deliveries(Sieve.of(feed.where(is_request), STORE_KEY).passing(feed)).where(is_request)
     return marked.selectExpr(*STORE_KEY, "updated_at AS requested_at")
 
 
 def pending_deletions(dimension: DataFrame, feed: DataFrame) -> DataFrame:
     """The dimension rows of stores whose latest delivery asks for their removal, which no load carries out."""
     listed = by_source_id(dimension, "store_id", "store_name", "record_status")
-    return lookup_join(listed, deletion_requests(feed), STORE_KEY)
+    return sparse_join(listed, deletion_requests(feed), STORE_KEY)
 
 
 def by_source_id(stores: DataFrame, *columns: str) -> DataFrame:

@@ -203,3 +203,9 @@ def test_retiring_shuffles_neither_the_matches_nor_the_rows_that_stay(session, d
     matches = filter_status(stored, ["MATCHED"])
     assert shuffled(session, lambda: kept.extend(rows_of(without_superseded(stored, matches))))["bytes"] < 20
     assert kept == rows_of(dimension)
+
+
+def test_pending_deletions_shuffle_only_the_requested_stores(session, dimension, deliveries):
+    pending = feed.pending_deletions(dimension, deliveries)
+    assert shuffled(session, pending.collect)["rows"] < 0.1
+    assert rows_of(pending, "source", "id") == [("TH", 2)]
