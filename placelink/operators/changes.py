@@ -46,7 +46,7 @@ _COMPARED = ("record_status", "store_name", "latitude", "longitude", "match_scor
 
 def counterparts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The stored rows with an incoming store id. For a few incoming rows, this spares the others a shuffle."""
-    return lookup_join(stored, incoming.select("store_id").distinct(), ["store_id"], "left_semi")
+    return sparse_join(stored, incoming.select("store_id").distinct(), ["store_id"], "left_semi")
 
 
 def without_unchanged(one: DataFrame, other: DataFrame) -> tuple[DataFrame, DataFrame]:

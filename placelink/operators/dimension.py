@@ -42,6 +42,12 @@ def unify_since(prepared: Prepared, mark: datetime, config: MatchConfig = DEFAUL
     is_new = loaded_since(mark)
     new = Prepared(prepared.gi.where(is_new), prepared.th.where(is_new))
     gi, th = within_reach(prepared, new.together(), config)
+    if not config.across_cells:
+        # An old store matters only beside a new one of the other source, in however many cells those lie.
+        gi, th = (
+            own.unionByName(Sieve.of(other, ["geohash_1200m"]).passing(stores.where(~is_new.eqNullSafe(True))))
+            for stores, own, other in ((gi, new.gi, new.th), (th, new.th, new.gi))
+        )
     return _unify(Prepared(gi, th), config, touching=is_new)
 
 

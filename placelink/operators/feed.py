@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from placelink.config import DEFAULT_CONFIG, DELETION_MARKER, GI, SOURCES, TH, MatchConfig
 from placelink.functions.geo import haversine_meters
 from placelink.functions.times import hours_between, instant
-from placelink.operators.joins import lookup_join
 from placelink.operators.prepare import comparable
 from placelink.operators.ranking import first_row, with_previous
 from placelink.operators.sieve import Sieve, sparse_join
@@ -54,7 +53,7 @@ def affected_rows(stores: DataFrame, feed: DataFrame, batch_no: int) -> DataFram
     """Every row that the stores delivered in one batch have had up to it, and so all places that the batch changes."""
     deliveries = valid_deliveries(feed).where(F.col("batch_no") <= batch_no)
     delivered = deliveries.where(F.col("batch_no") == batch_no).select(*STORE_KEY).distinct()
-    return lookup_join(stores.unionByName(deliveries.select(*stores.columns)), delivered, STORE_KEY, "left_semi")
+    return sparse_join(stores.unionByName(deliveries.select(*stores.columns)), delivered, STORE_KEY, "left_semi")
 
 
 def store_edits(feed: DataFrame, config: MatchConfig = DEFAULT_CONFIG) -> DataFrame:

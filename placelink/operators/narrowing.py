@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from placelink.config import MatchConfig
 from placelink.functions import grid
 from placelink.functions.geo import geohash, is_usable
+from placelink.functions.names import clean_name
 from placelink.operators.joins import BROADCAST_KEYS
+from placelink.operators.sieve import Sieve
 
 # The most ranges of cells that a scan is given.
 _SCAN_RANGES = 32
@@ -36,6 +38,10 @@ class Cells:
         """The rows of a raw list that lie in these cells."""
         return _having(stores, _cell_of(stores), self._found)
 
+    def to_prepare(self, stores: DataFrame, config: MatchConfig) -> DataFrame:
+        """At least those rows of a raw list that are duplicates of the few stores, each with all its own duplicates."""
+        return self.of_list(stores)
+
     def of_prepared(self, prepared: DataFrame) -> DataFrame:
         """The prepared rows in these cells. Their files are sorted by cell, so the scan skips the other regions."""
         if self._found is None:
@@ -49,6 +55,17 @@ class Cells:
         return _few_keys(self._stores, _cell_of(self._stores))
 
 
+class Listings(Cells):
+    """The cells of all source-tagged rows that have entered or left the lists, and their names there."""
+
+    def to_prepare(self, stores: DataFrame, config: MatchConfig) -> DataFrame:
+        """Hardly more than the duplicates of these rows, in however many cells they lie."""
+        group = F.xxhash64("source", _cell_of(stores), clean_name("name", config.stop_words))
+        # As a generated column, the key is computed once and not for every bit that the sieve tests.
+        changed, listed = (rows.withColumn("_group", F.explode(F.array(group))) for rows in (self._stores, stores))
+        return Sieve.of(changed, ["_group"]).passing(listed).drop("_group")
+
+
 def within_reach(tables: Sequence[DataFrame], few: DataFrame, config: MatchConfig) -> list[DataFrame]:
     """At least those rows of prepared tables that the rule could pair with one of a ``few`` stores."""
     if not config.across_cells:

@@ -19,6 +19,7 @@ from placelink.operators.feed import STORE_KEY
 from placelink.operators.history import history_entries
 from placelink.operators.narrowing import Cells
 from placelink.operators.prepare import is_cleaned_by, of_source, prepare_source, tag_source
+from placelink.operators.sieve import Sieve
 from placelink.plans.audit import log_run
 from placelink.runtime import in_parallel, materialize, temporary_steps
 from placelink.schemas import STORE_LIST
@@ -91,7 +92,8 @@ def load_stores(
     """
     require_columns(stores, ["source", *STORE_LIST.names], "The store list")
     run = Run(mode.value, run_at, variant)
-    _store_prepared(warehouse, stores, run, mode, config, changed)
+    with temporary_steps(warehouse.spark):
+        _store_prepared(warehouse, stores, run, mode, config, changed)
     if stop_after >= Step.UNIFY:
         with temporary_steps(warehouse.spark):
             _store_dimension(warehouse, run, mode, config, keep_history)
@@ -242,12 +244,12 @@ def _by_cell(prepared: DataFrame) -> DataFrame:
 
 
 def _unseen_stores(table: Table, listed: DataFrame, run: Run, config: MatchConfig, changed: Cells | None) -> DataFrame:
-    stored = table.read()
-    if changed:
-        # Duplicates share their cell and a key names its cell, so the other cells can add nothing but a null key.
-        listed = changed.of_list(listed)
-        stored = changed.of_prepared(stored).union(stored.where("generated_id IS NULL"))
-    return new_keys(prepare_source(listed, run.at, config), stored, ["generated_id"])
+    stored, key = table.read(), ["generated_id"]
+    if not changed:
+        return new_keys(prepare_source(listed, run.at, config), stored, key)
+    # Where no duplicate has come or gone, the same one survives as in the last load, and its key is stored.
+    rows = materialize(prepare_source(changed.to_prepare(listed, config), run.at, config))
+    return new_keys(rows, Sieve.of(rows, key).passing(stored), key)
 
 
 def _store_dimension(warehouse: Warehouse, run: Run, mode: Mode, config: MatchConfig, keep_history: bool) -> None:

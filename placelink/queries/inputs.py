@@ -12,7 +12,7 @@ from placelink import schemas
 from placelink.operators.diagnostics import unmatched_diagnostics
 from placelink.operators.dimension import unify, unmatched_stores
 from placelink.operators.feed import affected_rows, apply_feed, batch_numbers
-from placelink.operators.narrowing import Cells
+from placelink.operators.narrowing import Listings
 from placelink.operators.prepare import Prepared, prepare_lists
 from placelink.operators.reviews import reviewed_pairs
 from placelink.plans.loading import Mode, Night, load_nights, load_stores
@@ -78,7 +78,7 @@ class Inputs:
             return Night(self.stores, EXPORTED_AT)
         batch_no = self.batches[number - 1]
         stores = apply_feed(self.stores, self.feed.where(F.col("batch_no") <= batch_no))
-        return Night(stores, run_time(number), changed=Cells(affected_rows(self.stores, self.feed, batch_no)))
+        return Night(stores, run_time(number), changed=Listings(affected_rows(self.stores, self.feed, batch_no)))
 
     def nights(self) -> list[Night]:
         """The export, then one night per batch of the feed."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from placelink.config import MatchConfig
 from placelink.functions.packing import packed, unpacked
-from placelink.operators import changes, deletion, diagnostics, feed, history, name_search, sieve
+from placelink.operators import changes, deletion, diagnostics, feed, history, name_search, narrowing, sieve
 from placelink.operators.dimension import assemble, filter_status, unify, without_superseded
 from placelink.operators.joins import lookup_join
 from placelink.operators.matching import best_matches
@@ -18,6 +18,7 @@ from placelink.plans.loading import Mode, load_stores
 from placelink.quality.audits import with_defects
 from placelink.runtime import checkpoint_folder, local_rows, materialize, temporary_steps
 from placelink.schemas import STORE_FEED
+from placelink.sources.warehouse import Warehouse
 from tests.support import day, north_of, rows_of, store_lists
 
 STORES = 4000
@@ -209,3 +210,12 @@ def test_pending_deletions_shuffle_only_the_requested_stores(session, dimension,
     pending = feed.pending_deletions(dimension, deliveries)
     assert shuffled(session, pending.collect)["rows"] < 0.1
     assert rows_of(pending, "source", "id") == [("TH", 2)]
+
+
+def test_a_night_stays_narrow_when_its_cells_are_too_many_to_list(session, stores, deliveries, tmp_path, monkeypatch):
+    monkeypatch.setattr(narrowing, "BROADCAST_KEYS", 0)
+    warehouse = Warehouse(session, str(tmp_path))
+    load_stores(warehouse, stores, day(1))
+    listed, changed = feed.apply_feed(stores, deliveries), narrowing.Listings(feed.affected_rows(stores, deliveries, 1))
+    assert shuffled(session, lambda: load_stores(warehouse, listed, day(2), changed=changed))["rows"] < 0.1
+    assert rows_of(warehouse.dimension.read().where("change_type = 'INSERT'"), "store_name") == [("Cave",)]
