@@ -131,12 +131,12 @@ def resume_stopped_run(spark: SparkSession, folder: str) -> DataFrame:
     runs = []
     for number, night in enumerate(nights):
         if number == 1:
-            load_stores(warehouse, night.stores, night.at, stop_after=Step.PREPARE)
+            load_stores(warehouse, night.stores, night.at, stop_after=Step.PREPARE, changed=night.changed)
             warehouse = Warehouse(spark, warehouse.root)
         if number == len(nights) - 1:
-            load_stores(warehouse, night.stores, night.at, stop_after=Step.UNIFY)
+            load_stores(warehouse, night.stores, night.at, stop_after=Step.UNIFY, changed=night.changed)
             warehouse = Warehouse(spark, warehouse.root)
-        runs.append(load_stores(warehouse, night.stores, night.at))
+        runs.append(load_stores(warehouse, night.stores, night.at, changed=night.changed))
     return reduce(DataFrame.union, (_stored_sizes(warehouse, number, run) for number, run in enumerate(runs)))
 
 

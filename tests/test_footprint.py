@@ -13,9 +13,10 @@ from placelink.operators import changes, deletion, diagnostics, feed, history, n
 from placelink.operators.dimension import assemble, filter_status, unify, without_superseded
 from placelink.operators.joins import lookup_join
 from placelink.operators.matching import best_matches
-from placelink.operators.prepare import Prepared, prepare_lists
+from placelink.operators.prepare import Prepared, of_source, prepare_lists
 from placelink.plans.loading import Mode, load_stores
 from placelink.quality.audits import with_defects
+from placelink.queries import nightly
 from placelink.runtime import checkpoint_folder, local_rows, materialize, temporary_steps
 from placelink.schemas import STORE_FEED
 from placelink.sources.warehouse import Warehouse
@@ -219,3 +220,16 @@ def test_a_night_stays_narrow_when_its_cells_are_too_many_to_list(session, store
     listed, changed = feed.apply_feed(stores, deliveries), narrowing.Listings(feed.affected_rows(stores, deliveries, 1))
     assert shuffled(session, lambda: load_stores(warehouse, listed, day(2), changed=changed))["rows"] < 0.1
     assert rows_of(warehouse.dimension.read().where("change_type = 'INSERT'"), "store_name") == [("Cave",)]
+
+
+@pytest.fixture(scope="module")
+def input_folder(stores, deliveries, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("streets")
+    tables = {"gi_stores": of_source(stores, "GI"), "th_stores": of_source(stores, "TH"), "store_feed": deliveries}
+    for name, rows in tables.items():
+        rows.write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+def test_a_restarted_night_does_not_prepare_the_whole_lists_again(session, input_folder):
+    assert shuffled(session, lambda: nightly.resume_stopped_run(session, input_folder).collect())["rows"] < 5
