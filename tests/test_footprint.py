@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from placelink.config import MatchConfig
 from placelink.functions.packing import packed, unpacked
-from placelink.operators import changes, deletion, diagnostics, feed, history, name_search, narrowing, sieve
+from placelink.operators import changes, deletion, diagnostics, feed, history, name_search, narrowing, recovery, sieve
 from placelink.operators.dimension import assemble, filter_status, unify, without_superseded
 from placelink.operators.joins import lookup_join
 from placelink.operators.matching import best_matches
@@ -233,3 +233,10 @@ def input_folder(stores, deliveries, tmp_path_factory):
 
 def test_a_restarted_night_does_not_prepare_the_whole_lists_again(session, input_folder):
     assert shuffled(session, lambda: nightly.resume_stopped_run(session, input_folder).collect())["rows"] < 5
+
+
+def test_a_rematch_shuffles_only_the_stores_near_its_triggers(session, prepared, dimension, monkeypatch):
+    monkeypatch.setattr(narrowing, "BROADCAST_KEYS", 0)
+    triggers = dimension.where("gi_original_id = 5").selectExpr("store_id", "timestamp(NULL) AS consumed_at")
+    arguments = (dimension, prepared, triggers, day(2), MatchConfig(across_cells=True))
+    assert shuffled(session, lambda: recovery.rematch_triggered(*arguments).collect())["bytes"] < 60
