@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from copy import copy
 
 from pyspark.sql import DataFrame
@@ -67,6 +67,12 @@ class Tiles:
         # Only a shuffle spreads the tiles, and Spark cannot know how large the copies have made a side.
         return left.hint("merge").join(right, [*self._on, *_TILE]).drop(*_TILE)
 
+    def mapped(self, change: Callable[[DataFrame], DataFrame]) -> Tiles:
+        """These tiles after a change to both inputs that keeps their rows distinct and their keys as they are."""
+        tiles = copy(self)
+        tiles._left, tiles._right = change(self._left), change(self._right)
+        return tiles
+
     def cogroup(self, split_right: bool = True) -> PandasCogroupedOps:
         """The rows of each tile side by side. Any two rows with equal keys share exactly one tile.
 

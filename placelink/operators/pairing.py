@@ -205,7 +205,8 @@ def _accepted(blocks: Tiles, config: MatchConfig, where: Column | None = None) -
 
 def _closer_than(blocks: Tiles, max_meters: float, *screens: Column) -> DataFrame:
     """Joins the blocks. The difference in latitude and the ``screens`` are tested before any trigonometry."""
-    pairs = blocks.join().drop("_block").where(reduce(operator.and_, screens, _is_level(max_meters)))
+    joined = unpacked(blocks.mapped(packed).join().drop("_block"))
+    pairs = joined.where(reduce(operator.and_, screens, _is_level(max_meters)))
     return pair_distances(pairs).where(F.col("distance_meters") < max_meters)
 
 

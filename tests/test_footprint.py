@@ -13,6 +13,7 @@ from placelink.operators import changes, deletion, diagnostics, feed, history, n
 from placelink.operators.dimension import assemble, filter_status, unify, without_superseded
 from placelink.operators.joins import lookup_join
 from placelink.operators.matching import best_matches
+from placelink.operators.pairing import accepted_pairs
 from placelink.operators.prepare import Prepared, of_source, prepare_lists
 from placelink.plans.loading import Mode, load_stores
 from placelink.quality.audits import with_defects
@@ -240,3 +241,7 @@ def test_a_rematch_shuffles_only_the_stores_near_its_triggers(session, prepared,
     triggers = dimension.where("gi_original_id = 5").selectExpr("store_id", "timestamp(NULL) AS consumed_at")
     arguments = (dimension, prepared, triggers, day(2), MatchConfig(across_cells=True))
     assert shuffled(session, lambda: recovery.rematch_triggered(*arguments).collect())["bytes"] < 60
+
+
+def test_pairing_across_cells_leaves_the_hashes_out_of_its_shuffle(session, prepared):
+    assert shuffled(session, lambda: accepted_pairs(*prepared, MatchConfig(across_cells=True)).collect())["bytes"] < 280
