@@ -125,10 +125,12 @@ def prepare_source(stores: DataFrame, as_of: datetime | None, config: MatchConfi
     ``as_of`` becomes every row's ``updated_at``, by which incremental runs recognise new rows.
     With ``None`` the rows keep the time their source gave them.
     """
-    located = clean_names(geohash_index(filter_coordinates(stores)), stop_words=config.stop_words)
-    prepared = surrogate_keys(hash_names(deduplicate(located))).selectExpr(*PREPARED_COLUMNS)
-    prepared = prepared.withMetadata("name_cleaned", {_STOP_WORDS_KEY: _cleaning_label(config)})
-    return prepared if as_of is None else prepared.withColumn("updated_at", instant(as_of))
+    dated = stores if as_of is None else stores.withColumn("updated_at", instant(as_of))
+    located = clean_names(geohash_index(filter_coordinates(dated)), stop_words=config.stop_words)
+    # The fine cell is cheaper to compute again than to shuffle.
+    survivors = deduplicate(located.drop("geohash_150m")).withColumn("geohash_150m", geohash(7))
+    prepared = surrogate_keys(hash_names(survivors)).selectExpr(*PREPARED_COLUMNS)
+    return prepared.withMetadata("name_cleaned", {_STOP_WORDS_KEY: _cleaning_label(config)})
 
 
 def prepare_lists(stores: DataFrame, as_of: datetime | None, config: MatchConfig = DEFAULT_CONFIG) -> Prepared:

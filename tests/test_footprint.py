@@ -14,7 +14,7 @@ from placelink.operators.dimension import assemble, filter_status, unify, withou
 from placelink.operators.joins import lookup_join
 from placelink.operators.matching import best_matches
 from placelink.operators.pairing import accepted_pairs
-from placelink.operators.prepare import Prepared, of_source, prepare_lists
+from placelink.operators.prepare import Prepared, of_source, prepare_lists, prepare_source
 from placelink.plans.loading import Mode, load_stores
 from placelink.quality.audits import with_defects
 from placelink.queries import nightly
@@ -245,3 +245,9 @@ def test_a_rematch_shuffles_only_the_stores_near_its_triggers(session, prepared,
 
 def test_pairing_across_cells_leaves_the_hashes_out_of_its_shuffle(session, prepared):
     assert shuffled(session, lambda: accepted_pairs(*prepared, MatchConfig(across_cells=True)).collect())["bytes"] < 280
+
+
+def test_preparing_does_not_shuffle_the_times_that_it_replaces(session, stores):
+    dated = stores.withColumn("updated_at", F.expr("timestamp_micros(pmod(xxhash64(source, id), 1000000000000000))"))
+    plain, timed = (shuffled(session, prepare_source(rows, day(1)).collect)["bytes"] for rows in (stores, dated))
+    assert timed == pytest.approx(plain, rel=0.01)
