@@ -18,6 +18,7 @@ from placelink.operators.prepare import Prepared, of_source, prepare_lists, prep
 from placelink.plans.loading import Mode, load_stores
 from placelink.quality.audits import with_defects
 from placelink.queries import nightly
+from placelink.queries.recovery import publish_validated
 from placelink.runtime import checkpoint_folder, local_rows, materialize, temporary_steps
 from placelink.schemas import STORE_FEED
 from placelink.sources.warehouse import Warehouse
@@ -251,3 +252,16 @@ def test_preparing_does_not_shuffle_the_times_that_it_replaces(session, stores):
     dated = stores.withColumn("updated_at", F.expr("timestamp_micros(pmod(xxhash64(source, id), 1000000000000000))"))
     plain, timed = (shuffled(session, prepare_source(rows, day(1)).collect)["bytes"] for rows in (stores, dated))
     assert timed == pytest.approx(plain, rel=0.01)
+
+
+def test_an_offered_dimension_is_matched_once_however_often_it_is_read(session, input_folder, monkeypatch):
+    class Offered(Exception):
+        pass
+
+    def offer(warehouse, dimension, *_):
+        raise Offered(dimension)
+
+    monkeypatch.setattr("placelink.plans.publishing.write_version", offer)
+    with pytest.raises(Offered) as offered:
+        publish_validated(session, input_folder)
+    assert shuffled(session, offered.value.args[0].collect)["rows"] == 0
