@@ -147,7 +147,7 @@ def classify_store_changes(spark: SparkSession, folder: str) -> DataFrame:
     """
     inputs = Inputs(spark, folder)
     incoming, stored = in_parallel(spark, [partial(_built, inputs.last_night()), partial(_built, inputs.night(0))])
-    return changes.classify_changes(incoming, stored).select(
+    return changes.classify_changes(*changes.without_unchanged(incoming, stored)).select(
         "store_id",
         "store_name",
         "latitude",

@@ -265,3 +265,7 @@ def test_an_offered_dimension_is_matched_once_however_often_it_is_read(session,
     with pytest.raises(Offered) as offered:
         publish_validated(session, input_folder)
     assert shuffled(session, offered.value.args[0].collect)["rows"] == 0
+
+
+def test_a_preview_of_changes_does_not_shuffle_unchanged_stores(session, input_folder):
+    assert shuffled(session, nightly.classify_store_changes(session, input_folder).collect)["rows"] < 0.1
