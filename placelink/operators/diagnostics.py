@@ -78,7 +78,7 @@ def nearest_only(diagnostics: DataFrame) -> DataFrame:
 
 def review_order(diagnostics: DataFrame) -> DataFrame:
     """Sorts the diagnostics with the most promising candidates first."""
-    return diagnostics.orderBy(F.desc_nulls_last("potential_match_score"), "distance_meters")
+    return unpacked(packed(diagnostics).orderBy(F.desc_nulls_last("potential_match_score"), "distance_meters"))
 
 
 def review_queue(diagnostics: DataFrame) -> DataFrame:

@@ -269,3 +269,11 @@ def test_an_offered_dimension_is_matched_once_however_often_it_is_read(session,
 
 def test_a_preview_of_changes_does_not_shuffle_unchanged_stores(session, input_folder):
     assert shuffled(session, nightly.classify_store_changes(session, input_folder).collect)["rows"] < 0.1
+
+
+def test_sorting_the_diagnostics_leaves_the_hashes_out_of_its_shuffle(session, dimension, prepared):
+    rows = materialize(diagnostics.unmatched_diagnostics(dimension, prepared))
+    lean, plain = diagnostics.review_order(rows), rows.orderBy(F.desc("potential_match_score"), "distance_meters")
+    assert shuffled(session, lean.collect)["bytes"] < 0.85 * shuffled(session, plain.collect)["bytes"]
+    order = [(-row.potential_match_score, row.distance_meters) for row in lean.collect()]
+    assert order == sorted(order) and rows_of(lean) == rows_of(rows)
