@@ -45,8 +45,8 @@ _COMPARED = ("record_status", "store_name", "latitude", "longitude", "match_scor
 
 
 def counterparts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The stored rows with an incoming store id. For a few incoming rows, this spares the others a shuffle."""
-    return sparse_join(stored, incoming.select("store_id").distinct(), ["store_id"], "left_semi")
+    """At least the stored rows with an incoming store id, found without shuffling any of them."""
+    return Sieve.of(incoming, [F.col("store_id").cast("string")]).passing(stored)
 
 
 def without_unchanged(one: DataFrame, other: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -73,16 +73,19 @@ def compare_previous(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """Adds the stored values of each incoming row's store id as the struct ``previous``.
 
     ``key_repeats`` tells that either table holds the id more than once. Both are reduced to one row
-    per id before they meet, so an id shared by millions of rows does not multiply them.
+    per id before they meet, so an id shared by millions of rows does not multiply them. Nearly all rows
+    with a new id stay out of the shuffle. Both tables are read several times, so pass stored ones.
     """
+    stored_ids = Sieve.of(stored, [F.col("store_id").cast("string")])
+    known, new = stored_ids.passing(incoming), stored_ids.failing(incoming)
     previous = (
         stored.select("store_id", F.struct(*_COMPARED, "updated_at").alias("previous"))
-        .unionByName(incoming.select("store_id"), allowMissingColumns=True)
+        .unionByName(known.select("store_id"), allowMissingColumns=True)
         .groupBy("store_id")
         .agg(F.max("previous").alias("previous"), F.expr("count(*) > 2 AS key_repeats"))
         .where(F.isnotnull("previous"))
     )
-    return lookup_join(incoming, previous, ["store_id"], "left")
+    return lookup_join(known, previous, ["store_id"], "left").unionByName(new, allowMissingColumns=True)
 
 
 def classify_changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:

@@ -66,6 +66,14 @@ class Listings(Cells):
         return Sieve.of(changed, ["_group"]).passing(listed).drop("_group")
 
 
+class Arrivals(Cells):
+    """The cells of a list that holds nothing but newly delivered rows."""
+
+    def to_prepare(self, stores: DataFrame, config: MatchConfig) -> DataFrame:
+        """All of that list."""
+        return stores
+
+
 def within_reach(tables: Sequence[DataFrame], few: DataFrame, config: MatchConfig) -> list[DataFrame]:
     """At least those rows of prepared tables that the rule could pair with one of a ``few`` stores."""
     if not config.across_cells:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from placelink.config import DEFAULT_CONFIG, MatchConfig
 from placelink.operators.feed import invalid_deliveries, valid_deliveries
+from placelink.operators.narrowing import Arrivals
 from placelink.plans.audit import logged_runs
 from placelink.plans.loading import Mode, Night, load_nights
 from placelink.sources.warehouse import Run, Warehouse, rewind, standing_runs
@@ -58,14 +59,11 @@ def _nights_in_inbox(warehouse: Warehouse, start_at: datetime) -> list[Night]:
     deliveries = inbox.read()
     # One row per night.
     batches = deliveries.groupBy("batch_no").agg(F.max("micro_batch").alias("last")).orderBy("batch_no").collect()
-    return [
-        Night(
-            valid_deliveries(deliveries).where(F.col("batch_no").eqNullSafe(batch.batch_no)),
-            start_at + timedelta(days=number),
-            variant=f"{_VARIANT_PREFIX}{last}",
-        )
-        for number, (batch, last) in enumerate(zip(batches, accumulate((batch.last for batch in batches), max)), 1)
-    ]
+    nights = []
+    for number, (batch, last) in enumerate(zip(batches, accumulate((batch.last for batch in batches), max)), 1):
+        stores = valid_deliveries(deliveries).where(F.col("batch_no").eqNullSafe(batch.batch_no))
+        nights.append(Night(stores, start_at + timedelta(days=number), Arrivals(stores), f"{_VARIANT_PREFIX}{last}"))
+    return nights
 
 
 def _undo_outdated_loads(warehouse: Warehouse, nights: Sequence[Night]) -> None:

@@ -18,10 +18,12 @@ from placelink.operators.prepare import Prepared, of_source, prepare_lists, prep
 from placelink.plans.loading import Mode, load_stores
 from placelink.quality.audits import with_defects
 from placelink.queries import nightly
+from placelink.queries.inputs import Inputs
 from placelink.queries.recovery import publish_validated
 from placelink.runtime import checkpoint_folder, local_rows, materialize, temporary_steps
 from placelink.schemas import STORE_FEED
 from placelink.sources.warehouse import Warehouse
+from placelink.streaming.dimension import stream_unify
 from tests.support import day, north_of, rows_of, store_lists
 
 STORES = 4000
@@ -277,3 +279,16 @@ def test_sorting_the_diagnostics_leaves_the_hashes_out_of_its_shuffle(session, d
     assert shuffled(session, lean.collect)["bytes"] < 0.85 * shuffled(session, plain.collect)["bytes"]
     order = [(-row.potential_match_score, row.distance_meters) for row in lean.collect()]
     assert order == sorted(order) and rows_of(lean) == rows_of(rows)
+
+
+def test_a_streamed_night_does_not_shuffle_the_stored_keys(session, input_folder):
+    inputs = Inputs(session, input_folder)
+    warehouse = inputs.first_load()
+    assert shuffled(session, lambda: stream_unify(warehouse, inputs.stream("store_feed"), day(1)))["rows"] < 0.1
+    assert rows_of(warehouse.dimension.read().where("change_type = 'INSERT'"), "store_name") == [("Cave",)]
+
+
+def test_new_store_ids_are_labelled_without_a_shuffle(session, dimension):
+    classified, labels = changes.classify_changes(dimension, dimension.where("gi_original_id = 1")), []
+    assert shuffled(session, lambda: labels.extend(rows_of(classified, "change_type")))["rows"] < 0.1
+    assert labels == [("INSERT",)] * (dimension.count() - 1)
