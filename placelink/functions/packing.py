@@ -1,17 +1,23 @@
-"""Leaving hashes out of a shuffle where the other columns of their row give them back.
+"""Leaving hashes and cleaned names out of a shuffle where the other columns of their row give them back.
 
-They do not compress, and make up half the bytes of a prepared store.
+Hashes do not compress, and make up half the bytes of a prepared store.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placelink.functions.keys import generated_id
+from placelink.functions.names import clean_name
 
 _LEFT_OUT = ""
 
+# A cleaned name may be empty, but never holds a symbol.
+_NAME_LEFT_OUT = "="
+
 
 def packed(rows: DataFrame) -> DataFrame:
     """Empties each ``name_hash`` and ``generated_id``, under any prefix, that can be computed again."""
@@ -30,6 +36,39 @@ def unpacked_hashes(rows: DataFrame) -> dict[str, Column]:
     return {name: F.when(F.col(name) == _LEFT_OUT, own).otherwise(F.col(name)) for name, own in _computed(rows).items()}
 
 
+def slimmed(rows: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+    """The ``packed`` rows, also without each ``name_cleaned`` that cleaning by these stop words gives back.
+
+    Names move to the end. The texts before them then lie at the same offsets in every row, which compresses well.
+    """
+    left_out = {
+        column: F.when(F.col(column) == own, _NAME_LEFT_OUT).otherwise(F.col(column))
+        for column, own in _cleaned(rows, stop_words).items()
+    }
+    return packed(rows).withColumns(left_out).select(*sorted(rows.columns, key=lambda column: column.endswith("name")))
+
+
+def restored(rows: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+    """Slimmed rows with all their values."""
+    return unpacked(with_cleaned_names(rows, stop_words))
+
+
+def with_cleaned_names(rows: DataFrame, stop_words: Sequence[str], where: Column | bool = True) -> DataFrame:
+    """Gives the slimmed rows that meet a condition their cleaned names back. They stay packed."""
+    return rows.withColumns(
+        {
+            column: F.when((F.col(column) == _NAME_LEFT_OUT) & where, own).otherwise(F.col(column))
+            for column, own in _cleaned(rows, stop_words).items()
+        }
+    )
+
+
+def _cleaned(rows: DataFrame, stop_words: Sequence[str]) -> dict[str, Column]:
+    columns = rows.columns
+    names = (column for column in columns if column.endswith("name") and f"{column}_cleaned" in columns)
+    return {f"{name}_cleaned": clean_name(name, stop_words) for name in names}
+
+
 def _computed(rows: DataFrame) -> dict[str, Column]:
     formulas = {"name_hash": (F.md5, ["name_cleaned"]), "generated_id": (generated_id, ["original_id", "geohash_150m"])}
     columns, hashes = rows.columns, {}

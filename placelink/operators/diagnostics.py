@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placelink.config import DEFAULT_CONFIG, GI, GI_ONLY, TH, MatchConfig
 from placelink.functions.keys import UNKNOWN_STORE_IDS
-from placelink.functions.packing import packed, unpacked, unpacked_hashes
+from placelink.functions.packing import packed, restored, slimmed, unpacked, unpacked_hashes, with_cleaned_names
 from placelink.functions.rules import FAILURE_REASONS, NO_CANDIDATES, SUGGESTIONS, first_label
 from placelink.operators.aggregates import aggregate_rows, quoted
 from placelink.operators.dimension import unmatched_stores
@@ -24,14 +26,15 @@ def rank_candidates(dimension: DataFrame, prepared: Prepared, config: MatchConfi
     Candidates may be matched already. They are ranked by distance alone, so names are compared
     only for the few pairs that remain. Rows that share a store id compete for the same ranks.
     """
-    k = config.candidates_per_store
+    k, stop_words = config.candidates_per_store, config.stop_words
     candidates = prepared.together().drop("updated_at")
     # The search needs hashes only to choose among the candidates on one spot.
     piles = Sieve.of_repeats(candidates, ["source", "latitude", "longitude"])
-    candidates = piles.passing(candidates).unionByName(packed(piles.failing(candidates)))
-    pairs = nearest_pairs(packed(_unmatched(dimension)), candidates, "source", k, config.search_meters, TIE_BREAKS)
+    candidates = slimmed(piles.failing(candidates), stop_words).unionByName(piles.passing(candidates))
+    probes = slimmed(_unmatched(dimension), stop_words)
+    pairs = nearest_pairs(probes, candidates, "source", k, config.search_meters, TIE_BREAKS)
     tie_breaks = [*(f"right_{column}" for column in TIE_BREAKS), "left_name_hash", "left_geohash_1200m"]
-    nearest, order = _nearest_with_ties(pairs, k, tie_breaks), nulls_last("distance_meters", *tie_breaks)
+    nearest, order = _nearest_with_ties(pairs, k, tie_breaks, stop_words), nulls_last("distance_meters", *tie_breaks)
     return score_pairs(top_rows(nearest, ["left_store_id"], order, k, "candidate_rank"), config)
 
 
@@ -120,15 +123,17 @@ def isolated_stores(dimension: DataFrame, prepared: Prepared, config: MatchConfi
     )
 
 
-def _nearest_with_ties(pairs: DataFrame, k: int, tie_breaks: list[str]) -> DataFrame:
-    """Shuffles packed pairs by store id, and unpacks the ``k`` nearest of each and all that are as near.
+def _nearest_with_ties(pairs: DataFrame, k: int, tie_breaks: list[str], stop_words: Sequence[str]) -> DataFrame:
+    """Shuffles slimmed pairs by store id, and restores the ``k`` nearest of each and all that are as near.
 
     Any number of stores can share an unknown id, so their ties are broken before the shuffle.
     """
-    hashes, is_unknown = unpacked_hashes(pairs), F.col("left_store_id").isin(*UNKNOWN_STORE_IDS)
+    is_unknown = F.col("left_store_id").isin(*UNKNOWN_STORE_IDS)
+    pairs = with_cleaned_names(pairs, stop_words, is_unknown)
+    hashes = unpacked_hashes(pairs)
     early = (F.when(is_unknown, hashes.get(column, F.col(column))).asc_nulls_last() for column in tie_breaks)
     place = F.rank().over(Window.partitionBy("left_store_id").orderBy("distance_meters", *early))
-    return unpacked(pairs.withColumn("_place", place).where(F.col("_place") <= k).drop("_place"))
+    return restored(pairs.withColumn("_place", place).where(F.col("_place") <= k).drop("_place"), stop_words)
 
 
 def _unmatched(dimension: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from placelink.operators.cell_matching import cell_outcomes, entangled_cells
 from placelink.operators.joins import lookup_join
 from placelink.operators.matching import best_match
 from placelink.operators.narrowing import within_reach
-from placelink.operators.pairing import contending_pairs
+from placelink.operators.pairing import contending_pairs, materialize_slim
 from placelink.operators.prepare import Prepared
 from placelink.operators.sieve import Sieve, sparse_join
 from placelink.runtime import in_parallel, materialize
@@ -83,10 +83,11 @@ def golden_record(winners: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def stored_matches(winners: DataFrame) -> DataFrame:
+def stored_matches(winners: DataFrame, config: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
     """The ``golden_record`` of each winning pair with its store id, computed once for repeated reading."""
     store_id = matched_store_id("gi_generated_id", "th_generated_id")
-    return materialize(golden_record(winners)).withColumns({"store_id": store_id, "record_status": F.lit(MATCHED)})
+    matches = golden_record(materialize_slim(winners, config))
+    return matches.withColumns({"store_id": store_id, "record_status": F.lit(MATCHED)})
 
 
 def single_source_record(stores: DataFrame, source: str) -> DataFrame:
@@ -105,10 +106,20 @@ def single_source_record(stores: DataFrame, source: str) -> DataFrame:
     )
 
 
-def unmatched_rows(stores: DataFrame, matched_keys: DataFrame) -> DataFrame:
-    """The prepared rows whose ``generated_id`` is null or absent from a column of distinct keys."""
-    keys = matched_keys.toDF("generated_id").where("generated_id IS NOT NULL")
-    return lookup_join(stores, keys, ["generated_id"], "left_anti")
+def unmatched_rows(stores: DataFrame, matched_keys: DataFrame, sieved: bool = False) -> DataFrame:
+    """The prepared rows whose ``generated_id`` is null or absent from a column of keys.
+
+    If ``sieved``, both are read several times, and of nearly all stores no more than the key is shuffled.
+    """
+    key = ["generated_id"]
+    keys = matched_keys.toDF(*key).where("generated_id IS NOT NULL")
+    if not sieved:
+        return lookup_join(stores, keys.distinct(), key, "left_anti")
+    matched = Sieve.of(keys, key)
+    both = matched.passing(stores).selectExpr(*key, "false AS is_matched").union(keys.selectExpr(*key, "true"))
+    let_through = both.groupBy(*key).agg(F.expr("any(is_matched) AS is_matched")).where("NOT is_matched")
+    missed = sparse_join(stores, materialize(let_through.select(*key)), key, "left_semi")
+    return matched.failing(stores).unionByName(missed)
 
 
 def union_statuses(matches: DataFrame, gi_only: DataFrame, th_only: DataFrame) -> DataFrame:
@@ -126,11 +137,14 @@ def as_dimension(records: DataFrame, change_type: str = INITIAL_LOAD) -> DataFra
     return records.withColumns(added).select(*DIMENSION_COLUMNS)
 
 
-def assemble(winners: DataFrame, stores: Prepared, change_type: str = INITIAL_LOAD) -> DataFrame:
+def assemble(
+    winners: DataFrame, stores: Prepared, change_type: str = INITIAL_LOAD, config: MatchConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """The dimension rows of the winning pairs, and of the ``stores`` that take part in none."""
-    matches = stored_matches(winners)
-    gi_only = single_source_record(unmatched_rows(stores.gi, matches.select("gi_generated_id")), GI)
-    th_only = single_source_record(unmatched_rows(stores.th, matches.select("th_generated_id").distinct()), TH)
+    # Only a rule across cells assembles whole lists, for which the sieves repay their extra jobs.
+    matches, sieved = stored_matches(winners, config), config.across_cells
+    gi_only = single_source_record(unmatched_rows(stores.gi, matches.select("gi_generated_id"), sieved), GI)
+    th_only = single_source_record(unmatched_rows(stores.th, matches.select("th_generated_id"), sieved), TH)
     return as_dimension(union_statuses(matches, gi_only, th_only), change_type)
 
 
@@ -175,7 +189,9 @@ def _unify(prepared: Prepared, config: MatchConfig, touching: Column | None = No
 
     def by_pairs(stores: Prepared) -> DataFrame:
         listed = stores if touching is None else Prepared(*(rows.where(touching) for rows in stores))
-        return assemble(best_match(contending_pairs(*stores, config, touching=touching)), listed)
+        pairs = contending_pairs(*stores, config, touching=touching)
+        winners = _best_of_stored(materialize_slim(pairs, config)) if config.across_cells else best_match(pairs)
+        return assemble(winners, listed, config=config)
 
     if config.across_cells:
         return by_pairs(prepared)
@@ -188,6 +204,14 @@ def _unify(prepared: Prepared, config: MatchConfig, touching: Column | None = No
     return _outcome_rows(settled).unionByName(by_pairs(Prepared(*rest)))
 
 
+def _best_of_stored(pairs: DataFrame) -> DataFrame:
+    """The ``best_match`` of each left key. A key's only pair wins without being shuffled."""
+    # As a generated column, the key is computed once and not for every bit that the sieve tests.
+    keyed = pairs.withColumn("_key", F.explode(F.array("left_generated_id")))
+    contested = Sieve.of_repeats(keyed, ["_key"])
+    return best_match(contested.passing(keyed)).unionByName(contested.failing(keyed)).drop("_key")
+
+
 def _outcome_rows(outcomes: DataFrame) -> DataFrame:
     """The dimension rows of ``cell_outcomes``. A TH store that is alone shows its own values in place of GI's."""
     is_matched, is_th_only = (F.col("record_status") == status for status in (MATCHED, TH_ONLY))

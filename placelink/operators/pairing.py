@@ -9,17 +9,17 @@ import math
 import operator
 from collections.abc import Sequence
 from dataclasses import astuple
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from placelink.config import DEFAULT_CONFIG, MatchConfig
+from placelink.config import DEFAULT_CONFIG, STOP_WORDS, MatchConfig
 from placelink.functions import grid
 from placelink.functions.geo import METERS_PER_DEGREE, haversine_meters
 from placelink.functions.outline import could_reach, with_outline, without_outlines
-from placelink.functions.packing import packed, unpacked
+from placelink.functions.packing import packed, restored, slimmed, unpacked
 from placelink.functions.rules import match_score
 from placelink.functions.similarity import name_similarity
 from placelink.operators.crowds import CrowdSearch
@@ -42,6 +42,11 @@ def as_side(stores: DataFrame, side: str, keep: Sequence[str] = ()) -> DataFrame
     return stores.toDF(*(column if column in keep else f"{side}_{column}" for column in stores.columns))
 
 
+def materialize_slim(rows: DataFrame, config: MatchConfig) -> DataFrame:
+    """Computes stores or pairs once, and writes only the values that cannot be derived on reading."""
+    return restored(materialize(slimmed(rows, config.stop_words)), config.stop_words).select(*rows.columns)
+
+
 def block_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """The pairs that share their cell, with their distance."""
     return pair_distances(_by_cell(left, right).join().drop("_block"))
@@ -199,13 +204,17 @@ def _accepted(blocks: Tiles, config: MatchConfig, where: Column | None = None) -
     screens = [] if where is None else [where]
     if (similarity := config.least_similarity()) is not None:
         screens.append(could_reach(similarity))
-    near = without_outlines(_closer_than(blocks, config.reach_meters(config.threshold), *screens))
+    meters = config.reach_meters(config.threshold)
+    near = without_outlines(_closer_than(blocks, meters, *screens, stop_words=config.stop_words))
     return filter_threshold(score_pairs(near.drop("_name", "_touching"), config), config.threshold)
 
 
-def _closer_than(blocks: Tiles, max_meters: float, *screens: Column) -> DataFrame:
+def _closer_than(
+    blocks: Tiles, max_meters: float, *screens: Column, stop_words: Sequence[str] = STOP_WORDS
+) -> DataFrame:
     """Joins the blocks. The difference in latitude and the ``screens`` are tested before any trigonometry."""
-    joined = unpacked(blocks.mapped(packed).join().drop("_block"))
+    slim = blocks.mapped(partial(slimmed, stop_words=stop_words)).join()
+    joined = restored(slim, stop_words).select(*blocks.join().columns).drop("_block")
     pairs = joined.where(reduce(operator.and_, screens, _is_level(max_meters)))
     return pair_distances(pairs).where(F.col("distance_meters") < max_meters)
 

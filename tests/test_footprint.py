@@ -7,8 +7,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from placelink.config import MatchConfig
-from placelink.functions.packing import packed, unpacked
+from placelink.config import STOP_WORDS, MatchConfig
+from placelink.functions.packing import packed, restored, slimmed, unpacked
 from placelink.operators import changes, deletion, diagnostics, feed, history, name_search, narrowing, recovery, sieve
 from placelink.operators.dimension import assemble, filter_status, unify, without_superseded
 from placelink.operators.joins import lookup_join
@@ -292,3 +292,29 @@ def test_new_store_ids_are_labelled_without_a_shuffle(session, dimension):
     classified, labels = changes.classify_changes(dimension, dimension.where("gi_original_id = 1")), []
     assert shuffled(session, lambda: labels.extend(rows_of(classified, "change_type")))["rows"] < 0.1
     assert labels == [("INSERT",)] * (dimension.count() - 1)
+
+
+def test_slimming_keeps_the_cleaned_names_that_cannot_be_computed_again(prepared):
+    edited = "CASE original_id WHEN 1 THEN 'CAVE' WHEN 2 THEN '' WHEN 3 THEN NULL ELSE name_cleaned END"
+    rows = prepared.gi.withColumns({"name_cleaned": F.expr(edited), "name": F.expr("if(original_id = 4, NULL, name)")})
+    slim = slimmed(rows, STOP_WORDS)
+    assert rows_of(slim.where("name_cleaned != '='"), "original_id") == [(1,), (2,), (4,)]
+    assert rows_of(restored(slim, STOP_WORDS), *rows.columns) == rows_of(rows)
+
+
+def test_a_rebuild_across_cells_shuffles_whole_stores_only_to_pair_them(session, prepared):
+    assert shuffled(session, lambda: unify(prepared, MatchConfig(across_cells=True)).collect())["bytes"] < 450
+
+
+@pytest.mark.parametrize("words", [1, 2**20], ids=["overfull", "roomy"])
+def test_a_rebuild_across_cells_equals_ranking_all_pairs(spark, words, monkeypatch):
+    monkeypatch.setattr(sieve, "WORDS", words)
+    rng, config = Random(5), MatchConfig(across_cells=True)
+
+    def listed():
+        for number in range(100):
+            key, name = rng.choice([None, 7, number, number]), rng.choice([None, "", "Cave", "LA Cave", "Caves", "Bar"])
+            yield key, name, north_of(40 + rng.randrange(20), rng.choice([0, 70, 140, 400])), 0.1219
+
+    prepared = prepare_lists(store_lists(spark, listed(), listed()), day(1))
+    assert rows_of(unify(prepared, config)) == rows_of(assemble(best_matches(prepared, config), prepared))
