@@ -19,7 +19,7 @@ from placelink.config import DEFAULT_CONFIG, STOP_WORDS, MatchConfig
 from placelink.functions import grid
 from placelink.functions.geo import METERS_PER_DEGREE, haversine_meters
 from placelink.functions.outline import could_reach, with_outline, without_outlines
-from placelink.functions.packing import packed, restored, slimmed, unpacked
+from placelink.functions.packing import restored, slimmed, unpacked, with_cleaned_names
 from placelink.functions.rules import match_score
 from placelink.functions.similarity import name_similarity
 from placelink.operators.crowds import CrowdSearch
@@ -59,9 +59,10 @@ def outer_cell_join(left: DataFrame, right: DataFrame, config: MatchConfig, touc
     task, and ``is_touched``, whether it meets ``touching``; one store of every pair does.
     """
     marks = {"row": F.monotonically_increasing_id(), "is_touched": F.lit(True) if touching is None else touching}
+    by_cell = (slimmed(stores, config.stop_words).repartition("geohash_1200m") for stores in (left, right))
     left, right = (
-        as_side(with_outline(packed(stores).repartition("geohash_1200m")).withColumns(marks), side)
-        for side, stores in (("left", left), ("right", right))
+        as_side(with_outline(with_cleaned_names(stores, config.stop_words)).withColumns(marks), side)
+        for side, stores in zip(("left", "right"), by_cell)
     )
     meters, similarity = config.reach_meters(config.threshold), config.least_similarity()
     is_touched = F.expr("left_is_touched OR right_is_touched")

@@ -20,6 +20,7 @@ from placelink.functions.keys import generated_id
 from placelink.functions.names import clean_name
 from placelink.functions.times import instant
 from placelink.operators.ranking import first_row, nulls_last
+from placelink.operators.sieve import Sieve
 from placelink.runtime import in_parallel, materialize
 from placelink.schemas import PREPARED_COLUMNS
 
@@ -119,16 +120,29 @@ def surrogate_keys(stores: DataFrame) -> DataFrame:
     return keyed.withColumnRenamed("id", "original_id")
 
 
-def prepare_source(stores: DataFrame, as_of: datetime | None, config: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
+def prepare_source(
+    stores: DataFrame, as_of: datetime | None, config: MatchConfig = DEFAULT_CONFIG, sieved: bool = False
+) -> DataFrame:
     """Turns source-tagged rows into prepared rows. Each task thins out its duplicates before the one shuffle.
 
     ``as_of`` becomes every row's ``updated_at``, by which incremental runs recognise new rows.
     With ``None`` the rows keep the time their source gave them.
+
+    If ``sieved``, the list is read three times, first at once, and hardly any row without a duplicate is
+    shuffled. Each task's rows then come sorted by cell.
     """
     dated = stores if as_of is None else stores.withColumn("updated_at", instant(as_of))
     located = clean_names(geohash_index(filter_coordinates(dated)), stop_words=config.stop_words)
-    # The fine cell is cheaper to compute again than to shuffle.
-    survivors = deduplicate(located.drop("geohash_150m")).withColumn("geohash_150m", geohash(7))
+    if sieved:
+        # As a generated column, the key is computed once and not for every bit that the sieve tests.
+        grouped = located.withColumn("_group", F.explode(F.array(F.xxhash64(*DUPLICATE_KEY))))
+        repeats = Sieve.of_repeats(grouped, ["_group"])
+        survivors = repeats.failing(grouped).unionByName(deduplicate(repeats.passing(grouped)))
+        # Sorting before the hashes are added takes less memory.
+        survivors = survivors.sortWithinPartitions("geohash_1200m")
+    else:
+        # The fine cell is cheaper to compute again than to shuffle.
+        survivors = deduplicate(located.drop("geohash_150m")).withColumn("geohash_150m", geohash(7))
     prepared = surrogate_keys(hash_names(survivors)).selectExpr(*PREPARED_COLUMNS)
     return prepared.withMetadata("name_cleaned", {_STOP_WORDS_KEY: _cleaning_label(config)})
 

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from placelink.config import DEFAULT_CONFIG, MATCHED, SOURCES, MatchConfig
+from placelink.functions.packing import packed, unpacked
 from placelink.functions.times import as_utc
 from placelink.operators import changes, deletion
 from placelink.operators.dimension import filter_status, high_water_mark, unify, unify_since, without_superseded
@@ -89,6 +90,7 @@ def load_stores(
 
     A caller that knows in which cells the lists have ``changed`` since the last load spares an
     incremental one all others. ``variant`` tells apart loads of the same night from different inputs.
+    The lists are read more than once, so they must not change while the load runs.
     """
     require_columns(stores, ["source", *STORE_LIST.names], "The store list")
     run = Run(mode.value, run_at, variant)
@@ -130,7 +132,8 @@ def load_source(
     """Brings only one source's prepared table up to date with its list. The next load matches the new rows."""
     require_columns(listed, STORE_LIST.names, "The store list")
     stores = tag_source(listed.select(*STORE_LIST.names), source)
-    _store_prepared(warehouse, stores, Run(mode.value, run_at), mode, config, sources=[source])
+    with temporary_steps(warehouse.spark):
+        _store_prepared(warehouse, stores, Run(mode.value, run_at), mode, config, sources=[source])
 
 
 def load_dimension(
@@ -164,7 +167,7 @@ def merge_changes(warehouse: Warehouse, classified: DataFrame, run: Run, keep_hi
     Rows with an ambiguous key go to quarantine. When nothing is updated, as on most nights, only
     the new rows are written. The dimension is written last, so a restart sees the same changes.
     """
-    classified = materialize(classified)
+    classified = _materialize_packed(classified)
     set_aside = changes.ambiguous_changes(classified)
     jobs = [
         changes.updates(classified).isEmpty,
@@ -230,14 +233,22 @@ def _store_prepared(
             if mode is not Mode.FULL_REFRESH:
                 _require_cleaning(table, config)
             if mode is Mode.INCREMENTAL and table.exists():
-                write, rows = partial(append_synced, table), _unseen_stores(table, listed, run, config, changed)
+                unseen = _unseen_stores(table, listed, run, config, changed)
+                writes.append(partial(append_synced, table, _by_cell(unseen), run.name))
             else:
-                write, rows = table.replace, prepare_source(listed, run.at, config)
-            writes.append(partial(write, _by_cell(rows), run.name))
+                writes.append(partial(_replace_prepared, table, listed, run, config))
         logger.info("Run %s prepares %s", run.name, " and ".join(waiting))
         in_parallel(warehouse.spark, writes)
 
 
+def _replace_prepared(table: Table, listed: DataFrame, run: Run, config: MatchConfig) -> None:
+    """Only a list in files is sieved: any other may be costly to read again, or give other rows."""
+    if listed.inputFiles():
+        table.replace(prepare_source(listed, run.at, config, sieved=True), run.name)
+    else:
+        table.replace(_by_cell(prepare_source(listed, run.at, config)), run.name)
+
+
 def _by_cell(prepared: DataFrame) -> DataFrame:
     """Within a file sorted by cell, a scan for a few cells skips the pages of all others."""
     return prepared.sortWithinPartitions("geohash_1200m")
@@ -263,10 +274,10 @@ def _store_dimension(warehouse: Warehouse, run: Run, mode: Mode, config: MatchCo
         else:
             stored = table.read()
             if mode is Mode.MERGE:
-                rebuilt = materialize(unify(prepared, config))
+                rebuilt = _materialize_packed(unify(prepared, config))
                 incoming, stored = changes.without_unchanged(rebuilt, sync_columns(stored, rebuilt.schema))
             else:
-                incoming = materialize(unify_since(prepared, high_water_mark(stored), config))
+                incoming = _materialize_packed(unify_since(prepared, high_water_mark(stored), config))
                 stored = changes.counterparts(stored, incoming)
             classified = changes.classify_changes(incoming, sync_columns(stored, incoming.schema))
             merge_changes(warehouse, classified, run, keep_history)
@@ -274,6 +285,10 @@ def _store_dimension(warehouse: Warehouse, run: Run, mode: Mode, config: MatchCo
         _add_history(warehouse, table.read_written(table.written_by(run.name)), run)
 
 
+def _materialize_packed(rows: DataFrame) -> DataFrame:
+    return unpacked(materialize(packed(rows)))
+
+
 def _add_history(warehouse: Warehouse, rows: DataFrame, run: Run) -> None:
     append_synced(warehouse.history, history_entries(rows, run.at), run.name)
 

@@ -13,6 +13,9 @@ from placelink.sources.files import matching_files
 
 _REPLACE, _APPEND, _ASIDE = "replace", "append", "aside"
 
+# Delta encodings store keys, names and sorted cells in fewer bytes than dictionaries do.
+_ENCODING = {"parquet.writer.version": "v2", "parquet.enable.dictionary": False}
+
 
 @dataclass(frozen=True)
 class Version:
@@ -122,7 +125,7 @@ class Table:
         # A retry gets a folder of its own, beside whatever the failed attempt left behind.
         folder = f"{number:06d}_{kind}_{uuid.uuid4().hex[:8]}_{run}"
         version = Version(number, kind, run, f"{self.path}/{folder}")
-        write_parquet(rows, version.path, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True})
+        write_parquet(rows, version.path, {**_ENCODING, "mapreduce.fileoutputcommitter.marksuccessfuljobs": True})
         self._schemas[version] = rows.schema
         return version
 

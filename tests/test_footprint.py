@@ -15,7 +15,7 @@ from placelink.operators.joins import lookup_join
 from placelink.operators.matching import best_matches
 from placelink.operators.pairing import accepted_pairs
 from placelink.operators.prepare import Prepared, of_source, prepare_lists, prepare_source
-from placelink.plans.loading import Mode, load_stores
+from placelink.plans.loading import Mode, Step, load_stores
 from placelink.quality.audits import with_defects
 from placelink.queries import nightly
 from placelink.queries.inputs import Inputs
@@ -318,3 +318,12 @@ def test_a_rebuild_across_cells_equals_ranking_all_pairs(spark, words, monkeypat
 
     prepared = prepare_lists(store_lists(spark, listed(), listed()), day(1))
     assert rows_of(unify(prepared, config)) == rows_of(assemble(best_matches(prepared, config), prepared))
+
+
+def test_replacing_the_prepared_tables_shuffles_only_duplicates_whole(session, stores, tmp_path):
+    copies = stores.where("id < 20")
+    listed = stores.union(copies).union(copies.withColumn("id", F.expr(f"nullif(id, 3) + {STORES}")))
+    listed = listed.union(copies.withColumn("name", F.expr("if(id < 5, '', NULL)")))
+    warehouse = Warehouse(session, str(tmp_path))
+    assert shuffled(session, lambda: load_stores(warehouse, listed, day(1), stop_after=Step.PREPARE))["bytes"] < 40
+    assert rows_of(warehouse.read_prepared().together()) == rows_of(prepare_source(listed, day(1)))
