@@ -49,10 +49,11 @@ def counterparts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return Sieve.of(incoming, [F.col("store_id").cast("string")]).passing(stored)
 
 
-def without_unchanged(one: DataFrame, other: DataFrame) -> tuple[DataFrame, DataFrame]:
+def without_unchanged(one: DataFrame, other: DataFrame, only_of_one: bool = False) -> tuple[DataFrame, DataFrame]:
     """Two stored dimensions without nearly all store ids that each holds once, with the same compared values.
 
-    Only two hashes per row are shuffled to find them. Any other id keeps all its rows in both.
+    Only two hashes per row are shuffled to find them. Any other id keeps all its rows in both;
+    with ``only_of_one``, that holds just for the ids of the first dimension.
     """
     values = F.xxhash64("store_id", *_COMPARED, *map(F.isnull, _COMPARED))
     hashed = (
@@ -63,9 +64,10 @@ def without_unchanged(one: DataFrame, other: DataFrame) -> tuple[DataFrame, Data
         next(hashed)
         .unionByName(next(hashed), allowMissingColumns=True)
         .groupBy("id")
-        .agg(F.expr("count(*) = 2 AND max(one) <=> max(other) AS is_unchanged"))
+        .agg(F.expr("count(*) = 2 AND max(one) <=> max(other) AS is_unchanged"), F.count("one").alias("in_one"))
+        .where("NOT is_unchanged AND in_one > 0" if only_of_one else "NOT is_unchanged")
     )
-    changed = Sieve(materialize(ids.where("NOT is_unchanged").select("id")), ["store_id"])
+    changed = Sieve(materialize(ids.select("id")), ["store_id"])
     return changed.passing(one), changed.passing(other)
 
 

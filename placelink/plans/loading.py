@@ -274,17 +274,26 @@ def _store_dimension(warehouse: Warehouse, run: Run, mode: Mode, config: MatchCo
         else:
             stored = table.read()
             if mode is Mode.MERGE:
-                rebuilt = _materialize_packed(unify(prepared, config))
-                incoming, stored = changes.without_unchanged(rebuilt, sync_columns(stored, rebuilt.schema))
+                rows, is_rebuilt = unify(prepared, config), True
+            else:
+                mark = high_water_mark(stored)
+                rows, is_rebuilt = unify_since(prepared, mark, config), _has_replaced_prepared(warehouse, mark)
+            incoming = _materialize_packed(rows)
+            stored = sync_columns(stored, incoming.schema)
+            if is_rebuilt:
+                incoming, stored = changes.without_unchanged(incoming, stored, only_of_one=True)
             else:
-                incoming = _materialize_packed(unify_since(prepared, high_water_mark(stored), config))
                 stored = changes.counterparts(stored, incoming)
-            classified = changes.classify_changes(incoming, sync_columns(stored, incoming.schema))
-            merge_changes(warehouse, classified, run, keep_history)
+            merge_changes(warehouse, changes.classify_changes(incoming, stored), run, keep_history)
     if keep_history and not warehouse.history.written_by(run.name):
         _add_history(warehouse, table.read_written(table.written_by(run.name)), run)
 
 
+def _has_replaced_prepared(warehouse: Warehouse, since: datetime) -> bool:
+    """Whether a prepared table was built anew, so that all its rows count as new although few have changed."""
+    return any(Run.named(table.writes_in()[0].run).at > since for table in warehouse.prepared.values())
+
+
 def _materialize_packed(rows: DataFrame) -> DataFrame:
     return unpacked(materialize(packed(rows)))
 

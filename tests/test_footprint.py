@@ -15,7 +15,7 @@ from placelink.operators.joins import lookup_join
 from placelink.operators.matching import best_matches
 from placelink.operators.pairing import accepted_pairs
 from placelink.operators.prepare import Prepared, of_source, prepare_lists, prepare_source
-from placelink.plans.loading import Mode, Step, load_stores
+from placelink.plans.loading import Mode, Step, load_dimension, load_source, load_stores
 from placelink.quality.audits import with_defects
 from placelink.queries import nightly
 from placelink.queries.inputs import Inputs
@@ -327,3 +327,13 @@ def test_replacing_the_prepared_tables_shuffles_only_duplicates_whole(session, s
     warehouse = Warehouse(session, str(tmp_path))
     assert shuffled(session, lambda: load_stores(warehouse, listed, day(1), stop_after=Step.PREPARE))["bytes"] < 40
     assert rows_of(warehouse.read_prepared().together()) == rows_of(prepare_source(listed, day(1)))
+
+
+def test_a_rebuilt_source_shuffles_only_hashes_to_find_its_changes(session, stores, tmp_path):
+    warehouse = Warehouse(session, str(tmp_path))
+    load_stores(warehouse, stores, day(1))
+    renamed = of_source(stores, "TH").withColumn("name", F.expr("if(id = 5, 'Cave', name)"))
+    load_source(warehouse, renamed, "TH", day(2), Mode.FULL_REFRESH)
+    assert shuffled(session, lambda: load_dimension(warehouse, day(2)))["bytes"] < 200
+    changed = warehouse.dimension.read().where("change_type != 'INITIAL_LOAD'")
+    assert rows_of(changed, "store_name", "change_type") == [("Cave", "NAME_CHANGED")]
