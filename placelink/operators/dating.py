@@ -20,25 +20,32 @@ class SourceTimes:
     """When the surviving listing of each store in some source-tagged lists was loaded."""
 
     def __init__(self, stores: DataFrame, config: MatchConfig = DEFAULT_CONFIG) -> None:
-        self._times = materialize(prepare_source(stores, None, config).select(node_key().alias("key"), "updated_at"))
+        listings = prepare_source(stores, None, config, sieved=True)
+        self._times = materialize(listings.select(_digest(node_key()).alias("key"), "updated_at"))
 
     def of_dimension(self, dimension: DataFrame) -> DataFrame:
         """The dimension with the later time of each row's listings as ``updated_at``; null if none has one."""
         th_cell = geohash(6, "coalesce(closest_lat, latitude)", "coalesce(closest_lon, longitude)")
-        # The side that a row lacks is looked up under its status: that finds nothing, and makes no hot key.
-        gi, th = (
-            F.when(F.col("record_status") == other, other).otherwise(source)
-            for source, other in ((GI, TH_ONLY), (TH, GI_ONLY))
-        )
-        dated = self._look_up(dimension, node_key(gi, "geohash_1200m", "gi_name_hash"), "gi_at")
-        dated = self._look_up(dated, node_key(th, th_cell, "th_name_hash"), "th_at")
-        return dated.withColumn("updated_at", F.greatest("gi_at", "th_at")).select(*dimension.columns)
+        gi_key = _digest(node_key(F.lit(GI), "geohash_1200m", "gi_name_hash"))
+        th_key = _digest(node_key(F.lit(TH), th_cell, "th_name_hash"))
+        rows = dimension.withColumn("_own", F.when(F.col("record_status") == TH_ONLY, th_key).otherwise(gi_key))
+        # Only a match has a second listing to look up.
+        is_single = F.col("record_status").isin(GI_ONLY, TH_ONLY).eqNullSafe(True)
+        matches = self._look_up(rows.where(~is_single), th_key, "partner_at")
+        rows = matches.unionByName(rows.where(is_single), allowMissingColumns=True)
+        dated = self._look_up(rows, F.col("_own"), "own_at")
+        return dated.withColumn("updated_at", F.greatest("own_at", "partner_at")).select(*dimension.columns)
 
     def of_diagnostics(self, diagnostics: DataFrame) -> DataFrame:
         """The diagnostics with the time of each unmatched store's listing as ``updated_at``."""
         source = F.when(F.col("source") == GI_ONLY, GI).otherwise(TH)
-        key = node_key(source, "unmatched_geohash_1200m", "unmatched_name_hash")
+        key = _digest(node_key(source, "unmatched_geohash_1200m", "unmatched_name_hash"))
         return self._look_up(diagnostics.drop("updated_at"), key, "updated_at")
 
     def _look_up(self, rows: DataFrame, key: Column, time: str) -> DataFrame:
         return lookup_join(rows.withColumn("_key", key), self._times.toDF("_key", time), ["_key"], "left").drop("_key")
+
+
+def _digest(key: Column) -> Column:
+    """The 16 bytes of a key's MD5, which tell listings apart as surely as the name hash within the key does."""
+    return F.unhex(F.md5(key))

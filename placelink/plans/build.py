@@ -12,12 +12,14 @@ from placelink.config import DEFAULT_CONFIG, MatchConfig
 from placelink.operators.dating import SourceTimes
 from placelink.operators.diagnostics import unmatched_diagnostics
 from placelink.operators.dimension import matched_stores, unify, unmatched_under_rule
+from placelink.operators.pairing import materialize_slim
 from placelink.plans.audit import log_run
 from placelink.plans.loading import Mode, load_dimension, load_source, load_stores
 from placelink.plans.monitoring import check_anomalies, check_tables
 from placelink.plans.recovery import refresh_requested
 from placelink.plans.views import DIAGNOSTICS_VIEW, MATCHED_VIEW, register_views
 from placelink.quality.checks import ERROR, PASS, WARN
+from placelink.quality.suites import MONITORED_DIMENSION_COLUMNS
 from placelink.runtime import materialize
 from placelink.sources.warehouse import DIMENSION, GOLD, PREPARED_TABLES, Run, Warehouse
 
@@ -48,12 +50,13 @@ def build_layers(
     dimension = warehouse.dimension.read()
     views = register_views(dimension, warehouse.read_prepared(), config)
     # Both the checks and the report read the diagnostics, which should be searched for only once.
-    views[DIAGNOSTICS_VIEW] = materialize(views[DIAGNOSTICS_VIEW])
+    views[DIAGNOSTICS_VIEW] = materialize_slim(views[DIAGNOSTICS_VIEW], config)
     results = check_tables(warehouse, {DIMENSION: dimension, **views}, run)
     diagnostics = views[DIAGNOSTICS_VIEW]
     if by_source_time:
         times = SourceTimes(stores, config)
-        dimension, diagnostics = materialize(times.of_dimension(dimension)), times.of_diagnostics(diagnostics)
+        dimension = materialize(times.of_dimension(dimension).select(*MONITORED_DIMENSION_COLUMNS))
+        diagnostics = times.of_diagnostics(diagnostics)
     check_anomalies(warehouse, dimension, diagnostics, run)
 
     built = [(table.name, table.layer, table.read()) for table in (*warehouse.prepared.values(), warehouse.dimension)]

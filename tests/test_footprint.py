@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from placelink.config import STOP_WORDS, MatchConfig
 from placelink.functions.packing import packed, restored, slimmed, unpacked
 from placelink.operators import changes, deletion, diagnostics, feed, history, name_search, narrowing, recovery, sieve
+from placelink.operators.dating import SourceTimes
 from placelink.operators.dimension import assemble, filter_status, unify, without_superseded
 from placelink.operators.joins import lookup_join
 from placelink.operators.matching import best_matches
@@ -17,6 +18,7 @@ from placelink.operators.pairing import accepted_pairs
 from placelink.operators.prepare import Prepared, of_source, prepare_lists, prepare_source
 from placelink.plans.loading import Mode, Step, load_dimension, load_source, load_stores
 from placelink.quality.audits import with_defects
+from placelink.quality.checks import run_checks, unique
 from placelink.queries import nightly
 from placelink.queries.inputs import Inputs
 from placelink.queries.recovery import publish_validated
@@ -337,3 +339,24 @@ def test_a_rebuilt_source_shuffles_only_hashes_to_find_its_changes(session, stor
     assert shuffled(session, lambda: load_dimension(warehouse, day(2)))["bytes"] < 200
     changed = warehouse.dimension.read().where("change_type != 'INITIAL_LOAD'")
     assert rows_of(changed, "store_name", "change_type") == [("Cave", "NAME_CHANGED")]
+
+
+def test_a_uniqueness_check_groups_only_the_values_that_may_repeat(session, dimension):
+    rows, failures = dimension.union(dimension.where("gi_original_id < 3")), []
+
+    def check():
+        failures.extend(rows_of(run_checks(rows, [unique("store_id")]), "failures"))
+
+    assert shuffled(session, check)["bytes"] < 25
+    assert failures == [(3,)]
+
+
+def test_dating_by_source_time_shuffles_only_short_keys(session, stores, dimension):
+    listed, times = stores.withColumn("updated_at", F.expr("timestamp_seconds(id + int(source = 'TH'))")), []
+
+    def date():
+        dated = SourceTimes(listed).of_dimension(dimension)
+        times.extend(rows_of(dated.select(F.unix_seconds("updated_at"))))
+
+    assert shuffled(session, date)["bytes"] < 200
+    assert times == rows_of(dimension.selectExpr("greatest(gi_original_id, th_original_id + 1)"))
