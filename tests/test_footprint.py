@@ -360,3 +360,13 @@ def test_dating_by_source_time_shuffles_only_short_keys(session, stores, dimensi
 
     assert shuffled(session, date)["bytes"] < 200
     assert times == rows_of(dimension.selectExpr("greatest(gi_original_id, th_original_id + 1)"))
+
+
+def test_queueing_and_consuming_triggers_shuffle_few_bytes(session, dimension, prepared):
+    assert shuffled(session, lambda: recovery.reprocess_triggers(dimension, prepared, day(1)).collect())["bytes"] < 230
+    triggers = dimension.where("gi_original_id IN (1, 5)").selectExpr(
+        "store_id", "gi_original_id", "timestamp(NULL) AS consumed_at", "boolean(NULL) AS resolved"
+    )
+    consumed = recovery.consume_triggers(triggers, dimension, day(2))
+    assert shuffled(session, consumed.collect)["rows"] < 0.1
+    assert rows_of(consumed, "gi_original_id", "resolved") == [(1, True), (5, False)]
